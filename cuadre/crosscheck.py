@@ -27,6 +27,11 @@ def _inputs(name: str) -> list[str]:
     return list(dict.fromkeys(step for used in direct for step in (*_inputs(used), used)))
 
 
+def statement_names() -> set[str]:
+    """The names that have a statement: those of queries, and a few shared building blocks."""
+    return set(_statements())
+
+
 def duckdb_sql(name: str) -> str:
     """The complete statement for a query."""
     steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in (*_inputs(name), name))

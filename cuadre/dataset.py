@@ -28,7 +28,7 @@ EXPORTS = "export_rows"
 LANDING = "landing_rows"
 BRONZE = "bronze_rows"
 
-_SCHEMAS = {
+SCHEMAS = {
     WORKBOOKS: schemas.WORKBOOKS,
     EXPORTS: schemas.EXPORT_ROWS,
     LANDING: schemas.LANDING,
@@ -56,10 +56,10 @@ class Dataset:
     def register(self, table: str, name: str) -> None:
         """Make one of the dataset's tables readable under a catalog name, without copying it."""
         location = files.qualified(self.spark, self.path(table))
-        self.spark.catalog.createTable(quoted(name), location, "parquet", _SCHEMAS[table])
+        self.spark.catalog.createTable(quoted(name), location, "parquet", SCHEMAS[table])
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(self.path(table))
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
     def workbooks(self) -> DataFrame:
         """Delivered workbooks, one row of bytes per file."""

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+
+from cuadre.crosscheck import duckdb_sql
 
 
 def run_duckdb(sql: str, folder: str) -> pa.Table:
@@ -20,6 +24,11 @@ def run_duckdb(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+def stated_rows(name: str, folder: str) -> list[Row]:
+    """The rows of one of the library's DuckDB statements, as input for a brute-force version."""
+    return [Row(**row) for row in run_duckdb(duckdb_sql(name), folder).to_pylist()]
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)
@@ -52,3 +61,16 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
     for got, want in zip(found, wanted, strict=True):
         assert all(map(_same, got, want)), f"{actual.columns}\n{got}\nexpected\n{want}"
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The text of a physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def stored_files(folder: Path | str) -> dict[str, int]:
+    """The data files under a local folder with their modification times, by relative path."""
+    root = Path(str(folder).removeprefix("file:"))
+    return {str(p.relative_to(root)): p.stat().st_mtime_ns for p in root.rglob("*.parquet")}
