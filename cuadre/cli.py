@@ -18,7 +18,7 @@ from cuadre.quality.declared import WAREHOUSE_CHECKS, parse_checks
 from cuadre.scratch import checkpoint
 from cuadre.session import build_session
 from cuadre.sources import lookups
-from cuadre.sources.bronze import read_bronze
+from cuadre.sources.bronze import ensure_bronze_table, read_bronze
 from cuadre.sources.landing import read_landing
 from cuadre.sources.workbooks import read_workbooks
 from cuadre.streaming import loads, monitors, summaries
@@ -47,6 +47,11 @@ def _init_lookups(target: Warehouse, args: Namespace) -> None:
         lookups.export_lookup(lookup, args.folder, name)
 
 
+def _init_bronze(target: Warehouse, args: Namespace) -> None:
+    """Create the bronze table bucketed by document id, before its first load."""
+    ensure_bronze_table(target.spark, target.bronze_table, args.buckets)
+
+
 def _validate(target: Warehouse, args: Namespace) -> int:
     """List the workbooks that an ingest would reject; exits with 1 if there are any."""
     verdicts = deliveries.validate_workbooks(read_workbooks(target.spark, args.drop_folder))
@@ -148,6 +153,7 @@ def _parser() -> ArgumentParser:
         return subparser
 
     command(_init_lookups, "folder")
+    command(_init_bronze).add_argument("buckets", type=int)
     command(_validate, "drop_folder")
     command(_profile, "source", "report").add_argument(
         "--decoded", action="store_true", help="the source is a Parquet table of export rows"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuadre import files, schemas, scratch
 from cuadre.models import silver
-from cuadre.models.staging import reloaded_bronze, to_bronze
+from cuadre.models.staging import to_bronze
 from cuadre.session import concurrently
 from cuadre.sources import lookups
 from cuadre.sources.catalog import quoted, replace_table, scratch_layer
@@ -55,6 +55,7 @@ class Dataset:
 
     def register(self, table: str, name: str) -> None:
         """Make one of the dataset's tables readable under a catalog name, without copying it."""
+        files.require(self.spark, self.path(table), f"table {table}")
         location = files.qualified(self.spark, self.path(table))
         self.spark.catalog.createTable(quoted(name), location, "parquet", SCHEMAS[table])
 
@@ -81,10 +82,6 @@ class Dataset:
         """The ingested rows as bronze would store them."""
         return to_bronze(self.landing(), SAMPLE_SALT)
 
-    def reloaded(self) -> DataFrame:
-        """The history as it would stand once the ingested months are loaded."""
-        return reloaded_bronze(self.bronze(), self.incoming())
-
     def rules(self) -> DataFrame:
         """The classification rules."""
         return self._read(lookups.RULES)
@@ -97,14 +94,17 @@ class Dataset:
         """The payment terms."""
         return self._read(lookups.TERMS)
 
-    def documents(self, bronze: DataFrame | None = None) -> DataFrame:
-        """The current documents of the loaded history, or of other bronze rows of this dataset."""
-        rows = self.bronze() if bronze is None else bronze
-        return silver.silver_documents(rows, silver.VERSION_ORDER)
+    def documents(self) -> DataFrame:
+        """The current documents of the loaded history."""
+        return silver.silver_documents(self.bronze(), silver.VERSION_ORDER)
+
+    def reloaded_documents(self) -> DataFrame:
+        """The current documents as they would be once the ingested months are loaded."""
+        return silver.reloaded_documents(self.bronze(), self.incoming())
 
-    def classified(self, bronze: DataFrame | None = None) -> DataFrame:
+    def classified(self) -> DataFrame:
         """The current documents with their category, net amounts and counterparty."""
-        return silver.silver_classified(self.documents(bronze), self.rules())
+        return silver.silver_classified(self.documents(), self.rules())
 
     def as_drop_folder(self) -> str:
         """Restore the workbooks as files in scratch space, and return their folder."""

@@ -67,6 +67,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents if they are absent."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
 def unique_name(label: str) -> str:
     """A name that no other run uses, fit for a folder or a database."""
     return f"{label}_{uuid.uuid4().hex[:16]}"

@@ -34,6 +34,11 @@ def is_sales_invoice() -> Column:
     return in_category(SALE) & is_invoice()
 
 
+def customer_id() -> Column:
+    """The counterparty's tax id on a sales invoice, and null on any other document."""
+    return F.when(is_sales_invoice(), F.col("nit_tercero"))
+
+
 def balance_amount() -> Column:
     """What a document adds to its balance line: a payslip its total, others their net base."""
     return F.when(in_category(PAYROLL), F.col("total")).otherwise(F.col("base_neta"))

@@ -72,6 +72,11 @@ def sum_or_zero(amount: Column | str, where: Column | None = None) -> Column:
     return or_zero(F.sum(amount if where is None else F.when(where, _column(amount))))
 
 
+def sums_of(*names: str) -> list[Column]:
+    """Aggregates: ``sum_or_zero`` of each column, under the column's own name."""
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
+
+
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """A quotient as a double; null if the divisor is 0."""
     return F.try_divide(_column(dividend).cast("double"), _column(divisor).cast("double"))

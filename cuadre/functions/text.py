@@ -3,7 +3,8 @@
 import re
 import unicodedata
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -29,9 +30,9 @@ def ascii_fold(text: Column | str) -> Column:
     values rather than to documents.
     """
 
-    @F.pandas_udf(StringType())
-    def fold(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFKD").str.replace(r"[^\x00-\x7f]+", "", regex=True)
+    @F.arrow_udf(StringType())
+    def fold(texts: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKD"), r"[^\x00-\x7f]+", "")
 
     return fold(text)
 

@@ -36,12 +36,13 @@ _FEATURES = {
 def customers_at_cutoffs(classified: DataFrame) -> DataFrame:
     """Per customer and cutoff: what was known then, and whether they went on to buy nothing."""
     months = checkpoint(
-        classified.where(is_sales_invoice() & F.isnotnull("nit_tercero"))
+        classified.where(is_sales_invoice())
         .groupBy(F.col("nit_tercero").alias("nit"), "periodo")
         .count()
     )
     aged = (
-        months.withColumn("age", months_from("periodo", latest_month(months)))
+        months.dropna(subset="nit")
+        .withColumn("age", months_from("periodo", latest_month(months)))
         .withColumn("cutoff", F.explode(F.lit([_TEST_CUTOFF, *_TRAINING_CUTOFFS])))
         .withColumn("age", F.col("age") - F.col("cutoff"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,15 +12,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructType
 
 from cuadre import schemas
-from cuadre.functions.documents import is_sales_invoice
+from cuadre.functions.documents import customer_id
 from cuadre.functions.money import sum_or_zero
 from cuadre.models.counterparties import customer_recency
 from cuadre.scratch import checkpoint
-from cuadre.session import literal_table
+from cuadre.session import concurrently, literal_table
 from cuadre.sources.catalog import replace_folder
 
-_FEATURES = ("double(meses_sin_comprar)", "ln(1 + invoices)", "ln(1 + greatest(double(invoiced), 0))")
-_SEED = 7
+_FEATURES = (
+    "double(meses_sin_comprar)",
+    "ln(1 + invoices)",
+    "ln(1 + greatest(double(invoiced), 0))",
+)
+_AXES = ("recency", "frequency", "value")
+
+Point = Sequence[float]
+
+# K-means can settle in a poor optimum, so it starts from several seeds and the tightest fit wins.
+_SEEDS = range(4)
+
+# Customers are pooled by their standardized features, rounded to the first of these numbers of
+# places that leaves enough pools. K-means then iterates over weighted pools, not over customers.
+_POOL_DIGITS = (1, 15)
 
 _NUMBERS = ArrayType(DoubleType())
 _SEGMENTS = StructType(
@@ -32,9 +46,8 @@ _SEGMENTS = StructType(
 def customer_values(classified: DataFrame) -> DataFrame:
     """Per customer: idle months, the number of invoices and the amount invoiced."""
     # Other documents gather under a null id, where they only serve to set the latest month.
-    customer = F.when(is_sales_invoice(), F.col("nit_tercero"))
     totals = checkpoint(
-        classified.groupBy(customer.alias("nit")).agg(
+        classified.groupBy(customer_id().alias("nit")).agg(
             F.max("periodo").alias("periodo"),
             F.count("*").alias("invoices"),
             sum_or_zero("base_neta").alias("invoiced"),
@@ -45,8 +58,38 @@ def customer_values(classified: DataFrame) -> DataFrame:
     return recent.select("nit", "meses_sin_comprar", "invoices", "invoiced")
 
 
-def _standardized(mean: Sequence[float], scale: Sequence[float]) -> list[Column]:
-    return [(F.expr(f) - m) * s for f, m, s in zip(_FEATURES, mean, scale, strict=True)]
+def _standardized(customers: DataFrame, mean: Point, scale: Point) -> DataFrame:
+    """Add the standardized features as the columns ``_AXES``."""
+    axes = zip(_AXES, _FEATURES, mean, scale, strict=True)
+    return customers.selectExpr("*", *(f"({f} - {m!r}D) * {s!r}D AS {x}" for x, f, m, s in axes))
+
+
+def _nearest(centres: Sequence[Point]) -> Column:
+    """The number, from 1, of the centre that is nearest to a standardized customer."""
+    distances = ", ".join(
+        " + ".join(f"pow({x} - {value!r}D, 2)" for x, value in zip(_AXES, centre, strict=True))
+        for centre in centres
+    )
+    return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))))")
+
+
+def _find_centres(points: DataFrame, k: int) -> list[Point]:
+    for digits in _POOL_DIGITS:
+        middle = array_to_vector(F.array(*map(F.avg, _AXES)))
+        pools = checkpoint(
+            points.groupBy(*(F.round(axis, digits) for axis in _AXES))
+            .agg(middle.alias("features"), F.count("*").alias("weight"))
+        )
+        first_pools = pools.limit(k + 1).collect()
+        if len(first_pools) > k:
+            break
+    else:
+        return [pool.features.toArray().tolist() for pool in first_pools]
+
+    estimators = (KMeans(k=k, seed=seed, weightCol="weight", tol=0.01) for seed in _SEEDS)
+    fits = concurrently(points.sparkSession, *(partial(e.fit, pools) for e in estimators))
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def fit_segments(customers: DataFrame, k: int = 5) -> DataFrame:
@@ -57,32 +100,28 @@ def fit_segments(customers: DataFrame, k: int = 5) -> DataFrame:
     spark = customers.sparkSession
     count, mean, deviation = customers.agg(
         F.count("*"),
-        F.array(*(F.avg(F.expr(feature)) for feature in _FEATURES)),
-        F.array(*(F.stddev_pop(F.expr(feature)) for feature in _FEATURES)),
+        F.array(*(F.expr(f"avg({feature})") for feature in _FEATURES)),
+        F.array(*(F.expr(f"stddev_pop({feature})") for feature in _FEATURES)),
     ).first()
     if not count:
         return literal_table(spark, [], _SEGMENTS)
     scale = [1 / spread if spread > 1e-12 else 0.0 for spread in deviation]
 
-    points = customers.select(array_to_vector(F.array(*_standardized(mean, scale))).alias("features"))
-    model = KMeans(k=k, seed=_SEED, maxIter=50, tol=0.01).fit(points)
-    clusters = zip(model.summary.clusterSizes, model.clusterCenters(), strict=False)
-    by_value = sorted(clusters, key=lambda cluster: -cluster[1][-1])
-    rows = [(i, size, centre.tolist(), mean, scale) for i, (size, centre) in enumerate(by_value, 1)]
+    points = _standardized(customers, mean, scale)
+    centres = sorted(_find_centres(points, k), key=lambda centre: -centre[-1])
+    sizes = dict(points.groupBy(_nearest(centres)).count().collect())
+    rows = [(n, sizes.get(n, 0), centre, mean, scale) for n, centre in enumerate(centres, 1)]
     return literal_table(spark, rows, _SEGMENTS)
 
 
 def assign_segments(customers: DataFrame, segments: DataFrame) -> DataFrame:
     """Add the ``segment`` with the nearest centre; works for customers that the fit never saw."""
-
-    def candidate(segment: Row) -> Column:
-        point = _standardized(segment.mean, segment.scale)
-        distance = sum(F.pow(x - centre, 2) for x, centre in zip(point, segment.centre, strict=True))
-        return F.struct(distance.alias("distance"), F.lit(segment.segment).alias("segment"))
-
-    candidates = [candidate(segment) for segment in segments.collect()]
-    nearest = F.array_min(F.array(*candidates))["segment"] if candidates else F.lit(None)
-    return customers.withColumn("segment", nearest.cast("int"))
+    stored = sorted(segments.collect())
+    if not stored:
+        return customers.withColumn("segment", F.lit(None).cast("int"))
+    points = _standardized(customers, stored[0].mean, stored[0].scale)
+    nearest = _nearest([segment.centre for segment in stored])
+    return points.select(*customers.columns, nearest.alias("segment"))
 
 
 def segment_customers(classified: DataFrame, folder: str, k: int = 5) -> DataFrame:

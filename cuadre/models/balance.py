@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.dates import month_label, month_name, month_of
 from cuadre.functions.documents import balance_amount, in_category
-from cuadre.functions.money import minus, plus, sum_or_zero
+from cuadre.functions.money import minus, plus, sum_or_zero, sums_of
 from cuadre.vocabulary import COMMERCIAL, CONTRACTOR, PAYROLL, PURCHASE, SALE
 
 BALANCE = "rpt_balance_mensual"
@@ -60,7 +60,7 @@ def align_months(totals: DataFrame, payroll: DataFrame) -> DataFrame:
     """Put payroll beside the commercial totals; a month that one side lacks has 0 there."""
     wages = payroll.select("periodo", F.col("total_nomina").alias(LINES[PAYROLL]))
     stacked = totals.unionByName(wages, allowMissingColumns=True)
-    return stacked.groupBy("periodo").agg(*(sum_or_zero(n).alias(n) for n in LINES.values()))
+    return stacked.groupBy("periodo").agg(*sums_of(*LINES.values()))
 
 
 def balance_from_facts(fact: DataFrame, payroll: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from cuadre.functions.dates import issue_date_sql, reception_time_sql
@@ -27,7 +28,8 @@ VERSION_ORDER = ("_fecha_carga", "_archivo_origen")
 
 # If one file shows a document in several states, their content decides. Callers whose files never
 # do can pass the shorter order and spare the shuffle these columns.
-FULL_ORDER = (*VERSION_ORDER, issue_date_sql(), "total", "tipo_de_documento", "grupo", "iva")
+_CONTENT_ORDER = (issue_date_sql(), "total", "tipo_de_documento", "grupo", "iva")
+FULL_ORDER = (*VERSION_ORDER, *_CONTENT_ORDER)
 
 _AMOUNTS = ("total", "iva", "inc", "ic", "inc_bolsas", "ica", "rete_iva", "rete_renta", "rete_ica")
 
@@ -127,6 +129,17 @@ def silver_documents(bronze: DataFrame, order: Sequence[str] = FULL_ORDER) -> Da
     return type_documents(dedupe_latest(bronze, DOCUMENT_ID, order))
 
 
+def reloaded_documents(bronze: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The current documents once the months of ``incoming`` are replaced; nothing is written.
+
+    An incoming row beats a stored one of the same load and file.
+    """
+    months = F.broadcast(incoming.select("periodo").distinct())
+    kept = bronze.join(months, "periodo", "left_anti").withColumn("_incoming", F.lit(False))
+    rows = kept.unionByName(incoming.withColumn("_incoming", F.lit(True)))
+    return silver_documents(rows, (*VERSION_ORDER, "_incoming", *_CONTENT_ORDER))
+
+
 def classify_documents(documents: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``categoria`` and ``signo`` by exact direction and type; both are null without a rule."""
     joined = documents.join(broadcast_if_small(rules), list(_RULE_KEY), "left")

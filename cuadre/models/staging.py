@@ -102,9 +102,3 @@ def union_batches(*batches: DataFrame) -> DataFrame:
 def to_bronze(landing: DataFrame, salt: str) -> DataFrame:
     """Landing rows as bronze stores them: persons pseudonymized and ``periodo`` added."""
     return add_period(pseudonymize_persons(landing, salt))
-
-
-def reloaded_bronze(bronze: DataFrame, incoming: DataFrame) -> DataFrame:
-    """What bronze would hold once the months of ``incoming`` are replaced; nothing is written."""
-    months = F.broadcast(incoming.select("periodo").distinct())
-    return incoming.unionByName(bronze.join(months, "periodo", "left_anti"))

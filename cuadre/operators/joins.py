@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuadre.session import shuffle_partitions
+
 BROADCAST_MAX_BYTES = 8 * 1024 * 1024
 BROADCAST_MAX_ROWS = 250_000
 
@@ -53,7 +55,7 @@ def salted_join(
     The keys of ``rows`` are counted first, so pass rows that are stored or checkpointed.
     """
     key_hash = F.xxhash64(*on)
-    max_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    max_salts = 4 * shuffle_partitions(rows.sparkSession)
     wanted_salts = F.ceil(F.col("count") / rows_per_salt)
     hot_keys = F.broadcast(
         rows.groupBy(key_hash.alias("_key"))

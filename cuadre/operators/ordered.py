@@ -18,6 +18,7 @@ from pyspark.sql.types import DecimalType
 from cuadre.functions.money import or_zero, plus
 from cuadre.operators.joins import join_null_safe
 from cuadre.scratch import checkpoint
+from cuadre.session import shuffle_partitions
 
 _SLICE = "_slice"
 
@@ -30,8 +31,7 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
 
 def _with_carry(sliced: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach the carry, with every slice in a partition of its own, ready for a window."""
-    partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = sliced.repartitionById(partitions, _SLICE)
+    placed = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
     return join_null_safe(placed, F.broadcast(carry), [_SLICE, *keys], "left")
 
 

@@ -1,13 +1,13 @@
 """Finding nearly equal names without comparing every name with every other."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuadre.operators.joins import broadcast_if_few
 from cuadre.scratch import checkpoint
+from cuadre.session import shuffle_partitions
 
 GRAM = 3
 
@@ -21,9 +21,14 @@ _SEED = 20_240_601
 TILE_SIZE = 1_000
 
 
-def tile_count(members: Column, tile_size: int = TILE_SIZE) -> Column:
-    """Into how many tiles a group of this size is cut."""
-    return F.ceil(members / tile_size)
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use every shuffle partition, for a step whose work Spark can't tell from its input's size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def tile_count(members: str, tile_size: int = TILE_SIZE) -> Column:
+    """Into how many tiles a group is cut, given the column with its size."""
+    return F.ceil(F.col(members) / tile_size)
 
 
 def every_tile(tiles: str) -> Column:
@@ -31,9 +36,13 @@ def every_tile(tiles: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(tiles) - 1))
 
 
+def _trigrams(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?=(.{{{GRAM}}}))"), 1)
+
+
 def trigram_similarity(left: str, right: str) -> Column:
     """The Jaccard index of two text columns' sets of three-character substrings."""
-    a, b = (F.regexp_extract_all(text, F.lit(f"(?=(.{{{GRAM}}}))"), 1) for text in (left, right))
+    a, b = _trigrams(left), _trigrams(right)
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
@@ -62,33 +71,32 @@ def _buckets(numbered: DataFrame, threshold: float) -> DataFrame:
     """One row of ``id`` and ``bucket`` per key and band."""
     band_agrees = min(threshold**_HASHES_PER_BAND, 1 - _MISS_RATE)
     bands = int(np.ceil(np.log(_MISS_RATE) / np.log1p(-band_agrees)))
-    shape = (2, bands * _HASHES_PER_BAND, 1)
+    shape = (2, bands * _HASHES_PER_BAND)
     flips, factors = np.random.default_rng(_SEED).integers(2**64, size=shape, dtype=np.uint64) | 1
-    gram = GRAM
 
-    def buckets_of(key: str) -> np.ndarray:
-        letters = np.frombuffer(key.encode(), np.uint8).astype(np.uint64)
-        grams = np.lib.stride_tricks.sliding_window_view(letters, gram) @ factors[:gram, 0]
-        signature = ((grams ^ flips) * factors).min(axis=1)
+    def buckets_of(grams: np.ndarray) -> np.ndarray:
+        signature = ((grams.view(np.uint64)[:, None] ^ flips) * factors).min(axis=0)
         return signature.reshape(bands, -1).sum(axis=1).view(np.int64)
 
-    def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            buckets = np.concatenate([buckets_of(key) for key in batch["key"].to_pylist()])
-            yield pa.record_batch({"id": np.repeat(batch["id"], bands), "bucket": buckets})
+    @F.arrow_udf("array<bigint>")
+    def band_buckets(gram_lists: pa.Array) -> pa.Array:
+        rows = gram_lists.to_numpy(zero_copy_only=False)
+        return pa.array(map(buckets_of, rows), pa.list_(pa.int64()))
 
-    return numbered.mapInArrow(hash_batches, "id bigint, bucket bigint")
+    hashed_grams = F.transform(_trigrams("key"), lambda gram: F.xxhash64(gram))
+    banded = spread(numbered, "id").select("id", band_buckets(hashed_grams).alias("buckets"))
+    return checkpoint(banded).select("id", F.explode("buckets").alias("bucket"))
 
 
 def _pairs_sharing_a_bucket(buckets: DataFrame, tile_size: int) -> DataFrame:
     """Distinct candidate pairs. A crowded bucket is cut into a grid of tiles across many tasks."""
-    buckets = checkpoint(buckets)
     shared = buckets.groupBy("bucket").count().where("count > 1")
-    tiled = checkpoint(shared.select("bucket", tile_count(F.col("count"), tile_size).alias("tiles")))
-    members = buckets.join(tiled, "bucket").select(
+    tiled = checkpoint(shared.select("bucket", tile_count("count", tile_size).alias("tiles")))
+    members = buckets.join(broadcast_if_few(tiled), "bucket").select(
         "id", "bucket", F.pmod("id", "tiles").alias("own"), every_tile("tiles").alias("other")
     )
-    left = members.toDF("left_id", "bucket", "row", "column")
-    right = members.toDF("right_id", "bucket", "column", "row")
-    pairs = left.join(right, ["bucket", "row", "column"]).where("left_id < right_id")
+    cell = ["bucket", "row", "column"]
+    left = spread(members.toDF("left_id", "bucket", "row", "column"), *cell)
+    right = spread(members.toDF("right_id", "bucket", "column", "row"), *cell)
+    pairs = left.join(right, cell).where("left_id < right_id")
     return pairs.select("left_id", "right_id").distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from cuadre.operators.changes import apply_changes, compare_by_key
 from cuadre.operators.joins import broadcast_if_few
 from cuadre.plans.progress import Run
 from cuadre.scratch import checkpoint
+from cuadre.session import concurrently
 from cuadre.sources.catalog import open_table, replace_table
 from cuadre.sources.partitioned import PartitionedFolder
 
@@ -36,12 +39,11 @@ def merge_documents(store: PartitionedFolder, incoming: DataFrame) -> DataFrame:
     rewritten, and merging the same batch again, also after a stop, gives the same table.
     """
     store.recover()
-    incoming = checkpoint(incoming)
     if not store.has_files():
         store.overwrite(incoming)
         return incoming.select(DOCUMENT_ID, F.lit(INSERTED).alias("merge_action"))
 
-    stored = store.read()
+    stored, incoming = concurrently(store.spark, store.read, partial(checkpoint, incoming))
     version = F.struct(*VERSION_ORDER)
     # A small batch is looked up by a scan of the stored ids; only a large one shuffles them.
     counterparts = stored.join(
@@ -74,9 +76,11 @@ def _changed_months(store: PartitionedFolder, stored: DataFrame, winners: DataFr
         both_months = rows.select(F.explode(F.array("periodo", "stored_month")).alias("periodo"))
         return store.partitions_of(both_months.dropna())
 
-    months = touched(winners.where("NOT resent"))
+    months, resent_months = concurrently(
+        store.spark, *(partial(touched, winners.where(kind)) for kind in ("NOT resent", "resent"))
+    )
     # A version that comes again is nearly always identical, and only then is content compared.
-    if doubtful := touched(winners.where("resent")) - months:
+    if doubtful := resent_months - months:
         content = F.struct(*silver.COLUMNS).alias("content")
         known = store.within(stored, doubtful).select(content)
         resent = winners.where("resent").select("periodo", "stored_month", content)

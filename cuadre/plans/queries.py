@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.dataset import BRONZE, EXPORTS, SAMPLE_SALT, Dataset
 from cuadre.models.counterparties import COUNTERPARTIES, counterparty_dimension
+from cuadre.models.silver import silver_classified, silver_documents
 from cuadre.plans import close, ingest, load, merge, warehouse
 from cuadre.plans.warehouse import Warehouse
 from cuadre.scratch import new_folder
@@ -98,7 +99,7 @@ def merge_silver_documents(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     store = merge.document_store(spark, new_folder(spark, "documents"))
     store.overwrite(data.documents())
-    actions = merge.merge_documents(store, data.documents(data.incoming()))
+    actions = merge.merge_documents(store, silver_documents(data.incoming()))
     return merge.with_merge_actions(store.read(), actions)
 
 
@@ -108,6 +109,6 @@ def merge_counterparty_changes(spark: SparkSession, folder: str) -> DataFrame:
     _, rebuilt = concurrently(
         spark,
         lambda: replace_table(counterparty_dimension(data.classified()), table),
-        lambda: counterparty_dimension(data.classified(data.reloaded())),
+        lambda: counterparty_dimension(silver_classified(data.reloaded_documents(), data.rules())),
     )
     return merge.merge_counterparty_changes(rebuilt, table, new_folder(spark, "run"))

@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import month_range, months_from
-from cuadre.functions.documents import in_category, is_sales_invoice
-from cuadre.functions.money import minus, ratio, sum_or_zero
+from cuadre.functions.documents import customer_id, in_category, is_sales_invoice
+from cuadre.functions.money import minus, ratio, sum_or_zero, sums_of
 from cuadre.models.counterparties import (
-    buying_months,
     customer_recency,
     latest_month,
     tally_documents,
@@ -111,9 +110,10 @@ def customer_status_by_month(
     Only changes of status are derived per customer; the stocks are their running sums. That avoids
     a row for every customer and month.
     """
-    tally = tally_documents(classified.withColumn("nombre_tercero", F.lit("")))
+    # Other documents gather under a null id, where they only serve to set the latest month.
+    months = checkpoint(classified.select(customer_id().alias("nit"), "periodo").distinct())
     history = Window.partitionBy("nit").orderBy("periodo")
-    spaced = buying_months(tally).select(
+    spaced = months.dropna(subset="nit").select(
         "periodo",
         months_from(F.lag("periodo").over(history), "periodo").alias("since"),
         months_from("periodo", F.lead("periodo").over(history)).alias("until"),
@@ -129,7 +129,7 @@ def customer_status_by_month(
         spaced.select(F.explode(moves).alias("month", "move"))
         .groupBy("month", "move")
         .count()
-        .withColumn("latest", latest_month(tally))
+        .withColumn("latest", latest_month(months))
         .where("move IS NOT NULL AND month <= latest")
     )
 
@@ -172,7 +172,7 @@ def cohort_retention(classified: DataFrame) -> DataFrame:
     filled = (
         cells.unionByName(grid, allowMissingColumns=True)
         .groupBy("cohort", months_from("cohort", "periodo").alias("months_since"))
-        .agg(*(sum_or_zero(name).alias(name) for name in ("buyers", "invoiced")))
+        .agg(*sums_of("buyers", "invoiced"))
     )
     to_date = Window.partitionBy("cohort").orderBy("months_since")
     size = F.first("buyers").over(to_date)

@@ -10,7 +10,14 @@ from cuadre.models.counterparties import canonical_name, name_variants
 from cuadre.operators.components import connected_components
 from cuadre.operators.joins import salted_join
 from cuadre.operators.ordered import running_totals
-from cuadre.operators.similarity import GRAM, TILE_SIZE, every_tile, similar_keys, tile_count
+from cuadre.operators.similarity import (
+    GRAM,
+    TILE_SIZE,
+    every_tile,
+    similar_keys,
+    spread,
+    tile_count,
+)
 from cuadre.scratch import checkpoint
 
 ENTITY_MAP = "map_tercero_entidad"
@@ -93,7 +100,7 @@ def similar_counterparty_names(
     same_name = keys.where("count > 1").selectExpr("key AS key_a", "key AS key_b", "1D AS similarity")
     pairs = same_name.unionByName(similar_keys(keys, threshold, tile_size))
 
-    tiles = keys.select("key", tile_count(F.col("count"), tile_size).alias("tiles"))
+    tiles = keys.select("key", tile_count("count", tile_size).alias("tiles"))
     members = salted_join(ids, tiles, ["key"], spread_by="nit", how="inner").select(
         "key", F.pmod(F.xxhash64("nit"), "tiles").alias("tile"), "nit", "nombre"
     )
@@ -105,7 +112,8 @@ def similar_counterparty_names(
         pairs = pairs.join(as_side(tiles, side), f"key_{side}")
         pairs = pairs.withColumn(f"tile_{side}", every_tile(f"tiles_{side}"))
     for side in "ab":
-        pairs = pairs.join(as_side(members, side), [f"key_{side}", f"tile_{side}"])
+        tile = [f"key_{side}", f"tile_{side}"]
+        pairs = spread(pairs, *tile).join(spread(as_side(members, side), *tile), tile)
 
     return pairs.where("key_a <> key_b OR nit_a < nit_b").selectExpr(
         "least(nit_a, nit_b) AS nit_a",

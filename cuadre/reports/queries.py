@@ -126,7 +126,7 @@ def balance_restatements(spark: SparkSession, folder: str) -> DataFrame:
 def reload_impact(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that loading the ingested months would add, change or erase."""
     data = Dataset(spark, folder)
-    return history.reload_impact(data.documents(), data.documents(data.reloaded()))
+    return history.reload_impact(data.documents(), data.reloaded_documents())
 
 
 def reception_lag(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.dates import is_weekend, month_of
 from cuadre.functions.documents import in_category
-from cuadre.functions.money import minus, ratio, sum_or_zero
+from cuadre.functions.money import minus, ratio, sum_or_zero, sums_of
 from cuadre.models.balance import balance_entries
 from cuadre.models.facts import commercial_documents, invoice_size_band
-from cuadre.models.report import MEASURES, decode_payment_terms
+from cuadre.models.report import MEASURES, concept_measures, decode_payment_terms
 from cuadre.scratch import checkpoint
 
 CUBE = "rpt_cubo"
@@ -71,7 +71,7 @@ def fill_days(daily: DataFrame, first: Column, last: Column) -> DataFrame:
     return (
         daily.unionByName(grid, allowMissingColumns=True)
         .groupBy("categoria", "fecha")
-        .agg(*(sum_or_zero(name).alias(name) for name in ("documents", "base_neta")))
+        .agg(*sums_of("documents", "base_neta"))
     )
 
 
@@ -97,22 +97,27 @@ def daily_category_series(classified: DataFrame) -> DataFrame:
 def dashboard_cube(classified: DataFrame, terms: DataFrame) -> DataFrame:
     """The dashboard measures for every subset of month, category, payment terms and invoice size.
 
-    A null dimension means "all". Documents are summed per counterparty and cell first, so the
-    sixteen subsets multiply those sums rather than the documents.
+    A null dimension means "all". Sums roll up from the finest cells. Distinct counterparties don't,
+    so each one's cells, at most a few per month, are brought together and rolled up where they are.
+    The sixteen-fold expansion therefore never crosses the network.
     """
     documents = decode_payment_terms(invoice_size_band(commercial_documents(classified)), terms)
-    cells = documents.groupBy(*_CUBE_DIMENSIONS, "nit_tercero").agg(
-        F.count("*").alias("documents"),
-        *(
-            F.sum(F.when(in_category(category), F.col(amount))).alias(name)
-            for name, (category, amount) in MEASURES.items()
-        ),
-    )
-    return cells.cube(*_CUBE_DIMENSIONS).agg(
-        F.sum("documents").alias("documents"),
-        F.count_distinct("nit_tercero").alias("counterparties"),
-        *(sum_or_zero(name).alias(name) for name in MEASURES),
+    amounts = ("base_neta", "iva_neto")
+    party_cells = checkpoint(
+        documents.groupBy(*_CUBE_DIMENSIONS, "nit_tercero").agg(
+            F.count("*").alias("documents"), *sums_of(*amounts)
+        )
     )
+    cells = party_cells.groupBy(*_CUBE_DIMENSIONS).agg(*sums_of("documents", *amounts))
+    sums = concept_measures(cells).cube(*_CUBE_DIMENSIONS).agg(*sums_of("documents", *MEASURES))
+
+    visits = party_cells.select("nit_tercero", *_CUBE_DIMENSIONS).dropna().repartition("nit_tercero")
+    for dimension in _CUBE_DIMENSIONS:
+        visits = visits.withColumn(dimension, F.expr(f"explode(array({dimension}, NULL))"))
+    parties = visits.distinct().groupBy(*_CUBE_DIMENSIONS).agg(F.count("*").alias("counterparties"))
+
+    both = sums.unionByName(parties, allowMissingColumns=True).groupBy(*_CUBE_DIMENSIONS)
+    return both.agg(*sums_of("documents", "counterparties", *MEASURES))
 
 
 def status_currency_exposure(classified: DataFrame) -> DataFrame:

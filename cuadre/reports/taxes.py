@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.documents import in_category, own_tax_id
-from cuadre.functions.money import DOCUMENT_AMOUNT, minus, or_zero, plus, signed, sum_or_zero
+from cuadre.functions.money import (
+    DOCUMENT_AMOUNT,
+    minus,
+    or_zero,
+    plus,
+    signed,
+    sum_or_zero,
+    sums_of,
+)
 from cuadre.models.counterparties import tally_documents, usual_names
 from cuadre.models.facts import commercial_documents
 from cuadre.sources.partitioned import PartitionedFolder
@@ -34,7 +42,7 @@ def annual_counterparty_taxes(classified: DataFrame) -> DataFrame:
     )
     grain = ("anio", "nit_empresa", "categoria", "nit_tercero")
     figures = ("documents", *amounts)
-    totals = tally.groupBy(*grain).agg(*(sum_or_zero(name).alias(name) for name in figures))
+    totals = tally.groupBy(*grain).agg(*sums_of(*figures))
     return totals.join(usual_names(tally), "nit_tercero", "left").select(*grain, "nombre", *figures)
 
 
@@ -58,11 +66,7 @@ def vat_rate_breakdown(classified: DataFrame) -> DataFrame:
     return (
         classified.where(in_category(*TRADE))
         .groupBy("periodo", "categoria", rate.alias("rate_percent"))
-        .agg(
-            F.count("*").alias("documents"),
-            sum_or_zero("base_neta").alias("base_neta"),
-            sum_or_zero("iva_neto").alias("iva_neto"),
-        )
+        .agg(F.count("*").alias("documents"), *sums_of("base_neta", "iva_neto"))
     )
 
 

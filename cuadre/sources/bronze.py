@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre import files, schemas
+from cuadre.models.silver import DOCUMENT_ID
 from cuadre.session import session_settings
 from cuadre.sources.catalog import quoted, sql_text, table_location
 from cuadre.sources.partitioned import arranged
@@ -13,15 +16,29 @@ from cuadre.sources.partitioned import arranged
 CLUSTER_BY = ("grupo", "tipo_de_documento")
 
 
-def ensure_bronze_table(spark: SparkSession, table: str) -> None:
-    """Create the table if the catalog lacks it, adopting any months already in its folder."""
+def ensure_bronze_table(spark: SparkSession, table: str, buckets: int | None = None) -> None:
+    """Create the table if the catalog lacks it, adopting any months already in its folder.
+
+    With ``buckets``, all versions of a document lie in the same bucket of every month. Silver then
+    finds the current one without a shuffle: it is paid once per load and not once per query. The
+    price is that many files per month, so this is for large tables. An existing table keeps its
+    layout, which is noted in its folder.
+    """
     if spark.catalog.tableExists(quoted(table)):
         return
     location = table_location(spark, table)
     has_history = files.exists(spark, location)
+    if buckets and not has_history:
+        files.write_text(spark, f"{location}/_buckets", str(buckets))
+    layout = "PARTITIONED BY (periodo)"
+    if noted := files.read_text(spark, f"{location}/_buckets"):
+        layout += (
+            f" CLUSTERED BY ({DOCUMENT_ID}) SORTED BY ({', '.join(CLUSTER_BY)})"
+            f" INTO {int(noted)} BUCKETS"
+        )
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quoted(table)} ({schemas.BRONZE.toDDL()}) "
-        f"USING parquet PARTITIONED BY (periodo) LOCATION {sql_text(location)}"
+        f"USING parquet {layout} LOCATION {sql_text(location)}"
     )
     if has_history:
         spark.catalog.recoverPartitions(quoted(table))
@@ -38,10 +55,13 @@ def read_bronze(spark: SparkSession, table: str) -> DataFrame:
 def overwrite_months(rows: DataFrame, table: str) -> None:
     """Replace in full each month that ``rows`` have; the files of other months aren't touched."""
     spark = rows.sparkSession
-    # An insert matches columns by position. It also ignores the writer's own overwrite mode, and
-    # the session's default one would empty the whole table.
-    in_table_order = rows.selectExpr(*spark.table(quoted(table)).columns)
+    # An insert matches columns by position.
+    rows = rows.selectExpr(*spark.table(quoted(table)).columns)
+    (description,) = spark.sql(f"DESCRIBE EXTENDED {quoted(table)} AS JSON").first()
+    if buckets := json.loads(description).get("num_buckets"):
+        rows = rows.repartition(buckets, DOCUMENT_ID)
+    else:
+        rows = arranged(rows, ("periodo",), *CLUSTER_BY)
+    # An insert ignores the writer's own overwrite mode, and the default one empties the table.
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        arranged(in_table_order, ("periodo",), *CLUSTER_BY).write.insertInto(
-            quoted(table), overwrite=True
-        )
+        rows.write.insertInto(quoted(table), overwrite=True)

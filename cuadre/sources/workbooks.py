@@ -64,6 +64,7 @@ def as_deliveries(found: DataFrame, loaded_at: datetime | None = None) -> DataFr
 
 def write_drop_folder(deliveries: DataFrame, folder: str) -> None:
     """Restore archived deliveries as files, written by the executors; rewriting one is harmless."""
+    files.make_folder(deliveries.sparkSession, folder)
     # Hadoop's name for S3 is not Arrow's.
     root = files.qualified(deliveries.sparkSession, folder).replace("s3a://", "s3://", 1)
 

@@ -52,7 +52,10 @@ class Feed:
             writer = writer.trigger(processingTime=self.poll_interval)
         else:
             writer = writer.trigger(availableNow=True)
-        unset = {k: v for k, v in _STATE_SETTINGS.items() if self.spark.conf.get(k, None) is None}
+        # State partitions are never coalesced, so unless told otherwise there is one per core.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
+        unset = {k: v for k, v in defaults.items() if self.spark.conf.get(k, None) is None}
         with session_settings(self.spark, unset):
             return writer.start(checkpointLocation=f"{self.checkpoint}/{name}")
 

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre import files
 from cuadre.models.silver import DOCUMENT_ID, VERSION_ORDER
+from cuadre.session import concurrently
 from cuadre.sources.workbooks import write_drop_folder
 from cuadre.streaming.feed import Feed
 
 
 def replay_rows(rows: DataFrame, folder: str, batches: int = 3) -> Feed:
     """Deliver landing or bronze rows in about ``batches`` batches, versions in no particular order."""
-    spark, arrivals = rows.sparkSession, f"{folder}/arrivals"
     wave = F.pmod(F.xxhash64(DOCUMENT_ID, *VERSION_ORDER), batches)
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(arrivals)
-    if not files.count_matching(spark, f"{arrivals}/*/*.parquet"):
-        # One empty file gives the job a batch in which to create its tables.
-        rows.limit(0).write.parquet(f"{arrivals}/wave=0")
-    return _feed(spark, folder, "*/*.parquet", batches)
+
+    def deliver(number: int) -> None:
+        rows.where(wave == number).write.parquet(f"{folder}/arrivals/{number}")
+
+    concurrently(rows.sparkSession, *(partial(deliver, number) for number in range(batches)))
+    return _feed(rows.sparkSession, folder, "*/*.parquet", batches)
 
 
 def replay_workbooks(deliveries: DataFrame, folder: str, batches: int = 3) -> Feed:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cuadre import schemas
-from cuadre.functions.documents import balance_amount, in_category, is_sales_invoice
+from cuadre.functions.documents import balance_amount, customer_id, in_category
 from cuadre.models.balance import LINES, line_sums, with_result
 from cuadre.models.counterparties import customer_activity, customer_recency
 from cuadre.models.silver import DOCUMENT_ID, VERSION_ORDER, silver_classified, type_documents
@@ -98,7 +98,7 @@ def stream_customer_status(feed: Feed, rules: DataFrame, table: str) -> Streamin
     Documents other than sales invoices are counted under a null id, because they too move the
     latest month, and with it the status of customers who sent nothing.
     """
-    values = {"nit": F.when(is_sales_invoice(), F.col("nit_tercero")), "periodo": F.col("periodo")}
+    values = {"nit": customer_id(), "periodo": F.col("periodo")}
 
     def update(changes: DataFrame, batch_id: int) -> None:
         deltas = changes.withColumnRenamed("weight", "documents")

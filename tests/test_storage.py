@@ -10,15 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from cuadre import files, schemas, scratch
+from cuadre.models import silver
 from cuadre.models.staging import to_bronze
 from cuadre.plans import ingest, load
 from cuadre.quality.reconcile import ReconciliationError
 from cuadre.sources import lookups
-from cuadre.sources.bronze import read_bronze
+from cuadre.sources.bronze import ensure_bronze_table, read_bronze
 from cuadre.sources.catalog import scratch_layer, table_location
 from cuadre.sources.landing import read_inherited_landing, read_landing, write_landing
 from tests.builders import SALT, arrow_table, document, frame, load_time, table, with_pseudonyms
-from tests.compare import assert_same_rows, stored_files
+from tests.compare import assert_same_rows, plan_of, stored_files
 from tests.golden import GOLDEN, LANDED
 
 
@@ -142,3 +143,15 @@ def test_a_catalog_that_forgot_the_bronze_table_finds_its_months_again(spark, br
     load.store_months(frame(spark, GOLDEN), bronze_table)
     spark.sql(f"DROP TABLE {bronze_table}")
     assert_same_rows(read_bronze(spark, bronze_table), frame(spark, GOLDEN))
+
+
+def test_silver_over_a_bucketed_table_needs_no_shuffle(spark, bronze_table):
+    ensure_bronze_table(spark, bronze_table, buckets=3)
+    load.store_months(frame(spark, GOLDEN[:1]), bronze_table)
+    spark.sql(f"DROP TABLE {bronze_table}")
+    stored = load.reload_months(frame(spark, LANDED[1:], schemas.LANDING), bronze_table, SALT)
+    assert_same_rows(stored, frame(spark, GOLDEN))
+
+    view = spark.sql(silver.documents_view_sql(bronze_table))
+    assert_same_rows(view, silver.silver_documents(frame(spark, GOLDEN)))
+    assert "Exchange" not in plan_of(view)
