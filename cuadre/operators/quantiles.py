@@ -38,21 +38,22 @@ def exact_quantiles(
         running={"_through": F.col("count")},
         overall={"_n": F.col("count")},
     )
-
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("_through") > rank, F.col("_value")))
-
-    def quantile(share: float) -> Column:
-        position = (F.col("_n") - 1) * F.lit(Decimal(str(share)))
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position % 1)
-
     return ranked.groupBy(*keys).agg(
-        F.coalesce(F.max("_n"), F.lit(0)).alias("n"),
-        *(quantile(share).alias(name) for name, share in quantiles.items()),
+        F.expr("coalesce(max(_n), 0) AS n"),
+        *(F.expr(_quantile_sql(share)).alias(name) for name, share in quantiles.items()),
     )
 
 
+def _quantile_sql(share: float) -> str:
+    """The aggregate over ranked values that interpolates at position ``share * (n - 1)``."""
+    exact = Decimal(str(share))
+    numerator, denominator = exact.as_integer_ratio()
+    rank = f"(_n - 1) * {numerator} div {denominator}"
+    below = f"min(_value) FILTER (WHERE _through > {rank})"
+    above = f"min(_value) FILTER (WHERE _through > {rank} + 1 OR _through = _n)"
+    return f"{below} + ({above} - {below}) * ((max(_n) - 1) * {exact:f} % 1)"
+
+
 def fence(q1: Column, q3: Column, factor: int = FENCE_FACTOR) -> Column:
     """The amount above which a value counts as an outlier. There is no lower fence."""
     return q3 + (q3 - q1) * factor

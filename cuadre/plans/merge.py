@@ -44,53 +44,43 @@ def merge_documents(store: PartitionedFolder, incoming: DataFrame) -> DataFrame:
         return incoming.select(DOCUMENT_ID, F.lit(INSERTED).alias("merge_action"))
 
     stored, incoming = concurrently(store.spark, store.read, partial(checkpoint, incoming))
-    version = F.struct(*VERSION_ORDER)
-    # A small batch is looked up by a scan of the stored ids; only a large one shuffles them.
-    counterparts = stored.join(
-        broadcast_if_few(incoming.select(DOCUMENT_ID)), DOCUMENT_ID, "left_semi"
-    ).select(DOCUMENT_ID, version.alias("stored_version"), F.col("periodo").alias("stored_month"))
-    action = (
-        F.when(F.isnull("stored_version"), INSERTED)
-        .when(version >= F.col("stored_version"), UPDATED)
-        .otherwise(STALE)
-    )
-    decided = checkpoint(
-        incoming.join(counterparts, DOCUMENT_ID, "left").withColumns(
-            {"merge_action": action, "resent": version.eqNullSafe(F.col("stored_version"))}
-        )
-    )
-
-    winners = decided.where(F.col("merge_action") != STALE)
-    if months := _changed_months(store, stored, winners):
-        replaced = broadcast_if_few(winners.select(DOCUMENT_ID))
-        kept = store.within(stored, months).join(replaced, DOCUMENT_ID, "left_anti")
-        arriving = store.within(winners, months).selectExpr(*silver.COLUMNS)
+    matches = checkpoint(_stored_counterparts(stored, incoming))
+    is_stale = F.col("merge_action") == STALE
+    stale_ids = broadcast_if_few(matches.where(is_stale).select(DOCUMENT_ID))
+    arriving, leaving = incoming.join(stale_ids, DOCUMENT_ID, "left_anti"), matches.where(~is_stale)
+
+    # A version that comes again is nearly always identical. Only then is content compared.
+    if resent_months := store.partitions_of(matches.where("resent")):
+        arriving = checkpoint(arriving.subtract(store.within(stored, resent_months)))
+        leaving = leaving.join(arriving, DOCUMENT_ID, "left_semi")
+
+    if months := store.partitions_of(arriving.select("periodo").union(leaving.select("periodo"))):
+        replaced_ids = broadcast_if_few(leaving.select(DOCUMENT_ID))
+        kept = store.within(stored, months).join(replaced_ids, DOCUMENT_ID, "left_anti")
         store.rewrite(kept.unionByName(arriving), months)
-    return decided.select(DOCUMENT_ID, "merge_action")
 
+    actions = incoming.join(matches, DOCUMENT_ID, "left").select(DOCUMENT_ID, "merge_action")
+    return actions.fillna({"merge_action": INSERTED})
 
-def _changed_months(store: PartitionedFolder, stored: DataFrame, winners: DataFrame) -> set[str]:
-    """The partitions that gain, lose or alter a document."""
 
-    def touched(rows: DataFrame) -> set[str]:
-        both_months = rows.select(F.explode(F.array("periodo", "stored_month")).alias("periodo"))
-        return store.partitions_of(both_months.dropna())
+def _stored_counterparts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The id and month of each stored document that the batch has too, and which version wins.
 
-    months, resent_months = concurrently(
-        store.spark, *(partial(touched, winners.where(kind)) for kind in ("NOT resent", "resent"))
+    A small batch is looked up by a scan of the stored ids; only a large one shuffles them.
+    """
+    version = F.struct(*VERSION_ORDER)
+    offered = broadcast_if_few(incoming.select(DOCUMENT_ID, version.alias("offered")))
+    return stored.join(offered, DOCUMENT_ID).select(
+        DOCUMENT_ID,
+        "periodo",
+        F.when(F.col("offered") >= version, UPDATED).otherwise(STALE).alias("merge_action"),
+        (F.col("offered") == version).alias("resent"),
     )
-    # A version that comes again is nearly always identical, and only then is content compared.
-    if doubtful := resent_months - months:
-        content = F.struct(*silver.COLUMNS).alias("content")
-        known = store.within(stored, doubtful).select(content)
-        resent = winners.where("resent").select("periodo", "stored_month", content)
-        months |= touched(resent.join(known, "content", "left_anti"))
-    return months
 
 
 def with_merge_actions(documents: DataFrame, actions: DataFrame) -> DataFrame:
     """Add to stored documents what a merge did to each; the batch left the others untouched."""
-    marked = documents.join(broadcast_if_few(actions), DOCUMENT_ID, "left")
+    marked = documents.join(broadcast_if_few(checkpoint(actions)), DOCUMENT_ID, "left")
     return marked.fillna({"merge_action": UNTOUCHED})
 
 

@@ -29,6 +29,7 @@ from cuadre.sources.catalog import table_location
 
 # Each takes warehouse tables, which it names by its parameters; see ``publish_report``.
 _REPORTS: tuple[Callable[..., DataFrame], ...] = (
+    results.company_monthly_balance,
     results.balance_trend,
     results.daily_category_series,
     results.dashboard_cube,
@@ -51,6 +52,7 @@ _REPORTS: tuple[Callable[..., DataFrame], ...] = (
     history.balance_restatements,
     history.reception_lag,
     master_data.counterparty_name_variants,
+    master_data.mistyped_tax_ids,
     master_data.resolve_counterparty_identities,
     master_data.similar_counterparty_names,
     reconcile.reconcile_layers,

@@ -78,11 +78,19 @@ def person_leak_audit(bronze: DataFrame, salt: str) -> DataFrame:
 def reused_document_numbers(documents: DataFrame) -> DataFrame:
     """Series numbers that an issuer gave to more than one document.
 
-    One distinct total suggests a document sent twice; more suggest a numbering fault.
+    One distinct total suggests a document sent twice; more suggest a numbering fault. Nearly all
+    numbers are used once, so a count of their hashes first narrows the documents down.
     """
+    number = (*_SERIES, "folio")
+    numbered = checkpoint(
+        documents.dropna(subset=["nit_emisor", "folio"]).select(
+            *number, "cufe_cude", "fecha_emision", "total", F.xxhash64(*number).alias("hash")
+        )
+    )
+    repeated = checkpoint(numbered.groupBy("hash").count().where("count > 1"))
     return (
-        documents.dropna(subset=["nit_emisor", "folio"])
-        .groupBy(*_SERIES, "folio")
+        numbered.join(broadcast_if_few(repeated), "hash", "left_semi")
+        .groupBy(*number)
         .agg(
             F.count("*").alias("documents"),
             F.min("cufe_cude").alias("first_id"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuadre.functions.documents import in_category
 from cuadre.functions.text import name_key
 from cuadre.models.counterparties import canonical_name, name_variants
 from cuadre.operators.components import connected_components
@@ -19,9 +20,13 @@ from cuadre.operators.similarity import (
     tile_count,
 )
 from cuadre.scratch import checkpoint
+from cuadre.vocabulary import TRADE
 
 ENTITY_MAP = "map_tercero_entidad"
 
+# What people add to a tax id: spaces, thousands dots, and a check digit after a hyphen.
+_TAX_ID_DECORATION = r"[ .]|-[0-9] *\z"
+
 
 def _one_by_one(classified: DataFrame) -> DataFrame:
     """Documents in the shape of a tally, for a report that reads them only once."""
@@ -53,6 +58,27 @@ def counterparty_name_variants(classified: DataFrame) -> DataFrame:
     )
 
 
+def mistyped_tax_ids(classified: DataFrame) -> DataFrame:
+    """Customer and supplier ids written with padding, dots or a check digit, and their plain form.
+
+    The models take each spelling for a counterparty of its own. ``plain_documents`` counts the
+    documents under the plain id, so above 0 it shows a history that is split in two.
+    """
+    digits = F.regexp_replace("nit", _TAX_ID_DECORATION, "")
+    plain = F.regexp_extract(digits, r"\A0*([1-9][0-9]*)\z", 1)
+    ids = (
+        classified.where(in_category(*TRADE))
+        .groupBy(F.col("nit_tercero").alias("nit"))
+        .agg(F.count("*").alias("documents"), F.max("fecha_emision").alias("last_date"))
+        .withColumn("plain_nit", plain)
+        .where("plain_nit <> ''")
+    )
+    under_plain_id = F.expr("sum(if(nit = plain_nit, documents, 0)) OVER (PARTITION BY plain_nit)")
+    return ids.select(
+        "nit", "plain_nit", "documents", "last_date", under_plain_id.alias("plain_documents")
+    ).where("nit <> plain_nit")
+
+
 def resolve_counterparty_identities(classified: DataFrame) -> DataFrame:
     """Map each tax id to its entity: the ids that shared names connect, through chains of any length.
 

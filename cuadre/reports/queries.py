@@ -19,6 +19,11 @@ from cuadre.reports import (
 from cuadre.scratch import new_folder
 
 
+def company_monthly_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Income, expenses and result per month for each of the group's companies."""
+    return results.company_monthly_balance(Dataset(spark, folder).classified())
+
+
 def balance_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly balance with year-to-date figures, margin and growth."""
     return results.balance_trend(monthly_balance(Dataset(spark, folder).classified()))
@@ -139,6 +144,11 @@ def counterparty_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return master_data.counterparty_name_variants(Dataset(spark, folder).classified())
 
 
+def mistyped_tax_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Tax ids that are a padded, dotted or check-digit spelling of a plain one."""
+    return master_data.mistyped_tax_ids(Dataset(spark, folder).classified())
+
+
 def resolve_counterparty_identities(spark: SparkSession, folder: str) -> DataFrame:
     """The stored map from tax ids to the businesses behind them."""
     entities = master_data.resolve_counterparty_identities(Dataset(spark, folder).classified())

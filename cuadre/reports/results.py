@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import is_weekend, month_of
-from cuadre.functions.documents import in_category
+from cuadre.functions.documents import in_category, own_tax_id
 from cuadre.functions.money import minus, ratio, sum_or_zero, sums_of
-from cuadre.models.balance import balance_entries
+from cuadre.models.balance import balance_entries, line_sums, with_result
 from cuadre.models.facts import commercial_documents, invoice_size_band
 from cuadre.models.report import MEASURES, concept_measures, decode_payment_terms
 from cuadre.scratch import checkpoint
@@ -18,6 +18,12 @@ CUBE = "rpt_cubo"
 _CUBE_DIMENSIONS = ("periodo", "categoria", "forma_pago", "rango_factura")
 
 
+def company_monthly_balance(classified: DataFrame) -> DataFrame:
+    """The monthly balance of each own company. A month's rows add up to the group's balance."""
+    months = balance_entries(classified).groupBy(own_tax_id().alias("nit_empresa"), "periodo")
+    return with_result(months.agg(*line_sums("amount")))
+
+
 def balance_trend(balance: DataFrame) -> DataFrame:
     """The monthly balance with year-to-date and twelve-month sums, margin and growth.
 

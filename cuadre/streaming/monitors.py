@@ -23,6 +23,7 @@ from cuadre.scratch import checkpoint
 from cuadre.sources.catalog import replace_folder
 from cuadre.sources.partitioned import PartitionedFolder
 from cuadre.streaming.feed import BATCH, Feed, write_batch
+from cuadre.streaming.state import add_to_totals, first_sightings
 from cuadre.vocabulary import ACKNOWLEDGEMENT, CREDIT_CODE, ISSUED, RECEIVED
 
 # How long a customer has to acknowledge an invoice on credit.
@@ -48,31 +49,32 @@ def stream_reception_windows(
     """Count documents per hour of reception and direction, each once however often it is exported.
 
     ``late_documents`` were issued in an earlier month. Rows without a reception time go to
-    ``quarantine``, through a second stream. The counts have one row per hour and direction, so
-    every batch stores them whole.
+    ``quarantine``, through a second stream.
     """
     rows = feed.rows(schemas.BRONZE)
     is_late = F.col("periodo") < month_of(utc_date("received_at"))
-    # A late row counts twice: once towards all documents, once towards the late ones.
-    tallies = F.when(is_late, F.lit([False, True])).otherwise(F.lit([False]))
-    counts = (
+    # A late row is sighted twice: once among all documents, and once among the late ones.
+    sighted_as = F.when(is_late, F.lit([False, True])).otherwise(F.lit([False]))
+    sightings = first_sightings(
         rows.withColumn("received_at", reception_time())
-        .select(F.window("received_at", "1 hour"), "grupo", DOCUMENT_ID, tallies.alias("tallies"))
-        .select("window", "grupo", DOCUMENT_ID, F.explode("tallies").alias("late"))
-        .dropDuplicates()
-        .groupBy("window", "grupo")
-        .agg(F.expr("count_if(NOT late) AS documents"), F.expr("count_if(late) AS late_documents"))
-        .selectExpr(
-            "window.start AS window_start",
-            "window.end AS window_end",
+        .withColumn("hour", F.window("received_at", "1 hour"))
+        .select("hour", "grupo", DOCUMENT_ID, F.explode(sighted_as).alias("late"))
+    )
+
+    def update(new: DataFrame, batch_id: int) -> None:
+        deltas = new.selectExpr(
+            "hour.start AS window_start",
+            "hour.end AS window_end",
             "grupo",
-            "documents",
-            "late_documents",
+            "int(NOT late) AS documents",
+            "int(late) AS late_documents",
         )
-    )
+        keys = ["window_start", "window_end", "grupo"]
+        replace_folder(add_to_totals(deltas, keys, f"{feed.checkpoint}/totals", batch_id), table)
+
     untimed = rows.where(reception_time().isNull())
     return (
-        feed.for_each_batch(counts, lambda hours, _: replace_folder(hours, table), mode="complete"),
+        feed.for_each_batch(sightings, update, mode="update"),
         feed.start(untimed.writeStream.format("parquet").option("path", quarantine), "quarantine"),
     )
 
@@ -110,7 +112,7 @@ def stream_outlier_alerts(feed: Feed, bronze: DataFrame, table: str) -> Streamin
         write_batch(alerts, table, batch_id)
 
     amounts = feed.rows(schemas.LANDING).select(DOCUMENT_ID, money("total").alias("total"))
-    return feed.for_each_batch(amounts.where(total > fence).dropDuplicates(), append)
+    return feed.for_each_batch(first_sightings(amounts.where(total > fence)), append, mode="update")
 
 
 def acknowledgement_store(spark: SparkSession, path: str) -> PartitionedFolder:

@@ -7,9 +7,7 @@ and the history is never read again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,59 +15,16 @@ from cuadre import schemas
 from cuadre.functions.documents import balance_amount, customer_id, in_category
 from cuadre.models.balance import LINES, line_sums, with_result
 from cuadre.models.counterparties import customer_activity, customer_recency
-from cuadre.models.silver import DOCUMENT_ID, VERSION_ORDER, silver_classified, type_documents
+from cuadre.models.silver import silver_classified, type_documents
 from cuadre.sources.catalog import replace_folder
 from cuadre.streaming.feed import Feed
+from cuadre.streaming.state import add_to_totals, current_version_changes
 
 
 def _classified_versions(feed: Feed, rules: DataFrame) -> DataFrame:
     return silver_classified(type_documents(feed.rows(schemas.BRONZE)), rules)
 
 
-def current_version_changes(versions: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """A stream, for update mode, of how the current documents' ``values`` change.
-
-    A document whose current version changes in a batch gives its new values with ``weight`` 1 and,
-    unless it is new, its former ones with ``weight`` -1. Repeats and older versions give nothing.
-    """
-    # In a stream this is the batch's time, which stays the same when the batch is run again.
-    this_batch = F.current_timestamp()
-    content = F.struct(*(value.alias(name) for name, value in values.items()))
-    seen = (
-        versions.withColumns({"content": content, "batch": this_batch})
-        .groupBy(DOCUMENT_ID)
-        .agg(F.collect_set(F.struct(*VERSION_ORDER, "content", "batch")).alias("versions"))
-    )
-    earlier = F.filter("versions", lambda known: known["batch"] != this_batch)
-    return (
-        seen.select(
-            F.array_max("versions")["content"].alias("now"),
-            F.array_max(earlier)["content"].alias("before"),
-        )
-        .where("NOT now <=> before")
-        .selectExpr("stack(2, now, 1, before, -1) AS (content, weight)")
-        .where("content IS NOT NULL")
-        .select("content.*", "weight")
-    )
-
-
-def add_to_totals(deltas: DataFrame, keys: Sequence[str], folder: str, batch_id: int) -> DataFrame:
-    """Add a batch's deltas to running totals per key, and return the stored totals.
-
-    All other columns are summed, and a key goes when its ``documents`` reach 0. Batches write to
-    two subfolders in turn, so one that is run again still finds the totals it started from.
-    """
-    summed = [name for name in deltas.columns if name not in keys]
-
-    def total(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in summed))
-
-    if batch_id > 0:
-        reader = deltas.sparkSession.read.schema(total(deltas).schema)
-        deltas = deltas.unionByName(reader.parquet(f"{folder}/{(batch_id - 1) % 2}"))
-    return replace_folder(total(deltas).where("documents <> 0"), f"{folder}/{batch_id % 2}")
-
-
 def stream_monthly_balance(feed: Feed, rules: DataFrame, table: str) -> StreamingQuery:
     """Keep the monthly balance in ``table`` equal to the batch model over all rows so far."""
     values = {
