@@ -20,7 +20,7 @@ from cuadre.sources.catalog import quoted, replace_table, scratch_layer
 from cuadre.sources.landing import write_landing
 from cuadre.sources.workbooks import write_drop_folder
 
-# The salt behind the pseudonyms of sample datasets. It is no secret; jobs take theirs as an argument.
+# The salt of the sample datasets' pseudonyms. It is no secret; jobs take theirs as an argument.
 SAMPLE_SALT = "test-salt"
 
 WORKBOOKS = "export_workbooks"

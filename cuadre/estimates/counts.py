@@ -16,7 +16,12 @@ COUNTERPARTY_SKETCHES = "agg_terceros_mes"
 _REGISTER_BITS = 14
 
 # The rolling periods, by the number of months before the current one that each includes.
-_PERIODS = {"in_month": 0, "in_3_months": -2, "in_12_months": -11, "so_far": Window.unboundedPreceding}
+_PERIODS = {
+    "in_month": 0,
+    "in_3_months": -2,
+    "in_12_months": -11,
+    "so_far": Window.unboundedPreceding,
+}
 
 
 def _distinct_sketch_sql(column: str) -> str:
@@ -40,17 +45,20 @@ def approx_column_cardinality(rows: DataFrame) -> DataFrame:
 
 
 def counterparty_sketches(classified: DataFrame) -> DataFrame:
-    """Per category and month: the documents other than credit notes, and a sketch of their tax ids."""
+    """Per category and month, without credit notes: the documents and a sketch of their ids."""
     return (
         commercial_documents(classified)
         .where("signo = 1 AND nit_tercero IS NOT NULL")
         .groupBy("categoria", "periodo")
-        .agg(F.count("*").alias("documents"), F.expr(_distinct_sketch_sql("nit_tercero")).alias("ids"))
+        .agg(
+            F.count("*").alias("documents"),
+            F.expr(_distinct_sketch_sql("nit_tercero")).alias("ids"),
+        )
     )
 
 
 def rolling_active_counterparties(sketches: DataFrame) -> DataFrame:
-    """From ``counterparty_sketches`` alone: distinct ids over calendar periods that end each month."""
+    """From ``counterparty_sketches`` alone: distinct ids in periods ending with each month."""
     months = Window.partitionBy("categoria").orderBy(F.year("periodo") * 12 + F.month("periodo"))
 
     def distinct_since(start: int) -> Column:
@@ -78,9 +86,9 @@ def approx_heavy_counterparties(bronze: DataFrame, min_share: float = 0.005) ->
     """
     slack = min_share / 10
     counters, most_heavy_ids = round(4 / slack), round(2 / min_share)
-    sketch = bronze.selectExpr(f"{counterparty_sql('nit')} AS nit").dropna()
+    ids = bronze.selectExpr(f"{counterparty_sql('nit')} AS nit").dropna()
     return (
-        sketch.selectExpr("count(*) AS n", f"approx_top_k(nit, {most_heavy_ids}, {counters}) AS top")
+        ids.selectExpr("count(*) AS n", f"approx_top_k(nit, {most_heavy_ids}, {counters}) AS top")
         .selectExpr("inline(top) AS (nit_tercero, estimated_rows)", "n")
         .selectExpr("nit_tercero", "estimated_rows", "estimated_rows / n AS estimated_share", "n")
         .where(F.col("estimated_share") >= min_share - slack)

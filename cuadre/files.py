@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is there and is not a folder."""
+    system, location = _resolve(spark, path)
+    return system.isFile(location)
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Raise ``FileNotFoundError`` unless the path is there."""
     if not exists(spark, path):

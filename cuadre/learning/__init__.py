@@ -1 +1 @@
-"""Models fitted on Spark. Each job keeps its model and test metrics in a folder that it is given."""
+"""Models fitted on Spark. Each job keeps its model and test metrics in a given folder."""

@@ -83,7 +83,7 @@ class Classifier:
         return cls(LogisticRegressionModel.load(f"{folder}/model"), **inputs)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``chances``, an array with the probability of each class in the order of ``classes``."""
+        """Add ``chances``, an array with the probability of each of the ``classes``."""
         scored = self.model.transform(_hashed(rows, self.features))
         return scored.select(*rows.columns, vector_to_array(F.col("probability")).alias("chances"))
 

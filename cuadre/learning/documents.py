@@ -28,7 +28,7 @@ _TERM_FEATURES = {
 # What tells a document's kind apart from its type, which is exactly what is new when it is needed.
 _CATEGORY_FEATURES = {
     "direction": "lower(trim(grupo))",
-    "series": "concat(lower(trim(grupo)), ':', coalesce(regexp_replace(prefijo, '[0-9]', ''), '-'))",
+    "series": "concat(lower(trim(grupo)), ':', nvl(regexp_replace(prefijo, '[0-9]', ''), '-'))",
     "no_series": "prefijo IS NULL",
     "no_currency": "divisa IS NULL",
     "no_payment": "forma_de_pago IS NULL AND medio_de_pago IS NULL",
@@ -108,7 +108,9 @@ def suggest_document_category(classified: DataFrame, folder: str) -> DataFrame:
     # There are no more categories than rules.
     categories = sorted(name for (name,) in training.select("categoria").distinct().collect())
     if not categories:
-        return open_cases.selectExpr(*shown, "string(NULL) AS suggested", "double(NULL) AS confidence")
+        return open_cases.selectExpr(
+            *shown, "string(NULL) AS suggested", "double(NULL) AS confidence"
+        )
     Classifier.fit(training, "categoria", list(_CATEGORY_FEATURES), categories).save(spark, folder)
 
     model = Classifier.load(spark, folder)

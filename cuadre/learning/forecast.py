@@ -27,7 +27,8 @@ _SEASON_TRUST = 0.5
 
 
 def _tamed(factor: Column) -> Column:
-    return F.least(F.greatest(F.coalesce(factor, F.lit(1.0)), F.lit(1 / _FACTOR_LIMIT)), F.lit(_FACTOR_LIMIT))
+    known = F.coalesce(factor, F.lit(1.0))
+    return F.least(F.greatest(known, F.lit(1 / _FACTOR_LIMIT)), F.lit(_FACTOR_LIMIT))
 
 
 def _as_map(rows: DataFrame, key: str, value: str) -> DataFrame:
@@ -60,7 +61,10 @@ def fit_daily_model(history: DataFrame) -> DataFrame:
 
 
 def apply_daily_model(days: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``forecast``, and last year's mean as ``baseline``, to rows of ``categoria`` and ``fecha``."""
+    """Add ``forecast`` to any rows of ``categoria`` and ``fecha``, future days included.
+
+    ``baseline`` is what last year's mean would have said.
+    """
     typical = F.try_element_at("typical", F.weekday("fecha"))
     season = F.coalesce(F.try_element_at("season", F.month("fecha")), F.lit(1.0))
     return days.join(broadcast_if_small(model), "categoria", "left").select(

@@ -33,7 +33,7 @@ _FEATURES = {
 }
 
 
-def customers_at_cutoffs(classified: DataFrame) -> DataFrame:
+def customers_at_cutoffs(classified: DataFrame, *cutoffs: int) -> DataFrame:
     """Per customer and cutoff: what was known then, and whether they went on to buy nothing."""
     months = checkpoint(
         classified.where(is_sales_invoice())
@@ -43,7 +43,7 @@ def customers_at_cutoffs(classified: DataFrame) -> DataFrame:
     aged = (
         months.dropna(subset="nit")
         .withColumn("age", months_from("periodo", latest_month(months)))
-        .withColumn("cutoff", F.explode(F.lit([_TEST_CUTOFF, *_TRAINING_CUTOFFS])))
+        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
         .withColumn("age", F.col("age") - F.col("cutoff"))
     )
     age = F.col("age")
@@ -71,10 +71,10 @@ def predict_customer_inactivity(classified: DataFrame, folder: str) -> DataFrame
     scoring. The baseline in the metrics ranks customers by idle months alone.
     """
     spark = classified.sparkSession
-    examples = checkpoint(customers_at_cutoffs(classified))
+    examples = checkpoint(customers_at_cutoffs(classified, _TEST_CUTOFF, *_TRAINING_CUTOFFS))
     is_test = F.col("cutoff") == _TEST_CUTOFF
-    fitted = Classifier.fit(examples.where(~is_test), "went_inactive", list(_FEATURES), penalty=0.01)
-    fitted.save(spark, folder)
+    training = examples.where(~is_test)
+    Classifier.fit(training, "went_inactive", list(_FEATURES), penalty=0.01).save(spark, folder)
 
     scored = checkpoint(
         Classifier.load(spark, folder)
@@ -84,3 +84,10 @@ def predict_customer_inactivity(classified: DataFrame, folder: str) -> DataFrame
     metrics = binary_metrics(scored, "went_inactive", "probability", baseline="idle_months")
     replace_folder(metrics, f"{folder}/metrics")
     return scored
+
+
+def inactivity_outlook(classified: DataFrame, folder: str) -> DataFrame:
+    """Today's customers with their chance of going inactive, by the model stored in ``folder``."""
+    model = Classifier.load(classified.sparkSession, folder)
+    scored = model.score(customers_at_cutoffs(classified, 0))
+    return scored.selectExpr("nit", "idle_months", "chances[1] AS probability")

@@ -46,7 +46,7 @@ def balance_entries(classified: DataFrame) -> DataFrame:
 
 
 def monthly_balance(classified: DataFrame) -> DataFrame:
-    """``rpt_balance_mensual`` in one pass over silver. A month without such documents has no row."""
+    """``rpt_balance_mensual`` in one pass over silver. A month without entries has no row."""
     return _labelled(balance_entries(classified).groupBy("periodo").agg(*line_sums("amount")))
 
 

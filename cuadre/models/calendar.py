@@ -11,7 +11,7 @@ CALENDAR = "dim_fecha"
 
 
 def calendar_bounds(documents: DataFrame) -> DataFrame:
-    """One row: ``inicio``, 1 January of the first issue year, and ``fin``, 31 December of the last."""
+    """One row: the first day (``inicio``) and last day (``fin``) of the documents' years."""
     return documents.selectExpr(
         "make_date(year(min(periodo)), 1, 1) AS inicio",
         "make_date(year(max(periodo)), 12, 31) AS fin",

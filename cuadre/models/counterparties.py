@@ -28,7 +28,7 @@ def tally_documents(
     by: Sequence[Column | str] = ("tipo_de_documento", "periodo"),
     measures: Sequence[Column] = (),
 ) -> DataFrame:
-    """Count ``documents`` per counterparty, name, category and ``by``, and checkpoint the result."""
+    """Count ``documents`` per counterparty, name, category and ``by``, into a checkpoint."""
     grouped = classified.groupBy("nit_tercero", "nombre_tercero", "categoria", *by)
     return checkpoint(grouped.agg(F.count("*").alias("documents"), *measures))
 
@@ -77,7 +77,7 @@ def buying_months(tally: DataFrame) -> DataFrame:
 
 
 def customer_activity(months: DataFrame) -> DataFrame:
-    """From ``buying_months``, per customer: invoices, first and last month, and months bought in."""
+    """From ``buying_months``, per customer: invoices, first and last month, months bought in."""
     return months.groupBy("nit").agg(
         F.sum("invoices").alias("invoices"),
         F.min("periodo").alias("primer_mes_compra"),

@@ -147,7 +147,7 @@ def classify_documents(documents: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def signed_amounts(classified: DataFrame) -> DataFrame:
-    """Add the base before VAT, and base and VAT with the document's sign. No other tax is deducted."""
+    """Add the base, which is the total less VAT alone, and base and VAT with their sign."""
     return classified.selectExpr("*", *_aliased(_NET_AMOUNTS))
 
 
@@ -168,11 +168,8 @@ def gold_input(classified: DataFrame, *also: str) -> DataFrame:
 
 def documents_view_sql(bronze_table: str) -> str:
     """``silver_documents`` as the text of a view over a quoted table name."""
-    return (
-        f"SELECT {', '.join(_typed_columns(_CONVERSIONS))} "
-        f"FROM (SELECT *, {recency_rank_sql(DOCUMENT_ID, FULL_ORDER)} AS recency FROM {bronze_table}) "
-        "WHERE recency = 1"
-    )
+    ranked = f"SELECT *, {recency_rank_sql(DOCUMENT_ID, FULL_ORDER)} AS recency FROM {bronze_table}"
+    return f"SELECT {', '.join(_typed_columns(_CONVERSIONS))} FROM ({ranked}) WHERE recency = 1"
 
 
 def classified_view_sql(documents_view: str, rules_table: str) -> str:

@@ -1,4 +1,4 @@
-"""Single steps of the models, run on the dataset in ``folder``, for tracing a figure to its cause."""
+"""Single steps of the models, run on the dataset in ``folder``, to trace a figure to its cause."""
 
 from __future__ import annotations
 

@@ -35,8 +35,8 @@ def workbooks_to_balance(
         else:
             ensure_bronze_table(spark, warehouse.bronze_table)
 
-    run = Run(spark, run_folder)
-    run.once("ingest", lambda: ingest_workbooks(spark, drop_folder, landing, f"{run_folder}/rejected"))
+    run, rejected_report = Run(spark, run_folder), f"{run_folder}/rejected"
+    run.once("ingest", lambda: ingest_workbooks(spark, drop_folder, landing, rejected_report))
     run.once("load", load)
     run.once("build", lambda: publish_layers(warehouse, lookup_folder))
     run.once("check", lambda: check_warehouse(warehouse))

@@ -25,6 +25,7 @@ from cuadre.sources.landing import read_landing_by_month, write_landing
 from cuadre.sources.workbooks import data_rows, read_workbooks
 
 _FILE = list(schemas.FILE_KEY)
+_BAD_DATES_REASON = "%d bad issue dates, the first in row %d"
 
 
 def newest_loads(accepted: DataFrame) -> DataFrame:
@@ -61,8 +62,8 @@ def land_export_rows(rows: DataFrame, landing: str, quarantine: str) -> DataFram
     What each file has landed is counted in the folder; its other rows a later load has replaced.
     """
     verdicts = checkpoint(validate_exports(rows))
-    reason = F.format_string("%d bad issue dates, the first in row %d", "bad_dates", "first_bad_row")
-    rejected = broadcast_if_few(verdicts.where("bad_dates > 0").select(*_FILE, reason.alias("reason")))
+    reason = F.format_string(_BAD_DATES_REASON, "bad_dates", "first_bad_row").alias("reason")
+    rejected = broadcast_if_few(verdicts.where("bad_dates > 0").select(*_FILE, reason))
 
     replace_folder(rows.join(rejected, _FILE), quarantine)
     write_landing(add_lineage(newest_loads(rows.join(rejected, _FILE, "left_anti"))), landing)
@@ -91,9 +92,12 @@ def land_export_rows(rows: DataFrame, landing: str, quarantine: str) -> DataFram
 
 
 def profile_exports(spark: SparkSession, exports: str, report: str) -> DataFrame:
-    """Profile the Parquet export rows at ``exports``; the result replaces the table at ``report``."""
+    """Profile a Parquet table of export rows; the result replaces the table at ``report``."""
     files.require(spark, exports, "table of export rows")
-    return replace_folder(quality_report(spark.read.schema(schemas.EXPORT).parquet(exports)), report)
+    if files.qualified(spark, exports) == files.qualified(spark, report):
+        raise ValueError("The report can't be saved over the rows that it describes")
+    rows = spark.read.schema(schemas.EXPORT).parquet(exports)
+    return replace_folder(quality_report(rows), report)
 
 
 def profile_drop_folder(spark: SparkSession, drop_folder: str, report: str) -> DataFrame:

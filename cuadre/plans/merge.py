@@ -85,7 +85,7 @@ def with_merge_actions(documents: DataFrame, actions: DataFrame) -> DataFrame:
 
 
 def counterparty_change_feed(changes: DataFrame) -> DataFrame:
-    """The inserts, deletes and followed updates among dimension changes, with both sides spelt out."""
+    """Inserts, deletes and updates of followed attributes, with their values before and after."""
     same = " AND ".join(f"before.{name} <=> after.{name}" for name in _FEED_ATTRIBUTES)
     return changes.where(f"change <> 'update' OR NOT ({same})").selectExpr(
         "nit",

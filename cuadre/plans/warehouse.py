@@ -8,8 +8,9 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cuadre.functions.money import MONEY
+from cuadre.functions.money import MONEY, sum_or_zero
 from cuadre.models import balance, calendar, counterparties, facts, report, silver
 from cuadre.quality.checks import Check, check_suite
 from cuadre.quality.declared import CHECK_FAILURES, CHECK_RESULTS, WAREHOUSE_CHECKS, check_failures
@@ -34,7 +35,7 @@ GOLD_TABLES = {
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Where a warehouse lives: its bronze table, and the databases of its silver and gold layers."""
+    """Where a warehouse lives: its bronze table and its silver and gold databases."""
 
     spark: SparkSession
     bronze_table: str = "bronze.documentos"
@@ -48,7 +49,7 @@ class Warehouse:
         return cls(spark, f"{bronze}.documentos", *layers)
 
     def full_name(self, name: str) -> str:
-        """A table's name with its layer. The lookups lie in silver, beside the view that reads them."""
+        """A table's name with its layer. The lookups lie in silver, where they are read."""
         in_silver = name in SILVER_VIEWS or name in lookups.SCHEMAS
         return f"{self.silver_layer if in_silver else self.gold_layer}.{name}"
 
@@ -58,9 +59,10 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """A published table or view, even in a session whose catalog hasn't seen the build."""
-        if name in SILVER_VIEWS and not self.spark.catalog.tableExists(quoted(self.full_name(name))):
+        full_name = self.full_name(name)
+        if name in SILVER_VIEWS and not self.spark.catalog.tableExists(quoted(full_name)):
             publish_silver(self)
-        return open_table(self.spark, self.full_name(name))
+        return open_table(self.spark, full_name)
 
     def tables(self) -> dict[str, DataFrame]:
         """The lookups, silver views and gold tables by name."""
@@ -119,12 +121,12 @@ def manifest(warehouse: Warehouse) -> DataFrame:
     """The row count and control sum of each model, measured on what is published."""
     layers = {("silver", "view"): SILVER_VIEWS, ("gold", "table"): GOLD_TABLES}
     measured = (
-        warehouse.table(name).selectExpr(
-            f"'{layer}' AS layer",
-            f"'{name}' AS table_name",
-            f"'{kind}' AS kind",
-            "count(*) AS row_count",
-            f"CAST({f'coalesce(sum({column}), 0)' if column else 'NULL'} AS {MONEY}) AS control_sum",
+        warehouse.table(name).agg(
+            F.lit(layer).alias("layer"),
+            F.lit(name).alias("table_name"),
+            F.lit(kind).alias("kind"),
+            F.count("*").alias("row_count"),
+            (sum_or_zero(column) if column else F.lit(None)).cast(MONEY).alias("control_sum"),
         )
         for (layer, kind), models in layers.items()
         for name, column in models.items()

@@ -86,7 +86,7 @@ def _declared(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
 
 
 def _offending_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """``check`` (a position in ``checks``), ``value`` and ``row_count``, for checks that can run."""
+    """``check`` (a position in ``checks``), ``value`` and ``row_count`` of runnable checks."""
     probes = defaultdict(list)
     for number, check in enumerate(checks):
         if not check.can_run(tables):

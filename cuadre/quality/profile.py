@@ -82,7 +82,7 @@ def profile_nulls(rows: DataFrame) -> DataFrame:
 
 
 def profile_nulls_by_type(rows: DataFrame) -> DataFrame:
-    """Which columns are null or blank for which type; ``always_null`` marks one that doesn't apply."""
+    """The columns that are null or blank per type; ``always_null`` ones don't apply to it."""
     return (
         _missing_values(rows, "tipo_de_documento")
         .where("nulls > 0 OR blanks > 0")
@@ -172,7 +172,7 @@ def profile_zero_totals(rows: DataFrame) -> DataFrame:
 
 
 def quality_report(exports: DataFrame) -> DataFrame:
-    """Every section of the profile as rows of ``metric``, ``item``, a count ``n`` and a ``value``."""
+    """The whole profile as rows of ``metric``, ``item``, a count ``n`` and a ``value``."""
     rows = exports.selectExpr(*schemas.EXPORT_COLUMNS)
 
     def lines(section: DataFrame, *entries: str) -> DataFrame:
@@ -185,7 +185,9 @@ def quality_report(exports: DataFrame) -> DataFrame:
         )
 
     sections = [
-        lines(profile_shape(rows), entry("rows", n="row_count"), entry("columns", n="column_count")),
+        lines(
+            profile_shape(rows), entry("rows", n="row_count"), entry("columns", n="column_count")
+        ),
         lines(profile_duplicates(rows), entry("duplicates", "key", "duplicates")),
         lines(profile_nulls(rows), entry("nulls", "column_name", "nulls", "null_share")),
         lines(

@@ -80,7 +80,7 @@ def mistyped_tax_ids(classified: DataFrame) -> DataFrame:
 
 
 def resolve_counterparty_identities(classified: DataFrame) -> DataFrame:
-    """Map each tax id to its entity: the ids that shared names connect, through chains of any length.
+    """Map each tax id to its entity: the ids that chains of shared names connect.
 
     An entity is named after its smallest id. The ids that share a name are linked to the smallest
     of them, not to each other, so a common name costs one link per id.
@@ -107,7 +107,8 @@ def resolve_counterparty_identities(classified: DataFrame) -> DataFrame:
     entities = ids.groupBy("entity_id").agg(
         F.count("*").alias("entity_ids"), F.sum("documents").alias("entity_documents")
     )
-    return salted_join(ids, entities, ["entity_id"], spread_by="nit").select("nit", *entities.columns)
+    sized = salted_join(ids, entities, ["entity_id"], spread_by="nit")
+    return sized.select("nit", *entities.columns)
 
 
 def similar_counterparty_names(
@@ -123,7 +124,9 @@ def similar_counterparty_names(
     ids = ids.where(F.length("key") >= GRAM)
     keys = checkpoint(ids.groupBy("key").count())
 
-    same_name = keys.where("count > 1").selectExpr("key AS key_a", "key AS key_b", "1D AS similarity")
+    same_name = keys.where("count > 1").selectExpr(
+        "key AS key_a", "key AS key_b", "1D AS similarity"
+    )
     pairs = same_name.unionByName(similar_keys(keys, threshold, tile_size))
 
     tiles = keys.select("key", tile_count("count", tile_size).alias("tiles"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import is_weekend, month_of
-from cuadre.functions.documents import in_category, own_tax_id
+from cuadre.functions.documents import own_tax_id
 from cuadre.functions.money import minus, ratio, sum_or_zero, sums_of
 from cuadre.models.balance import balance_entries, line_sums, with_result
 from cuadre.models.facts import commercial_documents, invoice_size_band
@@ -117,7 +117,7 @@ def dashboard_cube(classified: DataFrame, terms: DataFrame) -> DataFrame:
     cells = party_cells.groupBy(*_CUBE_DIMENSIONS).agg(*sums_of("documents", *amounts))
     sums = concept_measures(cells).cube(*_CUBE_DIMENSIONS).agg(*sums_of("documents", *MEASURES))
 
-    visits = party_cells.select("nit_tercero", *_CUBE_DIMENSIONS).dropna().repartition("nit_tercero")
+    visits = party_cells.drop("documents", *amounts).dropna().repartition("nit_tercero")
     for dimension in _CUBE_DIMENSIONS:
         visits = visits.withColumn(dimension, F.expr(f"explode(array({dimension}, NULL))"))
     parties = visits.distinct().groupBy(*_CUBE_DIMENSIONS).agg(F.count("*").alias("counterparties"))

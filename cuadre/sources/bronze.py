@@ -27,7 +27,8 @@ def ensure_bronze_table(spark: SparkSession, table: str, buckets: int | None = N
     if spark.catalog.tableExists(quoted(table)):
         return
     location = table_location(spark, table)
-    has_history = files.exists(spark, location)
+    has_history = files.count_matching(spark, f"{location}/periodo=*") > 0
+    files.make_folder(spark, location)
     if buckets and not has_history:
         files.write_text(spark, f"{location}/_buckets", str(buckets))
     layout = "PARTITIONED BY (periodo)"

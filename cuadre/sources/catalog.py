@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuadre import files, scratch
 
+# What a finished or interrupted Parquet write leaves in its folder.
+_WRITE_OUTPUT = "{part-*.parquet,_SUCCESS,_temporary,.*.crc}"
+
 
 def quoted(name: str) -> str:
     """A dotted name made safe for SQL text."""
@@ -69,6 +72,15 @@ def replace_view(spark: SparkSession, view: str, select: str) -> DataFrame:
 
 
 def replace_folder(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` as the whole content of a Parquet folder, and return them as read from it."""
+    """Store ``rows`` as the whole content of a Parquet folder, and return them as read from it.
+
+    A path that holds anything but the output of such a write is refused, so that a mistyped path
+    can't wipe other data.
+    """
+    spark = rows.sparkSession
+    if files.exists(spark, path):
+        replaceable = files.count_matching(spark, f"{path}/{_WRITE_OUTPUT}")
+        if files.is_file(spark, path) or files.count_matching(spark, f"{path}/*") > replaceable:
+            raise FileExistsError(f"Refusing to replace {path}, which holds other files")
     rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

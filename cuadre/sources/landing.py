@@ -1,4 +1,4 @@
-"""The landing folder: ingested rows under ``anio=YYYY/mes=MM``, with persons still in clear text."""
+"""The landing folder: ingested rows under ``anio=YYYY/mes=MM``, with persons in clear text."""
 
 from __future__ import annotations
 

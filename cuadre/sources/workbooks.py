@@ -44,12 +44,21 @@ def read_drop_folder(
     """
     files.require(spark, folder, "workbook folder")
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return as_deliveries(found, loaded_at or datetime.now().astimezone())
+    return as_deliveries(found, folder, loaded_at or datetime.now().astimezone())
 
 
-def as_deliveries(found: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    """Name and date the rows of a ``binaryFile`` source; in a stream, "now" is the batch's time."""
-    escaped = F.substring_index("path", "/", -1)
+def as_deliveries(found: DataFrame, folder: str, loaded_at: datetime | None = None) -> DataFrame:
+    """Name and date the rows of a ``binaryFile`` source; in a stream, "now" is the batch's time.
+
+    Subfolders other than the load's stay in the name, so that equally named files remain apart.
+    Percent escapes in a name are decoded.
+    """
+    root = files.qualified(found.sparkSession, folder)
+    # The root may also be a single workbook.
+    inside = F.when(F.col("path") == root, F.substring_index("path", "/", -1)).otherwise(
+        F.substr("path", F.lit(len(root.rstrip("/")) + 2))
+    )
+    escaped = F.regexp_replace(inside, f"(?<![^/]){_LOAD_FOLDER}[^/]+/", "")
     name = F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     load = F.regexp_extract("path", f".*/{_LOAD_FOLDER}([^/]+)/", 1)
     now = F.current_timestamp() if loaded_at is None else F.lit(loaded_at)
@@ -79,6 +88,7 @@ def write_drop_folder(deliveries: DataFrame, folder: str) -> None:
                     escaped = f"%{ord(escaped[0]):02X}{escaped[1:]}"
                 system.create_dir(load)
                 with system.open_output_stream(f"{load}/{escaped}", compression=None) as file:
+                    # One byte keeps an empty delivery in sight, to be reported as unreadable.
                     file.write(content or b"\0")
         yield from ()
 

@@ -56,7 +56,7 @@ def first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, Value]]]:
 
 
 def as_text(value: Value | None) -> str | None:
-    """A cell in a text column: a number reads as plain digits, so code 1 is ``1`` and not ``1.0``."""
+    """A cell in a text column: a number reads as plain digits, ``1`` and not ``1.0``."""
     if value is None or isinstance(value, str):
         return value
     return format(Decimal(repr(value)), "f").removesuffix(".0")
@@ -70,8 +70,9 @@ def as_amount(value: Value | None) -> float | None:
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The parts that ``part`` refers to, by relationship id and by kind."""
     folder, name = posixpath.split(part)
+    listing = archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))
     targets = {}
-    for link in ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+    for link in ElementTree.fromstring(listing):
         target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
         targets[link.attrib["Id"]] = targets[posixpath.basename(link.attrib["Type"])] = target
     return targets

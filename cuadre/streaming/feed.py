@@ -30,6 +30,8 @@ class Feed:
     """Files that arrive in ``folder``, read by one job that keeps its progress in ``checkpoint``.
 
     Without a ``poll_interval``, such as ``"1 minute"``, a stream works off what is there and stops.
+    ``state_partitions`` is fixed at the first start; by default it is the session's number of
+    shuffle partitions.
     """
 
     spark: SparkSession
@@ -37,6 +39,7 @@ class Feed:
     checkpoint: str
     files_per_batch: int = 1_000
     poll_interval: str | None = None
+    state_partitions: int | None = None
 
     def rows(self, schema: StructType) -> DataFrame:
         """The rows of arriving Parquet files."""
@@ -44,7 +47,8 @@ class Feed:
 
     def workbooks(self) -> DataFrame:
         """Arriving workbooks, with the columns of ``read_drop_folder``."""
-        return as_deliveries(self._reader().load(self.folder, "binaryFile", BINARY_FILE_SCHEMA))
+        found = self._reader().load(self.folder, "binaryFile", BINARY_FILE_SCHEMA)
+        return as_deliveries(found, self.folder)
 
     def start(self, writer: DataStreamWriter, name: str = "main") -> StreamingQuery:
         """Start a stream. A job with several streams gives each a ``name``."""
@@ -52,11 +56,10 @@ class Feed:
             writer = writer.trigger(processingTime=self.poll_interval)
         else:
             writer = writer.trigger(availableNow=True)
-        # State partitions are never coalesced, so unless told otherwise there is one per core.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
-        unset = {k: v for k, v in defaults.items() if self.spark.conf.get(k, None) is None}
-        with session_settings(self.spark, unset):
+        settings = {k: self.spark.conf.get(k, None) or v for k, v in _STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with session_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.checkpoint}/{name}")
 
     def for_each_batch(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from cuadre.streaming.feed import Feed
 
 
 def replay_rows(rows: DataFrame, folder: str, batches: int = 3) -> Feed:
-    """Deliver landing or bronze rows in about ``batches`` batches, versions in no particular order."""
+    """Deliver landing or bronze rows in about ``batches`` batches, versions out of order."""
     wave = F.pmod(F.xxhash64(DOCUMENT_ID, *VERSION_ORDER), batches)
 
     def deliver(number: int) -> None:
@@ -33,9 +34,12 @@ def replay_workbooks(deliveries: DataFrame, folder: str, batches: int = 3) -> Fe
 
 def _feed(spark: SparkSession, folder: str, pattern: str, batches: int) -> Feed:
     delivered = files.count_matching(spark, f"{folder}/arrivals/{pattern}")
+    per_batch = max(1, math.ceil(delivered / batches))
     return Feed(
         spark,
         f"{folder}/arrivals",
         f"{folder}/checkpoint",
-        files_per_batch=max(1, -(-delivered // batches)),
+        files_per_batch=per_batch,
+        # State partitions are never merged at run time, so their number follows the data.
+        state_partitions=max(per_batch, spark.sparkContext.defaultParallelism),
     )

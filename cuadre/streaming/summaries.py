@@ -35,9 +35,14 @@ def stream_monthly_balance(feed: Feed, rules: DataFrame, table: str) -> Streamin
 
     def update(changes: DataFrame, batch_id: int) -> None:
         deltas = changes.where(in_category(*LINES)).selectExpr(
-            "periodo", "categoria", "weight AS documents", "if(weight > 0, amount, -amount) AS amount"
+            "periodo",
+            "categoria",
+            "weight AS documents",
+            "if(weight > 0, amount, -amount) AS amount",
+        )
+        totals = add_to_totals(
+            deltas, ["periodo", "categoria"], f"{feed.checkpoint}/totals", batch_id
         )
-        totals = add_to_totals(deltas, ["periodo", "categoria"], f"{feed.checkpoint}/totals", batch_id)
         lines = totals.groupBy("periodo").agg(
             F.sum("documents").alias("documents"), *line_sums("amount")
         )

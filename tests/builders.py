@@ -83,7 +83,9 @@ def arrow_table(rows: Iterable[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType = schemas.BRONZE) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[dict], schema: StructType = schemas.BRONZE
+) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
@@ -122,18 +124,21 @@ def package(sheet_rows: str, shared_items: str = "") -> bytes:
         )
         return f"<Relationships>{entries}</Relationships>"
 
+    def part(root: str, content: str) -> str:
+        return f'<{root} xmlns="{_MAIN}" xmlns:r="{_LINKS}">{content}</{root}>'
+
     tabs = '<sheet name="Documentos" r:id="r1"/><sheet name="Notas" r:id="r0"/>'
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": part("workbook", f"<sheets>{tabs}</sheets>"),
         "xl/_rels/workbook.xml.rels": links(
             ("worksheet", "worksheets/sheet1.xml"),
             ("worksheet", "/xl/worksheets/sheet2.xml"),
             ("sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_MAIN}"><sheetData/></worksheet>',
-        "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{sheet_rows}</sheetData></worksheet>',
-        "xl/sharedStrings.xml": f'<sst xmlns="{_MAIN}">{shared_items}</sst>',
+        "xl/worksheets/sheet1.xml": part("worksheet", "<sheetData/>"),
+        "xl/worksheets/sheet2.xml": part("worksheet", f"<sheetData>{sheet_rows}</sheetData>"),
+        "xl/sharedStrings.xml": part("sst", shared_items),
     }
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
@@ -174,11 +179,25 @@ def awkward_rows(rng: random.Random, count: int, loads: range, days: Sequence[da
     """Rows over few ids, names, days and amounts, so that ties and collisions are everywhere."""
     ids = ["444"] * 8 + [None, "", "0801", "801", "801 ", "802", "803", "804", "805", "é", "Z", "😀"]
     names = [None, "", "...", "Ñandú SAS", "NANDU S.A.S.", "Ñandú SAS", "ﬁno", "FINO", "😀"]
-    amounts = [None, 0.0, -119.0, 119.0, 119.0, 119.0, 0.1, 1e-10, 500019.0, 10000019.0, 9.87654321e14]
+    amounts = [
+        None,
+        0.0,
+        -119.0,
+        119.0,
+        119.0,
+        119.0,
+        0.1,
+        1e-10,
+        500019.0,
+        10000019.0,
+        9.87654321e14,
+    ]
     rows = {}
     while len(rows) < count:
         day = rng.choice(days)
-        received = datetime(day.year, day.month, day.day) + timedelta(hours=rng.randrange(-24, 120, 12))
+        received = datetime(day.year, day.month, day.day) + timedelta(
+            hours=rng.randrange(-24, 120, 12)
+        )
         row = document(
             f"id{rng.randrange(600):03}",
             rng.choice([*KINDS, "sale", "sale", "purchase"]),
@@ -189,7 +208,9 @@ def awkward_rows(rng: random.Random, count: int, loads: range, days: Sequence[da
             iva=rng.choice([None, 0.0, 19.0, 19.0, 19.0, -19.0, 0.595]),
             load=rng.choice(loads),
             _archivo_origen=rng.choice(["a.xlsx", "B.xlsx"]),
-            folio=rng.choice([None, "7a", "7\n", "007", "9" * 18, "9" * 19, str(rng.randrange(60))]),
+            folio=rng.choice(
+                [None, "7a", "7\n", "007", "9" * 18, "9" * 19, str(rng.randrange(60))]
+            ),
             prefijo=rng.choice([None, "FE", " "]),
             forma_de_pago=rng.choice([None, "1", "2", "2", "02"]),
             estado=rng.choice([None, "Aprobado", "Rechazado"]),

@@ -37,7 +37,9 @@ def _plain(value: object) -> object:
 
 def _sort_key(row: tuple) -> list[str]:
     """Exact values decide first, so that rounding noise in floats can't reorder rows."""
-    exact = [f"{v:.9f}" if isinstance(v, Decimal) else repr(v) for v in row if not isinstance(v, float)]
+    exact = [
+        f"{v:.9f}" if isinstance(v, Decimal) else repr(v) for v in row if not isinstance(v, float)
+    ]
     return exact + [f"{v:.6e}" for v in row if isinstance(v, float)]
 
 
@@ -53,7 +55,7 @@ def _same(left: object, right: object) -> bool:
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
-    """Both sides have the same columns and rows, in any order. Only floats may differ by rounding."""
+    """Same columns and rows on both sides, in any order. Only floats may differ by rounding."""
     if isinstance(expected, DataFrame):
         expected = expected.toArrow()
     assert sorted(actual.columns) == sorted(expected.column_names)

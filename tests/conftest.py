@@ -33,7 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def spread_out(spark: SparkSession) -> Iterator[None]:
-    """Make small data behave like large data: all shuffle partitions kept, nothing auto-broadcast."""
+    """Make small data behave like large data: no partitions merged, nothing auto-broadcast."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -11,6 +11,7 @@ from cuadre.crosscheck import duckdb_sql
 from cuadre.plans import queries as plans
 from cuadre.quality import checks, declared, profile, reconcile
 from cuadre.quality.checks import Check
+from cuadre.sources import lookups
 from tests.builders import document, frame, table
 from tests.compare import run_duckdb
 
@@ -26,7 +27,8 @@ def test_each_kind_of_check_finds_its_offenders(spark, rows):
     assert checks.check_unique(rows, "the code").collect() == [("it's", 2)]
     assert checks.check_not_null(rows, "sign").collect() == [(None, None)]
     assert checks.check_accepted_values(rows, "the code", ["it's"]).collect() == [("b", 1)]
-    assert sorted(checks.check_accepted_values(rows, "sign", [-1, 1]).collect()) == [("2", 2), ("7", 1)]
+    odd_signs = checks.check_accepted_values(rows, "sign", [-1, 1])
+    assert dict(odd_signs.collect()) == {"2": 2, "7": 1}
     assert checks.check_relationship(rows, "the code", parent, "id").collect() == [("it's", 2)]
 
 
@@ -34,7 +36,8 @@ def test_a_suite_runs_every_check_even_beside_a_broken_one(rows):
     listed = declared.parse_checks(
         """[{"table": "rows", "column": "sign", "kind": "accepted_values", "values": [1]},
             {"table": "rows", "column": "the code", "kind": "not_null"},
-            {"table": "rows", "column": "sign", "kind": "relationships", "parent": ["rows", "sign"]},
+            {"table": "rows", "column": "sign", "kind": "relationships",
+             "parent": ["rows", "sign"]},
             {"table": "rows", "column": "absent", "kind": "unique"}]"""
     )
     results = checks.check_suite({"rows": rows}, listed).select("check_name", "failures", "passed")
@@ -64,10 +67,8 @@ def test_the_declared_suite_counts_what_brute_force_counts(spark, sample):
         "rpt_documentos": "document_report",
         "rpt_balance_mensual": "monthly_balance",
     }
-    tables = {
-        name: run_duckdb(duckdb_sql(statements[name]) if name in statements else f"FROM {name}", sample)
-        for name in {check.table for check in declared.WAREHOUSE_CHECKS}
-    }
+    tables = {name: run_duckdb(duckdb_sql(stated), sample) for name, stated in statements.items()}
+    tables |= {name: run_duckdb(f"FROM {name}", sample) for name in lookups.SCHEMAS}
 
     def failures(check):
         counts = Counter(tables[check.table][check.column].to_pylist())

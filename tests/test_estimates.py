@@ -99,7 +99,7 @@ def test_heavy_counterparties(spark, any_dataset):
 
 
 def test_heavy_counterparties_among_more_ids_than_counters(spark):
-    nit = "CASE WHEN id % 1000 < 5 THEN 'heavy' WHEN id % 10000 >= 9961 THEN 'light' ELSE string(id) END"
+    nit = "if(id % 1000 < 5, 'heavy', if(id % 10000 >= 9961, 'light', string(id)))"
     rows = spark.range(1_000_000, numPartitions=16).selectExpr(
         "'Recibido' AS grupo", f"{nit} AS nit_emisor", "'us' AS nit_receptor"
     )
@@ -118,6 +118,8 @@ def test_column_cardinality(spark, any_dataset):
 
 
 def test_cardinality_counts_the_empty_text_and_one_zero(spark):
-    rows = table(spark, "text string, amount double, void string", [("", 0.0, None), (None, -0.0, None)])
+    rows = table(
+        spark, "text string, amount double, void string", [("", 0.0, None), (None, -0.0, None)]
+    )
     found = counts.approx_column_cardinality(rows)
     assert found.collect() == [("text", 1, 1), ("amount", 2, 1), ("void", 0, 0)]

@@ -40,7 +40,14 @@ def test_issue_dates_must_be_whole_and_real(spark):
         "10-10-1582": date(1582, 10, 10),
     }
     invalid = [None, "", "29-02-2026", "29-02-1500", "00-00-0000", "01-01-0000", "07-03-26"]
-    invalid += ["2026-01-31", " 1-1-2026", "1-1-2026\n", "1-1-2026 00:00:00", "١-١-٢٠٢٦", "1/1/2026"]
+    invalid += [
+        "2026-01-31",
+        " 1-1-2026",
+        "1-1-2026\n",
+        "1-1-2026 00:00:00",
+        "١-١-٢٠٢٦",
+        "1/1/2026",
+    ]
     parsed = evaluate(spark, "string", [*valid, *invalid], dates.try_issue_date("x"))
     assert parsed == [*valid.values(), *[None] * len(invalid)]
 
@@ -48,12 +55,16 @@ def test_issue_dates_must_be_whole_and_real(spark):
 def test_reception_times_are_utc_even_in_a_local_clock_gap(spark):
     unreadable = [None, "2026-02-30T08:00:00", "2026-01-31 08:00:00", "2026-01-31T24:00:00"]
     unreadable += ["2026-01-31T08:00:00-05:00", "2026-01-31T08:00:60", "2026-01-31", "pendiente"]
-    parsed = evaluate(spark, "string", ["2026-03-08T02:30:00", *unreadable], dates.reception_time("x"))
+    parsed = evaluate(
+        spark, "string", ["2026-03-08T02:30:00", *unreadable], dates.reception_time("x")
+    )
     assert parsed == [datetime(2026, 3, 8, 2, 30, tzinfo=timezone.utc), *[None] * len(unreadable)]
 
 
 def test_load_times_are_written_in_utc_to_the_second(spark):
-    times = [datetime(2026, m, d, h, 30, 5, 999, timezone.utc) for m, d, h in [(3, 8, 2), (11, 1, 6)]]
+    times = [
+        datetime(2026, m, d, h, 30, 5, 999, timezone.utc) for m, d, h in [(3, 8, 2), (11, 1, 6)]
+    ]
     assert evaluate(spark, "timestamp", times, dates.load_time_text("x")) == [
         "2026-03-08T02:30:05+00:00",
         "2026-11-01T06:30:05+00:00",
@@ -77,7 +88,8 @@ def test_headers_get_the_same_column_name_in_python_and_in_spark(spark):
 
 def test_name_keys_ignore_case_accents_and_punctuation(spark):
     names = ["Ñandú S.A.S.", " ÑANDÚ sas", "...", None]
-    assert evaluate(spark, "string", names, text.name_key("x")) == ["nandusas", "nandusas", "", None]
+    keys = evaluate(spark, "string", names, text.name_key("x"))
+    assert keys == ["nandusas", "nandusas", "", None]
 
 
 def test_pseudonyms_are_salted_digests_of_the_exact_text(spark):

@@ -75,7 +75,10 @@ def test_a_resumed_close_equals_a_full_rebuild_and_compares_with_the_start(spark
         document("moved back", day="2026-02-05", load=2),
         document("steady", day="2026-03-05", nit="802"),
     ]
-    batch = [document("event", "event", "2026-02-01", load=3), document("late", day="2026-06-01", load=3)]
+    batch = [
+        document("event", "event", "2026-02-01", load=3),
+        document("late", day="2026-06-01", load=3),
+    ]
     target, landed = built(spark, history), frame(spark, batch, schemas.LANDING)
 
     with stopped_after(close, "rebuild_gold"):
@@ -102,7 +105,9 @@ def test_the_command_line_runs_resumes_and_reports_failing_checks(spark, tmp_pat
 
     def command(*arguments):
         layers = ["--silver-layer", target.silver_layer, "--gold-layer", target.gold_layer]
-        return cli.main(["--bronze-table", target.bronze_table, "--lookups", lookups, *layers, *arguments])
+        return cli.main(
+            ["--bronze-table", target.bronze_table, "--lookups", lookups, *layers, *arguments]
+        )
 
     monkeypatch.delenv(cli.SALT_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=cli.SALT_VARIABLE):
@@ -123,7 +128,9 @@ def test_the_command_line_runs_resumes_and_reports_failing_checks(spark, tmp_pat
     assert target.table("aud_pruebas").where("passed").count() == 50
 
     more = tmp_path / "checks.json"
-    more.write_text(json.dumps([{"table": "fct_documentos", "column": "folio", "kind": "not_null"}]))
+    more.write_text(
+        json.dumps([{"table": "fct_documentos", "column": "folio", "kind": "not_null"}])
+    )
     assert command("check", "--more-checks", str(more)) == 1
     assert target.table("aud_fallos").select("_archivo_origen").collect() == [("export.xlsx",)] * 8
 
@@ -189,7 +196,8 @@ def test_reading_some_months_prunes_the_others(store):
 
 def test_the_counterparty_feed_is_emitted_and_applied_once(spark, tmp_path):
     table = f"{scratch_layer(spark, 'gold')}.dim_tercero"
-    lapsing, supplier = document("A", nit="lapses"), document("B", "purchase", nit="respelt", name="A")
+    lapsing = document("A", nit="lapses")
+    supplier = document("B", "purchase", nit="respelt", name="A")
     before = [lapsing, supplier, document("C", nit="goes")]
     after = [
         lapsing,

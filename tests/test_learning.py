@@ -40,9 +40,15 @@ def test_inactivity_beats_its_baseline_without_seeing_the_future(spark, history,
     assert ((found.probability - outcome) ** 2).mean() <= 0.85 * outcome.var(ddof=0)
     assert spark.read.parquet(f"{tmp_path}/metrics").first().auc == pytest.approx(auc, abs=0.001)
 
+    today = as_pandas(inactivity.inactivity_outlook(history, str(tmp_path)), "nit")
+    assert set(today.index) > set(found.index)
+    assert today.probability.corr(today.idle_months) > 0.5
+
     latest = history.where("categoria = 'venta'").agg(F.max("periodo")).first()[0]
     later = F.col("periodo") > F.add_months(F.lit(latest), -3)
-    rewritten = history.withColumn("nit_tercero", F.when(later, "x").otherwise(F.col("nit_tercero")))
+    rewritten = history.withColumn(
+        "nit_tercero", F.when(later, "x").otherwise(F.col("nit_tercero"))
+    )
     blind = as_pandas(inactivity.predict_customer_inactivity(rewritten, str(tmp_path)), "nit")
     assert blind.went_inactive.all()
     assert np.allclose(blind.probability, found.probability, atol=1e-9)
@@ -58,13 +64,15 @@ def test_inactivity_outcomes_follow_the_invoices(sample, history):
         for nit, bought in months.items()
         if min(bought) <= cutoff
     ]
-    found = inactivity.customers_at_cutoffs(history).where("cutoff = 3")
+    found = inactivity.customers_at_cutoffs(history, 3)
     assert sorted(found.select("nit", "idle_months", "went_inactive").collect()) == sorted(expected)
 
 
 def test_segments_are_compact_and_can_be_reused(spark, sample, history, tmp_path):
     found = as_pandas(segments.segment_customers(history, str(tmp_path)), "nit")
-    stated = {r.nit: (r.meses_sin_comprar, r.invoices) for r in stated_rows("customer_recency", sample)}
+    stated = {
+        r.nit: (r.meses_sin_comprar, r.invoices) for r in stated_rows("customer_recency", sample)
+    }
     assert {row.Index: row[1:3] for row in found.itertuples()} == stated
 
     value = found.invoiced.astype(float).clip(lower=0)
@@ -77,27 +85,38 @@ def test_segments_are_compact_and_can_be_reused(spark, sample, history, tmp_path
     assert ((points - centres[own]) ** 2).sum() <= 0.3 * (points**2).sum()
 
     stored = spark.read.parquet(f"{tmp_path}/segments")
-    assert dict(stored.select("segment", "customers").collect()) == dict(found.segment.value_counts())
+    sizes = dict(stored.select("segment", "customers").collect())
+    assert sizes == dict(found.segment.value_counts())
     newcomer = [document(str(i), total=1e8) for i in range(200)]
-    assigned = segments.assign_segments(segments.customer_values(classified(spark, newcomer)), stored)
+    assigned = segments.assign_segments(
+        segments.customer_values(classified(spark, newcomer)), stored
+    )
     assert assigned.first().segment == 1
 
 
-def test_the_forecast_beats_the_yearly_mean_without_seeing_the_period(spark, sample, history, tmp_path):
+def test_the_forecast_beats_the_yearly_mean_without_seeing_the_period(
+    spark, sample, history, tmp_path
+):
     found = as_pandas(forecast.forecast_daily_amounts(history, str(tmp_path)), "categoria", "fecha")
     start = found.index[0][1]
-    daily = {(r.categoria, r.fecha): r.base_neta for r in stated_rows("daily_category_series", sample)}
+    daily = {
+        (r.categoria, r.fecha): r.base_neta for r in stated_rows("daily_category_series", sample)
+    }
     assert len(found) == 2 * 56
     assert found.actual.to_dict().items() <= daily.items()
 
     year = [start - timedelta(days=ago) for ago in range(1, 365)]
     means = [float(sum(daily[category, day] for day in year)) / 364 for category, _ in found.index]
-    errors = [(found.actual.astype(float) - guess).abs().mean() for guess in (found.forecast, means)]
+    errors = [
+        (found.actual.astype(float) - guess).abs().mean() for guess in (found.forecast, means)
+    ]
     assert errors[0] < errors[1]
     stored = spark.read.parquet(f"{tmp_path}/metrics").agg(F.avg("error"), F.avg("baseline_error"))
     assert list(stored.first()) == pytest.approx(errors)
 
-    erased = history.withColumn("base_neta", F.when(F.col("fecha_emision") < start, F.col("base_neta")))
+    erased = history.withColumn(
+        "base_neta", F.when(F.col("fecha_emision") < start, F.col("base_neta"))
+    )
     blind = as_pandas(forecast.forecast_daily_amounts(erased, str(tmp_path)), "categoria", "fecha")
     assert np.allclose(blind.forecast, found.forecast)
 
@@ -112,7 +131,8 @@ def test_payment_terms_beat_the_counterparty_share_without_test_labels(sample, h
     assert dict(found.split.value_counts()) == {"test": len(test), "unknown": (~labelled).sum()}
     assert found.credit_probability.between(0, 1).all()
 
-    share = test.nit_tercero.map(train.groupby("nit_tercero").credit.mean()).fillna(train.credit.mean())
+    habits = train.groupby("nit_tercero").credit.mean()
+    share = test.nit_tercero.map(habits).fillna(train.credit.mean())
     auc = area_under_curve(found.credit_probability[test.index], test.credit)
     assert auc > area_under_curve(share, test.credit)
 

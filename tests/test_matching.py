@@ -6,8 +6,6 @@ import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
 
-import pytest
-
 from cuadre.reports import credit_notes, master_data, queries
 from tests.builders import classified, document
 from tests.compare import stated_rows
@@ -19,7 +17,11 @@ def key_of(name):
 
 
 def test_credit_notes_choose_as_if_one_after_another(spark, any_dataset):
-    rows = [r for r in stated_rows("silver_classified", any_dataset) if r.categoria in ("venta", "compra")]
+    rows = [
+        r
+        for r in stated_rows("silver_classified", any_dataset)
+        if r.categoria in ("venta", "compra")
+    ]
     rows.sort(key=lambda row: (row.fecha_emision, row.cufe_cude))
 
     def deal(row):
@@ -31,7 +33,9 @@ def test_credit_notes_choose_as_if_one_after_another(spark, any_dataset):
             unclaimed[deal(row)].append(row)
     expected = []
     for note in (row for row in rows if row.signo == -1):
-        ages = [(row, (note.fecha_emision - row.fecha_emision).days) for row in unclaimed[deal(note)]]
+        ages = [
+            (row, (note.fecha_emision - row.fecha_emision).days) for row in unclaimed[deal(note)]
+        ]
         invoice, age = next(((r, age) for r, age in reversed(ages) if 0 <= age <= 90), (None, None))
         if invoice:
             unclaimed[deal(note)].remove(invoice)
@@ -68,13 +72,18 @@ def test_entities_are_the_ids_that_shared_names_connect(spark, any_dataset):
     for ids in ids_of.values():
         merged = set().union(*(entity_of[nit] for nit in ids))
         entity_of.update(dict.fromkeys(merged, merged))
-    expected = [(n, min(ids), len(ids), sum(documents[i] for i in ids)) for n, ids in entity_of.items()]
-    assert sorted(queries.resolve_counterparty_identities(spark, any_dataset).collect()) == sorted(expected)
+    expected = [
+        (n, min(ids), len(ids), sum(documents[i] for i in ids)) for n, ids in entity_of.items()
+    ]
+    found = queries.resolve_counterparty_identities(spark, any_dataset)
+    assert sorted(found.collect()) == sorted(expected)
 
 
 def similar_by_brute_force(names):
     keys = {nit: key_of(name) for nit, name in names.items()}
-    grams = {nit: {k[i : i + 3] for i in range(len(k) - 2)} for nit, k in keys.items() if len(k) > 2}
+    grams = {
+        nit: {k[i : i + 3] for i in range(len(k) - 2)} for nit, k in keys.items() if len(k) > 2
+    }
     scored = (
         (a, b, names[a], names[b], len(grams[a] & grams[b]) / len(grams[a] | grams[b]))
         for a, b in combinations(sorted(grams), 2)

@@ -23,7 +23,9 @@ def by(key, rows, *columns):
 def wide_report(spark, rows):
     documents, lookups = classified(spark, rows), default_lookups(spark)
     parties = counterparties.counterparty_dimension(documents)
-    return report.document_report(facts.document_fact(documents), lookups.labels, parties, lookups.terms)
+    return report.document_report(
+        facts.document_fact(documents), lookups.labels, parties, lookups.terms
+    )
 
 
 def test_monthly_balance(spark):

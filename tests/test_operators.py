@@ -36,7 +36,9 @@ def skewed(spark):
     keys = rng.choices(["hot", None, *map(str, range(300))], [500, 200] + [1] * 300, k=ROWS)
     rows = [(key, i, Decimal(rng.randrange(-500, 500)) / 7) for i, key in enumerate(keys)]
     rng.shuffle(rows)
-    return table(spark, f"key string, id int, amount {MONEY}", [(k, i, round(a, 9)) for k, i, a in rows])
+    return table(
+        spark, f"key string, id int, amount {MONEY}", [(k, i, round(a, 9)) for k, i, a in rows]
+    )
 
 
 def largest_partition_share(rows):
@@ -98,7 +100,9 @@ def test_exact_quantiles_of_nothing_are_null(skewed):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_join_equals_a_plain_join_but_splits_the_hot_key(skewed, how):
-    lookup = skewed.where("key IS NULL OR key <> '7'").groupBy("key").agg(F.min("id").alias("first"))
+    lookup = skewed.where("key IS NULL OR key <> '7'").groupBy("key").agg(
+        F.min("id").alias("first")
+    )
     found = salted_join(skewed, lookup, ["key"], "id", how, rows_per_salt=50)
     assert_same_rows(found, skewed.join(lookup, "key", how))
     assert largest_partition_share(found) < 0.3
@@ -125,7 +129,11 @@ def test_next_event_within_equals_brute_force(spark):
 
     asked, events = moments(300), moments(60)
     expected = [
-        (key, at, min((t for k, t in events if key and k == key and at <= t <= at + limit), default=None))
+        (
+            key,
+            at,
+            min((t for k, t in events if key and k == key and at <= t <= at + limit), default=None),
+        )
         for key, at in asked
     ]
     layout = "key string, at timestamp"

@@ -16,7 +16,7 @@ from cuadre.plans import ingest, load
 from cuadre.quality.reconcile import ReconciliationError
 from cuadre.sources import lookups
 from cuadre.sources.bronze import ensure_bronze_table, read_bronze
-from cuadre.sources.catalog import scratch_layer, table_location
+from cuadre.sources.catalog import replace_folder, scratch_layer, table_location
 from cuadre.sources.landing import read_inherited_landing, read_landing, write_landing
 from tests.builders import SALT, arrow_table, document, frame, load_time, table, with_pseudonyms
 from tests.compare import assert_same_rows, plan_of, stored_files
@@ -43,8 +43,33 @@ def test_a_cluster_has_to_name_its_shared_folder(master):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_only_an_earlier_result_is_ever_replaced(spark, tmp_path):
+    replace_folder(spark.range(5), str(tmp_path))
+    assert replace_folder(spark.range(2), str(tmp_path)).count() == 2
+    with pytest.raises(ValueError, match="saved over"):
+        ingest.profile_exports(spark, str(tmp_path), f"{tmp_path}/")
+
+    precious = tmp_path / "export.xlsx"
+    precious.write_text("keep")
+    for path in (tmp_path, precious):
+        with pytest.raises(FileExistsError):
+            replace_folder(spark.range(1), str(path))
+    assert precious.read_text() == "keep"
+
+
 def test_lookups_survive_csv(spark, tmp_path):
-    texts = [None, "", " ", " Crédito ", 'a, "b"', "two\nlines", "back\\slash\\", "#1", "null", '""']
+    texts = [
+        None,
+        "",
+        " ",
+        " Crédito ",
+        'a, "b"',
+        "two\nlines",
+        "back\\slash\\",
+        "#1",
+        "null",
+        '""',
+    ]
     rows = [(str(i), text, text, i or None) for i, text in enumerate(texts)]
     labels = table(spark, schemas.LABELS.toDDL(), rows)
     lookups.export_lookup(labels, str(tmp_path), lookups.LABELS)
@@ -69,14 +94,19 @@ def test_an_empty_landing_folder_is_refused(spark, tmp_path, read):
 
 def test_an_inherited_folder_may_mix_types_and_column_orders(spark, tmp_path):
     rows = [document("A", folio="007"), document("B", total=0.5), document("C", iva=None)]
-    for month, (row, integers) in enumerate(zip(rows, (["total", "iva"], ["iva"], []), strict=True), 1):
-        stored = arrow_table([row, row], schemas.LANDING).select(schemas.LANDING.names[:: (-1) ** month])
+    whole_columns = (["total", "iva"], ["iva"], [])
+    for month, (row, integers) in enumerate(zip(rows, whole_columns, strict=True), 1):
+        stored = arrow_table([row, row], schemas.LANDING).select(
+            schemas.LANDING.names[:: (-1) ** month]
+        )
         kinds = [f.with_type(pa.int64()) if f.name in integers else f for f in stored.schema]
         folder = tmp_path / "anio=2026" / f"mes={month:02}"
         folder.mkdir(parents=True)
         pq.write_table(stored.cast(pa.schema(kinds)), folder / "rows.parquet")
     (tmp_path / "anio=2026" / "mes=04").mkdir()
-    assert_same_rows(read_inherited_landing(spark, str(tmp_path)), frame(spark, rows * 2, schemas.LANDING))
+    assert_same_rows(
+        read_inherited_landing(spark, str(tmp_path)), frame(spark, rows * 2, schemas.LANDING)
+    )
 
 
 def test_files_with_bad_dates_are_quarantined_whole(spark, tmp_path):
@@ -91,7 +121,9 @@ def test_files_with_bad_dates_are_quarantined_whole(spark, tmp_path):
     ]
     landing, quarantine = str(tmp_path / "landing"), str(tmp_path / "quarantine")
     for _ in range(2):
-        account = ingest.land_export_rows(frame(spark, rows, schemas.EXPORT_ROWS), landing, quarantine)
+        account = ingest.land_export_rows(
+            frame(spark, rows, schemas.EXPORT_ROWS), landing, quarantine
+        )
         assert {row.archivo: tuple(row)[2:] for row in account.collect()} == {
             "old": (True, 2, 0, 1, 1, 119),
             "new": (True, 1, 0, 1, 0, 0),
@@ -105,7 +137,9 @@ def test_loading_twice_hashes_once_and_leaves_the_landing_files(spark, tmp_path,
     write_landing(frame(spark, LANDED), str(tmp_path))
     landing_files = stored_files(tmp_path)
     for _ in range(2):
-        assert_same_rows(load.load_bronze(spark, str(tmp_path), bronze_table, SALT), frame(spark, GOLDEN))
+        assert_same_rows(
+            load.load_bronze(spark, str(tmp_path), bronze_table, SALT), frame(spark, GOLDEN)
+        )
     assert stored_files(tmp_path) == landing_files
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode", None) is None
 

@@ -56,7 +56,9 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
-def test_workbooks_of_one_load_add_up_and_an_older_load_displaces_nothing(spark, tmp_path, feed, output):
+def test_workbooks_of_one_load_add_up_and_an_older_load_displaces_nothing(
+    spark, tmp_path, feed, output
+):
     def deliver(name, load, *days):
         rows = [document(name, day=day) if day else {"total": 1} for day in days]
         drop_file(tmp_path / "arrivals", f"{name}.xlsx", workbook(rows), load)
@@ -103,7 +105,9 @@ def test_silver_holds_the_latest_version_whatever_the_order(spark, feed, arrive,
     with stopped_after(loads, "merge_documents", calls=2):
         wait_for(loads.stream_silver_documents(feed, output))
     wait_for(loads.stream_silver_documents(feed, output))
-    assert_same_rows(document_store(spark, output).read(), silver_documents(frame(spark, STRAGGLERS)))
+    assert_same_rows(
+        document_store(spark, output).read(), silver_documents(frame(spark, STRAGGLERS))
+    )
 
 
 def test_the_balance_takes_back_a_corrected_document_once(spark, feed, arrive, output):
@@ -122,7 +126,9 @@ def test_a_corrected_invoice_leaves_its_former_customer(spark, feed, arrive, out
     with stopped_after(summaries, "add_to_totals", calls=2):
         wait_for(summaries.stream_customer_status(feed, rules, output))
     wait_for(summaries.stream_customer_status(feed, rules, output))
-    customers = spark.read.parquet(output).select("nit", "invoices", "meses_sin_comprar", "estado_cliente")
+    customers = spark.read.parquet(output).select(
+        "nit", "invoices", "meses_sin_comprar", "estado_cliente"
+    )
     assert sorted(customers.collect()) == [("lapses", 1, 3, "Inactivo"), ("right", 1, 0, "Activo")]
 
 
@@ -138,7 +144,9 @@ def test_traffic_counts_a_document_once_per_hour_however_late(spark, feed, arriv
     with stopped_after(monitors, "replace_folder", calls=2):
         run()
     run()
-    hours = spark.read.parquet(output).select(load_time_text("window_end"), "documents", "late_documents")
+    hours = spark.read.parquet(output).select(
+        load_time_text("window_end"), "documents", "late_documents"
+    )
     assert sorted(hours.collect()) == [
         ("2020-01-01T02:00:00+00:00", 1, 0),
         ("2026-02-01T01:00:00+00:00", 1, 1),
@@ -173,7 +181,11 @@ def test_an_event_answers_its_invoice_whichever_arrives_first(spark, feed, arriv
 
     sent = "2026-01-31T10:00:00"
     arrive(
-        [invoice("in time", sent), invoice("too late", sent), event("early", "2026-03-01T00:00:00")],
+        [
+            invoice("in time", sent),
+            invoice("too late", sent),
+            event("early", "2026-03-01T00:00:00"),
+        ],
         [event("in time", "2026-02-03T10:00:00"), event("too late", "2026-02-03T10:00:01")],
         [invoice("early", "2026-02-28T23:00:00"), invoice(None, "2026-05-01T00:00:00")],
         [event(None, "2026-05-01T00:00:00")],

@@ -109,12 +109,23 @@ def test_each_file_gets_its_first_fault(spark):
 
 def test_deliveries_survive_a_drop_folder_whatever_their_names(spark, tmp_path):
     names = ["libro (copia).xlsx", "_a.xlsx", ".b", "año+1 100%.xlsx", "a/b:c[1]#?.gz", "%41.xlsx"]
-    delivered = frame(spark, [delivery(n, n.encode(), i) for i, n in enumerate(names)], schemas.WORKBOOKS)
+    delivered = frame(
+        spark, [delivery(n, n.encode(), i) for i, n in enumerate(names)], schemas.WORKBOOKS
+    )
     folder = str(tmp_path / "drop folder")
     workbooks.write_drop_folder(delivered, folder)
     assert_same_rows(workbooks.read_drop_folder(spark, folder), delivered)
 
 
+def test_equally_named_files_stay_apart_and_one_file_can_be_read_alone(spark, tmp_path):
+    for name in ("north/export.xlsx", "south/export.xlsx"):
+        drop_file(tmp_path, name, workbook([]))
+    found = workbooks.read_drop_folder(spark, f"{tmp_path}/").select("archivo")
+    assert sorted(found.collect()) == [("north/export.xlsx",), ("south/export.xlsx",)]
+    alone = workbooks.read_drop_folder(spark, str(next(tmp_path.rglob("*.xlsx"))))
+    assert alone.select("archivo").collect() == [("export.xlsx",)]
+
+
 def test_ingest_replaces_only_the_months_of_accepted_loads(spark, tmp_path):
     first, second, landing = tmp_path / "first", tmp_path / "second", tmp_path / "landing"
     drop_file(first, "old.xlsx", workbook([document("A"), document("B", day="2026-02-01")]), 1)
@@ -159,7 +170,9 @@ class Sheet:
         def text(node, tag):
             return "".join(t.data for e in node.getElementsByTagName(tag) for t in e.childNodes)
 
-        strings = [text(e, "t") for p in archive.namelist() if "shared" in p for e in elements(p, "si")]
+        strings = [
+            text(e, "t") for p in archive.namelist() if "shared" in p for e in elements(p, "si")
+        ]
         links = elements("xl/_rels/workbook.xml.rels", "Relationship")
         grid = defaultdict(dict)
         for cell in elements(f"xl/{links[0].getAttribute('Target')}", "c"):
@@ -252,7 +265,9 @@ def test_sample_headers(spark, sample, sheets):
 
 
 def test_sample_profiles(spark, sample, sheets):
-    found = {row.archivo: tuple(row)[1:] for row in quality.profile_workbooks(spark, sample).collect()}
+    found = {
+        row.archivo: tuple(row)[1:] for row in quality.profile_workbooks(spark, sample).collect()
+    }
     assert len(found) == len(sheets)
     for sheet in sheets:
         if sheet.headers is None:
@@ -260,7 +275,9 @@ def test_sample_profiles(spark, sample, sheets):
             continue
         rows = sheet.rows
         days = [row["day"] for row in rows if row["day"]]
-        totals = [(row["tipo_de_documento"], row["total"]) for row in rows if row["total"] is not None]
+        totals = [
+            (row["tipo_de_documento"], row["total"]) for row in rows if row["total"] is not None
+        ]
         invoices = [total for kind, total in totals if kind == "Factura electrónica"]
         fence = np.quantile(invoices, [0.25, 0.75]) @ [-3, 4] if invoices else None
         assert found[sheet.name] == (
