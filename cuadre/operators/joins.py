@@ -19,13 +19,16 @@ ROWS_PER_SALT = 10_000
 _MAX_HOT_KEYS = 10_000
 
 
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Hint a broadcast if the table's stored size allows it; otherwise it joins by shuffle.
 
     Meant for tables read straight from files, whose size Spark knows without running a job.
     """
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if int(str(size)) <= max_bytes else table
+    return F.broadcast(table) if _estimated_bytes(table) <= max_bytes else table
 
 
 def broadcast_if_few(keys: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -48,12 +51,16 @@ def salted_join(
     how: str = "left",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Left or inner join ``rows`` to a ``lookup`` too large to broadcast, splitting hot keys.
+    """Left or inner join ``rows`` to a ``lookup`` that grows with them, splitting hot keys.
 
     The rows of a busy key, the null key included, are spread over several salts by a hash of the
     column ``spread_by``, and its lookup row is copied once per salt. Other keys join as they are.
     The keys of ``rows`` are counted first, so pass rows that are stored or checkpointed.
     """
+    if _estimated_bytes(lookup) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        # Spark broadcasts a lookup this small by itself, and then no key can be hot.
+        return rows.join(lookup, list(on), how)
+
     key_hash = F.xxhash64(*on)
     max_salts = 4 * shuffle_partitions(rows.sparkSession)
     wanted_salts = F.ceil(F.col("count") / rows_per_salt)
