@@ -31,7 +31,7 @@ def ensure_bronze_table(spark: SparkSession, table: str, buckets: int | None = N
     files.make_folder(spark, location)
     if buckets and not has_history:
         files.write_text(spark, f"{location}/_buckets", str(buckets))
-    layout = "PARTITIONED BY (periodo)"
+    layout = "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (periodo)"
     if noted := files.read_text(spark, f"{location}/_buckets"):
         layout += (
             f" CLUSTERED BY ({DOCUMENT_ID}) SORTED BY ({', '.join(CLUSTER_BY)})"
@@ -63,6 +63,7 @@ def overwrite_months(rows: DataFrame, table: str) -> None:
         rows = rows.repartition(buckets, DOCUMENT_ID)
     else:
         rows = arranged(rows, ("periodo",), *CLUSTER_BY)
-    # An insert ignores the writer's own overwrite mode, and the default one empties the table.
+    # An insert ignores the writer's own overwrite mode. A table that was created elsewhere goes by
+    # the session's, whose default would empty it.
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         rows.write.insertInto(quoted(table), overwrite=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import lzma
 import math
 import posixpath
 import re
@@ -18,6 +19,7 @@ Value = str | int | float
 UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
@@ -43,9 +45,9 @@ def first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, Value]]]:
             shared = [_rich_text(item, ns) for item, ns in _stream(archive, strings_part, "si")]
         number = 0
         for count, (row, ns) in enumerate(_stream(archive, sheet_part, "row"), start=1):
-            if count > MAX_ROWS:
-                raise ValueError("More rows than a sheet can hold")
             number = int(row.get("r", number + 1))
+            if count > MAX_ROWS or not 1 <= number <= MAX_ROWS:
+                raise ValueError("A row lies outside the sheet")
             cells, column = {}, 0
             for cell in row.findall(f"{ns}c"):
                 column = _column_number(cell.get("r", "")) or column + 1

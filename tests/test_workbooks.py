@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import random
 import re
 import zipfile
 from collections import Counter, defaultdict
@@ -107,6 +108,24 @@ def test_each_file_gets_its_first_fault(spark):
     }
 
 
+def test_no_damage_to_a_file_stops_the_scan(spark):
+    rng, xml = random.Random(6), sheet_xml([document("A")]).replace("<row>", '<row r="1">', 1)
+    intact = package(xml)
+
+    # These files are damaged on purpose for the test, in their archive or in their XML.
+    def damaged(number):
+        if number % 2:
+            at = rng.randrange(len(intact))
+            return intact[:at] + rng.randbytes(2) + intact[at + 2 :]
+        at = rng.choice([match.end() for match in re.finditer('[>"]', xml)])
+        return package(xml[:at] + rng.choice(["9" * 400, "-", "nan", "&#0;", "<v/>"]) + xml[at:])
+
+    delivered = [delivery(str(number), damaged(number)) for number in range(2_000)]
+    verdicts = deliveries.validate_workbooks(decoded(spark, *delivered)).collect()
+    assert len(verdicts) == len(delivered)
+    assert {row.status for row in verdicts} >= {"accepted", "unreadable", "bad_headers"}
+
+
 def test_deliveries_survive_a_drop_folder_whatever_their_names(spark, tmp_path):
     names = ["libro (copia).xlsx", "_a.xlsx", ".b", "año+1 100%.xlsx", "a/b:c[1]#?.gz", "%41.xlsx"]
     delivered = frame(
