@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.session import shuffle_partitions
+from cuadre.session import estimated_bytes, shuffle_partitions
 
 BROADCAST_MAX_BYTES = 8 * 1024 * 1024
 BROADCAST_MAX_ROWS = 250_000
@@ -19,16 +19,12 @@ ROWS_PER_SALT = 10_000
 _MAX_HOT_KEYS = 10_000
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Hint a broadcast if the table's stored size allows it; otherwise it joins by shuffle.
 
     Meant for tables read straight from files, whose size Spark knows without running a job.
     """
-    return F.broadcast(table) if _estimated_bytes(table) <= max_bytes else table
+    return F.broadcast(table) if estimated_bytes(table) <= max_bytes else table
 
 
 def broadcast_if_few(keys: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -57,7 +53,7 @@ def salted_join(
     column ``spread_by``, and its lookup row is copied once per salt. Other keys join as they are.
     The keys of ``rows`` are counted first, so pass rows that are stored or checkpointed.
     """
-    if _estimated_bytes(lookup) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if estimated_bytes(lookup) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
         # Spark broadcasts a lookup this small by itself, and then no key can be hot.
         return rows.join(lookup, list(on), how)
 

@@ -89,8 +89,10 @@ def workbooks_to_balance(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Build a warehouse on the history, close it with the ingested rows and show what moved."""
     data, target = Dataset(spark, folder), Warehouse.in_scratch(spark)
-    load.store_months(data.bronze(), target.bronze_table)
-    warehouse.publish_layers(target, data.as_lookup_folder())
+    lookup_folder, _ = concurrently(
+        spark, data.as_lookup_folder, lambda: load.store_months(data.bronze(), target.bronze_table)
+    )
+    warehouse.publish_layers(target, lookup_folder)
     return close.refresh_warehouse(target, data.landing(), new_folder(spark, "run"), SAMPLE_SALT)
 
 

@@ -25,15 +25,17 @@ def _expected_headers() -> Column:
     return F.lit(list(schemas.EXPORT_HEADERS))
 
 
-def validate_workbooks(decoded: DataFrame) -> DataFrame:
+def validate_workbooks(decoded: DataFrame, **measures: Column) -> DataFrame:
     """Per decoded file: its ``status``, and the headers or first row that stand in its way.
 
     The first fault counts: the file doesn't open, its headers aren't the expected ones, each once,
-    or a row lacks a valid issue date. A file without data rows is accepted.
+    or a row lacks a valid issue date. A file without data rows is accepted. ``measures`` are
+    further aggregates per file, taken in the same pass.
     """
     per_file = decoded.groupBy(*schemas.FILE_KEY).agg(
         F.max("headers").alias("headers"),
         F.min(F.when(try_issue_date().isNull(), F.col("fila"))).alias("first_bad_row"),
+        *(measure.alias(name) for name, measure in measures.items()),
     )
     expected = _expected_headers()
 
@@ -59,6 +61,7 @@ def validate_workbooks(decoded: DataFrame) -> DataFrame:
         "missing_headers",
         "extra_headers",
         F.when(status == BAD_DATES, F.col("first_bad_row")).alias("first_bad_row"),
+        *measures,
     )
 
 

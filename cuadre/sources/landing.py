@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections import defaultdict
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from cuadre import files, schemas
-from cuadre.models.staging import add_year_month, conform_types, union_batches
+from cuadre.functions.dates import issue_date
+from cuadre.models.staging import conform_types, union_batches
 from cuadre.session import concurrently
 from cuadre.sources.partitioned import PartitionedFolder
 
@@ -23,10 +24,14 @@ def landing_folder(spark: SparkSession, root: str) -> PartitionedFolder:
     return PartitionedFolder(spark, root, _STORED, ("anio", "mes"))
 
 
+def month_folders(day: Column | str) -> dict[str, Column]:
+    """The values of ``anio`` and ``mes`` under which a day is stored."""
+    return {"anio": F.lpad(F.year(day), 4, "0"), "mes": F.lpad(F.month(day), 2, "0")}
+
+
 def with_month_folders(rows: DataFrame) -> DataFrame:
     """Landing rows as they are stored: amounts as doubles, plus ``anio`` and ``mes`` as text."""
-    padded = {"anio": F.lpad("anio", 4, "0"), "mes": F.lpad("mes", 2, "0")}
-    return add_year_month(conform_types(rows, schemas.LANDING)).withColumns(padded)
+    return conform_types(rows, schemas.LANDING).withColumns(month_folders(issue_date()))
 
 
 def write_landing(rows: DataFrame, root: str) -> None:

@@ -11,12 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuadre import files
-from cuadre.session import literal_table
+from cuadre.session import estimated_bytes, literal_table
+
+# Below this size a write spends its time on creating files, so it is worth spreading over all
+# cores, where a rebalance would leave it in one task.
+_SMALL_WRITE_BYTES = 8 * 1024 * 1024
 
 
 def arranged(rows: DataFrame, partition_by: tuple[str, ...], *sort_by: str) -> DataFrame:
     """Lay rows out for a partitioned write: few files per partition, and large ones split up."""
-    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+    if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    else:
+        rows = rows.hint("rebalance", *partition_by)
+    return rows.sortWithinPartitions(*partition_by, *sort_by)
 
 
 @dataclass(frozen=True)

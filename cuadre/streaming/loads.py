@@ -16,10 +16,10 @@ from cuadre.models.staging import add_lineage, to_bronze
 from cuadre.operators.joins import broadcast_if_small
 from cuadre.plans.merge import document_store, merge_documents
 from cuadre.quality.deliveries import ACCEPTED, validate_workbooks
-from cuadre.scratch import checkpoint, snapshot
+from cuadre.scratch import snapshot
 from cuadre.session import concurrently
 from cuadre.sources.bronze import CLUSTER_BY
-from cuadre.sources.landing import landing_folder, with_month_folders
+from cuadre.sources.landing import landing_folder, month_folders, with_month_folders
 from cuadre.sources.partitioned import PartitionedFolder
 from cuadre.sources.workbooks import data_rows, decode_workbooks
 from cuadre.streaming.feed import BATCH, Feed, write_batch
@@ -36,15 +36,13 @@ def stream_ingest_workbooks(feed: Feed, landing: str, ledger: str) -> StreamingQ
     """
 
     def land(deliveries: DataFrame, batch_id: int) -> None:
-        spark = deliveries.sparkSession
+        spark, month = deliveries.sparkSession, month_of(try_issue_date())
         with snapshot(decode_workbooks(deliveries), "decoded") as decoded:
-            rows = data_rows(decoded).withColumn("periodo", month_of(try_issue_date()))
-            months = rows.groupBy(*_FILE).agg(F.collect_set("periodo").alias("months"))
-            verdicts = validate_workbooks(decoded).join(months, _FILE, "left")
+            verdicts = validate_workbooks(decoded, months=F.collect_set(month))
             write_batch(verdicts, ledger, batch_id)
-
             known = spark.read.schema(verdicts.schema).parquet(ledger)
             accepted = known.where(F.col("status") == ACCEPTED)
+            rows = data_rows(decoded).withColumn("periodo", month)
             _land_newest(rows, accepted, batch_id, landing_folder(spark, landing))
 
     return feed.for_each_batch(feed.workbooks(), land)
@@ -55,26 +53,29 @@ def _land_newest(
 ) -> None:
     """Store those of a batch's rows that belong to the newest accepted load of their month."""
     folder.recover()
-    arrived = broadcast_if_small(add_lineage(accepted.where(F.col(BATCH) == batch_id)))
-    # Per month: its newest load, and whether an earlier batch has already brought files of it.
-    load = F.struct("cargado_en", (F.col(BATCH) < batch_id).alias("continued"))
-    newest = (
-        accepted.select(F.explode("months").alias("periodo"), load.alias("load"))
+    in_batch = F.col(BATCH) == batch_id
+    arrived = broadcast_if_small(add_lineage(accepted.where(in_batch)))
+    # One row per month in which the batch brings a load at least as new as the stored one.
+    won = (
+        accepted.withColumn("periodo", F.explode("months"))
         .groupBy("periodo")
-        .agg(F.max("load").alias("load"))
-        .select("periodo", "load.*")
-    )
-    winners = checkpoint(
-        add_lineage(rows.join(arrived, _FILE, "left_semi")).join(
-            F.broadcast(newest), ["periodo", "cargado_en"]
+        .agg(
+            F.max(F.when(in_batch, F.col("cargado_en"))).alias("cargado_en"),
+            F.max(F.when(~in_batch, F.col("cargado_en"))).alias("stored"),
         )
+        .where("cargado_en >= coalesce(stored, cargado_en)")
     )
-    continued = folder.partitions_of(with_month_folders(winners.where("continued")))
+    newest = rows.join(F.broadcast(won), ["periodo", "cargado_en"], "left_semi")
+    winners = with_month_folders(add_lineage(newest.join(arrived, _FILE, "left_semi")))
+
+    # Where the batch adds to the load that a month already holds, that load's other files stay.
+    same_load = won.where("cargado_en = stored").withColumns(month_folders("periodo"))
+    continued = folder.partitions_of(same_load)
     if continued:
         earlier = folder.read(continued).join(arrived, list(VERSION_ORDER), "left_anti")
-        folder.rewrite(earlier.unionByName(with_month_folders(winners)), continued)
+        folder.rewrite(earlier.unionByName(winners), continued)
     else:
-        folder.overwrite(with_month_folders(winners))
+        folder.overwrite(winners)
 
 
 def landed_files(landed: DataFrame) -> DataFrame:
