@@ -20,6 +20,9 @@ from cuadre.operators.joins import join_null_safe
 from cuadre.scratch import checkpoint
 from cuadre.session import shuffle_partitions
 
+# From this many rows on, a group is better not left to one task.
+HEAVY_KEY_ROWS = 20_000
+
 _SLICE = "_slice"
 
 
@@ -105,3 +108,39 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     inside = F.lag(this).over(Window.partitionBy(_SLICE, *keys).orderBy(*order))
     previous = F.coalesce(inside, "_last").alias("previous")
     return _with_carry(sliced, carry, keys).select(*rows.columns, previous)
+
+
+def heavy_keys(rows: DataFrame, key: str, min_rows: int = HEAVY_KEY_ROWS) -> list:
+    """The non-null keys on at least ``min_rows`` rows, found by a sketch without a shuffle.
+
+    A key that the sketch misses holds no more than about a thousandth of the rows.
+    """
+    sketch = rows.dropna(subset=key).selectExpr(f"approx_top_k({key}, 1000, 4000) AS top")
+    top = sketch.select(F.inline("top"))
+    return [row.item for row in top.where(F.col("count") >= min_rows).collect()]
+
+
+def with_neighbours(rows: DataFrame, key: str, order: Sequence[str], heavy: Sequence) -> DataFrame:
+    """Add each row's ``position``, the ``previous`` row and the ``following`` row's order.
+
+    This is for groups that are nearly all tiny. Those take a plain window, and only the keys in
+    ``heavy`` pay for being sliced. The result is the same whichever keys are listed.
+    """
+    neighbours = {
+        "previous": (1, F.struct(*(name for name in rows.columns if name != key))),
+        "following": (-1, F.struct(*order)),
+    }
+    group = Window.partitionBy(key).orderBy(*order)
+    is_heavy = F.col(key).isin(heavy).eqNullSafe(True)
+    light = rows.where(~is_heavy).withColumns(
+        {"position": F.row_number().over(group).cast("bigint")}
+        | {name: F.lag(value, back).over(group) for name, (back, value) in neighbours.items()}
+    )
+    if not heavy:
+        return light
+
+    linked = numbered = running_totals(rows.where(is_heavy), [key], order, {"position": F.lit(1)})
+    for name, (back, value) in neighbours.items():
+        shifted = numbered.select(key, F.col("position") + back, value).toDF(key, "position", name)
+        linked = linked.join(shifted, [key, "position"], "left")
+    return light.unionByName(linked)

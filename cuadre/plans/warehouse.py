@@ -54,7 +54,13 @@ class Warehouse:
         return f"{self.silver_layer if in_silver else self.gold_layer}.{name}"
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table in full and return it."""
+        """Replace a table in full and return it.
+
+        The files of a table of documents are sorted by issue date, so that a dashboard's filter on
+        a period skips most of their pages.
+        """
+        if name in (facts.DOCUMENT_FACT, report.DOCUMENT_REPORT):
+            rows = rows.sortWithinPartitions("fecha_emision")
         return replace_table(rows, self.full_name(name))
 
     def table(self, name: str) -> DataFrame:

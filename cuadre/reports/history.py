@@ -12,6 +12,7 @@ from cuadre.models.balance import LINES
 from cuadre.models.silver import DOCUMENT_ID, VERSION_ORDER, silver_classified, type_documents
 from cuadre.operators.changes import compare_by_key
 from cuadre.operators.latest import dedupe_latest
+from cuadre.operators.ordered import heavy_keys, with_neighbours
 from cuadre.vocabulary import SALE
 
 VERSION_HISTORY = "hst_documentos"
@@ -35,27 +36,21 @@ _MATERIAL = ("fecha_emision", "tipo_de_documento", "grupo", "estado", "total", "
 def document_version_history(bronze: DataFrame) -> DataFrame:
     """The audit trail: every loaded version of every document, when it held and what it changed.
 
-    Copies collapse on the map side first, so a document's window has one row per file at most.
+    Copies collapse on the map side first. A document that keeps coming back, in more files than
+    one task should sort, is numbered across tasks.
     """
     versions = type_documents(bronze).select(DOCUMENT_ID, *VERSION_ORDER, *_TRACKED).distinct()
-    trail = Window.partitionBy(DOCUMENT_ID).orderBy(*VERSION_ORDER)
-    linked = versions.withColumns(
-        {
-            "version_no": F.row_number().over(trail),
-            "next_load": F.lead("_fecha_carga").over(trail),
-            "previous": F.lag(F.struct(*_TRACKED)).over(trail),
-        }
-    )
+    linked = with_neighbours(versions, DOCUMENT_ID, VERSION_ORDER, heavy_keys(bronze, DOCUMENT_ID))
     changes = ", ".join(
-        f"if(version_no = 1 OR {name} <=> previous.{name}, NULL, '{name}')" for name in _TRACKED
+        f"if(position = 1 OR {name} <=> previous.{name}, NULL, '{name}')" for name in _TRACKED
     )
     return linked.selectExpr(
         DOCUMENT_ID,
-        "version_no",
+        "int(position) AS version_no",
         "_archivo_origen",
         "CAST(_fecha_carga AS TIMESTAMP_LTZ) AS valid_from",
-        "CAST(next_load AS TIMESTAMP_LTZ) AS valid_to",
-        "next_load IS NULL AS is_current",
+        "CAST(following._fecha_carga AS TIMESTAMP_LTZ) AS valid_to",
+        "following IS NULL AS is_current",
         "fecha_emision",
         "estado",
         "total",

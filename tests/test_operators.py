@@ -18,7 +18,7 @@ from cuadre.operators.changes import apply_changes, compare_by_key
 from cuadre.operators.components import connected_components
 from cuadre.operators.joins import broadcast_if_few, broadcast_if_small, salted_join
 from cuadre.operators.latest import dedupe_latest
-from cuadre.operators.ordered import running_totals, with_previous
+from cuadre.operators.ordered import heavy_keys, running_totals, with_neighbours, with_previous
 from cuadre.operators.quantiles import exact_quantiles
 from cuadre.operators.similarity import similar_keys
 from tests.builders import table
@@ -80,6 +80,23 @@ def test_with_previous_equals_a_plain_lag_but_splits_the_hot_key(skewed):
     assert largest_partition_share(found) < 0.25
 
 
+def test_neighbours_are_the_same_whether_or_not_a_key_is_sliced(skewed):
+    heavy = heavy_keys(skewed, "key", min_rows=100)
+    assert heavy == ["hot"]
+    group = Window.partitionBy("key").orderBy("id")
+    expected = skewed.withColumns(
+        {
+            "position": F.row_number().over(group),
+            "previous": F.lag(F.struct("id", "amount")).over(group),
+            "following": F.lead(F.struct("id")).over(group),
+        }
+    )
+    assert_same_rows(with_neighbours(skewed, "key", ["id"], []), expected)
+    sliced = with_neighbours(skewed, "key", ["id"], heavy)
+    assert_same_rows(sliced, expected)
+    assert largest_partition_share(sliced.where("key = 'hot'")) < 0.15
+
+
 def test_exact_quantiles_interpolate_like_numpy(skewed):
     shares = {"low": 0.0, "q1": 0.25, "median": 0.5, "p95": 0.95, "high": 1.0}
     value = F.when(F.col("id") % 9 > 0, F.col("amount").cast("double"))
