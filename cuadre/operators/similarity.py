@@ -1,8 +1,10 @@
 """Finding nearly equal names without comparing every name with every other."""
 
+from decimal import Decimal
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.operators.joins import broadcast_if_few
@@ -17,6 +19,9 @@ _HASHES_PER_BAND = 10
 _MISS_RATE = 0.001
 _SEED = 20_240_601
 
+# A bucket with more keys than this is split further before its keys are paired.
+_CROWDED = 20
+
 # No task pairs more than about this many members of a group with as many others.
 TILE_SIZE = 1_000
 
@@ -36,38 +41,39 @@ def every_tile(tiles: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(tiles) - 1))
 
 
-def _trigrams(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"(?=(.{{{GRAM}}}))"), 1)
-
-
-def trigram_similarity(left: str, right: str) -> Column:
-    """The Jaccard index of two text columns' sets of three-character substrings."""
-    a, b = _trigrams(left), _trigrams(right)
-    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-
-
 def similar_keys(keys: DataFrame, threshold: float, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Pairs ``key_a`` < ``key_b`` whose ``similarity`` reaches the threshold.
+    """Pairs ``key_a`` < ``key_b`` whose sets of trigrams reach a Jaccard ``similarity``.
 
-    ``keys`` has distinct ASCII texts of three or more characters in ``key``, and is read several
-    times. Similarities are exact and no bucket is cut short. A pair right at the threshold is
-    missed with a probability of 0.001, and a closer one far more rarely.
+    ``keys`` has distinct texts of three or more digits and lower-case ASCII letters in ``key``.
+    Similarities are exact and no bucket is cut short. A pair right at the threshold is missed with
+    a probability of 0.001, and a closer one far more rarely.
     """
-    numbered = keys.select(F.xxhash64("key").alias("id"), "key")
-    candidates = _pairs_sharing_a_bucket(_buckets(numbered, threshold), tile_size)
+    # Read in base 36, each trigram is a number of its own.
+    grams = F.expr(
+        f"array_distinct(transform(sequence(1, length(key) - {GRAM - 1}), "
+        f"at -> int(conv(substring(key, at, {GRAM}), 36, 10))))"
+    )
+    sets = checkpoint(
+        spread(keys, "key").select(F.xxhash64("key").alias("id"), "key", grams.alias("grams"))
+    )
+    members = _shared_buckets(_band_buckets(sets, threshold))
+    candidates = _pairs_in_buckets(_split_crowded(members, sets, threshold), tile_size)
+
+    common = F.size(F.array_intersect("left_grams", "right_grams"))
+    similarity = common / (F.size("left_grams") + F.size("right_grams") - common)
     return (
-        candidates.join(numbered.toDF("left_id", "left_key"), "left_id")
-        .join(numbered.toDF("right_id", "right_key"), "right_id")
+        candidates.join(sets.toDF("left_id", "left_key", "left_grams"), "left_id")
+        .join(sets.toDF("right_id", "right_key", "right_grams"), "right_id")
+        .where(similarity >= threshold)
         .select(
             F.least("left_key", "right_key").alias("key_a"),
             F.greatest("left_key", "right_key").alias("key_b"),
-            trigram_similarity("left_key", "right_key").alias("similarity"),
+            similarity.alias("similarity"),
         )
-        .where(F.col("similarity") >= threshold)
     )
 
 
-def _buckets(numbered: DataFrame, threshold: float) -> DataFrame:
+def _band_buckets(sets: DataFrame, threshold: float) -> DataFrame:
     """One row of ``id`` and ``bucket`` per key and band."""
     band_agrees = min(threshold**_HASHES_PER_BAND, 1 - _MISS_RATE)
     bands = int(np.ceil(np.log(_MISS_RATE) / np.log1p(-band_agrees)))
@@ -83,20 +89,49 @@ def _buckets(numbered: DataFrame, threshold: float) -> DataFrame:
         rows = gram_lists.to_numpy(zero_copy_only=False)
         return pa.array(map(buckets_of, rows), pa.list_(pa.int64()))
 
-    hashed_grams = F.transform(_trigrams("key"), lambda gram: F.xxhash64(gram))
-    banded = spread(numbered, "id").select("id", band_buckets(hashed_grams).alias("buckets"))
-    return checkpoint(banded).select("id", F.explode("buckets").alias("bucket"))
+    hashed_grams = F.transform("grams", lambda gram: F.xxhash64(gram))
+    banded = checkpoint(sets.select("id", band_buckets(hashed_grams).alias("buckets")))
+    return banded.select("id", F.explode("buckets").alias("bucket"))
+
+
+def _shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows of buckets that hold more than one key, with the bucket's size as ``count``."""
+    sizes = checkpoint(buckets.groupBy("bucket").count().where("count > 1"))
+    return checkpoint(buckets.join(broadcast_if_few(sizes), "bucket"))
+
+
+def _split_crowded(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Split crowded buckets by their keys' rarest trigrams, which separates no similar keys.
+
+    Names made from one template crowd together because of what they have in common. But two keys
+    that reach the threshold must share one of their few rarest trigrams (the prefix filter of
+    Chaudhuri et al., 2006), and those come from the part in which such names differ.
+    """
+    is_crowded = F.col("count") > _CROWDED
+    crowded = members.where(is_crowded)
+    if crowded.isEmpty():
+        return members
+    grams = sets.join(crowded, "id", "left_semi").select(
+        "id", F.size("grams").alias("size"), F.explode("grams").alias("gram")
+    )
+    # There are only 36^3 trigrams.
+    uses = F.broadcast(grams.groupBy("gram").agg(F.count("*").alias("uses")))
+    rarity = F.row_number().over(Window.partitionBy("id").orderBy("uses", "gram"))
+    may_differ = F.floor(F.col("size") * (1 - Decimal(str(threshold))))
+    rarest = grams.join(uses, "gram").withColumn("rarity", rarity)
+    finer = crowded.join(rarest.where(F.col("rarity") <= may_differ + 1), "id").select(
+        "id", F.xxhash64("bucket", "gram").alias("bucket")
+    )
+    return members.where(~is_crowded).unionByName(_shared_buckets(checkpoint(finer)))
 
 
-def _pairs_sharing_a_bucket(buckets: DataFrame, tile_size: int) -> DataFrame:
-    """Distinct candidate pairs. A crowded bucket is cut into a grid of tiles across many tasks."""
-    shared = buckets.groupBy("bucket").count().where("count > 1")
-    tiled = checkpoint(shared.select("bucket", tile_count("count", tile_size).alias("tiles")))
-    members = buckets.join(broadcast_if_few(tiled), "bucket").select(
+def _pairs_in_buckets(members: DataFrame, tile_size: int) -> DataFrame:
+    """Distinct candidate pairs. A bucket that is still large is cut into a grid across tasks."""
+    tiled = members.withColumn("tiles", tile_count("count", tile_size)).select(
         "id", "bucket", F.pmod("id", "tiles").alias("own"), every_tile("tiles").alias("other")
     )
     cell = ["bucket", "row", "column"]
-    left = spread(members.toDF("left_id", "bucket", "row", "column"), *cell)
-    right = spread(members.toDF("right_id", "bucket", "column", "row"), *cell)
+    left = spread(tiled.toDF("left_id", "bucket", "row", "column"), *cell)
+    right = spread(tiled.toDF("right_id", "bucket", "column", "row"), *cell)
     pairs = left.join(right, cell).where("left_id < right_id")
     return pairs.select("left_id", "right_id").distinct()

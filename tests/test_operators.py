@@ -175,6 +175,7 @@ def test_similar_keys_equal_brute_force_even_in_tiled_buckets(spark):
     stems = ["".join(rng.choices("abcdefghij", k=rng.randrange(3, 40))) for _ in range(60)]
     keys = {stem + ending for stem in stems for ending in ("", "s", "sas", "ltda")}
     keys |= {f"distribuidoranacionaldealimentos{i}" for i in range(40)} | {"aaa", "aaaaaa"}
+    keys |= {f"clientedemostrador{rng.randrange(10**5):05}" for _ in range(400)}
     grams = {key: {key[i : i + 3] for i in range(len(key) - 2)} for key in keys}
     scores = (
         (a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b]))
