@@ -10,15 +10,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre import files, schemas
-from cuadre.plans import close, ingest, load
+from cuadre.models.silver import reloaded_documents, silver_documents
+from cuadre.models.staging import to_bronze
+from cuadre.plans import close, ingest, load, merge
 from cuadre.plans.reporting import REPORTS, publish_report
 from cuadre.plans.warehouse import Warehouse, audit_failures, build_warehouse, check_warehouse
 from cuadre.quality import deliveries
 from cuadre.quality.declared import WAREHOUSE_CHECKS, parse_checks
+from cuadre.reports.history import reload_impact
 from cuadre.scratch import checkpoint
 from cuadre.session import build_session
 from cuadre.sources import lookups
 from cuadre.sources.bronze import ensure_bronze_table, read_bronze
+from cuadre.sources.catalog import replace_folder
 from cuadre.sources.landing import read_landing
 from cuadre.sources.workbooks import read_workbooks
 from cuadre.streaming import loads, monitors, summaries
@@ -111,6 +115,21 @@ def _close(target: Warehouse, args: Namespace) -> None:
     _show(close.refresh_warehouse(target, rows, args.run_folder, _salt()).orderBy("periodo"))
 
 
+def _preview(target: Warehouse, args: Namespace) -> None:
+    """Save the documents that loading a landing folder would add, change or erase."""
+    bronze = read_bronze(target.spark, target.bronze_table)
+    incoming = to_bronze(read_landing(target.spark, args.landing), _salt())
+    impact = reload_impact(silver_documents(bronze), reloaded_documents(bronze, incoming))
+    _show(replace_folder(impact, args.report).groupBy("change").count())
+
+
+def _merge(target: Warehouse, args: Namespace) -> None:
+    """Upsert a landing folder into a folder of current documents, erasing nothing."""
+    incoming = silver_documents(to_bronze(read_landing(target.spark, args.landing), _salt()))
+    actions = merge.merge_documents(merge.document_store(target.spark, args.documents), incoming)
+    _show(actions.groupBy("merge_action").count())
+
+
 def _report(target: Warehouse, args: Namespace) -> None:
     """Run a report, audit or learning job on the warehouse, and store its result in gold."""
     _show(publish_report(target, args.name, os.environ.get(SALT_VARIABLE, "")))
@@ -167,6 +186,8 @@ def _parser() -> ArgumentParser:
     command(_check).add_argument("--more-checks", help="JSON file with further checks")
     command(_run, "drop_folder", "landing", "run_folder")
     command(_close, "landing", "run_folder")
+    command(_preview, "landing", "report")
+    command(_merge, "landing", "documents")
     command(_report).add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
 
     stream = command(_stream)

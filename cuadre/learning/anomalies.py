@@ -20,12 +20,14 @@ from cuadre.vocabulary import EVENT
 _ASPECTS = {
     "amount": {
         "size": "round(2 * log_total) * sign(amount)",
-        "size_for_party": "if(party_documents < 5, 0, "
-        "round(2 * (log_total - (party_log_sum - log_total) / (party_documents - 1))))",
+        "size_for_party": "if(party_documents >= 5, "
+        "round(2 * (log_total - (party_log_sum - log_total) / (party_documents - 1))), 0)",
     },
     "taxes": {
-        "vat_rate": "greatest(-1, least(101, round(100 * try_divide(vat, amount - vat))))",
-        "withheld": "greatest(-1, least(21, ceil(20 * try_divide(withheld, amount))))",
+        "vat_rate": "if(vat = 0, 0, "
+        "greatest(-1, least(101, round(100 * try_divide(vat, amount - vat)))))",
+        "withheld": "if(withheld = 0, 0, "
+        "greatest(-1, least(21, ceil(20 * try_divide(withheld, amount)))))",
     },
     "timing": {
         "weekday": "weekday(fecha_emision)",
@@ -74,6 +76,7 @@ def score_document_anomalies(classified: DataFrame) -> DataFrame:
     documents = checkpoint(_binned(classified))
     signals = [signal for signals in _ASPECTS.values() for signal in signals]
     most_common = F.max("count").over(Window.partitionBy("categoria", "signal"))
+    # One row per category, signal and bin.
     surprises = F.broadcast(
         documents.unpivot("categoria", signals, "signal", "cell")
         .groupBy("categoria", "signal", "cell")
@@ -84,7 +87,11 @@ def score_document_anomalies(classified: DataFrame) -> DataFrame:
     for signal in signals:
         documents = documents.join(surprises.toDF(signal, f"{signal}_surprise"), signal)
 
-    scores = {f"{a}_score": sum(F.col(f"{s}_surprise") for s in _ASPECTS[a]) for a in _ASPECTS}
+    # The signals of one aspect tend to fire together, so only the most surprising one counts.
+    scores = {
+        f"{aspect}_score": F.array_max(F.array(*(f"{signal}_surprise" for signal in own_signals)))
+        for aspect, own_signals in _ASPECTS.items()
+    }
     reasons = (F.expr(f"struct({a}_score AS score, '{a}' AS aspect)") for a in _ASPECTS)
     scored = documents.withColumns(scores).select(
         *_SHOWN,

@@ -16,6 +16,7 @@ from cuadre.plans import close, load, merge, warehouse
 from cuadre.plans.reporting import REPORTS, publish_report
 from cuadre.plans.warehouse import GOLD_TABLES, Warehouse
 from cuadre.sources.catalog import replace_table, scratch_layer
+from cuadre.sources.landing import write_landing
 from tests.builders import SALT, classified, document, drop_file, frame, workbook
 from tests.compare import assert_same_rows, plan_of, stored_files
 from tests.faults import stopped_after
@@ -135,6 +136,23 @@ def test_the_command_line_runs_resumes_and_reports_failing_checks(spark, tmp_pat
     assert target.table("aud_fallos").select("_archivo_origen").collect() == [("export.xlsx",)] * 8
 
 
+def test_an_incomplete_export_is_previewed_as_erasing_but_merges_safely(
+    spark, golden_warehouse, tmp_path, monkeypatch
+):
+    landing, report, documents = (str(tmp_path / name) for name in ("landing", "report", "current"))
+    write_landing(frame(spark, [document("E02", day="2026-02-10", load=2)]), landing)
+    monkeypatch.setenv(cli.SALT_VARIABLE, SALT)
+
+    cli.main(["--bronze-table", golden_warehouse.bronze_table, "preview", landing, report])
+    changes = spark.read.parquet(report).select("cufe_cude", "change")
+    assert dict(changes.collect()) == {"E02": "changed", "E03": "erased", "E08": "erased"}
+
+    merge.document_store(spark, documents).overwrite(current(spark, GOLDEN))
+    cli.main(["merge", landing, documents])
+    totals = dict(spark.read.parquet(documents).select("cufe_cude", "total").collect())
+    assert (len(totals), totals["E02"]) == (12, 119)
+
+
 STORED = [
     document("untouched", day="2026-01-01", load=2),
     document("stale", day="2026-01-02", load=2),

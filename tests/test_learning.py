@@ -163,11 +163,13 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark):
         sale("counterparty", nit="stranger"),
     ]
     usual = [sale(f"usual{i}", nit=str(800 + i % 3)) for i in range(300)]
-    rows = [*planted, *usual, document("ignored", "event")]
+    rows = [*planted, sale("counterparty unknown", nit=None), *usual, document("ignored", "event")]
     found = anomalies.score_document_anomalies(classified(spark, rows)).orderBy("place").collect()
-    assert [row.place for row in found] == list(range(1, 305))
-    assert all(row.cufe_cude == row.main_reason for row in found[:4])
-    assert {row.score for row in found[4:]} == {0}
+    assert [row.place for row in found] == list(range(1, 306))
+    for row in found[:5]:
+        assert row.cufe_cude.startswith(row.main_reason)
+        assert row.score == row[f"{row.main_reason}_score"]
+    assert {row.score for row in found[5:]} == {0}
 
 
 @pytest.mark.parametrize(

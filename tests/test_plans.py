@@ -70,6 +70,17 @@ def test_totals_and_calendars_need_no_cross_join_or_global_window(spark, sample,
     assert not re.search(r"windowspecdefinition\((\w+#\d+L? (ASC|DESC)|specifiedwindowframe)", plan)
 
 
+def test_a_sliced_result_survives_the_loss_of_all_that_executors_hold(spark, sample):
+    statement = reports.counterparty_statement(spark, sample)
+    before = sorted(statement.collect())
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert sorted(statement.collect()) == before
+
+
 def test_a_month_that_holds_most_rows_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
     rows = spark.range(200_000, numPartitions=8).selectExpr(
         "id", "if(id % 3 = 0, id % 5, 0) AS mes"
