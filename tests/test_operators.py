@@ -170,6 +170,11 @@ def test_connected_components_follow_long_chains_and_large_stars(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_a_chain_that_takes_many_passes_is_one_component(spark):
+    chain = spark.range(5_000).selectExpr("id AS a", "id + 1 AS b")
+    assert connected_components(chain).groupBy("root").count().collect() == [(0, 5_000)]
+
+
 def test_similar_keys_equal_brute_force_even_in_tiled_buckets(spark):
     rng = random.Random(4)
     stems = ["".join(rng.choices("abcdefghij", k=rng.randrange(3, 40))) for _ in range(60)]
