@@ -6,6 +6,7 @@ time, such as ``carga=20260903T065135Z``; files outside such a subfolder are loa
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timezone
@@ -33,6 +34,9 @@ _LOAD_FOLDER = "carga="
 _LOAD_TIME_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
 _ROWS_PER_BATCH = 5_000
 
+# What a path can't hold, and what would make Spark pass over a file.
+_UNSAFE_IN_NAME = re.compile(r"[%/:\\\x00-\x1f]|^[_.]|_$")
+
 
 def read_drop_folder(
     spark: SparkSession, folder: str, loaded_at: datetime | None = None
@@ -82,10 +86,7 @@ def write_drop_folder(deliveries: DataFrame, folder: str) -> None:
         for batch in batches:
             for name, time, content in _deliveries_in(batch):
                 load = f"{base}/{_LOAD_FOLDER}{time:%Y%m%dT%H%M%S.%fZ}"
-                # Escape what a path can't hold, and what would make Spark pass over the file.
-                escaped = quote(name, safe=" ()")
-                if escaped.startswith(("_", ".")):
-                    escaped = f"%{ord(escaped[0]):02X}{escaped[1:]}"
+                escaped = _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", name)
                 system.create_dir(load)
                 with system.open_output_stream(f"{load}/{escaped}", compression=None) as file:
                     # One byte keeps an empty delivery in sight, to be reported as unreadable.

@@ -128,6 +128,7 @@ def test_no_damage_to_a_file_stops_the_scan(spark):
 
 def test_deliveries_survive_a_drop_folder_whatever_their_names(spark, tmp_path):
     names = ["libro (copia).xlsx", "_a.xlsx", ".b", "año+1 100%.xlsx", "a/b:c[1]#?.gz", "%41.xlsx"]
+    names += ["ñ" * 120, "c._COPYING_", "back\\slash\n"]
     delivered = frame(
         spark, [delivery(n, n.encode(), i) for i, n in enumerate(names)], schemas.WORKBOOKS
     )
