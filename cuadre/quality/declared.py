@@ -123,7 +123,7 @@ def check_failures(
         probes = [
             f"struct({sql_text(check.column)} AS column_name, {check.suspect_sql()} AS failed)"
             for check in checks
-            if check.table == table and check.kind == NOT_NULL
+            if check.table == table and check.kind == NOT_NULL and check.can_run(tables)
         ]
         if probes:
             probed = tables[table].selectExpr(

@@ -88,7 +88,10 @@ def landed_files(landed: DataFrame) -> DataFrame:
 
 
 def appended_bronze(spark: SparkSession, path: str) -> PartitionedFolder:
-    """A bronze table that grows by appending: partitioned by month, and within it by batch."""
+    """A bronze table that grows by appending: partitioned by month, and within it by batch.
+
+    ``plans.load.store_months`` takes its rows, to compact closed months into a warehouse.
+    """
     schema = StructType(schemas.BRONZE.fields + schemas.fields(**{BATCH: LongType()}))
     return PartitionedFolder(spark, path, schema, ("periodo", BATCH), CLUSTER_BY)
 

@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 from cuadre.session import build_session, session_settings
 from tests.builders import write_awkward_dataset
 
+SPREAD_OUT = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -34,11 +39,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def spread_out(spark: SparkSession) -> Iterator[None]:
     """Make small data behave like large data: no partitions merged, nothing auto-broadcast."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, SPREAD_OUT):
         yield
 
 

@@ -129,9 +129,8 @@ def test_the_command_line_runs_resumes_and_reports_failing_checks(spark, tmp_pat
     assert target.table("aud_pruebas").where("passed").count() == 50
 
     more = tmp_path / "checks.json"
-    more.write_text(
-        json.dumps([{"table": "fct_documentos", "column": "folio", "kind": "not_null"}])
-    )
+    filled = {"table": "fct_documentos", "kind": "not_null"}
+    more.write_text(json.dumps([filled | {"column": name} for name in ("folio", "misspelt")]))
     assert command("check", "--more-checks", str(more)) == 1
     assert target.table("aud_fallos").select("_archivo_origen").collect() == [("export.xlsx",)] * 8
 
