@@ -6,13 +6,11 @@ needs a number of passes that grows with the logarithm of the longest chain, and
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.operators.joins import salted_join
-from cuadre.scratch import checkpoint, snapshot
+from cuadre.scratch import checkpoint, snapshots
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,11 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
     # Passes are cut by snapshots. A checkpoint keeps the planner's size estimate, which every join
     # squares, until working it out takes longer than the job.
-    with ExitStack() as snapshots:
-
-        def stored(rows: DataFrame) -> DataFrame:
-            return snapshots.enter_context(snapshot(rows, "edges"))
-
+    with snapshots("edges") as stored:
         edges = stored(edges.where("high <> low").distinct())
         while not _is_forest_of_stars(edges):
             edges = stored(_small_star(stored(_large_star(edges))))

@@ -46,12 +46,14 @@ def salted_join(
     spread_by: str,
     how: str = "left",
     rows_per_salt: int = ROWS_PER_SALT,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Left or inner join ``rows`` to a ``lookup`` that grows with them, splitting hot keys.
 
     The rows of a busy key, the null key included, are spread over several salts by a hash of the
     column ``spread_by``, and its lookup row is copied once per salt. Other keys join as they are.
-    The keys of ``rows`` are counted first, so pass rows that are stored or checkpointed.
+    The keys of ``rows`` are counted first, so pass rows that are stored or checkpointed, or give
+    as ``keys`` a stored table that has the same keys as often.
     """
     if estimated_bytes(lookup) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
         # Spark broadcasts a lookup this small by itself, and then no key can be hot.
@@ -61,7 +63,8 @@ def salted_join(
     max_salts = 4 * shuffle_partitions(rows.sparkSession)
     wanted_salts = F.ceil(F.col("count") / rows_per_salt)
     hot_keys = F.broadcast(
-        rows.groupBy(key_hash.alias("_key"))
+        (rows if keys is None else keys)
+        .groupBy(key_hash.alias("_key"))
         .count()
         .where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), "_key")

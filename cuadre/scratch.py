@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,8 @@ from cuadre import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -52,3 +54,10 @@ def snapshot(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     with files.own_folder(spark, shared_folder(spark), label) as folder:
         rows.write.parquet(f"{folder}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def snapshots(label: str) -> Iterator[Store]:
+    """A function that takes snapshots, all of which last until the ``with`` block ends."""
+    with ExitStack() as taken:
+        yield lambda rows: taken.enter_context(snapshot(rows, label))
