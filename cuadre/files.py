@@ -51,6 +51,19 @@ def count_matching(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
+def sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The bytes of every file at or below a path, by full path. No name counts as hidden."""
+    system, location = _resolve(spark, path)
+    found, folders = {}, [location]
+    while folders:
+        for status in system.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                found[status.getPath().toString()] = status.getLen()
+    return found
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file, or the empty text if there is none."""
     system, location = _resolve(spark, path)
@@ -73,6 +86,22 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file unless it is there. It appears whole or not at all."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        draft = f"{location.getParent().toString()}/{unique_name('_draft')}"
+        write_text(spark, draft, text)
+        if not system.rename(_resolve(spark, draft)[1], location):
+            raise OSError(f"Could not create {path}")
+
+
+def first_number(spark: SparkSession, path: str, number: int) -> int:
+    """The number noted in a file, which is ``number`` on the first call."""
+    write_once(spark, path, str(number))
+    return int(read_text(spark, path))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents if they are absent."""
     system, location = _resolve(spark, path)

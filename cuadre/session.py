@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cuadre import files
+
 # No result depends on these settings; they only make the jobs cheaper to run.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -51,6 +53,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The rows in a copy of their session with further settings, which no other job can see."""
+    spark, view = rows.sparkSession, files.unique_name("handed_over")
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle has before Spark merges small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

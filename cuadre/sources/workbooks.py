@@ -10,7 +10,7 @@ import re
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timezone
-from itertools import islice
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from cuadre import files, schemas
+from cuadre.session import literal_table
 from cuadre.sources import xlsx
 
 # Tasks carry their code with them, so executors don't need this package installed.
@@ -34,34 +35,75 @@ _LOAD_FOLDER = "carga="
 _LOAD_TIME_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
 _ROWS_PER_BATCH = 5_000
 
-# What a path can't hold, and what would make Spark pass over a file.
+# What a path can't hold, and what would make a file look hidden.
 _UNSAFE_IN_NAME = re.compile(r"[%/:\\\x00-\x1f]|^[_.]|_$")
 
+# Paths below a folder that Spark's listing takes for hidden or unfinished, and a few more.
+_UNLISTED = r"/[_.]|\._COPYING_(/|$)"
+
 
 def read_drop_folder(
-    spark: SparkSession, folder: str, loaded_at: datetime | None = None
+    spark: SparkSession,
+    folder: str,
+    loaded_at: datetime | None = None,
+    in_progress: str | None = None,
 ) -> DataFrame:
     """One row per delivered file: ``archivo``, ``cargado_en`` and its bytes, ``contenido``.
 
-    ``loaded_at`` is the load time of files outside a load subfolder. Spark passes over files
-    without bytes and names that start with ``_`` or ``.``, which suits uploads in progress.
+    Every file counts, whatever its name or size, unless the regular expression ``in_progress`` is
+    found in its path below the folder. ``loaded_at`` is the load time of files outside a load
+    subfolder.
     """
     files.require(spark, folder, "workbook folder")
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    others = passed_over(spark, folder, in_progress)
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    found = scanned_files(scan, folder, in_progress)
+    if others:
+        paths = literal_table(
+            spark, [(path,) for path in others], StructType([scan.schema["path"]])
+        )
+        found = found.union(fetch_files(paths))
     return as_deliveries(found, folder, loaded_at or datetime.now().astimezone())
 
 
+def passed_over(spark: SparkSession, folder: str, in_progress: str | None) -> list[str]:
+    """The delivered files that ``scanned_files`` lacks: empty ones, and names that look hidden."""
+    start = len(_parent_of_names(spark, folder))
+    return [
+        path
+        for path, size in files.sizes(spark, folder).items()
+        if (not size or re.search(_UNLISTED, path[start:]))
+        and not (in_progress and re.search(in_progress, path[start:]))
+    ]
+
+
+def scanned_files(scan: DataFrame, folder: str, in_progress: str | None) -> DataFrame:
+    """``path`` and ``content`` of the files that a ``binaryFile`` source is sure to see."""
+    below = F.substr("path", F.lit(len(_parent_of_names(scan.sparkSession, folder)) + 1))
+    for pattern in filter(None, (_UNLISTED, in_progress)):
+        scan = scan.where(~below.rlike(pattern))
+    return scan.select("path", "content")
+
+
+def fetch_files(paths: DataFrame) -> DataFrame:
+    """Add the ``content`` of each ``path``, read by the executors."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            system, inner_path = _arrow_location(path)
+            with system.open_input_stream(inner_path, compression=None) as file:
+                yield pa.record_batch({"path": [path], "content": [file.read()]})
+
+    return paths.mapInArrow(fetch, "path string, content binary")
+
+
 def as_deliveries(found: DataFrame, folder: str, loaded_at: datetime | None = None) -> DataFrame:
-    """Name and date the rows of a ``binaryFile`` source; in a stream, "now" is the batch's time.
+    """Name and date rows of ``path`` and ``content``; in a stream, "now" is the batch's time.
 
     Subfolders other than the load's stay in the name, so that equally named files remain apart.
     Percent escapes in a name are decoded.
     """
-    root = files.qualified(found.sparkSession, folder)
-    # The root may also be a single workbook.
-    inside = F.when(F.col("path") == root, F.substring_index("path", "/", -1)).otherwise(
-        F.substr("path", F.lit(len(root.rstrip("/")) + 2))
-    )
+    inside = F.substr("path", F.lit(len(_parent_of_names(found.sparkSession, folder)) + 2))
     escaped = F.regexp_replace(inside, f"(?<![^/]){_LOAD_FOLDER}[^/]+/", "")
     name = F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     load = F.regexp_extract("path", f".*/{_LOAD_FOLDER}([^/]+)/", 1)
@@ -78,19 +120,17 @@ def as_deliveries(found: DataFrame, folder: str, loaded_at: datetime | None = No
 def write_drop_folder(deliveries: DataFrame, folder: str) -> None:
     """Restore archived deliveries as files, written by the executors; rewriting one is harmless."""
     files.make_folder(deliveries.sparkSession, folder)
-    # Hadoop's name for S3 is not Arrow's.
-    root = files.qualified(deliveries.sparkSession, folder).replace("s3a://", "s3://", 1)
+    root = files.qualified(deliveries.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = pyarrow.fs.FileSystem.from_uri(quote(root, safe="/:@"))
+        system, base = _arrow_location(root)
         for batch in batches:
             for name, time, content in _deliveries_in(batch):
                 load = f"{base}/{_LOAD_FOLDER}{time:%Y%m%dT%H%M%S.%fZ}"
                 escaped = _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", name)
                 system.create_dir(load)
                 with system.open_output_stream(f"{load}/{escaped}", compression=None) as file:
-                    # One byte keeps an empty delivery in sight, to be reported as unreadable.
-                    file.write(content or b"\0")
+                    file.write(content or b"")
         yield from ()
 
     written = deliveries.select(*schemas.WORKBOOKS.names).mapInArrow(write, "archivo string")
@@ -104,8 +144,9 @@ def decode_workbooks(
 
     Gives ``archivo``, ``cargado_en``, ``fila``, ``headers`` and the export ``columns``. Data rows
     have their sheet row number in ``fila``. Each file also has one *summary row*, with a null
-    ``fila`` and the texts of its header row in ``headers``, which is null if the file doesn't open.
-    Columns are found by exact header: the leftmost if it repeats, all null if it is missing.
+    ``fila`` and the texts of its header row in ``headers``, which is null if the file can't be
+    read to its end; such a file has no other rows. Columns are found by exact header: the leftmost
+    if it repeats, all null if it is missing.
     """
     header_of = dict(zip(schemas.EXPORT_COLUMNS, schemas.EXPORT_HEADERS, strict=True))
     wanted = [
@@ -119,24 +160,30 @@ def decode_workbooks(
     )
     arrow_schema = to_arrow_schema(schema)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            (name, time, *record)
-            for batch in batches
-            for name, time, content in _deliveries_in(batch)
-            for record in _sheet_records(content, wanted)
-        )
-        while chunk := list(islice(records, _ROWS_PER_BATCH)):
+    def as_batches(name: str, time: datetime, records: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        while chunk := [(name, time, *record) for record in islice(records, _ROWS_PER_BATCH)]:
             yield pa.record_batch(list(zip(*chunk, strict=True)), schema=arrow_schema)
 
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, time, content in chain.from_iterable(map(_deliveries_in, batches)):
+            # A sheet is held back until its end is known to be sound; the format bounds its size.
+            try:
+                sheet = list(as_batches(name, time, _sheet_records(content, wanted)))
+            except xlsx.UNREADABLE:
+                sheet = as_batches(name, time, iter([(None,) * (2 + len(wanted))]))
+            yield from sheet
+
     return _over_all_cores(deliveries.select(*schemas.WORKBOOKS.names)).mapInArrow(decode, schema)
 
 
 def read_workbooks(
-    spark: SparkSession, folder: str, loaded_at: datetime | None = None
+    spark: SparkSession,
+    folder: str,
+    loaded_at: datetime | None = None,
+    in_progress: str | None = None,
 ) -> DataFrame:
     """Decode a whole drop folder; see ``decode_workbooks`` for the result."""
-    return decode_workbooks(read_drop_folder(spark, folder, loaded_at))
+    return decode_workbooks(read_drop_folder(spark, folder, loaded_at, in_progress))
 
 
 def data_rows(decoded: DataFrame) -> DataFrame:
@@ -144,6 +191,17 @@ def data_rows(decoded: DataFrame) -> DataFrame:
     return decoded.where("fila IS NOT NULL").drop("headers")
 
 
+def _parent_of_names(spark: SparkSession, folder: str) -> str:
+    """The path below which files are named. A drop folder may also be a single workbook."""
+    root = files.qualified(spark, folder).rstrip("/")
+    return root.rpartition("/")[0] if files.is_file(spark, folder) else root
+
+
+def _arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """A qualified Hadoop path for Arrow, which has another name for S3."""
+    return pyarrow.fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 def _deliveries_in(batch: pa.RecordBatch) -> Iterator[tuple[str, datetime, bytes]]:
     for name, time, content in zip(*batch.columns, strict=True):
         yield name.as_py(), time.as_py().astimezone(timezone.utc), content.as_py()
@@ -153,18 +211,14 @@ def _sheet_records(content: bytes, wanted: Sequence[tuple[str, Callable]]) -> It
     """One file's data rows and then its summary row, as ``(fila, headers, *values)``."""
     headers: dict[int, str] = {}
     readers: list[tuple[int | None, Callable]] = []
-    try:
-        for number, cells in xlsx.first_sheet(content):
-            if number == 1:
-                headers = {column: xlsx.as_text(cells[column]) for column in sorted(cells)}
-                leftmost = {text: column for column, text in reversed(headers.items())}
-                readers = [(leftmost.get(header), read) for header, read in wanted]
-            elif not headers.keys().isdisjoint(cells):
-                yield number, None, *(read(cells.get(column)) for column, read in readers)
-        summary = list(headers.values())
-    except xlsx.UNREADABLE:
-        summary = None
-    yield None, summary, *(None for _ in wanted)
+    for number, cells in xlsx.first_sheet(content):
+        if number == 1:
+            headers = {column: xlsx.as_text(cells[column]) for column in sorted(cells)}
+            leftmost = {text: column for column, text in reversed(headers.items())}
+            readers = [(leftmost.get(header), read) for header, read in wanted]
+        elif not headers.keys().isdisjoint(cells):
+            yield number, None, *(read(cells.get(column)) for column, read in readers)
+    yield None, list(headers.values()), *(None for _ in wanted)
 
 
 def _over_all_cores(deliveries: DataFrame) -> DataFrame:
