@@ -17,8 +17,13 @@ from cuadre.functions.dates import month_of, try_issue_date
 from cuadre.functions.money import money, or_zero
 from cuadre.models.staging import add_lineage
 from cuadre.operators.joins import broadcast_if_few, broadcast_if_small
-from cuadre.quality.deliveries import ACCEPTED, validate_exports, validate_workbooks
-from cuadre.quality.profile import quality_report
+from cuadre.quality.deliveries import (
+    ACCEPTED,
+    quality_reports,
+    validate_exports,
+    validate_workbooks,
+)
+from cuadre.quality.profile import quality_report, top_outliers
 from cuadre.scratch import checkpoint, snapshot
 from cuadre.sources.catalog import replace_folder
 from cuadre.sources.landing import read_landing_by_month, write_landing
@@ -42,12 +47,14 @@ def ingest_workbooks(
     landing: str,
     rejected_report: str,
     loaded_at: datetime | None = None,
+    in_progress: str | None = None,
 ) -> DataFrame:
     """Land the accepted workbooks of a drop folder; fails if that folder is missing.
 
     The rejected files and their reasons replace the table at ``rejected_report`` and are returned.
+    Only files whose path matches ``in_progress`` are neither landed nor rejected.
     """
-    with snapshot(read_workbooks(spark, drop_folder, loaded_at), "decoded") as decoded:
+    with snapshot(read_workbooks(spark, drop_folder, loaded_at, in_progress), "decoded") as decoded:
         faulty = validate_workbooks(decoded).where(F.col("status") != ACCEPTED)
         rejected = replace_folder(faulty, rejected_report)
         accepted = data_rows(decoded).join(broadcast_if_small(rejected), _FILE, "left_anti")
@@ -91,16 +98,35 @@ def land_export_rows(rows: DataFrame, landing: str, quarantine: str) -> DataFram
     )
 
 
-def profile_exports(spark: SparkSession, exports: str, report: str) -> DataFrame:
-    """Profile a Parquet table of export rows; the result replaces the table at ``report``."""
+def profile_exports(
+    spark: SparkSession, exports: str, report: str, outliers: str | None = None
+) -> DataFrame:
+    """Profile a Parquet table of export rows; the result replaces the table at ``report``.
+
+    If ``outliers`` names a folder, the five largest are stored there.
+    """
     files.require(spark, exports, "table of export rows")
-    if files.qualified(spark, exports) == files.qualified(spark, report):
-        raise ValueError("The report can't be saved over the rows that it describes")
-    rows = spark.read.schema(schemas.EXPORT).parquet(exports)
-    return replace_folder(quality_report(rows), report)
+    for result in filter(None, (report, outliers)):
+        if files.qualified(spark, exports) == files.qualified(spark, result):
+            raise ValueError("The report can't be saved over the rows that it describes")
+    return _store_profile(spark.read.schema(schemas.EXPORT_ROWS).parquet(exports), report, outliers)
 
 
-def profile_drop_folder(spark: SparkSession, drop_folder: str, report: str) -> DataFrame:
-    """Profile all rows that can be read from a folder of workbooks, accepted or not."""
+def profile_drop_folder(
+    spark: SparkSession, drop_folder: str, report: str, outliers: str | None = None
+) -> DataFrame:
+    """``profile_exports`` for the rows of all workbooks in a folder that open, accepted or not."""
     with snapshot(data_rows(read_workbooks(spark, drop_folder)), "decoded") as rows:
-        return replace_folder(quality_report(rows), report)
+        return _store_profile(rows, report, outliers)
+
+
+def publish_quality_reports(spark: SparkSession, drop_folder: str, reports: str) -> DataFrame:
+    """Profile every file of a folder on its own; the result replaces the table at ``reports``."""
+    with snapshot(read_workbooks(spark, drop_folder), "decoded") as decoded:
+        return replace_folder(quality_reports(decoded), reports)
+
+
+def _store_profile(rows: DataFrame, report: str, outliers: str | None) -> DataFrame:
+    if outliers:
+        replace_folder(top_outliers(rows), outliers)
+    return replace_folder(quality_report(rows), report)

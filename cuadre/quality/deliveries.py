@@ -9,8 +9,10 @@ from cuadre import schemas
 from cuadre.functions.dates import try_issue_date
 from cuadre.functions.documents import is_invoice
 from cuadre.functions.text import snake_case
+from cuadre.operators.joins import broadcast_if_few
 from cuadre.operators.quantiles import QUARTILES, fence
-from cuadre.quality.profile import is_unexplained_zero
+from cuadre.quality.profile import is_unexplained_zero, report_lines
+from cuadre.scratch import checkpoint
 
 ACCEPTED = "accepted"
 UNREADABLE = "unreadable"
@@ -20,9 +22,33 @@ BAD_DATES = "bad_dates"
 # The export columns that ``profile_workbooks`` reads.
 PROFILED_COLUMNS = ("tipo_de_documento", "cufe_cude", "folio", "prefijo", "fecha_emision", "total")
 
+# What a report shows of each of a file's largest outliers.
+_OUTLIER_DETAILS = (
+    "tipo_de_documento",
+    "grupo",
+    "fecha_emision",
+    "nombre_emisor",
+    "nombre_receptor",
+)
 
-def _expected_headers() -> Column:
-    return F.lit(list(schemas.EXPORT_HEADERS))
+
+def enforce_contract(files: DataFrame) -> DataFrame:
+    """To each file's ``headers``, add the ``missing_headers`` and ``extra_headers``, both sorted.
+
+    Every expected header must be there once. Order is free; case and accents matter.
+    """
+    expected = F.lit(list(schemas.EXPORT_HEADERS))
+
+    def is_extra(header: Column, index: Column) -> Column:
+        repeats_earlier = F.array_position("headers", header) <= index
+        return repeats_earlier | ~F.array_contains(expected, header)
+
+    return files.withColumns(
+        {
+            "missing_headers": F.sort_array(F.array_except(expected, "headers")),
+            "extra_headers": F.sort_array(F.filter("headers", is_extra)),
+        }
+    )
 
 
 def validate_workbooks(decoded: DataFrame, **measures: Column) -> DataFrame:
@@ -37,25 +63,13 @@ def validate_workbooks(decoded: DataFrame, **measures: Column) -> DataFrame:
         F.min(F.when(try_issue_date().isNull(), F.col("fila"))).alias("first_bad_row"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
-    expected = _expected_headers()
-
-    def is_extra(header: Column, index: Column) -> Column:
-        repeats_earlier = F.array_position("headers", header) <= index
-        return repeats_earlier | ~F.array_contains(expected, header)
-
-    compared = per_file.withColumns(
-        {
-            "missing_headers": F.sort_array(F.array_except(expected, "headers")),
-            "extra_headers": F.sort_array(F.filter("headers", is_extra)),
-        }
-    )
     status = (
         F.when(F.isnull("headers"), UNREADABLE)
         .when(F.size("missing_headers") + F.size("extra_headers") > 0, BAD_HEADERS)
         .when(F.isnotnull("first_bad_row"), BAD_DATES)
         .otherwise(ACCEPTED)
     )
-    return compared.select(
+    return enforce_contract(per_file).select(
         *schemas.FILE_KEY,
         status.alias("status"),
         "missing_headers",
@@ -101,17 +115,18 @@ def header_drift(decoded: DataFrame) -> DataFrame:
     )
 
 
-def profile_workbooks(decoded: DataFrame) -> DataFrame:
-    """The main figures of the profile for each file on its own; null for one that doesn't open.
+def _invoice_quartiles() -> Column:
+    """A sheet holds about a million rows at most, so a file's quartiles fit one task."""
+    return F.percentile(F.when(is_invoice(), F.col("total")), list(QUARTILES.values()))
 
-    A sheet holds about a million rows at most, so a file's quartiles can be taken in one task.
-    """
+
+def profile_workbooks(decoded: DataFrame) -> DataFrame:
+    """The main figures of the profile for each file on its own; null for one that doesn't open."""
     is_data = F.isnotnull("fila")
-    quartiles = F.percentile(F.when(is_invoice(), F.col("total")), list(QUARTILES.values()))
     rows = decoded.withColumns(
         {
             "day": try_issue_date(),
-            "quartiles": quartiles.over(Window.partitionBy(*schemas.FILE_KEY)),
+            "quartiles": _invoice_quartiles().over(Window.partitionBy(*schemas.FILE_KEY)),
         }
     )
     limit = fence(F.col("quartiles")[0], F.col("quartiles")[1])
@@ -140,3 +155,29 @@ def profile_workbooks(decoded: DataFrame) -> DataFrame:
         )
         .drop("cargado_en")
     )
+
+
+def quality_reports(decoded: DataFrame, top: int = 5) -> DataFrame:
+    """``quality_report`` for each file on its own, from stored rows of decoded workbooks.
+
+    Its ``top`` largest outliers follow as the metric ``top_outlier``, with their place as the item,
+    their sheet row as ``n`` and names in clear text. A broken file has only the line
+    ``unreadable``.
+    """
+    key, quartiles = list(schemas.FILE_KEY), _invoice_quartiles()
+    delivered = checkpoint(
+        decoded.groupBy(*key).agg(
+            F.max(F.array_size("headers")).alias("column_count"),
+            fence(quartiles[0], quartiles[1]).alias("fence"),
+        )
+    )
+    rows = decoded.dropna(subset="fila").join(broadcast_if_few(delivered), key)
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("total"), "fila"))
+    largest = rows.where("total > fence").withColumn("place", place).where(F.col("place") <= top)
+    lines = ("'top_outlier' AS metric", "string(place) AS item", "fila AS n", "total AS value")
+    broken = delivered.where("column_count IS NULL")
+    return (
+        report_lines(rows, delivered.dropna(subset="column_count"), key)
+        .unionByName(largest.selectExpr(*key, *lines, *_OUTLIER_DETAILS), True)
+        .unionByName(broken.selectExpr(*key, f"'{UNREADABLE}' AS metric", "'' AS item"), True)
+    )

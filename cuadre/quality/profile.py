@@ -1,7 +1,7 @@
 """A profile of raw export rows, as delivered: nothing is validated, deduplicated or changed.
 
-Each section is an aggregate of its own over the few columns it needs. ``quality_report`` stacks
-them into one table.
+Each section is an aggregate of its own over the few columns it needs. ``quality_report`` gives all
+of them from two shared passes.
 """
 
 from __future__ import annotations
@@ -15,15 +15,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cuadre import schemas
-from cuadre.functions.dates import month_label, try_issue_date
+from cuadre.functions.dates import month_label, month_of, try_issue_date
 from cuadre.functions.documents import is_invoice
-from cuadre.functions.money import money, sum_or_zero
+from cuadre.functions.money import MONEY, money, sum_or_zero
 from cuadre.operators.quantiles import FENCE_FACTOR, QUARTILES, exact_quantiles, fence
 from cuadre.vocabulary import ACKNOWLEDGEMENT
 
 # The keys that should identify a row, by the name the report gives them.
 ROW_KEYS = {"cufe_cude": ("cufe_cude",), "prefijo_folio": ("prefijo", "folio")}
 
+# What a share of a report line may bring beside its count.
+_PARTS = (
+    ("amount", MONEY),
+    ("out_of", "bigint"),
+    ("fence", "double"),
+    ("first_day", "date"),
+    ("last_day", "date"),
+)
+
 _OUTLIER_COLUMNS = (
     "archivo",
     "fila",
@@ -174,35 +183,77 @@ def profile_zero_totals(rows: DataFrame) -> DataFrame:
 def quality_report(exports: DataFrame) -> DataFrame:
     """The whole profile as rows of ``metric``, ``item``, a count ``n`` and a ``value``."""
     rows = exports.selectExpr(*schemas.EXPORT_COLUMNS)
+    limit = F.lit(invoice_fence(rows)).cast("double").alias("fence")
+    whole = exports.sparkSession.range(1, numPartitions=1).select(
+        limit, F.lit(len(rows.columns)).alias("column_count")
+    )
+    return report_lines(rows.select("*", limit), whole, [])
 
-    def lines(section: DataFrame, *entries: str) -> DataFrame:
-        return section.selectExpr(f"inline(array({', '.join(entries)}))")
 
-    def entry(metric: str, item: str = "''", n: str = "NULL", value: str = "NULL") -> str:
-        return (
-            f"struct('{metric}' AS metric, string({item}) AS item, "
-            f"bigint({n}) AS n, double({value}) AS value)"
-        )
+def report_lines(rows: DataFrame, subjects: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The lines of one report per row of ``subjects``, which has ``column_count`` and ``fence``.
 
-    sections = [
-        lines(
-            profile_shape(rows), entry("rows", n="row_count"), entry("columns", n="column_count")
-        ),
-        lines(profile_duplicates(rows), entry("duplicates", "key", "duplicates")),
-        lines(profile_nulls(rows), entry("nulls", "column_name", "nulls", "null_share")),
-        lines(
-            profile_document_types(rows), entry("type", "tipo_de_documento", "row_count", "total")
-        ),
-        lines(profile_directions(rows), entry("direction", "grupo", "row_count")),
-        lines(profile_null_breakdown(rows), entry("no_prefix", "tipo_de_documento", "row_count")),
-        lines(profile_monthly_counts(rows), entry("month", "anio_mes", "row_count")),
-        lines(
-            profile_dates(rows),
-            entry("first_date", "first_date"),
-            entry("last_date", "last_date"),
-            entry("bad_dates", n="bad_dates"),
-        ).dropna(subset="item"),
-        lines(profile_outliers(rows), entry("outliers", n="outliers", value="fence")),
-        lines(profile_zero_totals(rows), entry("zero_totals", n="zero_totals")),
-    ]
-    return reduce(DataFrame.union, sections)
+    ``rows`` carry their subject's key, ``by``, and its fence. One pass sums them into cells of
+    type, direction and month, and each cell adds to every line it bears on. A second counts
+    repeats.
+    """
+
+    def line(metric: str, item: str = "''", n: str = "NULL", **more: str) -> str:
+        others = (f"CAST({more.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in _PARTS)
+        fields = (f"'{metric}' AS metric", f"{item} AS item", f"bigint({n}) AS n", *others)
+        return f"struct({', '.join(fields)})"
+
+    def lines(source: DataFrame, *entries: str) -> DataFrame:
+        return source.selectExpr(*by, f"inline(array({', '.join(entries)}))")
+
+    columns = schemas.EXPORT_COLUMNS
+    cells = (
+        rows.withColumn("day", try_issue_date())
+        .groupBy(*by, "tipo_de_documento", "grupo", month_of("day").alias("month"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(money("total")).alias("amount"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.expr("count_if(total > fence) AS outliers"),
+            F.count_if(is_unexplained_zero()).alias("zeros"),
+            *(F.expr(f"count(*) - count({name}) AS no_{name}") for name in (*columns, "day")),
+        )
+        .withColumn("month", month_label("month"))
+    )
+    from_cells = lines(
+        cells,
+        line("rows", n="row_count"),
+        *(line("nulls", f"'{name}'", f"no_{name}", out_of="row_count") for name in columns),
+        line("type", "tipo_de_documento", "row_count - no_total", amount="coalesce(amount, 0)"),
+        line("direction", "grupo", "row_count"),
+        line("no_prefix", "tipo_de_documento", "no_prefijo"),
+        line("month", "month", "row_count"),
+        line("first_date", first_day="first_day"),
+        line("last_date", last_day="last_day"),
+        line("bad_dates", n="no_day"),
+        line("outliers", n="outliers"),
+        line("zero_totals", n="zeros"),
+    )
+    keys = ", ".join(f"'{name}', array({', '.join(parts)})" for name, parts in ROW_KEYS.items())
+    uses = rows.selectExpr(*by, f"stack({len(ROW_KEYS)}, {keys}) AS (key, parts)")
+    repeated = uses.groupBy(*uses.columns).count().where("count > 1")
+    always_there = lines(
+        subjects,
+        line("columns", n="column_count"),
+        line("outliers", n="0", fence="fence"),
+        *(line(metric, n="0") for metric in ("rows", "bad_dates", "zero_totals")),
+        *(line("duplicates", f"'{name}'", "0") for name in ROW_KEYS),
+    )
+    return (
+        from_cells.union(lines(repeated, line("duplicates", "key", "count - 1")))
+        .union(always_there)
+        .groupBy(*by, "metric", "item")
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("coalesce(double(sum(amount)), sum(n) / sum(out_of), max(fence)) AS value"),
+            F.expr("string(coalesce(min(first_day), max(last_day))) AS day"),
+        )
+        .selectExpr(*by, "metric", "if(n IS NULL, day, item) AS item", "n", "value")
+        .where("item IS NOT NULL AND (metric NOT IN ('nulls', 'no_prefix') OR n > 0)")
+    )

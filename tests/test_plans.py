@@ -44,6 +44,12 @@ def test_the_fence_reaches_the_scan(spark, sample):
     assert "GreaterThan(total" in plan_of(outliers)
 
 
+def test_the_quality_report_takes_two_scans_and_no_global_sort(spark, sample):
+    report = profile.quality_report(Dataset(spark, sample).exports())
+    assert steps(report).count("Scan") == 2
+    assert "Sort" not in steps(report)
+
+
 def test_the_cube_aggregates_its_expansion_before_any_shuffle(spark, sample):
     data = Dataset(spark, sample)
     found = " ".join(steps(results.dashboard_cube(data.classified(), data.terms())))
