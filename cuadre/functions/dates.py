@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +12,15 @@ from cuadre.vocabulary import DAY_NAMES, MONTH_NAMES
 
 # Spark's own parsers accept padding and trailing text, so the whole text is matched first.
 _DAY_MONTH_YEAR = r"\A[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}\z"
-_ISO_SECOND = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+ISO_TIME = "yyyy-MM-ddTHH:mm:ss"
+
+# The fields of a time format, and what each looks like. XXX is an offset from UTC.
+_TIME_FIELDS = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    **dict.fromkeys(("MM", "dd", "HH", "mm", "ss"), "[0-9]{2}"),
+    "XXX": "[+-][0-9]{2}:[0-9]{2}",
+}
 
 
 def try_issue_date_sql(text: str = "fecha_emision") -> str:
@@ -24,13 +35,30 @@ def issue_date_sql(text: str = "fecha_emision") -> str:
     return f"coalesce({try_issue_date_sql(text)}, raise_error({complaint}))"
 
 
-def reception_time_sql(text: str = "fecha_recepcion", pattern: str | None = None) -> str:
-    """The real time written as ``yyyy-MM-ddTHH:mm:ss``, or by a datetime ``pattern``; else null."""
-    if pattern:
-        zoned = pattern.replace("'", "\\'") + "X"
-        return f"try_to_timestamp(concat({text}, 'Z'), '{zoned}')"
-    parsed = f"try_cast(concat({text}, 'Z') AS TIMESTAMP_LTZ)"
-    return f"CASE WHEN {text} RLIKE r'{_ISO_SECOND}' THEN {parsed} END"
+def time_sql(text: str, time_format: str) -> str:
+    """The real time that the whole text names in exactly this format; null if it names none.
+
+    A format has ``yyyy``, ``MM`` and ``dd``, and may have ``HH``, ``mm``, ``ss`` and an offset
+    ``XXX`` such as ``-05:00``; without one the time is UTC. Other characters stand for themselves.
+    """
+    parts = re.split(f"({'|'.join(_TIME_FIELDS)})", time_format)
+    fields = parts[1::2]
+    if len(fields) > len(set(fields)) or not {"yyyy", "MM", "dd"} <= set(fields):
+        raise ValueError(f"A time format needs yyyy, MM and dd, and no field twice: {time_format}")
+    parts[0::2] = ("".join(rf"\x{{{ord(c):X}}}" for c in literal) for literal in parts[0::2])
+    parts[1::2] = (f"({_TIME_FIELDS[field]})" for field in fields)
+    shape = rf"\A{''.join(parts)}\z"
+
+    groups = {"HH": "00", "mm": "00", "ss": "00", "XXX": "Z"}
+    groups |= {field: f"${number}" for number, field in enumerate(fields, start=1)}
+    iso = "{yyyy}-{MM}-{dd}T{HH}:{mm}:{ss}{XXX}".format_map(groups)
+    parsed = f"try_cast(regexp_replace({text}, r'{shape}', '{iso}') AS TIMESTAMP_LTZ)"
+    return f"CASE WHEN {text} RLIKE r'{shape}' THEN {parsed} END"
+
+
+def reception_time_sql(text: str = "fecha_recepcion", formats: Sequence[str] = (ISO_TIME,)) -> str:
+    """The time by the first of the ``formats`` that fits; null if none does."""
+    return f"coalesce({', '.join(time_sql(text, time_format) for time_format in formats)})"
 
 
 def try_issue_date(text: str = "fecha_emision") -> Column:

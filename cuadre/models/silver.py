@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
-from cuadre.functions.dates import issue_date_sql, reception_time_sql
+from cuadre.functions.dates import ISO_TIME, issue_date_sql, reception_time_sql
 from cuadre.functions.documents import counterparty_sql
 from cuadre.functions.money import MONEY_TYPE, minus_sql, money_sql, signed_sql
 from cuadre.operators.joins import broadcast_if_small
 from cuadre.operators.latest import dedupe_latest, recency_rank_sql
+from cuadre.schemas import EXPORT_COLUMNS
 
 DOCUMENTS = "slv_documentos"
 CLASSIFIED = "slv_documentos_clasificados"
@@ -26,9 +27,11 @@ DOCUMENT_ID = "cufe_cude"
 # A document's versions are ordered by load, then by file.
 VERSION_ORDER = ("_fecha_carga", "_archivo_origen")
 
-# If one file shows a document in several states, their content decides. Callers whose files never
-# do can pass the shorter order and spare the shuffle these columns.
-_CONTENT_ORDER = (issue_date_sql(), "total", "tipo_de_documento", "grupo", "iva")
+# If one file shows a document in several states, their content decides, in the end by a hash of
+# all of it. Callers whose files never do can pass the shorter order and spare the scan these
+# columns.
+_CONTENT_HASH = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in EXPORT_COLUMNS)})"
+_CONTENT_ORDER = (issue_date_sql(), "total", "tipo_de_documento", "grupo", "iva", _CONTENT_HASH)
 FULL_ORDER = (*VERSION_ORDER, *_CONTENT_ORDER)
 
 _AMOUNTS = ("total", "iva", "inc", "ic", "inc_bolsas", "ica", "rete_iva", "rete_renta", "rete_ica")
@@ -86,10 +89,9 @@ _GOLD_INPUT = (
 
 _CONVERSIONS = {
     "fecha_emision": issue_date_sql(),
-    "fecha_recepcion": reception_time_sql(),
     **{amount: money_sql(amount) for amount in _AMOUNTS},
 }
-_RULE_KEY = ("grupo", "tipo_de_documento")
+RULE_KEY = ("grupo", "tipo_de_documento")
 _RULE_OUTCOME = ("categoria", "signo")
 _NET_AMOUNTS = {
     "base_sin_iva": minus_sql("total", "iva"),
@@ -106,30 +108,40 @@ def _aliased(definitions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in definitions.items()]
 
 
-def _typed_columns(conversions: Mapping[str, str]) -> list[str]:
+def _typed_columns(reception_formats: Sequence[str]) -> list[str]:
+    conversions = {**_CONVERSIONS, "fecha_recepcion": reception_time_sql(formats=reception_formats)}
     return [f"{conversions[name]} AS {name}" if name in conversions else name for name in COLUMNS]
 
 
-def type_documents(bronze: DataFrame, reception_format: str | None = None) -> DataFrame:
+def later_arrival_wins(arrival: str, order: Sequence[str] = FULL_ORDER) -> tuple[str, ...]:
+    """``order``, but among versions of one load and file the SQL expression ``arrival`` decides."""
+    return (*VERSION_ORDER, arrival, *order[len(VERSION_ORDER) :])
+
+
+def type_documents(bronze: DataFrame, reception_formats: Sequence[str] = (ISO_TIME,)) -> DataFrame:
     """Keep the silver columns, with dates parsed and amounts as money.
 
-    An invalid issue date fails the job, while an unreadable reception time becomes null. Give a
-    Spark datetime pattern as ``reception_format`` if an export doesn't write it the ISO way.
+    An invalid issue date fails the job, while a reception time in none of the formats becomes null.
     """
-    conversions = {**_CONVERSIONS, "fecha_recepcion": reception_time_sql(pattern=reception_format)}
-    return bronze.selectExpr(*_typed_columns(conversions))
+    return bronze.selectExpr(*_typed_columns(reception_formats))
 
 
-def silver_documents(bronze: DataFrame, order: Sequence[str] = FULL_ORDER) -> DataFrame:
+def silver_documents(
+    bronze: DataFrame,
+    order: Sequence[str] = FULL_ORDER,
+    reception_formats: Sequence[str] = (ISO_TIME,),
+) -> DataFrame:
     """``slv_documentos``: the last version of each document, typed.
 
     Versions compete across all months, because a correction can move the issue date. Filter by
     month afterwards, never before. Only the winners are parsed.
     """
-    return type_documents(dedupe_latest(bronze, DOCUMENT_ID, order))
+    return type_documents(dedupe_latest(bronze, DOCUMENT_ID, order), reception_formats)
 
 
-def reloaded_documents(bronze: DataFrame, incoming: DataFrame) -> DataFrame:
+def reloaded_documents(
+    bronze: DataFrame, incoming: DataFrame, order: Sequence[str] = FULL_ORDER
+) -> DataFrame:
     """The current documents once the months of ``incoming`` are replaced; nothing is written.
 
     An incoming row beats a stored one of the same load and file.
@@ -137,12 +149,12 @@ def reloaded_documents(bronze: DataFrame, incoming: DataFrame) -> DataFrame:
     months = F.broadcast(incoming.select("periodo").distinct())
     kept = bronze.join(months, "periodo", "left_anti").withColumn("_incoming", F.lit(False))
     rows = kept.unionByName(incoming.withColumn("_incoming", F.lit(True)))
-    return silver_documents(rows, (*VERSION_ORDER, "_incoming", *_CONTENT_ORDER))
+    return silver_documents(rows, later_arrival_wins("_incoming", order))
 
 
 def classify_documents(documents: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``categoria`` and ``signo`` by exact direction and type; both are null without a rule."""
-    joined = documents.join(broadcast_if_small(rules), list(_RULE_KEY), "left")
+    joined = documents.join(broadcast_if_small(rules), list(RULE_KEY), "left")
     return joined.selectExpr(*documents.columns, *_RULE_OUTCOME)
 
 
@@ -166,10 +178,15 @@ def gold_input(classified: DataFrame, *also: str) -> DataFrame:
     return classified.selectExpr(*_GOLD_INPUT, *also)
 
 
-def documents_view_sql(bronze_table: str) -> str:
+def documents_view_sql(
+    bronze_table: str,
+    order: Sequence[str] = FULL_ORDER,
+    reception_formats: Sequence[str] = (ISO_TIME,),
+) -> str:
     """``silver_documents`` as the text of a view over a quoted table name."""
-    ranked = f"SELECT *, {recency_rank_sql(DOCUMENT_ID, FULL_ORDER)} AS recency FROM {bronze_table}"
-    return f"SELECT {', '.join(_typed_columns(_CONVERSIONS))} FROM ({ranked}) WHERE recency = 1"
+    ranked = f"SELECT *, {recency_rank_sql(DOCUMENT_ID, order)} AS recency FROM {bronze_table}"
+    columns = ", ".join(_typed_columns(reception_formats))
+    return f"SELECT {columns} FROM ({ranked}) WHERE recency = 1"
 
 
 def classified_view_sql(documents_view: str, rules_table: str) -> str:
@@ -177,5 +194,5 @@ def classified_view_sql(documents_view: str, rules_table: str) -> str:
     columns = [*COLUMNS, *_RULE_OUTCOME, *_aliased(_NET_AMOUNTS), *_aliased(_COUNTERPARTY)]
     return (
         f"SELECT {', '.join(columns)} "
-        f"FROM {documents_view} LEFT JOIN {rules_table} USING ({', '.join(_RULE_KEY)})"
+        f"FROM {documents_view} LEFT JOIN {rules_table} USING ({', '.join(RULE_KEY)})"
     )

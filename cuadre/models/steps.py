@@ -33,7 +33,7 @@ def add_period(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze row that wins for each document, still untyped."""
-    return latest.dedupe_latest(Dataset(spark, folder).bronze(), "cufe_cude", silver.VERSION_ORDER)
+    return latest.dedupe_latest(Dataset(spark, folder).bronze(), "cufe_cude", silver.FULL_ORDER)
 
 
 def type_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 import json
+import math
+from collections.abc import Iterable, Mapping
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from cuadre import files, schemas
-from cuadre.models.silver import DOCUMENT_ID
-from cuadre.session import session_settings
+from cuadre.models.silver import DOCUMENT_ID, FULL_ORDER, later_arrival_wins
+from cuadre.session import in_own_session, literal_table
 from cuadre.sources.catalog import quoted, sql_text, table_location
 from cuadre.sources.partitioned import arranged
 
 # Rows are stored in this order within a month, so that Parquet statistics can skip other kinds.
 CLUSTER_BY = ("grupo", "tipo_de_documento")
 
+FileCounts = Mapping[str, int]
+
+_ALL_MONTHS = "all"
+_PLACES = StructType(schemas.fields(_key=StringType(), _first=LongType(), _files=LongType()))
+
 
 def ensure_bronze_table(spark: SparkSession, table: str, buckets: int | None = None) -> None:
     """Create the table if the catalog lacks it, adopting any months already in its folder.
@@ -53,17 +64,73 @@ def read_bronze(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(quoted(table))
 
 
-def overwrite_months(rows: DataFrame, table: str) -> None:
-    """Replace in full each month that ``rows`` have; the files of other months aren't touched."""
-    spark = rows.sparkSession
+def describe(spark: SparkSession, table: str) -> dict:
+    """What the catalog knows about a table."""
+    (description,) = spark.sql(f"DESCRIBE EXTENDED {quoted(table)} AS JSON").first()
+    return json.loads(description)
+
+
+def overwrite_months(rows: DataFrame, table: str, file_counts: FileCounts | None = None) -> None:
+    """Replace in full each month that ``rows`` have; the files of other months aren't touched.
+
+    ``file_counts`` may say how many files each month gets.
+    """
+    spark, description = rows.sparkSession, describe(rows.sparkSession, table)
     # An insert matches columns by position.
     rows = rows.selectExpr(*spark.table(quoted(table)).columns)
-    (description,) = spark.sql(f"DESCRIBE EXTENDED {quoted(table)} AS JSON").first()
-    if buckets := json.loads(description).get("num_buckets"):
+    if buckets := description.get("num_buckets"):
         rows = rows.repartition(buckets, DOCUMENT_ID)
+    elif file_counts:
+        rows = _in_files(rows, "string(periodo)", file_counts)
     else:
         rows = arranged(rows, ("periodo",), *CLUSTER_BY)
-    # An insert ignores the writer's own overwrite mode. A table that was created elsewhere goes by
-    # the session's, whose default would empty it.
-    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+
+    if description.get("storage_properties", {}).get("partitionOverwriteMode") == "dynamic":
         rows.write.insertInto(quoted(table), overwrite=True)
+        return
+    # A table that was created elsewhere goes by the session's mode, whose default would empty it.
+    with in_own_session(rows, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}) as isolated:
+        isolated.write.insertInto(quoted(table), overwrite=True)
+    spark.catalog.refreshTable(quoted(table))
+
+
+def append_loads(rows: DataFrame, table: str, rows_per_file: int = 1_000_000) -> None:
+    """Add bronze rows to a table as one append per load would: in files of their own."""
+    ensure_bronze_table(rows.sparkSession, table)
+    load = "concat_ws(' ', periodo, _fecha_carga)"
+    sizes = rows.groupBy(F.expr(load)).count().collect()
+    if counts := {key: math.ceil(size / rows_per_file) for key, size in sizes}:
+        _in_files(rows.select(*schemas.BRONZE.names), load, counts).write.insertInto(quoted(table))
+
+
+def note_reload(spark: SparkSession, table: str, months: Iterable[date] | None = None) -> None:
+    """Record in the table's folder that these months, or all, were loaded after the others."""
+    number = 1 + max(_reload_numbers(spark, table).values(), default=0)
+    for month in [_ALL_MONTHS] if months is None else months:
+        files.write_text(spark, f"{table_location(spark, table)}/_reloads/{number}_{month}", "")
+
+
+def version_order(spark: SparkSession, table: str) -> tuple[str, ...]:
+    """The order of the table's versions: of two from one load and file, the later loaded wins."""
+    numbers = _reload_numbers(spark, table)
+    last_full = numbers.pop(_ALL_MONTHS, 0)
+    cases = [f"WHEN DATE'{month}' THEN {n}" for month, n in numbers.items() if n > last_full]
+    return later_arrival_wins(f"CASE periodo {' '.join(cases)} END") if cases else FULL_ORDER
+
+
+def _reload_numbers(spark: SparkSession, table: str) -> dict[str, int]:
+    notes = files.matching(spark, f"{table_location(spark, table)}/_reloads/[0-9]*")
+    named = (note.rpartition("/")[2].split("_") for note in notes)
+    return dict(sorted((month, int(number)) for number, month in named))
+
+
+def _in_files(rows: DataFrame, key: str, counts: FileCounts) -> DataFrame:
+    """Deal the rows of each key evenly to its number of files, one task for each."""
+    firsts = accumulate(counts.values(), initial=0)
+    places = literal_table(rows.sparkSession, list(zip(counts, firsts, counts.values())), _PLACES)
+    placed = rows.join(F.broadcast(places), F.expr(f"{key} = _key"), "left")
+    file = F.expr(
+        "int(_first + pmod(monotonically_increasing_id() + spark_partition_id(), _files))"
+    )
+    dealt = placed.withColumn("_file", file).repartitionById(sum(counts.values()), "_file")
+    return dealt.select(*rows.columns).sortWithinPartitions("periodo", *CLUSTER_BY)

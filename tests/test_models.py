@@ -10,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 
 from cuadre import schemas
 from cuadre.models import balance, calendar, counterparties, facts, report, silver, staging
+from cuadre.quality.deliveries import enforce_contract
 from cuadre.sources.lookups import default_lookups
 from tests.builders import classified, document, frame, pseudonym, table
 from tests.compare import assert_same_rows
@@ -111,20 +112,16 @@ def test_an_invalid_issue_date_fails_silver(spark):
 
 def test_reception_times_can_have_another_format(spark):
     rows = frame(spark, [document("A", fecha_recepcion=t) for t in ("31-01-2026 08:00:00", "?")])
-    typed = silver.type_documents(rows, reception_format="dd-MM-yyyy HH:mm:ss")
+    typed = silver.type_documents(rows, reception_formats=["dd-MM-yyyy HH:mm:ss"])
     times = typed.toArrow()["fecha_recepcion"].to_pylist()
     assert times == [datetime(2026, 1, 31, 8, tzinfo=timezone.utc), None]
 
 
 def test_the_contract_allows_any_column_order_but_no_other_spelling(spark):
-    headers = list(schemas.EXPORT_HEADERS)
-    export = frame(spark, [], schemas.EXPORT).toDF(*reversed(headers))
-    named = staging.normalize_headers(staging.enforce_contract(export))
-    assert tuple(named.columns) == schemas.EXPORT_COLUMNS
-
-    with pytest.raises(staging.ContractError) as refusal:
-        staging.enforce_contract(export.withColumnRenamed("Total", "total"))
-    assert (refusal.value.missing, refusal.value.extra) == (["Total"], ["total"])
+    headers = list(reversed(schemas.EXPORT_HEADERS))
+    respelt = [header.replace("Total", "total") for header in headers]
+    checked = enforce_contract(table(spark, "headers array<string>", [(headers,), (respelt,)]))
+    assert checked.drop("headers").collect() == [([], []), (["Total"], ["total"])]
 
 
 def test_batches_are_stacked_by_name_with_amounts_as_doubles(spark):
@@ -133,3 +130,12 @@ def test_batches_are_stacked_by_name_with_amounts_as_doubles(spark):
     stacked = staging.union_batches(whole, cents)
     assert stacked.dtypes == frame(spark, [], schemas.LANDING).dtypes
     assert sorted(stacked.select("folio", "total").collect()) == [("007", 5.0)] * 2 + [("8", 0.5)]
+
+
+def test_rows_of_one_file_that_differ_anywhere_have_one_winner(spark):
+    rivals = [
+        document("A", nit=nit, name=name) for nit, name in [("1", None), (None, "1"), ("2", "")]
+    ]
+    orders = (rivals, rivals[::-1], [*rivals[1:], rivals[0]], rivals[:2], rivals[1::-1])
+    winners = [silver.silver_documents(frame(spark, rows)).first() for rows in orders]
+    assert winners[0] == winners[1] == winners[2] and winners[3] == winners[4]
