@@ -1,8 +1,9 @@
 """Daily sales and purchases some weeks ahead, for cash planning.
 
-A day's forecast is the typical amount of its weekday over the last year, times how its month stood
-against that, times the growth from the year before. A few huge invoices dominate daily means, so
-every part is a median, which also suits a forecast judged by absolute error.
+A day's forecast is the typical amount of its weekday, times the season of its month, times yearly
+growth. All earlier days count: each year is first scaled to the level of the last one, and counts
+less the older it is. A few huge invoices dominate daily means, so the parts are medians, which also
+suits a forecast judged by absolute error.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ from cuadre.vocabulary import TRADE
 # Whole weeks, so that every weekday counts equally.
 _YEAR = 364
 
-# Growth and season are trusted only this far from 1, and season only by half, as it was seen once.
+# Growth and season are trusted only this far from 1, and season, seen only a few times, by half.
 _FACTOR_LIMIT = 1.5
 _SEASON_TRUST = 0.5
 
+# A day of the last year counts this many times, of the year before half as often, down to once.
+_LAST_YEAR_WEIGHT = 8
+
 
 def _tamed(factor: Column) -> Column:
     known = F.coalesce(factor, F.lit(1.0))
@@ -39,21 +43,34 @@ def _as_map(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 def fit_daily_model(history: DataFrame) -> DataFrame:
     """One row of parameters per category, from gap-free days with ``amount`` and ``days_ago``."""
-    last_year = F.col("days_ago") <= _YEAR
-    days = history.where(F.col("days_ago") <= 2 * _YEAR).withColumns(
-        {"weekday": F.weekday("fecha"), "month": F.month("fecha")}
+    last_year = F.col("age") == 0
+    days = history.selectExpr(
+        "*",
+        "weekday(fecha) AS weekday",
+        "month(fecha) AS month",
+        f"(days_ago - 1) div {_YEAR} AS age",
+    ).withColumn("weight", F.expr(f"greatest(1, bigint({_LAST_YEAR_WEIGHT} * pow(0.5, age)))"))
+
+    def relative(amount: str, to: Column) -> Column:
+        return F.when(to > 0, F.col(amount) / to)
+
+    weekday, year = (Window.partitionBy("categoria", key) for key in ("weekday", "age"))
+    days = (
+        days.withColumn("recent", F.median(F.when(last_year, F.col("amount"))).over(weekday))
+        .withColumn("level", F.median(relative("amount", F.col("recent"))).over(year))
+        .withColumn("level", F.when(last_year, 1.0).when(F.col("level") > 0, F.col("level")))
+        .withColumn("scaled", F.col("amount") / F.col("level"))
+        .withColumn("typical", F.percentile("scaled", 0.5, F.col("weight")).over(weekday))
     )
-    weekday = Window.partitionBy("categoria", "weekday")
-    days = days.withColumn("typical", F.median(F.when(last_year, F.col("amount"))).over(weekday))
-    level = F.when(F.col("typical") > 0, F.col("amount") / F.col("typical"))
-
-    growth = F.try_divide(F.median(F.when(last_year, level)), F.median(F.when(~last_year, level)))
+    # The weighted least-squares slope of the years' log levels, through the last year.
+    growth = F.expr("exp(try_divide(-sum(weight * age * ln(level)), sum(weight * age * age)))")
     yearly = days.groupBy("categoria").agg(
         _tamed(growth).alias("growth"),
         (F.sum(F.when(last_year, F.col("amount"))) / _YEAR).alias("yearly_mean"),
     )
-    months = days.where(last_year).groupBy("categoria", "month")
-    seasons = months.agg(F.pow(_tamed(F.median(level)), _SEASON_TRUST).alias("season"))
+    season = F.percentile(relative("scaled", F.col("typical")), 0.5, F.col("weight"))
+    months = days.groupBy("categoria", "month")
+    seasons = months.agg(F.pow(_tamed(season), _SEASON_TRUST).alias("season"))
     weekdays = days.select("categoria", "weekday", "typical").distinct()
     return yearly.join(_as_map(weekdays, "weekday", "typical"), "categoria").join(
         _as_map(seasons, "month", "season"), "categoria"

@@ -1,14 +1,23 @@
-"""Which customers are about to stop buying."""
+"""Which customers are about to stop buying.
+
+Two estimates are blended. One follows from purchase rates and needs no outcomes, so it works from
+the first month. The other is a regression on every earlier month whose outcome is known, and counts
+for more the more such months there are.
+"""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuadre import files
 from cuadre.functions.dates import months_from
 from cuadre.functions.documents import is_sales_invoice
 from cuadre.functions.money import sum_or_zero
 from cuadre.learning.classifier import Classifier, binary_metrics
+from cuadre.learning.purchase_rates import fit_type_shares, with_silence_chance
 from cuadre.models.counterparties import latest_month
 from cuadre.scratch import checkpoint
 from cuadre.sources.catalog import replace_folder
@@ -19,7 +28,10 @@ _HORIZON = INACTIVE_AFTER_MONTHS
 # Cutoffs, in months before the latest one. The outcomes of all training cutoffs are known by the
 # test cutoff, so nothing issued after it reaches the model.
 _TEST_CUTOFF = _HORIZON
-_TRAINING_CUTOFFS = tuple(range(2 * _HORIZON, 2 * _HORIZON + 12, 2))
+_LATEST_TRAINING_CUTOFF = 2 * _HORIZON
+
+# With this many training cutoffs, the two estimates count equally.
+_CUTOFFS_FOR_EQUAL_TRUST = 12
 
 # ``pace`` is invoices per month while the customer was buying. Silence says more the higher it is.
 _FEATURES = {
@@ -34,12 +46,18 @@ _FEATURES = {
 
 
 def customers_at_cutoffs(classified: DataFrame, *cutoffs: int) -> DataFrame:
-    """Per customer and cutoff: what was known then, and whether they went on to buy nothing."""
+    """Per customer and cutoff: what was known then, and whether they went on to buy nothing.
+
+    Without ``cutoffs``, every month of the history is one.
+    """
     months = checkpoint(
         classified.where(is_sales_invoice())
         .groupBy(F.col("nit_tercero").alias("nit"), "periodo")
         .count()
     )
+    if not cutoffs:
+        (span,) = months.agg(months_from(F.min("periodo"), F.max("periodo"))).first()
+        cutoffs = range((span or 0) + 1)
     aged = (
         months.dropna(subset="nit")
         .withColumn("age", months_from("periodo", latest_month(months)))
@@ -71,16 +89,19 @@ def predict_customer_inactivity(classified: DataFrame, folder: str) -> DataFrame
     scoring. The baseline in the metrics ranks customers by idle months alone.
     """
     spark = classified.sparkSession
-    examples = checkpoint(customers_at_cutoffs(classified, _TEST_CUTOFF, *_TRAINING_CUTOFFS))
-    is_test = F.col("cutoff") == _TEST_CUTOFF
-    training = examples.where(~is_test)
+    examples = checkpoint(customers_at_cutoffs(classified))
+    tested = examples.where(F.col("cutoff") == _TEST_CUTOFF)
+    training = examples.where(F.col("cutoff") >= _LATEST_TRAINING_CUTOFF)
     Classifier.fit(training, "went_inactive", list(_FEATURES), penalty=0.01).save(spark, folder)
+    cutoffs = training.select("cutoff").distinct().count()
+    blend = {
+        "type_shares": fit_type_shares(tested),
+        "regression_weight": cutoffs / (cutoffs + _CUTOFFS_FOR_EQUAL_TRUST),
+    }
+    files.write_text(spark, f"{folder}/blend.json", json.dumps(blend))
 
-    scored = checkpoint(
-        Classifier.load(spark, folder)
-        .score(examples.where(is_test))
-        .selectExpr("nit", "idle_months", "went_inactive", "chances[1] AS probability")
-    )
+    shown = ("nit", "idle_months", "went_inactive", "probability")
+    scored = checkpoint(_scored(tested, folder).select(*shown))
     metrics = binary_metrics(scored, "went_inactive", "probability", baseline="idle_months")
     replace_folder(metrics, f"{folder}/metrics")
     return scored
@@ -88,6 +109,16 @@ def predict_customer_inactivity(classified: DataFrame, folder: str) -> DataFrame
 
 def inactivity_outlook(classified: DataFrame, folder: str) -> DataFrame:
     """Today's customers with their chance of going inactive, by the model stored in ``folder``."""
-    model = Classifier.load(classified.sparkSession, folder)
-    scored = model.score(customers_at_cutoffs(classified, 0))
-    return scored.selectExpr("nit", "idle_months", "chances[1] AS probability")
+    scored = _scored(customers_at_cutoffs(classified, 0), folder)
+    return scored.select("nit", "idle_months", "probability")
+
+
+def _scored(customers: DataFrame, folder: str) -> DataFrame:
+    spark = customers.sparkSession
+    blend = json.loads(files.read_text(spark, f"{folder}/blend.json"))
+    both = with_silence_chance(
+        Classifier.load(spark, folder).score(customers), blend["type_shares"], _HORIZON
+    )
+    weight = blend["regression_weight"]
+    blended = weight * F.col("chances")[1] + (1 - weight) * F.col("silence_chance")
+    return both.withColumn("probability", F.least(blended, F.lit(1.0)))

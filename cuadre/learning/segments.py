@@ -31,10 +31,6 @@ Point = Sequence[float]
 # K-means can settle in a poor optimum, so it starts from several seeds and the tightest fit wins.
 _SEEDS = range(4)
 
-# Customers are pooled by their standardized features, rounded to the first of these numbers of
-# places that leaves enough pools. K-means then iterates over weighted pools, not over customers.
-_POOL_DIGITS = (1, 15)
-
 _NUMBERS = ArrayType(DoubleType())
 _SEGMENTS = StructType(
     schemas.fields(
@@ -74,16 +70,11 @@ def _nearest(centres: Sequence[Point]) -> Column:
 
 
 def _find_centres(points: DataFrame, k: int) -> list[Point]:
-    for digits in _POOL_DIGITS:
-        middle = array_to_vector(F.array(*map(F.avg, _AXES)))
-        pools = checkpoint(
-            points.groupBy(*(F.round(axis, digits) for axis in _AXES))
-            .agg(middle.alias("features"), F.count("*").alias("weight"))
-        )
-        first_pools = pools.limit(k + 1).collect()
-        if len(first_pools) > k:
-            break
-    else:
+    """K-means over the distinct points, each weighted by its customers; up to k are the centres."""
+    counted = points.groupBy(*_AXES).agg(F.count("*").alias("weight"))
+    pools = checkpoint(counted.select(array_to_vector(F.array(*_AXES)).alias("features"), "weight"))
+    first_pools = pools.limit(k + 1).collect()
+    if len(first_pools) <= k:
         return [pool.features.toArray().tolist() for pool in first_pools]
 
     estimators = (KMeans(k=k, seed=seed, weightCol="weight", tol=0.01) for seed in _SEEDS)

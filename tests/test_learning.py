@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 from datetime import timedelta
 
@@ -54,6 +55,33 @@ def test_inactivity_beats_its_baseline_without_seeing_the_future(spark, history,
     assert np.allclose(blind.probability, found.probability, atol=1e-9)
 
 
+@pytest.mark.parametrize(("months", "error_limit"), [(6, 0.95), (7, 0.9), (9, 0.85)])
+def test_inactivity_on_a_short_history(spark, tmp_path, months, error_limit):
+    """With few months behind them, customers are much alike, which limits any model's gain."""
+    larger = Dataset(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).classified()
+    latest = larger.where("categoria = 'venta'").agg(F.max("periodo")).first()[0]
+    short = larger.where(F.col("periodo") > F.add_months(F.lit(latest), -months))
+    found = as_pandas(inactivity.predict_customer_inactivity(short, str(tmp_path)), "nit")
+    outcome = found.went_inactive
+    assert area_under_curve(
+        found.probability, outcome
+    ) > area_under_curve(found.idle_months, outcome)
+    assert ((found.probability - outcome) ** 2).mean() <= error_limit * outcome.var(ddof=0)
+
+
+def test_days_older_than_two_years_reach_the_forecast(spark):
+    def growth(oldest_amount):
+        days = spark.range(1, 3 * 364 + 1).selectExpr(
+            "'venta' AS categoria",
+            "id AS days_ago",
+            "date_sub(DATE'2026-01-01', int(id)) AS fecha",
+            f"if(id > 728, {oldest_amount}, 100D) AS amount",
+        )
+        return forecast.fit_daily_model(days).first().growth
+
+    assert growth(100) == 1 < growth(60)
+
+
 def test_inactivity_outcomes_follow_the_invoices(sample, history):
     months = defaultdict(set)
     for row in stated_rows("sales_invoices", sample):
