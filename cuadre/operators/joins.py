@@ -33,7 +33,7 @@ def broadcast_if_few(keys: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join in which null keys match each other."""
+    """An inner, left or anti join in which null keys match each other."""
     renamed = {key: f"_right_{key}" for key in on}
     equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre import files
 from cuadre.models import silver
 from cuadre.models.silver import DOCUMENT_ID, VERSION_ORDER
 from cuadre.operators.changes import apply_changes, compare_by_key
-from cuadre.operators.joins import broadcast_if_few
+from cuadre.operators.joins import broadcast_if_few, join_null_safe
 from cuadre.plans.progress import Run
 from cuadre.scratch import checkpoint
-from cuadre.session import concurrently
 from cuadre.sources.catalog import open_table, replace_table
-from cuadre.sources.partitioned import PartitionedFolder
+from cuadre.sources.partitioned import PartitionedFolder, hash_buckets
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -26,41 +26,54 @@ UNTOUCHED = "untouched"
 _FEED_ATTRIBUTES = ("nombre", "ultimo_mes_compra", "estado_cliente")
 
 
-def document_store(spark: SparkSession, path: str) -> PartitionedFolder:
-    """A stored table of current documents, with the silver columns and partitioned by month."""
-    return PartitionedFolder(spark, path, silver.SCHEMA, ("periodo",))
+def document_store(spark: SparkSession, path: str, buckets: int = 1) -> PartitionedFolder:
+    """A stored table of current documents, with the silver columns and partitioned by month.
+
+    A new table may split each month into ``buckets`` by document id, so that a small batch reads
+    and rewrites only its own. An existing table keeps its layout, which is noted in its folder.
+    """
+    by_month = PartitionedFolder(spark, path, silver.SCHEMA, ("periodo",))
+    if buckets > 1 and not by_month.has_files():
+        files.write_once(spark, f"{path}/_buckets", str(buckets))
+    if noted := files.read_text(spark, f"{path}/_buckets"):
+        derived = hash_buckets(DOCUMENT_ID, int(noted))
+        return replace(by_month, partition_by=("periodo", *derived), derived=derived)
+    return by_month
 
 
 def merge_documents(store: PartitionedFolder, incoming: DataFrame) -> DataFrame:
     """Upsert silver documents by id, and return each incoming id with its ``merge_action``.
 
     An incoming document replaces the stored one whole, even across months, unless it is an older
-    version. Nothing is deleted, so an incomplete export erases nothing. Only months that change are
-    rewritten, and merging the same batch again, also after a stop, gives the same table.
+    version. Nothing is deleted, so an incomplete export erases nothing. Only partitions with a
+    replaced document are rewritten; elsewhere, new documents are appended. Merging the same batch
+    again, also after a stop, gives the same table.
     """
     store.recover()
     if not store.has_files():
         store.overwrite(incoming)
         return incoming.select(DOCUMENT_ID, F.lit(INSERTED).alias("merge_action"))
 
-    stored, incoming = concurrently(store.spark, store.read, partial(checkpoint, incoming))
-    matches = checkpoint(_stored_counterparts(stored, incoming))
-    is_stale = F.col("merge_action") == STALE
-    stale_ids = broadcast_if_few(matches.where(is_stale).select(DOCUMENT_ID))
-    arriving, leaving = incoming.join(stale_ids, DOCUMENT_ID, "left_anti"), matches.where(~is_stale)
+    incoming = checkpoint(incoming)
+    same_buckets = store.read(store.partitions_of(incoming, any_value=["periodo"]))
+    matches = checkpoint(_stored_counterparts(same_buckets, incoming))
+    actions = join_null_safe(incoming, broadcast_if_few(matches), [DOCUMENT_ID], "left")
+    actions = actions.fillna({"merge_action": INSERTED})
+    new, replacing = (actions.where(F.col("merge_action") == a) for a in (INSERTED, UPDATED))
 
     # A version that comes again is nearly always identical. Only then is content compared.
-    if resent_months := store.partitions_of(matches.where("resent")):
-        arriving = checkpoint(arriving.subtract(store.within(stored, resent_months)))
-        leaving = leaving.join(arriving, DOCUMENT_ID, "left_semi")
-
-    if months := store.partitions_of(arriving.select("periodo").union(leaving.select("periodo"))):
-        replaced_ids = broadcast_if_few(leaving.select(DOCUMENT_ID))
-        kept = store.within(stored, months).join(replaced_ids, DOCUMENT_ID, "left_anti")
-        store.rewrite(kept.unionByName(arriving), months)
+    if resent := store.partitions_of(replacing.where("resent")):
+        replacing = join_null_safe(replacing, store.read(resent), silver.COLUMNS, "left_anti")
+        replacing = checkpoint(replacing)
 
-    actions = incoming.join(matches, DOCUMENT_ID, "left").select(DOCUMENT_ID, "merge_action")
-    return actions.fillna({"merge_action": INSERTED})
+    both_months = F.explode(F.array("periodo", "stored_month")).alias("periodo")
+    if changed := store.partitions_of(replacing.select(DOCUMENT_ID, both_months)):
+        replaced_ids = broadcast_if_few(replacing.select(DOCUMENT_ID))
+        kept = join_null_safe(store.read(changed), replaced_ids, [DOCUMENT_ID], "left_anti")
+        arriving = replacing.union(new.where(store.holds(changed)))
+        store.rewrite(kept.union(arriving.select(*kept.columns)), changed)
+    store.append(new.where(~store.holds(changed)))
+    return actions.select(DOCUMENT_ID, "merge_action")
 
 
 def _stored_counterparts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -70,9 +83,9 @@ def _stored_counterparts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     version = F.struct(*VERSION_ORDER)
     offered = broadcast_if_few(incoming.select(DOCUMENT_ID, version.alias("offered")))
-    return stored.join(offered, DOCUMENT_ID).select(
+    return join_null_safe(stored, offered, [DOCUMENT_ID], "inner").select(
         DOCUMENT_ID,
-        "periodo",
+        F.col("periodo").alias("stored_month"),
         F.when(F.col("offered") >= version, UPDATED).otherwise(STALE).alias("merge_action"),
         (F.col("offered") == version).alias("resent"),
     )

@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuadre import files
 from cuadre.session import estimated_bytes, literal_table
 
+BUCKET = "bucket"
+
 # Below this size a write spends its time on creating files, so it is worth spreading over all
 # cores, where a rebalance would leave it in one task.
 _SMALL_WRITE_BYTES = 8 * 1024 * 1024
 
 
+def hash_buckets(key: str, count: int) -> dict[str, str]:
+    """A derived partition column that deals rows into ``count`` buckets by a key."""
+    return {BUCKET: f"pmod(xxhash64({key}), {count})"}
+
+
 def arranged(rows: DataFrame, partition_by: tuple[str, ...], *sort_by: str) -> DataFrame:
     """Lay rows out for a partitioned write: few files per partition, and large ones split up."""
     if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
@@ -32,7 +39,8 @@ class PartitionedFolder:
     """A folder with a declared schema, which includes its partition columns; one writer at a time.
 
     A partition is named by its subfolder, such as ``periodo=2026-04-01`` or ``anio=2026/mes=04``.
-    Partitions are months here, so lists of them are short.
+    Partitions are spans of time or a fixed number of buckets here, so lists of them are short.
+    ``derived`` gives the SQL of partition columns that follow from the rows and are only in paths.
     """
 
     spark: SparkSession
@@ -40,6 +48,7 @@ class PartitionedFolder:
     schema: StructType
     partition_by: tuple[str, ...]
     sort_by: tuple[str, ...] = ()
+    derived: Mapping[str, str] = field(default_factory=dict)
 
     def has_files(self) -> bool:
         """Whether any partition has been written."""
@@ -49,31 +58,45 @@ class PartitionedFolder:
         """The full paths of the stored partitions."""
         return files.matching(self.spark, self._partition_glob)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` fall into."""
-        named = rows.select(*self.partition_by).distinct().select(self._partition_name())
-        return {name for (name,) in named.collect()}
+    def partitions_of(self, rows: DataFrame, any_value: Collection[str] = ()) -> set[str]:
+        """The partitions that ``rows`` fall into, with ``*`` for the columns in ``any_value``."""
+        return {name for (name,) in rows.select(self._name(any_value)).distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows, or those of some partitions; a folder that isn't there has none."""
-        if not files.exists(self.spark, self.path):
+        """The stored rows, or those of some partitions, whose names may hold ``*``.
+
+        Other partitions aren't even listed. A folder that isn't there has no rows.
+        """
+        if partitions is None:
+            folders = [self.path] if files.exists(self.spark, self.path) else []
+        else:
+            folders = [
+                f for p in partitions for f in files.matching(self.spark, f"{self.path}/{p}")
+            ]
+        if not folders:
             return literal_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
-        return rows if partitions is None else self.within(rows, partitions)
-
-    def within(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
-        """Those of ``rows`` that fall into the partitions. On stored rows this prunes the scan."""
-        return rows.where(self._partition_name().isin(sorted(partitions)))
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace in full each partition that ``rows`` fall into. After a stop, call it again."""
-        (
-            arranged(rows.selectExpr(*self.schema.names), self.partition_by, *self.sort_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_by)
-            .parquet(self.path)
-        )
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*sorted(folders)).selectExpr(*self.schema.names)
+
+    def holds(self, partitions: Collection[str]) -> Column:
+        """Whether a row falls into one of the partitions."""
+        return self._name().isin(sorted(partitions))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files, leaving all others as they are."""
+        self._writer(rows).mode("append").parquet(self.path)
+
+    def overwrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
+        """Replace in full each partition that ``rows`` fall into. After a stop, call it again.
+
+        Those of ``partitions`` for which there are no rows are emptied; then pass stored rows.
+        """
+        writer = self._writer(rows).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        if partitions:
+            nothing = rows.selectExpr(*self.schema.names).drop(*self.partition_by).limit(0)
+            for partition in set(partitions) - self.partitions_of(rows):
+                nothing.write.mode("overwrite").parquet(f"{self.path}/{partition}")
 
     def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Replace ``partitions`` by rows that were derived from this folder; some may end up empty.
@@ -96,10 +119,7 @@ class PartitionedFolder:
             # An empty or cut-off note means that no partition has been touched.
             return
         staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/{note['rows']}")
-        self.overwrite(staged)
-        nothing = staged.drop(*self.partition_by).limit(0)
-        for partition in set(note["partitions"]) - self.partitions_of(staged):
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{partition}")
+        self.overwrite(staged, note["partitions"])
         files.write_text(self.spark, self._note_path, "")
 
     @property
@@ -110,6 +130,13 @@ class PartitionedFolder:
     def _partition_glob(self) -> str:
         return "/".join([self.path, *(f"{column}=*" for column in self.partition_by)])
 
-    def _partition_name(self) -> Column:
+    def _name(self, any_value: Collection[str] = ()) -> Column:
         pattern = "/".join(f"{column}=%s" for column in self.partition_by)
-        return F.format_string(pattern, *(F.col(c).cast("string") for c in self.partition_by))
+        values = ("'*'" if c in any_value else self.derived.get(c, c) for c in self.partition_by)
+        return F.format_string(pattern, *(F.expr(f"string({value})") for value in values))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        derived = (f"{formula} AS {name}" for name, formula in self.derived.items())
+        rows = rows.selectExpr(*self.schema.names, *derived)
+        laid_out = arranged(rows, self.partition_by, *self.sort_by)
+        return laid_out.write.partitionBy(*self.partition_by)

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Thread
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -11,11 +16,17 @@ from pyspark.sql.types import StructType
 
 from cuadre import files
 from cuadre.session import session_settings
-from cuadre.sources.workbooks import BINARY_FILE_SCHEMA, as_deliveries
+from cuadre.sources import workbooks
+
+log = logging.getLogger(__name__)
 
 # The column, and subfolder, that holds a batch's number in tables that grow batch by batch.
 BATCH = "lote"
 
+DEFAULT_BUCKETS = 128
+
+_SECONDS_BETWEEN_LISTINGS = 30
+
 # State has an entry per document, so by default it lives on disk and only its changes are uploaded.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,7 +42,9 @@ class Feed:
 
     Without a ``poll_interval``, such as ``"1 minute"``, a stream works off what is there and stops.
     ``state_partitions`` is fixed at the first start; by default it is the session's number of
-    shuffle partitions.
+    shuffle partitions. So is ``buckets``, which says how finely a job splits the tables that it
+    keeps, so that a batch touches only its own parts of them. Workbooks with ``in_progress``, a
+    regular expression, in their path are still being uploaded.
     """
 
     spark: SparkSession
@@ -40,15 +53,44 @@ class Feed:
     files_per_batch: int = 1_000
     poll_interval: str | None = None
     state_partitions: int | None = None
+    buckets: int = DEFAULT_BUCKETS
+    in_progress: str | None = None
+
+    def bucket_count(self) -> int:
+        """``buckets`` as it was at the job's first start."""
+        return files.first_number(self.spark, f"{self.checkpoint}/buckets", self.buckets)
+
+    def note_before(self, name: str, batch_id: int) -> dict:
+        """What the batch before noted under a name. It stays the same if a batch is run again."""
+        note = f"{self.checkpoint}/{name}/{(batch_id - 1) % 2}.json"
+        return json.loads(files.read_text(self.spark, note)) if batch_id else {}
+
+    def note_after(self, name: str, batch_id: int, content: dict) -> None:
+        """Leave a small note for the next batch; every batch has to."""
+        note = f"{self.checkpoint}/{name}/{batch_id % 2}.json"
+        files.write_text(self.spark, note, json.dumps(content))
 
     def rows(self, schema: StructType) -> DataFrame:
         """The rows of arriving Parquet files."""
         return self._reader().schema(schema).parquet(self.folder)
 
-    def workbooks(self) -> DataFrame:
-        """Arriving workbooks, with the columns of ``read_drop_folder``."""
-        found = self._reader().load(self.folder, "binaryFile", BINARY_FILE_SCHEMA)
-        return as_deliveries(found, self.folder)
+    def for_each_workbook_batch(self, handle: Callable[[DataFrame, int], object]) -> StreamingQuery:
+        """Start a stream of arriving files, with the columns of ``read_drop_folder``.
+
+        Spark's source passes over empty files and names that look hidden. Each of those gets a
+        *ticket* beside the checkpoint, a small file with its path, and tickets are a second source.
+        """
+        scan = self._reader().option("ignoreMissingFiles", bool(self.in_progress))
+        scan = scan.load(self.folder, "binaryFile", workbooks.BINARY_FILE_SCHEMA)
+        tickets = self.spark.readStream.text(self._issue_tickets(), wholetext=True).toDF("path")
+        found = workbooks.scanned_files(scan, self.folder, self.in_progress)
+        deliveries = workbooks.as_deliveries(
+            found.union(workbooks.fetch_files(tickets)), self.folder
+        )
+        stream = self.for_each_batch(deliveries, handle)
+        if self.poll_interval:
+            Thread(target=self._keep_issuing_tickets, args=(stream,), daemon=True).start()
+        return stream
 
     def start(self, writer: DataStreamWriter, name: str = "main") -> StreamingQuery:
         """Start a stream. A job with several streams gives each a ``name``."""
@@ -68,6 +110,22 @@ class Feed:
         """Start a stream into ``handle``, which may see a batch again after a stop."""
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(handle))
 
+    def _issue_tickets(self) -> str:
+        folder = f"{self.checkpoint}/tickets"
+        files.make_folder(self.spark, folder)
+        for path in workbooks.passed_over(self.spark, self.folder, self.in_progress):
+            ticket = hashlib.sha256(path.encode()).hexdigest()
+            files.write_once(self.spark, f"{folder}/{ticket}", path)
+        return folder
+
+    def _keep_issuing_tickets(self, stream: StreamingQuery) -> None:
+        while stream.isActive:
+            try:
+                self._issue_tickets()
+            except Exception:
+                log.exception("Listing %s failed and will be tried again", self.folder)
+            time.sleep(_SECONDS_BETWEEN_LISTINGS)
+
     def _reader(self) -> DataStreamReader:
         files.require(self.spark, self.folder, "watched folder")
         return self.spark.readStream.options(

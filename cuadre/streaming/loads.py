@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
-from cuadre import schemas
+from cuadre import files, schemas
 from cuadre.functions.dates import month_of, try_issue_date
 from cuadre.functions.money import money, sum_or_zero
 from cuadre.functions.privacy import require_salt
@@ -31,51 +33,66 @@ def stream_ingest_workbooks(feed: Feed, landing: str, ledger: str) -> StreamingQ
     """Land workbooks as they arrive, so that each month holds exactly its newest load.
 
     Files of one load add up even if they arrive apart, and an older load that comes late displaces
-    nothing. ``ledger`` records every file with its status and months; it decides which load is the
-    newest, so no other job may write to the landing folder.
+    nothing. ``ledger`` records every file with its status and months. The stream remembers which
+    load each month holds, so no other job may write to the landing folder.
     """
 
     def land(deliveries: DataFrame, batch_id: int) -> None:
-        spark, month = deliveries.sparkSession, month_of(try_issue_date())
+        spark, entry = deliveries.sparkSession, f"{ledger}/{BATCH}={batch_id}"
+        is_retry, held = files.exists(spark, entry), feed.note_before("loads", batch_id)
         with snapshot(decode_workbooks(deliveries), "decoded") as decoded:
-            verdicts = validate_workbooks(decoded, months=F.collect_set(month))
+            verdicts = validate_workbooks(decoded, months=F.collect_set(month_of(try_issue_date())))
             write_batch(verdicts, ledger, batch_id)
-            known = spark.read.schema(verdicts.schema).parquet(ledger)
-            accepted = known.where(F.col("status") == ACCEPTED)
-            rows = data_rows(decoded).withColumn("periodo", month)
-            _land_newest(rows, accepted, batch_id, landing_folder(spark, landing))
+            recorded = spark.read.schema(verdicts.schema).parquet(entry)
+            accepted = add_lineage(recorded.where(F.col("status") == ACCEPTED))
+            if won := _winning_loads(accepted, held):
+                arrived = broadcast_if_small(accepted)
+                rows = _rows_of_loads(data_rows(decoded).join(arrived, _FILE, "left_semi"), won)
+                continued = {month for month, _ in won.items() & held.items()}
+                _land(
+                    rows, landing_folder(spark, landing), continued, arrived if is_retry else None
+                )
+        feed.note_after("loads", batch_id, held | won)
+
+    return feed.for_each_workbook_batch(land)
+
+
+def _month_folder(day: Column | str) -> Column:
+    return F.format_string("anio=%s/mes=%s", *month_folders(day).values())
+
+
+def _winning_loads(accepted: DataFrame, held: Mapping[str, int]) -> dict[str, int]:
+    """By month, the time of a batch's newest load, unless the month already holds a newer one."""
+    newest = (
+        accepted.withColumn("month", F.explode("months"))
+        .groupBy(_month_folder("month"))
+        .agg(F.max(F.unix_micros("cargado_en")))
+    )
+    return {month: load for month, load in newest.collect() if load >= held.get(month, load)}
 
-    return feed.for_each_batch(feed.workbooks(), land)
 
+def _rows_of_loads(rows: DataFrame, loads: Mapping[str, int]) -> DataFrame:
+    """The export rows that belong to the given load of their month, as landing rows."""
+    by_month = F.map_from_arrays(F.lit(list(loads)), F.lit(list(loads.values())))
+    wanted = F.try_element_at(by_month, _month_folder(try_issue_date()))
+    return with_month_folders(add_lineage(rows.where(F.unix_micros("cargado_en") == wanted)))
 
-def _land_newest(
-    rows: DataFrame, accepted: DataFrame, batch_id: int, folder: PartitionedFolder
+
+def _land(
+    rows: DataFrame, folder: PartitionedFolder, continued: set[str], retried: DataFrame | None
 ) -> None:
-    """Store those of a batch's rows that belong to the newest accepted load of their month."""
-    folder.recover()
-    in_batch = F.col(BATCH) == batch_id
-    arrived = broadcast_if_small(add_lineage(accepted.where(in_batch)))
-    # One row per month in which the batch brings a load at least as new as the stored one.
-    won = (
-        accepted.withColumn("periodo", F.explode("months"))
-        .groupBy("periodo")
-        .agg(
-            F.max(F.when(in_batch, F.col("cargado_en"))).alias("cargado_en"),
-            F.max(F.when(~in_batch, F.col("cargado_en"))).alias("stored"),
-        )
-        .where("cargado_en >= coalesce(stored, cargado_en)")
-    )
-    newest = rows.join(F.broadcast(won), ["periodo", "cargado_en"], "left_semi")
-    winners = with_month_folders(add_lineage(newest.join(arrived, _FILE, "left_semi")))
+    """Add rows to the ``continued`` months, which hold their load already, and replace the others.
 
-    # Where the batch adds to the load that a month already holds, that load's other files stay.
-    same_load = won.where("cargado_en = stored").withColumns(month_folders("periodo"))
-    continued = folder.partitions_of(same_load)
+    Only a retry rewrites continued months, since some rows of the ``retried`` files may be there.
+    """
+    folder.recover()
+    if continued and retried is not None:
+        earlier = folder.read(continued).join(retried, list(VERSION_ORDER), "left_anti")
+        folder.rewrite(earlier.unionByName(rows), continued)
+        return
+    folder.overwrite(rows.where(~folder.holds(continued)))
     if continued:
-        earlier = folder.read(continued).join(arrived, list(VERSION_ORDER), "left_anti")
-        folder.rewrite(earlier.unionByName(winners), continued)
-    else:
-        folder.overwrite(winners)
+        folder.append(rows.where(folder.holds(continued)))
 
 
 def landed_files(landed: DataFrame) -> DataFrame:
@@ -122,10 +139,12 @@ def stream_silver_documents(feed: Feed, table: str) -> StreamingQuery:
     """Keep a stored table of current, typed documents up to date from arriving bronze rows.
 
     The table is its own state: versions are compared with the stored ones, so the order of arrival
-    never decides, and only the months that a batch changes are rewritten.
+    never decides. A batch looks only into the buckets of its ids, and rewrites a bucket of a month
+    only if it corrects a document there.
     """
 
     def upsert(rows: DataFrame, _: int) -> None:
-        merge_documents(document_store(rows.sparkSession, table), silver_documents(rows))
+        store = document_store(rows.sparkSession, table, feed.buckets)
+        merge_documents(store, silver_documents(rows))
 
     return feed.for_each_batch(feed.rows(schemas.BRONZE), upsert)

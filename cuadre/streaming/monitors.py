@@ -5,10 +5,10 @@ from __future__ import annotations
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DateType, StringType, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructType, TimestampType
 
 from cuadre import files, schemas
 from cuadre.functions.dates import month_of, reception_time, utc_date
@@ -21,7 +21,7 @@ from cuadre.plans.progress import Run
 from cuadre.quality.profile import invoice_fence
 from cuadre.scratch import checkpoint
 from cuadre.sources.catalog import replace_folder
-from cuadre.sources.partitioned import PartitionedFolder
+from cuadre.sources.partitioned import BUCKET, PartitionedFolder, hash_buckets
 from cuadre.streaming.feed import BATCH, Feed, write_batch
 from cuadre.streaming.state import add_to_totals, first_sightings
 from cuadre.vocabulary import ACKNOWLEDGEMENT, CREDIT_CODE, ISSUED, RECEIVED
@@ -29,6 +29,9 @@ from cuadre.vocabulary import ACKNOWLEDGEMENT, CREDIT_CODE, ISSUED, RECEIVED
 # How long a customer has to acknowledge an invoice on credit.
 ANSWER_WITHIN = timedelta(hours=72)
 
+SPAN = "span"
+
+_YEAR = timedelta(days=365)
 _PARTIES = ("nit_emisor", "nit_receptor")
 _ACKNOWLEDGEMENTS = StructType(
     schemas.fields(
@@ -38,7 +41,7 @@ _ACKNOWLEDGEMENTS = StructType(
         received_at=TimestampType(),
         acknowledged=BooleanType(),
         acknowledged_at=TimestampType(),
-        received_in=DateType(),
+        span=LongType(),
     )
 )
 
@@ -83,13 +86,23 @@ def stream_outlier_alerts(feed: Feed, bronze: DataFrame, table: str) -> Streamin
     """Append one alert per arriving document and total above the outlier fence of ``bronze``.
 
     The fence is worked out at the first start and kept beside the checkpoint, so a restart judges
-    by the same one. Alerts carry the document's total in bronze, if any, but no names or tax ids.
+    by the same one. So are the documents' totals, in buckets by id, and bronze is never read again.
+    Alerts carry that earlier total, if any, but no names or tax ids.
     """
     spark, fence_file = feed.spark, f"{feed.checkpoint}/fence"
-    total = F.col("total").cast(DOCUMENT_AMOUNT)
+    total, buckets = F.col("total").cast(DOCUMENT_AMOUNT), feed.bucket_count()
+    known = silver_documents(bronze).select(DOCUMENT_ID, "tipo_de_documento", "total")
+    history = PartitionedFolder(
+        spark,
+        f"{feed.checkpoint}/history",
+        known.schema,
+        (BUCKET,),
+        derived=hash_buckets(DOCUMENT_ID, buckets),
+    )
 
     def fix_fence() -> None:
-        found = invoice_fence(silver_documents(bronze), total)
+        history.overwrite(known)
+        found = invoice_fence(history.read(), total)
         files.write_text(spark, fence_file, "" if found is None else str(found))
 
     Run(spark, feed.checkpoint).once("fence", fix_fence)
@@ -98,9 +111,10 @@ def stream_outlier_alerts(feed: Feed, bronze: DataFrame, table: str) -> Streamin
 
     def append(outliers: DataFrame, batch_id: int) -> None:
         outliers = checkpoint(outliers)
-        ids = broadcast_if_few(outliers.select(DOCUMENT_ID))
-        loaded = silver_documents(bronze.join(ids, DOCUMENT_ID, "left_semi")).select(
-            DOCUMENT_ID, F.struct("total").alias("loaded")
+        loaded = (
+            history.read(history.partitions_of(outliers))
+            .join(broadcast_if_few(outliers.select(DOCUMENT_ID)), DOCUMENT_ID, "left_semi")
+            .select(DOCUMENT_ID, F.struct("total").alias("loaded"))
         )
         alerts = outliers.join(loaded, DOCUMENT_ID, "left").select(
             DOCUMENT_ID,
@@ -116,8 +130,8 @@ def stream_outlier_alerts(feed: Feed, bronze: DataFrame, table: str) -> Streamin
 
 
 def acknowledgement_store(spark: SparkSession, path: str) -> PartitionedFolder:
-    """The stored result of ``stream_invoice_acknowledgements``, by month of reception."""
-    return PartitionedFolder(spark, path, _ACKNOWLEDGEMENTS, ("received_in",))
+    """The stored result of ``stream_invoice_acknowledgements``, by span of reception time."""
+    return PartitionedFolder(spark, path, _ACKNOWLEDGEMENTS, (SPAN,))
 
 
 def _invoices_and_answers(rows: DataFrame) -> DataFrame:
@@ -135,7 +149,6 @@ def _invoices_and_answers(rows: DataFrame) -> DataFrame:
             "if(is_answer, nit_emisor, nit_receptor) AS nit_receptor",
             "received_at",
         )
-        .withColumn("received_in", month_of(utc_date("received_at")))
     )
 
 
@@ -144,27 +157,29 @@ def stream_invoice_acknowledgements(feed: Feed, table: str) -> StreamingQuery:
 
     Events name no invoice and can arrive before it or months after. A stream-to-stream join would
     need a watermark to report unanswered invoices, and would pair every invoice of a busy customer
-    with each of its events. So both kinds are logged, and a batch recomputes the months it touches.
+    with each of its events. So both kinds are logged by span of reception time, and a batch redoes
+    only the spans within 72 hours of its rows. The feed's buckets divide a year into those spans.
     """
-    log_path = f"{feed.checkpoint}/log"
+    span_seconds = max(_YEAR // feed.bucket_count(), ANSWER_WITHIN).total_seconds()
+
+    def span_of(time: Column) -> Column:
+        return F.floor(F.unix_seconds(time) / span_seconds)
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        spark = arrived.sparkSession
-        write_batch(arrived.distinct().sortWithinPartitions("received_in"), log_path, batch_id)
-        logged = spark.read.schema(arrived.schema).parquet(log_path)
-
-        # An event near the start of a month can answer invoices of the month before.
-        reaches_back = month_of(utc_date(F.col("received_at") - ANSWER_WITHIN))
-        reach = F.explode(F.array("received_in", F.when(F.col("is_answer"), reaches_back)))
-        touched = logged.where(F.col(BATCH) == batch_id).select(reach).dropna().distinct()
-        months = [month for (month,) in touched.collect()]
-        following = [(month + timedelta(days=31)).replace(day=1) for month in months]
-
-        invoices = logged.where(~F.col("is_answer") & F.col("received_in").isin(months))
-        answers = logged.where(F.col("is_answer") & F.col("received_in").isin(months + following))
+        spark, received = arrived.sparkSession, F.col("received_at")
+        arrived = checkpoint(
+            arrived.distinct().withColumns({SPAN: span_of(received), BATCH: F.lit(batch_id)})
+        )
+        log = PartitionedFolder(spark, f"{feed.checkpoint}/log", arrived.schema, (SPAN, BATCH))
+        log.overwrite(arrived)
+
+        # An event near the start of a span can answer invoices of the span before.
+        reach = F.array(SPAN, F.when(F.col("is_answer"), span_of(received - ANSWER_WITHIN)))
+        spans = [span for (span,) in arrived.select(F.explode(reach)).dropna().distinct().collect()]
+        logged = log.read({f"{SPAN}={span + later}" for span in spans for later in (0, 1)})
         settled = next_event_within(
-            invoices.drop(BATCH).distinct(),
-            answers,
+            logged.where(~F.col("is_answer") & F.col(SPAN).isin(spans)).drop(BATCH).distinct(),
+            logged.where("is_answer"),
             _PARTIES,
             "received_at",
             ANSWER_WITHIN,

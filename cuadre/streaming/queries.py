@@ -50,7 +50,7 @@ def stream_customer_status(spark: SparkSession, folder: str) -> DataFrame:
     """Keep customer status current while the history arrives, and return the final table."""
     data, table = Dataset(spark, folder), new_folder(spark, "customers")
     wait_for(summaries.stream_customer_status(_replayed(data.bronze()), data.rules(), table))
-    return spark.read.parquet(table)
+    return summaries.customer_status_store(spark, table).read()
 
 
 def stream_reception_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,4 +71,4 @@ def stream_invoice_acknowledgements(spark: SparkSession, folder: str) -> DataFra
     """Match invoices on credit with events while the history arrives, and return every invoice."""
     feed, table = _replayed(Dataset(spark, folder).bronze()), new_folder(spark, "answers")
     wait_for(monitors.stream_invoice_acknowledgements(feed, table))
-    return monitors.acknowledgement_store(spark, table).read().drop("received_in")
+    return monitors.acknowledgement_store(spark, table).read().drop(monitors.SPAN)

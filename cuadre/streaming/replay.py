@@ -14,6 +14,9 @@ from cuadre.session import concurrently
 from cuadre.sources.workbooks import write_drop_folder
 from cuadre.streaming.feed import Feed
 
+# With smaller buckets, a job would spend its time on creating files.
+_BYTES_PER_BUCKET = 256 * 1024 * 1024
+
 
 def replay_rows(rows: DataFrame, folder: str, batches: int = 3) -> Feed:
     """Deliver landing or bronze rows in about ``batches`` batches, versions out of order."""
@@ -42,4 +45,5 @@ def _feed(spark: SparkSession, folder: str, pattern: str, batches: int) -> Feed:
         files_per_batch=per_batch,
         # State partitions are never merged at run time, so their number follows the data.
         state_partitions=max(per_batch, spark.sparkContext.defaultParallelism),
+        buckets=math.ceil(sum(files.sizes(spark, folder).values()) / _BYTES_PER_BUCKET) or 1,
     )

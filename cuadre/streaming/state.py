@@ -7,13 +7,16 @@ Rows are told apart by their batch's time, which stays the same when a batch is
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.models.silver import DOCUMENT_ID, VERSION_ORDER
-from cuadre.sources.catalog import replace_folder
+from cuadre.operators.joins import broadcast_if_few, join_null_safe
+from cuadre.scratch import checkpoint
+from cuadre.sources.partitioned import BUCKET, PartitionedFolder
+from cuadre.streaming.feed import BATCH
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
@@ -27,33 +30,59 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     )
 
 
-def current_version_changes(versions: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """A stream of how the current documents' ``values`` change.
+def newly_current_versions(versions: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """A stream of the documents whose current version a batch changes, for ``weighted_changes``.
 
-    A document whose current version changes in a batch gives its new values with ``weight`` 1 and,
-    unless it is new, its former ones with ``weight`` -1. Repeats and older versions give nothing.
-    A document's state has one small entry per version and batch.
+    A document's state has two entries, however many versions it gets: the current one, and the one
+    with which it first became known. Repeats and older versions give no row.
     """
-    this_batch = F.current_timestamp()
     content = F.struct(*(value.alias(name) for name, value in values.items()))
-    seen = (
+    # Earlier batches rank higher, so that a repeat doesn't displace what it repeats.
+    this_batch = -F.unix_millis(F.current_timestamp())
+    return (
         versions.withColumns({"content": content, "batch": this_batch})
         .groupBy(DOCUMENT_ID)
-        .agg(F.collect_set(F.struct(*VERSION_ORDER, "content", "batch")).alias("versions"))
-    )
-    earlier = F.filter("versions", lambda known: known["batch"] != this_batch)
-    return (
-        seen.select(
-            F.array_max("versions")["content"].alias("now"),
-            F.array_max(earlier)["content"].alias("before"),
+        .agg(
+            F.max(F.struct(*VERSION_ORDER, "content", "batch")).alias("current"),
+            F.max(F.struct("batch", *VERSION_ORDER, "content")).alias("first"),
+        )
+        .where(F.col("current.batch") == this_batch)
+        .selectExpr(
+            DOCUMENT_ID,
+            "current.content AS now",
+            "if(first.batch = current.batch, NULL, first.content) AS original",
+            "-first.batch div 86400000 AS first_day",
         )
-        .where("NOT now <=> before")
-        .selectExpr("stack(2, now, 1, before, -1) AS (content, weight)")
-        .where("content IS NOT NULL")
-        .select("content.*", "weight")
     )
 
 
+def weighted_changes(current: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """From ``newly_current_versions``: new values with ``weight`` 1, former ones with -1.
+
+    What a first correction replaces is in the state. For later ones, corrections are logged under
+    ``folder`` by the day on which their document first arrived, and only those days are read.
+    """
+    current = checkpoint(current)
+    corrected = current.where("original IS NOT NULL")
+    entries = corrected.selectExpr(DOCUMENT_ID, "now", "first_day", f"{batch_id}L AS {BATCH}")
+    log = PartitionedFolder(current.sparkSession, folder, entries.schema, ("first_day", BATCH))
+    added = current.selectExpr("now.*", "1 AS weight")
+    days = log.partitions_of(entries, any_value=[BATCH])
+    if not days:
+        return added
+
+    log.overwrite(entries)
+    ids = broadcast_if_few(corrected.select(DOCUMENT_ID))
+    earlier = (
+        join_null_safe(log.read(days).where(F.col(BATCH) < batch_id), ids, [DOCUMENT_ID], "inner")
+        .groupBy(DOCUMENT_ID)
+        .agg(F.max_by("now", BATCH).alias("logged"))
+    )
+    former = join_null_safe(corrected, earlier, [DOCUMENT_ID], "left")
+    withdrawn = former.selectExpr("coalesce(logged, original) AS before")
+    return added.union(withdrawn.selectExpr("before.*", "-1 AS weight"))
+
+
 def add_to_totals(deltas: DataFrame, keys: Sequence[str], folder: str, batch_id: int) -> DataFrame:
     """Add a batch's deltas to running totals per key, and return the stored totals.
 
@@ -65,7 +94,39 @@ def add_to_totals(deltas: DataFrame, keys: Sequence[str], folder: str, batch_id:
     def total(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in summed))
 
+    reader = deltas.sparkSession.read.schema(total(deltas).schema)
     if batch_id > 0:
-        reader = deltas.sparkSession.read.schema(total(deltas).schema)
         deltas = deltas.unionByName(reader.parquet(f"{folder}/{(batch_id - 1) % 2}"))
-    return replace_folder(total(deltas).where("documents <> 0"), f"{folder}/{batch_id % 2}")
+    total(deltas).where("documents <> 0").write.parquet(f"{folder}/{batch_id % 2}", "overwrite")
+    return reader.parquet(f"{folder}/{batch_id % 2}")
+
+
+class BucketedCounts:
+    """Running counts for many keys, of which a batch reads and rewrites only its own buckets.
+
+    Rows have keys, a ``bucket`` and a ``count``. Each bucket goes to its two slots in turn, so a
+    batch that is run again from the same ``slots`` still finds the counts that it started from.
+    """
+
+    def __init__(self, folder: str, like: DataFrame, slots: Iterable[Sequence[int]]) -> None:
+        schema = like.withColumn("slot", F.lit(0)).schema
+        self.folder = PartitionedFolder(like.sparkSession, folder, schema, (BUCKET, "slot"))
+        self.slots = dict(slots)
+
+    def read(self, buckets: Iterable[int]) -> DataFrame:
+        """The keys of some buckets whose count isn't 0."""
+        live = [f"{BUCKET}={b}/slot={self.slots[b]}" for b in buckets if b in self.slots]
+        return self.folder.read(live).where("count <> 0").drop("slot")
+
+    def add(self, deltas: DataFrame) -> list[int]:
+        """Add checkpointed deltas, and return the buckets that they touch."""
+        touched = [bucket for (bucket,) in deltas.select(BUCKET).distinct().collect()]
+        to_second = [bucket for bucket in touched if self.slots.get(bucket) == 0]
+        self.folder.overwrite(
+            deltas.unionByName(self.read(touched))
+            .groupBy(*deltas.drop("count").columns)
+            .agg(F.sum("count").alias("count"))
+            .withColumn("slot", F.col(BUCKET).isin(to_second).cast("int"))
+        )
+        self.slots |= dict.fromkeys(touched, 0) | dict.fromkeys(to_second, 1)
+        return touched

@@ -1,24 +1,46 @@
 """Streams that keep summaries of current documents live: the balance and customer status.
 
 A correction has to take back what the earlier version added. Spark's state store remembers a few
-values per version of each document, so a batch turns into additions and withdrawals by key lookups,
-and the history is never read again.
+values of each document, so a batch turns into additions and withdrawals by key lookups, and the
+history is never read again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import Counter
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
 
 from cuadre import schemas
 from cuadre.functions.documents import balance_amount, customer_id, in_category
 from cuadre.models.balance import LINES, line_sums, with_result
 from cuadre.models.counterparties import customer_activity, customer_recency
 from cuadre.models.silver import silver_classified, type_documents
+from cuadre.scratch import checkpoint
 from cuadre.sources.catalog import replace_folder
+from cuadre.sources.partitioned import BUCKET, PartitionedFolder, hash_buckets
 from cuadre.streaming.feed import Feed
-from cuadre.streaming.state import add_to_totals, current_version_changes
+from cuadre.streaming.state import (
+    BucketedCounts,
+    add_to_totals,
+    newly_current_versions,
+    weighted_changes,
+)
+
+_STATUS = StructType(
+    schemas.fields(
+        nit=StringType(),
+        invoices=LongType(),
+        primer_mes_compra=DateType(),
+        ultimo_mes_compra=DateType(),
+        meses_con_compras=LongType(),
+        meses_sin_comprar=IntegerType(),
+        estado_cliente=StringType(),
+    )
+)
 
 
 def _classified_versions(feed: Feed, rules: DataFrame) -> DataFrame:
@@ -33,7 +55,8 @@ def stream_monthly_balance(feed: Feed, rules: DataFrame, table: str) -> Streamin
         "amount": balance_amount(),
     }
 
-    def update(changes: DataFrame, batch_id: int) -> None:
+    def update(current: DataFrame, batch_id: int) -> None:
+        changes = weighted_changes(current, f"{feed.checkpoint}/corrections", batch_id)
         deltas = changes.where(in_category(*LINES)).selectExpr(
             "periodo",
             "categoria",
@@ -48,23 +71,47 @@ def stream_monthly_balance(feed: Feed, rules: DataFrame, table: str) -> Streamin
         )
         replace_folder(with_result(lines), table)
 
-    changes = current_version_changes(_classified_versions(feed, rules), values)
+    changes = newly_current_versions(_classified_versions(feed, rules), values)
     return feed.for_each_batch(changes, update, mode="update")
 
 
+def customer_status_store(spark: SparkSession, path: str, buckets: int = 1) -> PartitionedFolder:
+    """The table that ``stream_customer_status`` keeps. Readers needn't know its ``buckets``."""
+    return PartitionedFolder(spark, path, _STATUS, (BUCKET,), derived=hash_buckets("nit", buckets))
+
+
 def stream_customer_status(feed: Feed, rules: DataFrame, table: str) -> StreamingQuery:
     """Keep every customer's buying activity and status in ``table`` current.
 
-    Documents other than sales invoices are counted under a null id, because they too move the
-    latest month, and with it the status of customers who sent nothing.
+    Documents other than sales invoices count too, because they move the latest month, and with it
+    the status of customers who sent nothing. Only then is the whole table written. Otherwise a
+    batch rewrites just the buckets of its own customers, which are the table's partitions.
     """
     values = {"nit": customer_id(), "periodo": F.col("periodo")}
+    buckets = feed.bucket_count()
+
+    def update(current: DataFrame, batch_id: int) -> None:
+        spark, note = current.sparkSession, feed.note_before("customers", batch_id)
+        changes = weighted_changes(current, f"{feed.checkpoint}/corrections", batch_id)
+        published = customer_status_store(spark, table, buckets)
+        deltas = checkpoint(
+            changes.groupBy(*values, F.expr(published.derived[BUCKET]).alias(BUCKET))
+            .agg(F.sum("weight").alias("count"))
+            .where("count <> 0")
+        )
+        by_month = Counter(note.get("documents"))
+        by_month += dict(deltas.groupBy(F.expr("string(periodo)")).sum("count").collect())
+        latest = max(by_month, default=None)
+        invoices = BucketedCounts(f"{feed.checkpoint}/totals", deltas, note.get("slots", ()))
+        touched = invoices.add(deltas.dropna(subset="nit"))
 
-    def update(changes: DataFrame, batch_id: int) -> None:
-        deltas = changes.withColumnRenamed("weight", "documents")
-        totals = add_to_totals(deltas, list(values), f"{feed.checkpoint}/totals", batch_id)
-        months = totals.dropna(subset="nit").withColumnRenamed("documents", "invoices")
-        replace_folder(customer_recency(customer_activity(months), totals), table)
+        outdated = touched if latest == note.get("latest") else list(invoices.slots)
+        activity = customer_activity(invoices.read(outdated).withColumnRenamed("count", "invoices"))
+        today = spark.range(1, numPartitions=1).select(F.lit(latest).cast("date").alias("periodo"))
+        customers = checkpoint(customer_recency(activity, today))
+        published.overwrite(customers, [f"{BUCKET}={bucket}" for bucket in outdated])
+        state = {"documents": by_month, "latest": latest, "slots": list(invoices.slots.items())}
+        feed.note_after("customers", batch_id, state)
 
-    changes = current_version_changes(_classified_versions(feed, rules), values)
+    changes = newly_current_versions(_classified_versions(feed, rules), values)
     return feed.for_each_batch(changes, update, mode="update")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,7 +22,7 @@ from cuadre.sources.partitioned import PartitionedFolder
 from cuadre.streaming import loads, monitors, summaries
 from cuadre.streaming.feed import BATCH, Feed, wait_for
 from tests.builders import SALT, arrow_table, document, drop_file, frame, workbook
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, stored_files
 from tests.faults import stopped_after
 from tests.golden import GOLDEN, LANDED
 
@@ -70,7 +72,7 @@ def test_workbooks_of_one_load_add_up_and_an_older_load_displaces_nothing(
     deliver("first", 2, "2026-01-01", "2026-02-01")
     run()
     deliver("second", 2, "2026-02-02")
-    with stopped_after(PartitionedFolder, "rewrite"):
+    with stopped_after(PartitionedFolder, "append"):
         run()
     deliver("older", 1, "2026-02-03", "2026-03-03")
     deliver("newer", 3, "2026-01-04")
@@ -123,7 +125,7 @@ def test_the_balance_takes_back_a_corrected_document_once(spark, feed, arrive, o
 def test_a_corrected_invoice_leaves_its_former_customer(spark, feed, arrive, output):
     arrive(FIRST, CORRECTION, STRAGGLERS)
     rules = default_lookups(spark).rules
-    with stopped_after(summaries, "add_to_totals", calls=2):
+    with stopped_after(Feed, "note_after", calls=2):
         wait_for(summaries.stream_customer_status(feed, rules, output))
     wait_for(summaries.stream_customer_status(feed, rules, output))
     customers = spark.read.parquet(output).select(
@@ -190,7 +192,7 @@ def test_an_event_answers_its_invoice_whichever_arrives_first(spark, feed, arriv
         [invoice("early", "2026-02-28T23:00:00"), invoice(None, "2026-05-01T00:00:00")],
         [event(None, "2026-05-01T00:00:00")],
     )
-    with stopped_after(PartitionedFolder, "overwrite", calls=2):
+    with stopped_after(PartitionedFolder, "overwrite", calls=4):
         wait_for(monitors.stream_invoice_acknowledgements(feed, output))
     wait_for(monitors.stream_invoice_acknowledgements(feed, output))
     waited = (F.unix_seconds("acknowledged_at") - F.unix_seconds("received_at")) / 3600
@@ -201,3 +203,80 @@ def test_an_event_answers_its_invoice_whichever_arrives_first(spark, feed, arriv
         ("in time", True, 72),
         ("too late", False, None),
     ]
+
+
+def test_many_corrections_are_each_taken_back_and_leave_the_state_small(
+    spark, feed, arrive, output
+):
+    flood = [document("hot", total=20 + n, _archivo_origen=f"{n:05}") for n in range(20_000)]
+    later = [[document("hot", day=f"2026-0{n}-01", total=19 + n, load=n)] for n in (2, 3, 4)]
+    arrive([*flood, document("calm")], *later)
+    rules = default_lookups(spark).rules
+    with stopped_after(summaries, "add_to_totals", calls=3):
+        wait_for(summaries.stream_monthly_balance(feed, rules, output))
+    wait_for(summaries.stream_monthly_balance(feed, rules, output))
+    months = spark.read.parquet(output).select("periodo", "documents", "resultado")
+    assert sorted(months.collect()) == [(date(2026, 1, 1), 1, 100), (date(2026, 4, 1), 1, 4)]
+    changes = [path.stat().st_size for path in Path(feed.checkpoint).rglob("*.changelog")]
+    assert 0 < max(changes) < 1_000
+
+
+def many_invoices():
+    """Invoices on credit to different customers, all over a year."""
+    days = (f"2026-{1 + n % 12:02}-10" for n in range(120))
+    return [
+        document(f"D{n}", day=day, nit=str(n), forma_de_pago="2", fecha_recepcion=f"{day}T08:00:00")
+        for n, day in enumerate(days)
+    ]
+
+
+@pytest.mark.parametrize("job", ["silver", "customers", "alerts", "answers"])
+def test_one_row_neither_reads_nor_rewrites_unrelated_files(
+    spark, tmp_path, feed, arrive, output, job
+):
+    feed, history = replace(feed, buckets=6), many_invoices()
+    start = {
+        "silver": lambda: loads.stream_silver_documents(feed, output),
+        "customers": lambda: summaries.stream_customer_status(
+            feed, default_lookups(spark).rules, output
+        ),
+        "alerts": lambda: monitors.stream_outlier_alerts(feed, frame(spark, history), output),
+        "answers": lambda: monitors.stream_invoice_acknowledgements(feed, output),
+    }[job]
+    arrive(history)
+    wait_for(start())
+
+    row = document("D0", day="2026-02-01", nit="0", total=1e6, load=2)
+    row |= {"forma_de_pago": "2", "fecha_recepcion": "2020-01-01T00:00:00"}
+    key = F.lit("0" if job == "customers" else "D0")
+    own = f"bucket={spark.range(1).select(F.pmod(F.xxhash64(key), 6)).first()[0]}/"
+    parts = [name for name in stored_files(tmp_path) if "bucket=" in name or "span=" in name]
+    unrelated = {tmp_path / n: (tmp_path / n).read_bytes() for n in parts if own not in n}
+    assert len(unrelated) >= 5
+    for path in unrelated:
+        path.write_text("deliberately corrupted, so that reading it fails")
+    arrive([row])
+    wait_for(start())
+    for path, content in unrelated.items():
+        assert path.read_text().startswith("deliberately")
+        path.write_bytes(content)
+
+    effect = {
+        "silver": "total = 1e6",
+        "customers": "nit = '0' AND invoices = 1 AND month(primer_mes_compra) = 2",
+        "alerts": "previous_total = 119",
+        "answers": "year(received_at) < 2026",
+    }[job]
+    stored = spark.read.parquet(output)
+    assert stored.where(effect).count() == 1
+    assert stored.count() == {"alerts": 1, "answers": 121}.get(job, 120)
+
+
+def test_a_further_file_of_a_load_is_appended(spark, tmp_path, feed, output):
+    def deliver(name):
+        drop_file(tmp_path / "arrivals", name, workbook([document(name)]))
+        wait_for(loads.stream_ingest_workbooks(feed, output, f"{output}_ledger"))
+        return stored_files(output).items()
+
+    assert deliver("a.xlsx") < deliver("b.xlsx")
+    assert read_landing(spark, output).count() == 2
