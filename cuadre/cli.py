@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre import files, schemas
+from cuadre.functions.dates import ISO_TIME
 from cuadre.models.silver import reloaded_documents, silver_documents
 from cuadre.models.staging import to_bronze
-from cuadre.plans import close, ingest, load, merge
+from cuadre.plans import backfill, close, ingest, load, maintenance, merge
 from cuadre.plans.reporting import REPORTS, publish_report
 from cuadre.plans.warehouse import Warehouse, audit_failures, build_warehouse, check_warehouse
 from cuadre.quality import deliveries
@@ -21,7 +22,7 @@ from cuadre.reports.history import reload_impact
 from cuadre.scratch import checkpoint
 from cuadre.session import build_session
 from cuadre.sources import lookups
-from cuadre.sources.bronze import ensure_bronze_table, read_bronze
+from cuadre.sources.bronze import ensure_bronze_table, read_bronze, version_order
 from cuadre.sources.catalog import replace_folder
 from cuadre.sources.landing import read_landing
 from cuadre.sources.workbooks import read_workbooks
@@ -58,21 +59,30 @@ def _init_bronze(target: Warehouse, args: Namespace) -> None:
 
 def _validate(target: Warehouse, args: Namespace) -> int:
     """List the workbooks that an ingest would reject; exits with 1 if there are any."""
-    verdicts = deliveries.validate_workbooks(read_workbooks(target.spark, args.drop_folder))
+    decoded = read_workbooks(target.spark, args.drop_folder, in_progress=args.in_progress)
+    verdicts = deliveries.validate_workbooks(decoded)
     rejected = checkpoint(verdicts.where(verdicts.status != deliveries.ACCEPTED))
     _show(rejected)
     return 0 if rejected.isEmpty() else _FAULTS_FOUND
 
 
 def _profile(target: Warehouse, args: Namespace) -> None:
-    """Save a quality report on a folder of workbooks, or on decoded export rows."""
+    """Save a quality report on workbooks or decoded rows, and their largest outliers beside it."""
     job = ingest.profile_exports if args.decoded else ingest.profile_drop_folder
-    _show(job(target.spark, args.source, args.report).orderBy("metric", "item"))
+    outliers = f"{args.report.rstrip('/')}_outliers"
+    _show(job(target.spark, args.source, args.report, outliers).orderBy("metric", "item"))
+
+
+def _profile_files(target: Warehouse, args: Namespace) -> None:
+    """Save a quality report for each workbook on its own, with its largest outliers."""
+    reports = ingest.publish_quality_reports(target.spark, args.drop_folder, args.reports)
+    _show(reports.where("metric IN ('rows', 'unreadable')").select("archivo", "metric", "n"))
 
 
 def _ingest(target: Warehouse, args: Namespace) -> None:
     """Land a folder of workbooks by issue month, and list the rejected ones."""
-    _show(ingest.ingest_workbooks(target.spark, args.drop_folder, args.landing, args.rejected))
+    folders = (args.drop_folder, args.landing, args.rejected)
+    _show(ingest.ingest_workbooks(target.spark, *folders, in_progress=args.in_progress))
 
 
 def _land(target: Warehouse, args: Namespace) -> None:
@@ -106,7 +116,8 @@ def _check(target: Warehouse, args: Namespace) -> int:
 def _run(target: Warehouse, args: Namespace) -> None:
     """Go from workbooks to the monthly balance; the same run folder resumes a stopped run."""
     folders = (args.drop_folder, args.landing, args.run_folder)
-    _show(close.workbooks_to_balance(target, *folders, _salt(), args.lookups).orderBy("periodo"))
+    balance = close.workbooks_to_balance(target, *folders, _salt(), args.lookups, args.in_progress)
+    _show(balance.orderBy("periodo"))
 
 
 def _close(target: Warehouse, args: Namespace) -> None:
@@ -119,7 +130,9 @@ def _preview(target: Warehouse, args: Namespace) -> None:
     """Save the documents that loading a landing folder would add, change or erase."""
     bronze = read_bronze(target.spark, target.bronze_table)
     incoming = to_bronze(read_landing(target.spark, args.landing), _salt())
-    impact = reload_impact(silver_documents(bronze), reloaded_documents(bronze, incoming))
+    order = version_order(target.spark, target.bronze_table)
+    before, after = silver_documents(bronze, order), reloaded_documents(bronze, incoming, order)
+    impact = reload_impact(before, after)
     _show(replace_folder(impact, args.report).groupBy("change").count())
 
 
@@ -130,6 +143,28 @@ def _merge(target: Warehouse, args: Namespace) -> None:
     _show(actions.groupBy("merge_action").count())
 
 
+def _apply_rules(target: Warehouse, args: Namespace) -> None:
+    """Classify all history by an edited rule file, and show each month's effect."""
+    _show(backfill.apply_rule_changes(target, args.rule_file, args.run_folder).orderBy("periodo"))
+
+
+def _time_formats(target: Warehouse, args: Namespace) -> None:
+    """Have silver read reception times by these formats, and count what that recovers."""
+    recovered = backfill.recover_reception_times(target, args.formats)
+    _show(recovered.groupBy("outcome", "format_no").count())
+
+
+def _compact(target: Warehouse, args: Namespace) -> None:
+    """Merge the small files of the bronze table."""
+    months = maintenance.compact_bronze(target.spark, target.bronze_table, args.file_bytes)
+    _show(months.orderBy("periodo"))
+
+
+def _mask(target: Warehouse, args: Namespace) -> None:
+    """Pseudonymize persons who still stand in clear text in bronze; build again afterwards."""
+    maintenance.mask_leaked_persons(target.spark, target.bronze_table, _salt())
+
+
 def _report(target: Warehouse, args: Namespace) -> None:
     """Run a report, audit or learning job on the warehouse, and store its result in gold."""
     _show(publish_report(target, args.name, os.environ.get(SALT_VARIABLE, "")))
@@ -138,7 +173,8 @@ def _report(target: Warehouse, args: Namespace) -> None:
 def _stream(target: Warehouse, args: Namespace) -> None:
     """Keep an output folder up to date from files that arrive in a watched folder."""
     spark, output = target.spark, args.output.rstrip("/")
-    feed = Feed(spark, args.watched, args.checkpoint, args.files_per_batch, args.poll)
+    settings = {"buckets": args.buckets, "in_progress": args.in_progress}
+    feed = Feed(spark, args.watched, args.checkpoint, args.files_per_batch, args.poll, **settings)
     rules = lookups.load_lookups(spark, args.lookups).rules
     start = {
         "ingest": lambda: [loads.stream_ingest_workbooks(feed, output, f"{output}_ledger")],
@@ -161,6 +197,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--silver-layer", default=Warehouse.silver_layer)
     parser.add_argument("--gold-layer", default=Warehouse.gold_layer)
     parser.add_argument("--lookups", help="folder of lookup CSV files; default: the built-in ones")
+    parser.add_argument("--in-progress", help="regular expression for workbooks still uploading")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(job: Callable, *paths: str) -> ArgumentParser:
@@ -177,6 +214,7 @@ def _parser() -> ArgumentParser:
     command(_profile, "source", "report").add_argument(
         "--decoded", action="store_true", help="the source is a Parquet table of export rows"
     )
+    command(_profile_files, "drop_folder", "reports")
     command(_ingest, "drop_folder", "landing", "rejected")
     command(_land, "exports", "landing", "quarantine")
     command(_load, "landing").add_argument(
@@ -188,6 +226,10 @@ def _parser() -> ArgumentParser:
     command(_close, "landing", "run_folder")
     command(_preview, "landing", "report")
     command(_merge, "landing", "documents")
+    command(_apply_rules, "rule_file", "run_folder")
+    command(_time_formats).add_argument("formats", nargs="*", default=[ISO_TIME])
+    command(_compact).add_argument("--file-bytes", type=int, default=maintenance.TARGET_FILE_BYTES)
+    command(_mask)
     command(_report).add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
 
     stream = command(_stream)
@@ -195,6 +237,7 @@ def _parser() -> ArgumentParser:
     for path in ("watched", "checkpoint", "output"):
         stream.add_argument(path)
     stream.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
+    stream.add_argument("--buckets", type=int, default=Feed.buckets, help="parts of kept tables")
     stream.add_argument("--poll", help="keep running and look this often, such as '1 minute'")
     return parser
 

@@ -24,7 +24,7 @@ MEASURES = {
 }
 
 # The columns of ``rpt_documentos``, in order.
-_REPORT_COLUMNS = (
+COLUMNS = (
     "cufe_cude",
     "fecha_emision",
     "periodo",
@@ -118,5 +118,5 @@ def document_report(
         .transform(decode_payment_terms, terms)
         .transform(concept_measures)
         .transform(customer_lifecycle)
-        .selectExpr(*_REPORT_COLUMNS)
+        .selectExpr(*COLUMNS)
     )

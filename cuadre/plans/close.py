@@ -9,7 +9,13 @@ from cuadre.operators.changes import compare_by_key
 from cuadre.plans.ingest import ingest_workbooks
 from cuadre.plans.load import load_bronze, reload_months
 from cuadre.plans.progress import Run
-from cuadre.plans.warehouse import Warehouse, check_warehouse, publish_layers, rebuild_gold
+from cuadre.plans.warehouse import (
+    Warehouse,
+    check_warehouse,
+    publish_layers,
+    publish_silver,
+    rebuild_gold,
+)
 from cuadre.sources.bronze import ensure_bronze_table
 from cuadre.sources.landing import landing_folder
 
@@ -21,6 +27,7 @@ def workbooks_to_balance(
     run_folder: str,
     salt: str,
     lookup_folder: str | None = None,
+    in_progress: str | None = None,
 ) -> DataFrame:
     """Ingest, load, build and check, and return the stored monthly balance.
 
@@ -35,8 +42,8 @@ def workbooks_to_balance(
         else:
             ensure_bronze_table(spark, warehouse.bronze_table)
 
-    run, rejected_report = Run(spark, run_folder), f"{run_folder}/rejected"
-    run.once("ingest", lambda: ingest_workbooks(spark, drop_folder, landing, rejected_report))
+    run, folders = Run(spark, run_folder), (drop_folder, landing, f"{run_folder}/rejected")
+    run.once("ingest", lambda: ingest_workbooks(spark, *folders, in_progress=in_progress))
     run.once("load", load)
     run.once("build", lambda: publish_layers(warehouse, lookup_folder))
     run.once("check", lambda: check_warehouse(warehouse))
@@ -68,5 +75,6 @@ def refresh_warehouse(
     run = Run(warehouse.spark, run_folder)
     before = run.keep("balance_before", lambda: warehouse.table(BALANCE))
     run.once("reload", lambda: reload_months(landing_rows, warehouse.bronze_table, salt))
+    run.once("silver", lambda: publish_silver(warehouse))
     run.once("rebuild", lambda: rebuild_gold(warehouse))
     return balance_movement(before, warehouse.table(BALANCE))

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.models.staging import add_period, to_bronze
+from cuadre.plans.maintenance import finish_rewrite
 from cuadre.quality.reconcile import require_reconciled
-from cuadre.sources.bronze import ensure_bronze_table, overwrite_months, read_bronze
+from cuadre.sources.bronze import ensure_bronze_table, note_reload, overwrite_months, read_bronze
 from cuadre.sources.landing import read_inherited_landing, read_landing
 
 
 def store_months(bronze_rows: DataFrame, table: str) -> DataFrame:
     """Put rows that are already pseudonymized into a bronze table, and return the whole table."""
     ensure_bronze_table(bronze_rows.sparkSession, table)
+    finish_rewrite(bronze_rows.sparkSession, table)
     overwrite_months(bronze_rows, table)
     return read_bronze(bronze_rows.sparkSession, table)
 
@@ -32,6 +34,7 @@ def load_bronze(
     """
     rows = (read_inherited_landing if inherited else read_landing)(spark, landing)
     stored = store_months(to_bronze(rows, salt), table)
+    note_reload(spark, table)
     require_reconciled(rows, stored)
     return stored
 
@@ -43,5 +46,6 @@ def reload_months(landing_rows: DataFrame, table: str, salt: str) -> DataFrame:
     """
     stored = store_months(to_bronze(landing_rows, salt), table)
     months = [month for (month,) in add_period(landing_rows).select("periodo").distinct().collect()]
+    note_reload(landing_rows.sparkSession, table, months)
     require_reconciled(landing_rows, stored.where(F.col("periodo").isin(months)))
     return stored

@@ -4,34 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuadre.dataset import BRONZE, EXPORTS, SAMPLE_SALT, Dataset
+from cuadre.dataset import EXPORTS, SAMPLE_SALT, Dataset
+from cuadre.functions.dates import ISO_TIME
 from cuadre.models.counterparties import COUNTERPARTIES, counterparty_dimension
 from cuadre.models.silver import silver_classified, silver_documents
-from cuadre.plans import close, ingest, load, merge, warehouse
+from cuadre.plans import backfill, close, ingest, load, maintenance, merge, warehouse
 from cuadre.plans.warehouse import Warehouse
 from cuadre.scratch import new_folder
 from cuadre.session import concurrently
+from cuadre.sources.bronze import append_loads
 from cuadre.sources.catalog import replace_table, scratch_layer
 from cuadre.sources.landing import read_landing_by_month
+from cuadre.sources.lookups import RULES
+
+# The ways in which exports write a reception time, the usual one first.
+RECEPTION_FORMATS = (ISO_TIME, "dd-MM-yyyy HH:mm:ss", "yyyy-MM-dd HH:mm:ss", f"{ISO_TIME}XXX")
 
 
 def _new_bronze_table(spark: SparkSession) -> str:
     return f"{scratch_layer(spark, 'bronze')}.documentos"
 
 
-def _warehouse_over_history(data: Dataset) -> Warehouse:
-    """A warehouse that reads the dataset's history where it lies. Nothing may be loaded into it."""
-    target = Warehouse.in_scratch(data.spark)
-    data.register(BRONZE, target.bronze_table)
-    return target
-
-
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the raw export rows and return the saved report."""
     exports = Dataset(spark, folder).path(EXPORTS)
     return ingest.profile_exports(spark, exports, new_folder(spark, "quality_report"))
 
 
+def publish_quality_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile each file in a folder of the delivered workbooks, and return the saved reports."""
+    drop_folder = Dataset(spark, folder).as_drop_folder()
+    stored = ingest.publish_quality_reports(spark, drop_folder, new_folder(spark, "reports"))
+    return stored.drop("cargado_en")
+
+
 def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the delivered workbooks from files, and return the landing folder's rows."""
     drop_folder, landing = Dataset(spark, folder).as_drop_folder(), new_folder(spark, "landing")
@@ -61,13 +67,13 @@ def reload_bronze_months(spark: SparkSession, folder: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Publish silver and gold over the history, and return the manifest."""
     data = Dataset(spark, folder)
-    return warehouse.build_warehouse(_warehouse_over_history(data), data.as_lookup_folder())
+    return warehouse.build_warehouse(Warehouse.over_dataset(data), data.as_lookup_folder())
 
 
 def check_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse, run the declared checks on it and return their stored results."""
     data = Dataset(spark, folder)
-    target = _warehouse_over_history(data)
+    target = Warehouse.over_dataset(data)
     warehouse.publish_layers(target, data.as_lookup_folder())
     return warehouse.check_warehouse(target).results
 
@@ -114,3 +120,25 @@ def merge_counterparty_changes(spark: SparkSession, folder: str) -> DataFrame:
         lambda: counterparty_dimension(silver_classified(data.reloaded_documents(), data.rules())),
     )
     return merge.merge_counterparty_changes(rebuilt, table, new_folder(spark, "run"))
+
+
+def compact_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the history load by load, merge its small files, and return each month's figures."""
+    table = _new_bronze_table(spark)
+    append_loads(Dataset(spark, folder).bronze(), table)
+    return maintenance.compact_bronze(spark, table)
+
+
+def mask_leaked_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """Pseudonymize the persons that a stored copy of the history still shows, and return it."""
+    table = _new_bronze_table(spark)
+    load.store_months(Dataset(spark, folder).bronze(), table)
+    return maintenance.mask_leaked_persons(spark, table, SAMPLE_SALT)
+
+
+def recover_reception_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish silver with all known time formats, and list the times that aren't the usual ones."""
+    data = Dataset(spark, folder)
+    target = Warehouse.over_dataset(data)
+    target.store(RULES, data.rules())
+    return backfill.recover_reception_times(target, RECEPTION_FORMATS)

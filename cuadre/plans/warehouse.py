@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -10,6 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre import files
+from cuadre.dataset import BRONZE, Dataset
+from cuadre.functions.dates import ISO_TIME, month_of
 from cuadre.functions.money import MONEY, sum_or_zero
 from cuadre.models import balance, calendar, counterparties, facts, report, silver
 from cuadre.quality.checks import Check, check_suite
@@ -17,8 +22,15 @@ from cuadre.quality.declared import CHECK_FAILURES, CHECK_RESULTS, WAREHOUSE_CHE
 from cuadre.scratch import snapshot
 from cuadre.session import concurrently
 from cuadre.sources import lookups
-from cuadre.sources.bronze import read_bronze
-from cuadre.sources.catalog import open_table, quoted, replace_table, replace_view, scratch_layer
+from cuadre.sources.bronze import read_bronze, version_order
+from cuadre.sources.catalog import (
+    open_table,
+    quoted,
+    replace_table,
+    replace_view,
+    scratch_layer,
+    table_location,
+)
 
 # The published models, each with the column whose sum the manifest reports.
 SILVER_VIEWS = {silver.DOCUMENTS: "total", silver.CLASSIFIED: "base_neta"}
@@ -48,6 +60,13 @@ class Warehouse:
         bronze, *layers = (scratch_layer(spark, layer) for layer in ("bronze", "silver", "gold"))
         return cls(spark, f"{bronze}.documentos", *layers)
 
+    @classmethod
+    def over_dataset(cls, data: Dataset) -> Warehouse:
+        """A trial warehouse that reads a dataset's history where it lies; load nothing into it."""
+        warehouse = cls.in_scratch(data.spark)
+        data.register(BRONZE, warehouse.bronze_table)
+        return warehouse
+
     def full_name(self, name: str) -> str:
         """A table's name with its layer. The lookups lie in silver, where they are read."""
         in_silver = name in SILVER_VIEWS or name in lookups.SCHEMAS
@@ -56,32 +75,49 @@ class Warehouse:
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in full and return it.
 
-        The files of a table of documents are sorted by issue date, so that a dashboard's filter on
-        a period skips most of their pages.
+        Tables of documents are stored by month, so that a dashboard reads only its period.
         """
-        if name in (facts.DOCUMENT_FACT, report.DOCUMENT_REPORT):
-            rows = rows.sortWithinPartitions("fecha_emision")
-        return replace_table(rows, self.full_name(name))
+        by_month = name in (facts.DOCUMENT_FACT, report.DOCUMENT_REPORT)
+        month = month_of("fecha_emision") if by_month else None
+        return replace_table(rows, self.full_name(name), month)
 
     def table(self, name: str) -> DataFrame:
         """A published table or view, even in a session whose catalog hasn't seen the build."""
         full_name = self.full_name(name)
         if name in SILVER_VIEWS and not self.spark.catalog.tableExists(quoted(full_name)):
             publish_silver(self)
-        return open_table(self.spark, full_name)
+        rows = open_table(self.spark, full_name)
+        # The catalog lists a partition column last.
+        return rows.select(*report.COLUMNS) if name == report.DOCUMENT_REPORT else rows
+
+    def shared_scans(self) -> dict[str, str]:
+        """The views that can be read off another one, which saves deduplicating bronze again.
+
+        Unless a rule is there twice, the classified view is the documents with further columns.
+        """
+        rules = self.table(lookups.RULES).groupBy(*silver.RULE_KEY).count()
+        return {silver.DOCUMENTS: silver.CLASSIFIED} if rules.where("count > 1").isEmpty() else {}
 
     def tables(self) -> dict[str, DataFrame]:
         """The lookups, silver views and gold tables by name."""
         return {name: self.table(name) for name in (*lookups.SCHEMAS, *SILVER_VIEWS, *GOLD_TABLES)}
 
 
-def publish_silver(warehouse: Warehouse) -> None:
-    """Define the two silver views over the bronze table and the stored classification rules."""
-    spark = warehouse.spark
-    read_bronze(spark, warehouse.bronze_table)
+def publish_silver(warehouse: Warehouse, reception_formats: Sequence[str] | None = None) -> None:
+    """Define the two silver views over the bronze table and the stored classification rules.
+
+    ``reception_formats`` stay in force until others are given; at first there is only the ISO one.
+    """
+    spark, bronze = warehouse.spark, warehouse.bronze_table
+    read_bronze(spark, bronze)
     warehouse.table(lookups.RULES)
     documents, classified, rules = map(warehouse.full_name, (*SILVER_VIEWS, lookups.RULES))
-    replace_view(spark, documents, silver.documents_view_sql(quoted(warehouse.bronze_table)))
+    note = f"{table_location(spark, documents)}_reception_formats.json"
+    formats = reception_formats or json.loads(files.read_text(spark, note) or "[]") or [ISO_TIME]
+    current = silver.documents_view_sql(quoted(bronze), version_order(spark, bronze), formats)
+    if reception_formats:
+        files.write_text(spark, note, json.dumps(list(reception_formats)))
+    replace_view(spark, documents, current)
     replace_view(spark, classified, silver.classified_view_sql(quoted(documents), quoted(rules)))
 
 
@@ -126,16 +162,20 @@ def publish_layers(warehouse: Warehouse, lookup_folder: str | None = None) -> No
 def manifest(warehouse: Warehouse) -> DataFrame:
     """The row count and control sum of each model, measured on what is published."""
     layers = {("silver", "view"): SILVER_VIEWS, ("gold", "table"): GOLD_TABLES}
+    shared, lines = warehouse.shared_scans(), defaultdict(list)
+    for (layer, kind), models in layers.items():
+        for name, column in models.items():
+            line = F.struct(
+                F.lit(layer).alias("layer"),
+                F.lit(name).alias("table_name"),
+                F.lit(kind).alias("kind"),
+                F.count("*").alias("row_count"),
+                (sum_or_zero(column) if column else F.lit(None)).cast(MONEY).alias("control_sum"),
+            )
+            lines[shared.get(name, name)].append(line)
     measured = (
-        warehouse.table(name).agg(
-            F.lit(layer).alias("layer"),
-            F.lit(name).alias("table_name"),
-            F.lit(kind).alias("kind"),
-            F.count("*").alias("row_count"),
-            (sum_or_zero(column) if column else F.lit(None)).cast(MONEY).alias("control_sum"),
-        )
-        for (layer, kind), models in layers.items()
-        for name, column in models.items()
+        warehouse.table(name).agg(F.array(*own).alias("lines")).select(F.inline("lines"))
+        for name, own in lines.items()
     )
     return reduce(DataFrame.union, measured)
 
@@ -157,7 +197,8 @@ def check_warehouse(
     warehouse: Warehouse, checks: Sequence[Check] = WAREHOUSE_CHECKS
 ) -> CheckOutcome:
     """Run the checks on what is published, and store their results in the gold layer."""
-    results = warehouse.store(CHECK_RESULTS, check_suite(warehouse.tables(), checks))
+    found = check_suite(warehouse.tables(), checks, warehouse.shared_scans())
+    results = warehouse.store(CHECK_RESULTS, found)
     return CheckOutcome(results, results.where("NOT passed").isEmpty())
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.documents import in_category, is_invoice
@@ -14,6 +14,8 @@ from cuadre.operators.quantiles import QUARTILES, exact_quantiles, fence
 from cuadre.scratch import checkpoint
 from cuadre.vocabulary import ISSUED, PERSON_TYPES, PURCHASE, TRADE
 
+PARTIES = ("emisor", "receptor")
+
 _SERIES = ("nit_emisor", "tipo_de_documento", "prefijo")
 
 # A folio that is wholly a number and fits a bigint.
@@ -43,29 +45,38 @@ def unclassified_documents(classified: DataFrame, rules: DataFrame) -> DataFrame
     return marked.select(*summary.columns, F.isnotnull("type_known").alias("type_known"))
 
 
+def clear_tax_id(party: str) -> Column:
+    """The tax id of ``emisor`` or ``receptor``; null where loading has made it a pseudonym."""
+    is_hashed = F.col("tipo_de_documento").isin(*PERSON_TYPES) & F.lit(party == "receptor")
+    return F.when(is_hashed, None).otherwise(F.col(f"nit_{party}"))
+
+
+def ids_in_clear(bronze: DataFrame) -> DataFrame:
+    """One row per bronze row and ``column_name`` that holds a tax id, ``nit``, in clear text."""
+    ids = {f"nit_{party}": clear_tax_id(party) for party in PARTIES}
+    kept = ["cufe_cude", "tipo_de_documento", "grupo", "periodo"]
+    return bronze.withColumns(ids).unpivot(kept, [*ids], "column_name", "nit").dropna(subset="nit")
+
+
+def leaked_ids(bronze: DataFrame, salt: str) -> DataFrame:
+    """Each ``nit`` in clear text whose pseudonym is the recipient of a person row."""
+    is_person = F.col("tipo_de_documento").isin(*PERSON_TYPES)
+    persons = bronze.where(is_person).select(F.col("nit_receptor").alias("pseudonym")).distinct()
+    pseudonym = Pseudonymizer(bronze.sparkSession, salt)
+    hashed = ids_in_clear(bronze).select("nit").distinct().withColumn("pseudonym", pseudonym("nit"))
+    return hashed.join(persons, "pseudonym").select("nit")
+
+
 def person_leak_audit(bronze: DataFrame, salt: str) -> DataFrame:
     """Where the tax ids of pseudonymized persons still stand in clear text, without showing them.
 
     A contractor who also sends invoices is an example. All stored rows count, old versions too.
     Each distinct id is hashed once, and only the rows of leaked ids are shuffled.
     """
-    is_person = F.col("tipo_de_documento").isin(*PERSON_TYPES)
-    persons = bronze.where(is_person).select(F.col("nit_receptor").alias("pseudonym")).distinct()
-    in_clear = (
-        bronze.withColumn("nit_receptor", F.when(is_person, None).otherwise(F.col("nit_receptor")))
-        .unpivot(
-            ["cufe_cude", "tipo_de_documento", "grupo"],
-            ["nit_emisor", "nit_receptor"],
-            "column_name",
-            "nit",
-        )
-        .where("nit IS NOT NULL")
-    )
-    pseudonym = Pseudonymizer(bronze.sparkSession, salt)
-    hashed = in_clear.select("nit").distinct().withColumn("pseudonym", pseudonym("nit"))
-    leaked = checkpoint(hashed.join(persons, "pseudonym").select("nit"))
+    leaked = checkpoint(leaked_ids(bronze, salt))
     return (
-        in_clear.join(broadcast_if_few(leaked), "nit", "left_semi")
+        ids_in_clear(bronze)
+        .join(broadcast_if_few(leaked), "nit", "left_semi")
         .groupBy("tipo_de_documento", "grupo", "column_name")
         .agg(
             F.count("*").alias("row_count"),

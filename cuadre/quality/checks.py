@@ -85,7 +85,9 @@ def _declared(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
     return literal_table(spark, rows, _DECLARED)
 
 
-def _offending_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def _offending_values(
+    tables: Mapping[str, DataFrame], checks: Sequence[Check], shared_scans: Mapping[str, str]
+) -> DataFrame:
     """``check`` (a position in ``checks``), ``value`` and ``row_count`` of runnable checks."""
     probes = defaultdict(list)
     for number, check in enumerate(checks):
@@ -95,6 +97,9 @@ def _offending_values(tables: Mapping[str, DataFrame], checks: Sequence[Check])
         if check.parent:
             parent_table, parent_column = check.parent
             probes[parent_table].append(_probe_sql(number, parent_column, "true", True))
+    for name, wider in shared_scans.items():
+        if name in probes:
+            probes[wider] += probes.pop(name)
 
     emitted = [
         tables[name].selectExpr(f"inline(array({', '.join(listed)}))")
@@ -118,21 +123,27 @@ def violations(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     for check in checks:
         if not check.can_run(tables):
             raise ValueError(f"A table or column is missing for {check}")
-    named = _offending_values(tables, checks).join(F.broadcast(_declared(tables, checks)), "check")
+    declared = F.broadcast(_declared(tables, checks))
+    named = _offending_values(tables, checks, {}).join(declared, "check")
     return named.select(*_NAME, "value", "row_count")
 
 
-def check_suite(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def check_suite(
+    tables: Mapping[str, DataFrame],
+    checks: Sequence[Check],
+    shared_scans: Mapping[str, str] | None = None,
+) -> DataFrame:
     """The ``failures`` and verdict of every check; one that fails never stops the others.
 
     ``unique`` and ``accepted_values`` count offending values, the other two count rows. A check
-    whose table or column is missing has null failures and doesn't pass.
+    whose table or column is missing has null failures and doesn't pass. ``shared_scans`` may name,
+    for a table, another with the same rows and more columns; the two are then read as one.
     """
     for check in checks:
         if not check.can_run(tables):
             log.warning("A table or column is missing for %s", check)
     found = (
-        _offending_values(tables, checks)
+        _offending_values(tables, checks, shared_scans or {})
         .groupBy("check")
         .agg(F.count("*").alias("value_count"), F.sum("row_count").alias("row_count"))
     )

@@ -1,14 +1,19 @@
 """Tables and views under layer names, in whatever catalog the session has.
 
 Tables are external and lie in their layer's folder, so a session without a metastore can take
-over the files that an earlier one wrote.
+over the files that an earlier one wrote. A table's folder has two *slots*. A new version is written
+into the idle one and published only when it is complete, so a failed write harms no reader.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cuadre import files, scratch
+from cuadre.sources.partitioned import arranged
 
 # What a finished or interrupted Parquet write leaves in its folder.
 _WRITE_OUTPUT = "{part-*.parquet,_SUCCESS,_temporary,.*.crc}"
@@ -46,24 +51,57 @@ def table_location(spark: SparkSession, table: str) -> str:
     return f"{spark.catalog.getDatabase(quoted(layer)).locationUri}/{name}"
 
 
-def replace_table(rows: DataFrame, table: str) -> DataFrame:
-    """Store ``rows`` as the whole content of a table, and return the table."""
-    spark = rows.sparkSession
-    rows.write.saveAsTable(
-        quoted(table), format="parquet", mode="overwrite", path=table_location(spark, table)
-    )
-    return spark.table(quoted(table))
+def replace_table(rows: DataFrame, table: str, month: Column | None = None) -> DataFrame:
+    """Store ``rows`` as the whole content of a table, and return the table.
+
+    With a ``month``, each month gets a folder of its own. If the rows have it as ``periodo``, that
+    becomes the table's partition column.
+    """
+    spark, folder = rows.sparkSession, table_location(rows.sparkSession, table)
+    # An earlier run may have stopped before the catalog left the slot that is written now.
+    number = _publish_latest(spark, table, folder) + 1
+    slot, columns = f"{folder}/slot{number % 2}", rows.schema.toNullable()
+    writer = rows.write
+    if month is not None:
+        by_month = arranged(rows.withColumn("periodo", month), ("periodo",))
+        writer = by_month.write.partitionBy("periodo")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(slot)
+    version = {"schema": columns.jsonValue(), "by_month": month is not None}
+    files.write_once(spark, f"{slot}/_version{number}", json.dumps(version))
+    _publish_latest(spark, table, folder)
+    return spark.table(quoted(table)).select(*map(quoted, columns.names))
 
 
 def open_table(spark: SparkSession, table: str) -> DataFrame:
-    """A stored, unpartitioned table. If the catalog has forgotten it, it is registered again."""
+    """A stored table. If the catalog has forgotten it, it is registered again."""
     if not spark.catalog.tableExists(quoted(table)):
-        location = table_location(spark, table)
-        files.require(spark, location, f"table {table}")
-        spark.catalog.createTable(quoted(table), location, "parquet")
+        folder = table_location(spark, table)
+        if not _publish_latest(spark, table, folder):
+            raise FileNotFoundError(f"The table {table} does not exist: {folder}")
     return spark.table(quoted(table))
 
 
+def _publish_latest(spark: SparkSession, table: str, folder: str) -> int:
+    """Point the catalog at the latest complete version, and return its number; 0 without any."""
+    notes = (
+        note.rpartition("/_version") for note in files.matching(spark, f"{folder}/*/_version*")
+    )
+    number, slot = max(((int(number), slot) for slot, _, number in notes), default=(0, ""))
+    if number:
+        version = json.loads(files.read_text(spark, f"{slot}/_version{number}"))
+        columns = StructType.fromJson(version["schema"])
+        partitioned = version["by_month"] and "periodo" in columns.names
+        layout = "PARTITIONED BY (periodo)" if partitioned else "OPTIONS (recursiveFileLookup true)"
+        spark.sql(f"DROP TABLE IF EXISTS {quoted(table)}")
+        spark.sql(
+            f"CREATE TABLE {quoted(table)} ({columns.toDDL()}) "
+            f"USING parquet {layout} LOCATION {sql_text(slot)}"
+        )
+        if partitioned:
+            spark.catalog.recoverPartitions(quoted(table))
+    return number
+
+
 def replace_view(spark: SparkSession, view: str, select: str) -> DataFrame:
     """Publish a SELECT statement as a permanent view, and return the view."""
     ensure_layer(spark, view.rpartition(".")[0])
@@ -75,12 +113,13 @@ def replace_folder(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as the whole content of a Parquet folder, and return them as read from it.
 
     A path that holds anything but the output of such a write is refused, so that a mistyped path
-    can't wipe other data.
+    can't wipe other data. An earlier result goes only once the new rows have been computed.
     """
     spark = rows.sparkSession
     if files.exists(spark, path):
         replaceable = files.count_matching(spark, f"{path}/{_WRITE_OUTPUT}")
         if files.is_file(spark, path) or files.count_matching(spark, f"{path}/*") > replaceable:
             raise FileExistsError(f"Refusing to replace {path}, which holds other files")
+        rows = scratch.checkpoint(rows)
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -67,11 +67,15 @@ def default_lookups(spark: SparkSession) -> Lookups:
 
 
 def load_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.csv`` with its declared schema; a wrong header or row fails the job.
+    """Read ``<folder>/<name>.csv``."""
+    return read_lookup_file(spark, f"{folder}/{name}.csv", name)
+
+
+def read_lookup_file(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a CSV file with the named lookup's schema; a wrong header or row fails the job.
 
     An empty field is null, while ``""`` is the empty text.
     """
-    path = f"{folder}/{name}.csv"
     files.require(spark, path, "lookup")
     return spark.read.csv(
         path,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import shutil
 from datetime import date
 from unittest.mock import create_autospec
@@ -10,11 +11,13 @@ from unittest.mock import create_autospec
 import pytest
 
 from cuadre import cli, files, schemas
-from cuadre.models import silver
+from cuadre.models import facts, report, silver
 from cuadre.models.counterparties import counterparty_dimension
 from cuadre.plans import close, load, merge, warehouse
 from cuadre.plans.reporting import REPORTS, publish_report
 from cuadre.plans.warehouse import GOLD_TABLES, Warehouse
+from cuadre.quality.checks import check_suite
+from cuadre.quality.declared import WAREHOUSE_CHECKS
 from cuadre.sources.catalog import replace_table, scratch_layer
 from cuadre.sources.landing import write_landing
 from tests.builders import SALT, classified, document, drop_file, frame, workbook
@@ -65,8 +68,8 @@ def test_a_catalog_that_forgot_the_build_finds_it_again(spark, golden_warehouse)
 
 def test_every_listed_report_can_be_given_its_inputs(golden_warehouse, monkeypatch):
     monkeypatch.setattr(Warehouse, "store", lambda *_: None)
-    for name, report in REPORTS.items():
-        monkeypatch.setitem(REPORTS, name, create_autospec(report))
+    for name, function in REPORTS.items():
+        monkeypatch.setitem(REPORTS, name, create_autospec(function))
         publish_report(golden_warehouse, name)
 
 
@@ -208,7 +211,7 @@ def test_a_merge_recovers_a_month_lost_in_the_middle_of_its_swap(spark, tmp_path
 def test_reading_some_months_prunes_the_others(store):
     march = store.read({"periodo=2026-03-01"})
     assert march.count() == 2
-    assert "periodo=2026-03-01" in plan_of(march).partition("PartitionFilters")[2]
+    assert all("/periodo=2026-03-01/" in path for path in march.inputFiles())
 
 
 def test_the_counterparty_feed_is_emitted_and_applied_once(spark, tmp_path):
@@ -232,3 +235,32 @@ def test_the_counterparty_feed_is_emitted_and_applied_once(spark, tmp_path):
     assert changes == {"lapses": "update", "goes": "delete", "comes": "insert"}
     assert_same_rows(spark.table(table), rebuilt)
     assert merge.merge_counterparty_changes(rebuilt, table, str(tmp_path / "second")).isEmpty()
+
+
+def test_a_close_agrees_with_its_preview_when_load_and_file_tie(spark, tmp_path):
+    stored, landed = document("A", day="2026-03-05"), document("A", day="2026-02-05")
+    target = built(spark, [stored])
+    previewed = silver.reloaded_documents(frame(spark, [stored]), frame(spark, [landed]))
+    moved = close.refresh_warehouse(
+        target, frame(spark, [landed], schemas.LANDING), str(tmp_path), SALT
+    )
+    changes = dict(moved.select("periodo", "change").collect())
+    assert changes == {date(2026, 2, 1): "added", date(2026, 3, 1): "removed"}
+    warehouse.publish_silver(target)
+    assert_same_rows(target.table(silver.DOCUMENTS), previewed)
+
+
+def test_the_manifest_and_the_checks_each_deduplicate_bronze_once(golden_warehouse):
+    shared = golden_warehouse.shared_scans()
+    checks = check_suite(golden_warehouse.tables(), WAREHOUSE_CHECKS, shared)
+    for rows in (warehouse.manifest(golden_warehouse), checks):
+        assert plan_of(rows).count("hashpartitioning(cufe_cude") == 1
+
+
+def test_gold_documents_are_stored_by_month_with_their_own_columns(spark, golden_warehouse):
+    fact, wide = map(golden_warehouse.table, ("fct_documentos", "rpt_documentos"))
+    february = wide.where("periodo = DATE'2026-02-01'")
+    assert re.search(r"PartitionFilters: .*periodo#\d+ = 2026-02-01", plan_of(february))
+    assert tuple(wide.columns) == report.COLUMNS
+    assert fact.dtypes == facts.document_fact(classified(spark, GOLDEN)).dtypes
+    assert fact.where("NOT contains(_metadata.file_path, trunc(fecha_emision, 'MM'))").isEmpty()

@@ -16,7 +16,13 @@ from cuadre.plans import ingest, load
 from cuadre.quality.reconcile import ReconciliationError
 from cuadre.sources import lookups
 from cuadre.sources.bronze import ensure_bronze_table, read_bronze
-from cuadre.sources.catalog import replace_folder, scratch_layer, table_location
+from cuadre.sources.catalog import (
+    open_table,
+    replace_folder,
+    replace_table,
+    scratch_layer,
+    table_location,
+)
 from cuadre.sources.landing import read_inherited_landing, read_landing, write_landing
 from tests.builders import SALT, arrow_table, document, frame, load_time, table, with_pseudonyms
 from tests.compare import assert_same_rows, plan_of, stored_files
@@ -189,3 +195,28 @@ def test_silver_over_a_bucketed_table_needs_no_shuffle(spark, bronze_table):
     view = spark.sql(silver.documents_view_sql(bronze_table))
     assert_same_rows(view, silver.silver_documents(frame(spark, GOLDEN)))
     assert "Exchange" not in plan_of(view)
+
+
+def test_a_failed_replacement_leaves_the_earlier_result(spark, tmp_path):
+    name = f"{scratch_layer(spark, 'gold')}.numbers"
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('broken')) AS id")
+    for replace, place, read in (
+        (replace_table, name, spark.table),
+        (replace_folder, str(tmp_path), spark.read.parquet),
+    ):
+        for size in (1, 2, 3):
+            replace(spark.range(size), place)
+        with pytest.raises(Exception, match="broken"):
+            replace(failing, place)
+        assert read(place).count() == 3
+    spark.sql(f"DROP TABLE {name}")
+    assert replace_table(open_table(spark, name).where("id > 0"), name).count() == 2
+
+
+def test_a_table_made_elsewhere_keeps_its_other_months(spark, bronze_table):
+    frame(spark, GOLDEN).write.partitionBy("periodo").saveAsTable(bronze_table)
+    newcomer = document("N", day="2026-02-01")
+    stored = load.store_months(frame(spark, [newcomer]), bronze_table)
+    kept = [row for row in GOLDEN if row["periodo"].month != 2]
+    assert_same_rows(stored, frame(spark, [*kept, newcomer]))
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode", None) is None
