@@ -1,6 +1,7 @@
 """Finding nearly equal names without comparing every name with every other."""
 
 from decimal import Decimal
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ GRAM = 3
 _HASHES_PER_BAND = 10
 _MISS_RATE = 0.001
 _SEED = 20_240_601
+_GRAMS_PER_CHUNK = 1_000
 
 # A bucket with more keys than this is split further before its keys are paired.
 _CROWDED = 20
@@ -80,14 +82,20 @@ def _band_buckets(sets: DataFrame, threshold: float) -> DataFrame:
     shape = (2, bands * _HASHES_PER_BAND)
     flips, factors = np.random.default_rng(_SEED).integers(2**64, size=shape, dtype=np.uint64) | 1
 
-    def buckets_of(grams: np.ndarray) -> np.ndarray:
-        signature = ((grams.view(np.uint64)[:, None] ^ flips) * factors).min(axis=0)
-        return signature.reshape(bands, -1).sum(axis=1).view(np.int64)
+    def buckets_of(gram_lists: pa.Array) -> pa.Array:
+        grams, offsets = gram_lists.flatten().to_numpy(), gram_lists.offsets.to_numpy()
+        hashes = (grams.view(np.uint64) ^ flips[:, None]) * factors[:, None]
+        signatures = np.minimum.reduceat(hashes, offsets[:-1] - offsets[0], axis=1)
+        keys = signatures.reshape(bands, -1, len(gram_lists)).sum(axis=1).T.ravel()
+        return pa.ListArray.from_arrays(np.arange(len(offsets)) * bands, keys.view(np.int64))
 
     @F.arrow_udf("array<bigint>")
     def band_buckets(gram_lists: pa.Array) -> pa.Array:
-        rows = gram_lists.to_numpy(zero_copy_only=False)
-        return pa.array(map(buckets_of, rows), pa.list_(pa.int64()))
+        chunk = gram_lists.offsets.to_numpy()[1:] // _GRAMS_PER_CHUNK
+        cuts = [*np.flatnonzero(np.diff(chunk, prepend=-1)), len(gram_lists)]
+        return pa.concat_arrays(
+            [buckets_of(gram_lists[first:end]) for first, end in pairwise(cuts)]
+        )
 
     hashed_grams = F.transform("grams", lambda gram: F.xxhash64(gram))
     banded = checkpoint(sets.select("id", band_buckets(hashed_grams).alias("buckets")))
