@@ -107,7 +107,9 @@ class _Nondeterministic:
         for kind, value in reversed(parsed.data) if self.backwards else parsed.data:
             end = self.new_state()
             if kind in _ONE_BYTE:
-                single = _compiler.compile(_parser.SubPattern(_parser.State(), [(kind, value)]), flags)
+                single = _compiler.compile(
+                    _parser.SubPattern(_parser.State(), [(kind, value)]), flags
+                )
                 self.reading[state].append((frozenset(b"".join(single.findall(_EVERY_BYTE))), end))
             elif kind is _parser.SUBPATTERN:
                 _, turned_on, turned_off, inner = value

@@ -51,7 +51,8 @@ class Tree:
     ``names`` holds an element's class, id and role. ``texts`` holds a leaf's text, with references
     decoded and white space collapsed, and ``linked`` how many of its characters are in links.
     ``controls`` counts the form fields directly in an element. One ``<br>`` is a space and two in
-    a row end a block. What a browser doesn't show, such as scripts and hidden elements, is left out.
+    a row end a block. What a browser doesn't show, such as scripts and hidden elements, is left
+    out.
     """
 
     def __init__(self, html: str) -> None:
@@ -83,7 +84,9 @@ class Tree:
 
     def _add_text(self, text: str) -> None:
         if not self._hidden:
-            self._parts.append(unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
+            self._parts.append(
+                unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+            )
             self._after_break = self._after_break and text.isspace()
             if self._in_link:
                 self._link_chars += len(self._parts[-1].strip())

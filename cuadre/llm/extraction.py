@@ -48,9 +48,9 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
 def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
     """``pages`` with the main ``text`` of their ``html``, in place of any such column.
 
-    It has one line for each block that is more likely content than not, in page order. Null or empty
-    html gives the empty text. Broken, very long or deeply nested markup is read to its end. Each row
-    is judged on its own, so repeated rows give repeated results.
+    It has one line for each block that is more likely content than not, in page order. Null or
+    empty html gives the empty text. Broken, very long or deeply nested markup is read to its end.
+    Each row is judged on its own, so repeated rows give repeated results.
     """
 
     def extract(sources: pa.Array) -> pa.Array:

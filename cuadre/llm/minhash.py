@@ -71,7 +71,9 @@ class Similarity:
                 buckets=pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel()),
             )
 
-        return on_texts(summarize, "n_shingles long, fingerprint binary, buckets array<long>", column)
+        return on_texts(
+            summarize, "n_shingles long, fingerprint binary, buckets array<long>", column
+        )
 
     def shingles(self, column: str) -> Column:
         """A text's set, as an array of hashes."""

@@ -49,7 +49,9 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         [],
         [F.desc("full_at"), F.col("source")],
         running={"open_weight": weight, "open_ceiling": ceiling},
-        overall={"words": F.col("source_size"), "ceilings": F.when(weight > 0, ceiling).otherwise(0)},
+        overall={
+            "words": F.col("source_size"), "ceilings": F.when(weight > 0, ceiling).otherwise(0)
+        },
     )
     left = recipe.volume * F.col("words") - (F.col("ceilings") - F.col("open_ceiling"))
     (level,) = filling.where(weight > 0).agg(F.max(left / F.col("open_weight"))).first()
@@ -92,11 +94,12 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Copies keep their id. One row per source at most has a shortened text. Texts stay where they
     are, since a document's key and its source's cut decide how often it is taken.
     """
-    by_key = mix_plan(docs, recipe).groupBy("source", "epochs", F.expr("if(extra > 0, key, NULL) k"))
     cuts = checkpoint(
-        by_key.agg(F.sum("extra").alias("words"))
+        mix_plan(docs, recipe)
+        .groupBy("source", "epochs", F.expr("if(extra > 0, key, NULL) AS key"))
+        .agg(F.sum("extra").alias("words"))
         .groupBy("source", "epochs")
-        .agg(F.max("k").alias("last_key"), F.max_by("words", "k").alias("last_words"))
+        .agg(F.max("key").alias("last_key"), F.max_by("words", "key").alias("last_words"))
     )
     worded = docs.where(F.col("text").rlike(f"[^{WHITE_SPACE}]"))
     keyed = worded.select("source", _key(recipe).alias("key"), F.struct("*").alias("row"))

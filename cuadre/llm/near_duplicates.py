@@ -22,7 +22,9 @@ from cuadre.scratch import Store, checkpoint, snapshots
 DEFAULT_SIMILARITY = Similarity()
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     The component is the smallest id that links lead to, and that document is the one kept. A text

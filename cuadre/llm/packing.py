@@ -40,7 +40,7 @@ def default_tokenizer() -> str:
 def document_pieces(
     docs: DataFrame, tokenizer_file: str, sequence_length: int = SEQUENCE_LENGTH, end_id: int = 0
 ) -> DataFrame:
-    """Each row's token ids and ``end_id``, as ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
+    """Token ids and ``end_id`` as rows of ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
 
     A document that fits a sequence is one piece. A longer one is cut into full pieces after a first
     one that holds the remainder. An empty text is the end id alone. Every row is a document, also
@@ -106,11 +106,12 @@ def pack_pieces(
     group = F.pmod(F.xxhash64("serial"), F.lit(groups))
     schema = StructType([stored.schema["piece"], *StructType.fromDDL(_PLACE)])
     dealt = stored.withColumns({"length": F.col("piece.length"), "group": group})
-    return dealt.groupBy("group").applyInArrow(pack, schema).select("piece.*", "sequence_id", "offset")
+    packed = dealt.groupBy("group").applyInArrow(pack, schema)
+    return packed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``length``, its ``ids``, and the ``doc_ids`` and their ``offsets``."""
+    """One row per sequence: ``length``, ``ids``, and the ``doc_ids`` with their ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(
         F.sum("length").alias("length"), in_order.alias("pieces")

@@ -24,20 +24,23 @@ _HINTS = [
         r"|recommend|shar(e|ing)|social|crumb|banner|popup|modal|disqus|discussion|repl(y|ies)"
         r"|notice|pagina|copyright|byline|trending|popular|\b(ads?|adsense|adslot|adbox|pager)\b",
         r"side-?bar|menu|foot|masthead|widget|toolbar|topbar|login|search|legal|disclaimer|teaser"
-        r"|complementary|contentinfo|respon(d|se)|feedback|alert|\b(nav\w*|a?side|rail|meta|tags)\b",
+        r"|complementary|contentinfo|respon(d|se)|feedback|alert"
+        r"|\b(nav\w*|a?side|rail|meta|tags)\b",
         r"head|\b(top|hero)\b",
         r"article|content|story|entry|prose|\b(main|post|body|text)\b",
     )
 ]
 # Names such as "has-sidebar" or "comments-open" describe the page, not the element that bears them.
-_STATE_NAME = re.compile(r"(?<!\S)((has|with|no|is|tag|category)[-_]\S+|\S+[-_](open|closed|free))\b")
+_STATE_NAME = re.compile(
+    r"(?<!\S)((has|with|no|is|tag|category)[-_]\S+|\S+[-_](open|closed|free))\b"
+)
 _WORD_EDGE = re.compile(r"(?<=[a-z])(?=[A-Z])|[\d_]+")
 _TAG_NUMBERS = {tag: number for number, tag in enumerate((TEXT, ROOT, *BLOCKS))}
 _SENTENCE_ENDS = frozenset(".!?…。\"”»)")
 
 
 class Pages:
-    """The trees of some pages as one forest, with each node's ``text``, ``page`` and ``features``."""
+    """The trees of some pages as one forest, with each node's text, page and features."""
 
     def __init__(self, sources: Sequence[str | None]) -> None:
         trees = [Tree(html or "") for html in sources]

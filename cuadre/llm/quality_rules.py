@@ -185,7 +185,9 @@ def _signals(texts: pa.Array) -> pa.Array:
         word_chars=np.diff(bytes_before[words.bounds]) - count_bytes(range(0x80, 0xC0)),
         n_symbols=count_bytes(SYMBOLS),
         n_dup_lines=[len(own) - len(set(own)) for own in lines],
-        n_repeat_words=count_between(covered(repeats, REPEAT_WORDS, words.bounds[-1]), words.bounds),
+        n_repeat_words=count_between(
+            covered(repeats, REPEAT_WORDS, words.bounds[-1]), words.bounds
+        ),
         n_lines=[len(own) for own in lines],
         n_capitals=count_bytes(range(ord("A"), ord("Z") + 1)),
         n_non_letters=count_bytes(_NON_LETTERS),

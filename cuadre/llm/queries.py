@@ -71,7 +71,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     model = train_quality_model(docs, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted
+    )
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +90,9 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     return find_secrets(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id",

@@ -23,8 +23,8 @@ class SecretRule:
     """A secret is a ``value`` of at least ``min_bytes`` right after a ``context``.
 
     Both patterns match as much as they can, and the context must not be able to run on into the
-    value. A rule's matches are leftmost and don't overlap; one that is too short is dropped, and the
-    search goes on after it. The span is the value alone.
+    value. A rule's matches are leftmost and don't overlap; one that is too short is dropped, and
+    the search goes on after it. The span is the value alone.
     """
 
     kind: str
@@ -103,10 +103,11 @@ def compile_rules(rules: Sequence[SecretRule]) -> Scanner:
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """``docs`` with ``secrets``, in place of any such column: spans of ``kind``, ``start``, ``end``.
+    """``docs`` with an array of spans, ``secrets``, in place of any such column.
 
-    They count code points, end exclusive, and are ordered by start and then as the rules are. Spans
-    of different kinds may overlap. A null or empty text has none. Each row is scanned on its own.
+    A span has a ``kind``, a ``start`` and an exclusive ``end``, in code points. They are ordered by
+    start and then as the rules are. Spans of different kinds may overlap. A null or empty text has
+    none. Each row is scanned on its own.
     """
     scanner, kinds = compile_rules(rules), pa.array([rule.kind for rule in rules], pa.string())
 

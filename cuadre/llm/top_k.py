@@ -55,7 +55,9 @@ def top_k_search(
     # Counting equal rows first keeps a block bounded even if one row is a third of the table.
     counted = _usable(candidates).groupBy("vec_id", "embedding").count()
     asked = tiled(
-        _usable(queries).distinct(), "query_block", query_blocks, "candidate_block", candidate_blocks
+        _usable(
+            queries
+        ).distinct(), "query_block", query_blocks, "candidate_block", candidate_blocks
     )
     offered = tiled(counted, "candidate_block", candidate_blocks, "query_block", query_blocks)
     winners = asked.cogroup(offered).applyInArrow(search, "query_id long, vec_id long, score long")

@@ -167,4 +167,6 @@ def as_struct(**fields: np.ndarray | pa.Array | list) -> pa.StructArray:
 
 def word_count(column: str) -> Column:
     """The number of words in a text column."""
-    return on_texts(lambda texts: pa.array(split_words(concatenated(texts)).counts()), "long", column)
+    return on_texts(
+        lambda texts: pa.array(split_words(concatenated(texts)).counts()), "long", column
+    )

@@ -40,7 +40,10 @@ def made_up_page(seed):
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
-        ("<p>a <b>b</b>c\n\t d</p><p>&lt;e&gt; &amp;amp; &#233;&nbsp;f", ["a bc d", "<e> &amp; é f"]),
+        (
+            "<p>a <b>b</b>c\n\t d</p><p>&lt;e&gt; &amp;amp; &#233;&nbsp;f",
+            ["a bc d", "<e> &amp; é f"],
+        ),
         ("<p><b>open<br><p>next</b> one</p>tail", ["open", "next one", "tail"]),
         ("one<br>line<br> <br>two<hr>three", ["one line", "two", "three"]),
         ('<title>t</title><SCRIPT>x="</p>"</Script><style>p{}</style>a<!-- <p>b -->c', ["ac"]),
@@ -58,7 +61,9 @@ def test_blocks_of_text(html, blocks):
 
 
 def test_end_tags_that_may_be_left_out():
-    tree = Tree("<ul><li>a<ul><li>b<li>c</ul><li>d</ul><table><tr><td>e<td>f<tr><td>g</table><p>h<p>i")
+    tree = Tree(
+        "<ul><li>a<ul><li>b<li>c</ul><li>d</ul><table><tr><td>e<td>f<tr><td>g</table><p>h<p>i"
+    )
     depths = {text: depth for text, depth in zip(tree.texts, tree.depths, strict=True) if text}
     assert depths == {"a": 3, "b": 5, "c": 5, "d": 3, "e": 4, "f": 4, "g": 4, "h": 2, "i": 2}
 
@@ -83,7 +88,9 @@ def test_unseen_and_odd_pages(spark):
     labelled = [*map(made_up_page, range(200)), (None, "x"), ("<p>x", None), ("", "")]
     model = train_extractor(table(spark, labelled, LABELLED))
     html, text = made_up_page("long")
-    more = [f"Paragraph {i} of a very long article, which is read to its end." for i in range(20_000)]
+    more = [
+        f"Paragraph {i} of a very long article, which is read to its end." for i in range(20_000)
+    ]
     pages = [
         *map(made_up_page, [*range(1000, 1050), 1000]),
         (html.replace("</article>", f"<p>{'<p>'.join(more)}</article>"), "\n".join([text, *more])),
@@ -96,4 +103,6 @@ def test_unseen_and_odd_pages(spark):
 def test_empty_tables(spark):
     model = train_extractor(table(spark, [], LABELLED))
     assert extract_main_text(table(spark, [], LABELLED), model).collect() == []
-    assert tuples(extract_main_text(table(spark, [made_up_page(0)], LABELLED), model), "text") == [("",)]
+    assert tuples(
+        extract_main_text(table(spark, [made_up_page(0)], LABELLED), model), "text"
+    ) == [("",)]

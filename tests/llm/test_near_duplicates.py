@@ -75,7 +75,9 @@ def test_links_that_no_star_has_are_found(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose("copied", 200)
-    docs = documents(spark, [(3, text), (2, text + " more"), (2, text), (4, text.upper()), *ODD_ROWS])
+    docs = documents(
+        spark, [(3, text), (2, text + " more"), (2, text), (4, text.upper()), *ODD_ROWS]
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     ids = [2, 4, *range(901, 909), None, None, -(2**63)]

@@ -110,7 +110,8 @@ def test_sequences_give_every_document_back(spark, ids_of):
 
 
 def test_the_sample_is_packed_without_gaps_and_almost_without_waste(spark, sample, ids_of):
-    pieces, sequences = queries.packed_pieces(spark, sample).orderBy("offset").collect(), defaultdict(list)
+    pieces = queries.packed_pieces(spark, sample).orderBy("offset").collect()
+    sequences = defaultdict(list)
     for piece in pieces:
         sequences[piece.sequence_id].append(piece)
     for own in sequences.values():

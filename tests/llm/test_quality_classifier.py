@@ -18,7 +18,8 @@ LABELS = "doc_id long, quality int"
 
 
 def test_held_out_labels_are_predicted_but_never_learned(spark, sample, tmp_path):
-    scores, labels = queries.quality_scores(spark, sample), queries.read_table(spark, sample, "labels")
+    scores = queries.quality_scores(spark, sample)
+    labels = queries.read_table(spark, sample, "labels")
     rows = scores.join(labels, "doc_id").collect()
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) for r in rows)
     assert np.mean([row.predicted == row.quality for row in rows if row.held_out]) >= 0.97
@@ -52,7 +53,9 @@ def test_nothing_to_learn_from(spark):
 
 
 def test_words_with_the_same_neighbours_get_the_same_vector(spark):
-    table = context_vectors(documents(spark, [(1, "my cat sleeps"), (2, "my dog sleeps"), (3, "z")]))
+    table = context_vectors(
+        documents(spark, [(1, "my cat sleeps"), (2, "my dog sleeps"), (3, "z")])
+    )
     used = table[table.any(axis=1)]
     assert (len(used), len(np.unique(used, axis=0))) == (4, 2)
 

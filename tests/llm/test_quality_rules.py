@@ -79,7 +79,9 @@ def test_an_empty_table(spark):
 
 def test_merged_sketches_are_within_their_error(spark):
     values = np.random.default_rng(0).lognormal(0, 3, 2001)
-    rows = table(spark, ((0, i % 7, float(v)) for i, v in enumerate(values)), "g int, p int, v double")
+    rows = table(
+        spark, ((0, i % 7, float(v)) for i, v in enumerate(values)), "g int, p int, v double"
+    )
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["g", "p"], "v"), ["g"])
     found = quantile_sketch.quantiles(merged, ["g"], {"low": 0.1, "high": 0.9}).first()
     assert found["count"] == len(values)

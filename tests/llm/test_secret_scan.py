@@ -11,7 +11,7 @@ import pytest
 
 from cuadre.llm import queries
 from cuadre.llm.automaton import compile_patterns
-from cuadre.llm.secret_scan import RULES, SecretRule, compile_rules, find_secrets, redact_secrets
+from cuadre.llm.secret_scan import SecretRule, compile_rules, find_secrets, redact_secrets
 from tests.llm.corpus import ODD_ROWS, documents, in_order, tuples
 
 BASE = {
@@ -30,10 +30,11 @@ EXAMPLES = {
     "google": "AIza" + "X" * 35,
     "stripe": "sk_test_" + "X" * 24,
     "jwt": "eyJ" + "X" * 12 + ".eyJ" + "X" * 12 + ".XXXX",
-    "private_key": "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4\nXX\n-----END RSA PRIVATE KEY-----",
+    "private_key": "-----BEGIN PRIVATE KEY-----\nProc-Type: 4\nXX\n-----END PRIVATE KEY-----",
 }
 FRAGMENTS = [
-    *"token TOKEN Passwd password api_key apiKey secret ſecret toKen AKIA = = : \" ' é 😀 x - .".split(),
+    *"token TOKEN Passwd password api_key apiKey secret ſecret toKen".split(),
+    *"AKIA = = : \" ' é 😀 x - .".split(),
     *(" ", "  ", "\n", "abc123", "0123456789ab", "QRSTUVWX", "token=", "AKIAQRSTUVWX"),
 ]
 
@@ -51,7 +52,9 @@ def by_regex(text):
 def test_generic_kinds_match_their_regular_expressions(spark, tmp_path):
     draw = random.Random(0)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randint(0, 300))) for _ in range(1500)]
-    texts += ["token=token: abcdefgh", "f" * 23, "f" * 24, "é" + "0" * 100_000, "token=", "abcdefgh"]
+    texts += [
+        "token=token: abcdefgh", "f" * 23, "f" * 24, "é" + "0" * 100_000, "token=", "abcdefgh"
+    ]
     rows = [*enumerate(texts), *ODD_ROWS]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
 
@@ -99,7 +102,9 @@ def test_the_automaton_is_minimal():
     assert len(compile_patterns(["a(b|c)*|a[bc]+|ab"]).transitions) == 3
 
 
-@pytest.mark.parametrize("pattern", ["c(aa)+", "c[ab]*c", "(ab|b){2,3}c?", r"(?i)A[^a]\w", "(a*b)*c"])
+@pytest.mark.parametrize(
+    "pattern", ["c(aa)+", "c[ab]*c", "(ab|b){2,3}c?", r"(?i)A[^a]\w", "(a*b)*c"]
+)
 def test_a_scan_in_lanes_equals_one_byte_by_byte(pattern):
     draw = random.Random(pattern)
     text = "".join(draw.choices("abc", k=900)) + "c" + "a" * 1700 + "c"

@@ -19,7 +19,9 @@ ROWS = [*((i, prose(i, 5)) for i in range(100)), *[(7, "hot")] * 60, *ODD_ROWS]
 
 
 def positions(spark, count, seed=0):
-    return [row[0] for row in spark.range(count).select(permute(F.col("id"), count, seed)).collect()]
+    return [
+        row[0] for row in spark.range(count).select(permute(F.col("id"), count, seed)).collect()
+    ]
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 5, 16, 17, 1000, 10_001])
@@ -46,7 +48,9 @@ def test_every_row_gets_one_slot_whatever_the_partitions(spark, spread_out):
     encoded = [(row[0], (row[1] or "").encode()) for row in ROWS]
     described = in_order((doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in encoded)
     assert tuples(manifest, "doc_id", "size", "text_crc32") == described
-    assert tuples(shard_manifest(documents(spark, ROWS[::-1]).repartition(5), 7)) == tuples(manifest)
+    assert tuples(
+        shard_manifest(documents(spark, ROWS[::-1]).repartition(5), 7)
+    ) == tuples(manifest)
 
 
 def test_other_columns_are_carried(spark):

@@ -13,7 +13,9 @@ from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, tuples, words
 
 def every_window(rows, length):
     split = [(row[0], words_of(row[1])) for row in rows]
-    windows = [[hash(tuple(w[i : i + length])) for i in range(len(w) - length + 1)] for _, w in split]
+    windows = [
+        [hash(tuple(w[i : i + length])) for i in range(len(w) - length + 1)] for _, w in split
+    ]
     uses = Counter(window for own in windows for window in own)
     for (doc_id, words), own in zip(split, windows, strict=True):
         gone = {i + k for i, window in enumerate(own) if uses[window] > 1 for k in range(length)}
@@ -37,11 +39,19 @@ def patchwork(length):
     return [*texts, *[prose("hot", 90)] * 80, f"before {prose('hot', 90)}"]
 
 
-@pytest.mark.parametrize(("length", "block_bytes"), [(35, 30_000), (50, 10**7), (13, 9000), (1, 10**5)])
+@pytest.mark.parametrize(
+    ("length", "block_bytes"), [(35, 30_000), (50, 10**7), (13, 9000), (1, 10**5)]
+)
 def test_the_same_words_go(spark, length, block_bytes):
     rows = [*enumerate(patchwork(length)), *ODD_ROWS]
     found = [
-        (r.doc_id, r.n_words, r.n_removed, [i for s in r.removed for i in range(*s)], words_of(r.text))
+        (
+            r.doc_id,
+            r.n_words,
+            r.n_removed,
+            [i for s in r.removed for i in range(*s)],
+            words_of(r.text),
+        )
         for r in remove_repeated_passages(documents(spark, rows), length, block_bytes).collect()
     ]
     assert in_order(found) == in_order(every_window(rows, length))

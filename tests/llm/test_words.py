@@ -29,7 +29,9 @@ def test_windows_have_equal_hashes_exactly_if_they_have_equal_words(texts, lengt
 def test_every_byte_of_a_long_word_counts():
     variants = {"a" * i + "b" + "a" * (n - i) for n in (7, 8, 47, 48, 200) for i in range(n + 1)}
     joined = words.concatenated(pa.array([" ".join(variants)]))
-    assert len(np.unique(words.word_hashes(joined.data, words.split_words(joined)))) == len(variants)
+    assert len(
+        np.unique(words.word_hashes(joined.data, words.split_words(joined)))
+    ) == len(variants)
 
 
 def test_chunks_cover_every_row_once():
