@@ -79,3 +79,24 @@ def salted_join(
     spread = with_salt(rows, f"pmod(xxhash64(`{spread_by}`), coalesce(_salts, 1))")
     copied = with_salt(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def join_by_group(
+    rows: DataFrame,
+    groups: DataFrame,
+    on: Sequence[str],
+    keys: DataFrame,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Left join ``rows`` to checkpointed ``groups`` of any sizes; null keys match.
+
+    A few groups are broadcast. Otherwise large groups are salted, even if their rows are all equal.
+    ``keys`` is a cheap table with the columns ``on`` of all rows, to find those groups by.
+    """
+    if groups.count() <= max_broadcast_rows:
+        return join_null_safe(rows, F.broadcast(groups), on, "left")
+    group = F.struct(*on).alias("_group")
+    keyed = rows.select("*", group, F.monotonically_increasing_id().alias("_serial"))
+    lookup = groups.select("*", group).drop(*on)
+    joined = salted_join(keyed, lookup, ["_group"], "_serial", keys=keys.select(group))
+    return joined.drop("_group", "_serial")

@@ -16,7 +16,7 @@ from cuadre.functions.money import MONEY
 from cuadre.operators.asof import next_event_within
 from cuadre.operators.changes import apply_changes, compare_by_key
 from cuadre.operators.components import connected_components
-from cuadre.operators.joins import broadcast_if_few, broadcast_if_small, salted_join
+from cuadre.operators.joins import broadcast_if_few, broadcast_if_small, join_by_group, salted_join
 from cuadre.operators.latest import dedupe_latest
 from cuadre.operators.ordered import heavy_keys, running_totals, with_neighbours, with_previous
 from cuadre.operators.quantiles import exact_quantiles
@@ -197,3 +197,15 @@ def test_changes_turn_one_table_into_the_other_and_can_be_applied_twice(spark):
     changes = compare_by_key(before, after, "id", ["value"]).dropna(subset="change")
     assert dict(changes.select("id", "change").collect()) == {2: "update", 3: "delete", 5: "insert"}
     assert_same_rows(apply_changes(apply_changes(before, changes, "id"), changes, "id"), after)
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 10])
+def test_a_join_by_group_is_the_same_salted_or_broadcast(spark, spread_out, max_broadcast_rows):
+    rows = spark.range(45_000).selectExpr("if(id % 3 = 0, id % 2, NULL) AS key")
+    groups = table(spark, "key bigint, name string", [(None, "hot"), (0, "zero"), (7, "unused")])
+    joined = join_by_group(rows, groups, ["key"], rows, max_broadcast_rows)
+    assert set(joined.groupBy(*joined.columns).count().collect()) == {
+        (None, "hot", 30_000),
+        (0, "zero", 7_500),
+        (1, None, 7_500),
+    }
