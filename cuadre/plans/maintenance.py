@@ -26,8 +26,8 @@ from cuadre.quality.audits import PARTIES, clear_tax_id, ids_in_clear, leaked_id
 from cuadre.quality.reconcile import require_reconciled
 from cuadre.scratch import snapshot
 from cuadre.session import literal_table
-from cuadre.sources.bronze import FileCounts, describe, overwrite_months, read_bronze
-from cuadre.sources.catalog import table_location
+from cuadre.sources.bronze import FileCounts, overwrite_months, read_bronze
+from cuadre.sources.catalog import describe, table_location
 
 log = logging.getLogger(__name__)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterable, Mapping
 from datetime import date
@@ -15,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from cuadre import files, schemas
 from cuadre.models.silver import DOCUMENT_ID, FULL_ORDER, later_arrival_wins
 from cuadre.session import in_own_session, literal_table
-from cuadre.sources.catalog import quoted, sql_text, table_location
+from cuadre.sources.catalog import describe, quoted, sql_text, table_location
 from cuadre.sources.partitioned import arranged
 
 # Rows are stored in this order within a month, so that Parquet statistics can skip other kinds.
@@ -64,12 +63,6 @@ def read_bronze(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(quoted(table))
 
 
-def describe(spark: SparkSession, table: str) -> dict:
-    """What the catalog knows about a table."""
-    (description,) = spark.sql(f"DESCRIBE EXTENDED {quoted(table)} AS JSON").first()
-    return json.loads(description)
-
-
 def overwrite_months(rows: DataFrame, table: str, file_counts: FileCounts | None = None) -> None:
     """Replace in full each month that ``rows`` have; the files of other months aren't touched.
 

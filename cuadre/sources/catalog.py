@@ -51,6 +51,12 @@ def table_location(spark: SparkSession, table: str) -> str:
     return f"{spark.catalog.getDatabase(quoted(layer)).locationUri}/{name}"
 
 
+def describe(spark: SparkSession, table: str) -> dict:
+    """What the catalog knows about a table."""
+    (description,) = spark.sql(f"DESCRIBE EXTENDED {quoted(table)} AS JSON").first()
+    return json.loads(description)
+
+
 def replace_table(rows: DataFrame, table: str, month: Column | None = None) -> DataFrame:
     """Store ``rows`` as the whole content of a table, and return the table.
 
@@ -87,18 +93,26 @@ def _publish_latest(spark: SparkSession, table: str, folder: str) -> int:
         note.rpartition("/_version") for note in files.matching(spark, f"{folder}/*/_version*")
     )
     number, slot = max(((int(number), slot) for slot, _, number in notes), default=(0, ""))
-    if number:
-        version = json.loads(files.read_text(spark, f"{slot}/_version{number}"))
-        columns = StructType.fromJson(version["schema"])
-        partitioned = version["by_month"] and "periodo" in columns.names
-        layout = "PARTITIONED BY (periodo)" if partitioned else "OPTIONS (recursiveFileLookup true)"
-        spark.sql(f"DROP TABLE IF EXISTS {quoted(table)}")
-        spark.sql(
-            f"CREATE TABLE {quoted(table)} ({columns.toDDL()}) "
-            f"USING parquet {layout} LOCATION {sql_text(slot)}"
-        )
-        if partitioned:
-            spark.catalog.recoverPartitions(quoted(table))
+    current = describe(spark, table) if spark.catalog.tableExists(quoted(table)) else {}
+    if current.get("type") == "MANAGED":
+        raise FileExistsError(f"Refusing to replace {table}, whose files the catalog owns")
+    if not number or current.get("location") == slot:
+        return number
+
+    version = json.loads(files.read_text(spark, f"{slot}/_version{number}"))
+    columns = StructType.fromJson(version["schema"])
+    partitioned = version["by_month"] and "periodo" in columns.names
+    if current and not partitioned and spark.table(quoted(table)).schema == columns:
+        spark.sql(f"ALTER TABLE {quoted(table)} SET LOCATION {sql_text(slot)}")
+        return number
+    layout = "PARTITIONED BY (periodo)" if partitioned else "OPTIONS (recursiveFileLookup true)"
+    spark.sql(f"DROP TABLE IF EXISTS {quoted(table)}")
+    spark.sql(
+        f"CREATE TABLE {quoted(table)} ({columns.toDDL()}) "
+        f"USING parquet {layout} LOCATION {sql_text(slot)}"
+    )
+    if partitioned:
+        spark.catalog.recoverPartitions(quoted(table))
     return number
 
 
