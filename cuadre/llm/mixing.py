@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm.words import WHITE_SPACE, word_count
-from cuadre.operators.joins import broadcast_if_few, join_null_safe
+from cuadre.operators.joins import join_by_group
 from cuadre.operators.ordered import running_totals
 from cuadre.scratch import checkpoint
 
@@ -76,10 +76,9 @@ def mix_plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
             F.monotonically_increasing_id().alias("tie"),
         )
     )
-    targets = broadcast_if_few(source_targets(sizes, recipe))
     summed = running_totals(sizes, ["source"], ["key", "tie"], {"through": F.col("size")})
     return (
-        join_null_safe(summed, targets, ["source"], "inner")
+        join_by_group(summed, source_targets(sizes, recipe), ["source"], keys=sizes)
         .withColumn("budget", F.round("target").cast("long"))
         .withColumn("epochs", F.expr("budget div greatest(source_size, 1)"))
         .withColumn("extra", _share(F.expr("budget - epochs * source_size")))
@@ -103,7 +102,7 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     )
     worded = docs.where(F.col("text").rlike(f"[^{WHITE_SPACE}]"))
     keyed = worded.select("source", _key(recipe).alias("key"), F.struct("*").alias("row"))
-    rows = join_null_safe(keyed, broadcast_if_few(cuts), ["source"], "inner")
+    rows = join_by_group(keyed, cuts, ["source"], keys=docs)
     times = F.expr("CAST(epochs + if(key < last_key, 1, 0) AS int)")
     whole = rows.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
 

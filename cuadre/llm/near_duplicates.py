@@ -166,11 +166,11 @@ def _possible_links(texts: DataFrame, similarity: Similarity, store: Store) -> D
         F.min("other_size").alias("other_size"), F.max("other_overlap").alias("other_overlap")
     )
     promising = (
-        prefixes.join(best_cases, "shingle")
+        salted_join(prefixes, best_cases, ["shingle"], "node", "inner")
         .where(f"root <> other_root AND {enough}")
         .drop("other_size", "other_overlap")
     )
-    pairs = promising.join(smaller, ["shingle", "other_root"])
+    pairs = salted_join(smaller, promising, ["shingle", "other_root"], "other", "inner")
     return _unordered(pairs.where(f"other_size <= size AND {enough}").select("node", "other"))
 
 

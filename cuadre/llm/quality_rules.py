@@ -30,7 +30,7 @@ from cuadre.llm.words import (
     window_hashes,
     word_hashes,
 )
-from cuadre.operators.joins import broadcast_if_few, join_null_safe
+from cuadre.operators.joins import join_by_group
 from cuadre.scratch import checkpoint
 
 GROUP = ("lang", "source")
@@ -128,20 +128,23 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     and get the same verdict, and the id, which may be null, plays no part.
     """
     measured = checkpoint(_measured(docs, F.col("doc_id")))
-    judged = _judged(measured, adaptive_thresholds(measured, rules), rules)
+    judged = _judged(measured, measured, adaptive_thresholds(measured, rules), rules)
     return judged.select("doc_id", *SIGNALS, "base_failed", "kept", "failed_rules")
 
 
 def filter_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps. Texts are read twice, and never stored."""
     thresholds = adaptive_thresholds(_measured(docs), rules)
-    judged = _judged(_measured(docs, F.struct("*").alias("row")), thresholds, rules)
-    return judged.where("kept").select("row.*")
+    measured = _measured(docs, F.struct("*").alias("row"))
+    return _judged(measured, docs.select(_group()), thresholds, rules).where("kept").select("row.*")
+
+
+def _group() -> list[Column]:
+    return [F.col(name).cast("string").alias(name) for name in GROUP]
 
 
 def _measured(docs: DataFrame, *carried: Column) -> DataFrame:
-    group = (F.col(name).cast("string").alias(name) for name in GROUP)
-    rows = docs.select(*carried, *group, text_signals("text").alias("signals"))
+    rows = docs.select(*carried, *_group(), text_signals("text").alias("signals"))
     return rows.select("*", "signals.*").drop("signals")
 
 
@@ -151,14 +154,15 @@ def _fences(rule: Rule) -> Column:
     return F.struct(low.alias("low"), (F.col("q3") + distance).alias("high"))
 
 
-def _judged(measured: DataFrame, thresholds: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _judged(
+    measured: DataFrame, groups: DataFrame, thresholds: DataFrame, rules: Sequence[Rule]
+) -> DataFrame:
     def if_broken(rule: Rule) -> Column:
         fence = F.col("fences")[rule.name]
         return F.when(~F.expr(rule.ratio).between(fence.low, fence.high), rule.name)
 
-    thresholds = broadcast_if_few(checkpoint(thresholds), _MAX_BROADCAST_GROUPS)
     return (
-        join_null_safe(measured, thresholds, GROUP, "left")
+        join_by_group(measured, checkpoint(thresholds), GROUP, groups, _MAX_BROADCAST_GROUPS)
         .withColumn("base_failed", F.expr(BASE_FAILURE))
         .withColumn("failed_rules", F.array_compact(F.array(*map(if_broken, rules))))
         .withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))

@@ -155,8 +155,8 @@ def _prober(lengths: Sequence[int], window: int, buckets: int) -> Callable:
         probes = _packed("bucket", bucket, hashes=distinct.view(np.int64), places=places[witnesses])
         known = places[is_repeated(hashes)]
         shares = np.linspace(0, len(known), len(probes) + 1).astype(np.int32)
-        block = np.full(len(probes), texts["block"][0].as_py())
-        return probes.add_column(1, "block", [block]).append_column(
+        block = texts["block"].take(np.zeros(len(probes), np.int32))
+        return probes.add_column(1, "block", block).append_column(
             "known", pa.ListArray.from_arrays(shares, known)
         )
 

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cuadre.llm import quantile_sketch, queries
+from cuadre.llm import quality_rules, quantile_sketch, queries
 from cuadre.llm.quality_rules import SIGNALS, filter_quality, judge_quality
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, table, tuples, words_of
 
@@ -66,7 +66,10 @@ def test_thresholds_follow_the_group_and_small_groups_borrow_them(spark, spread_
     }
 
 
-def test_filtering_keeps_whole_rows(spark):
+def test_filtering_keeps_whole_rows_also_with_too_many_groups_to_broadcast(
+    spark, spread_out, monkeypatch
+):
+    monkeypatch.setattr(quality_rules, "_MAX_BROADCAST_GROUPS", 0)
     docs = documents(spark, ODD_ROWS)
     kept = filter_quality(docs)
     assert kept.columns == docs.columns
