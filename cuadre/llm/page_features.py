@@ -13,7 +13,7 @@ from cuadre.llm.tree_model import Forest
 
 # Every feature has fewer values than this, and a range of numbers to itself.
 _VALUES = 256
-FEATURES_PER_NODE = 14
+FEATURES_PER_NODE = 15
 FEATURES = FEATURES_PER_NODE * _VALUES
 
 # Words of class names, ids and roles, from those that mark clutter to those that mark an article.
@@ -36,6 +36,7 @@ _STATE_NAME = re.compile(
 )
 _WORD_EDGE = re.compile(r"(?<=[a-z])(?=[A-Z])|[\d_]+")
 _TAG_NUMBERS = {tag: number for number, tag in enumerate((TEXT, ROOT, *BLOCKS))}
+_CLUTTER_TAGS = [_TAG_NUMBERS[tag] for tag in ("aside", "dialog", "footer", "nav")]
 _SENTENCE_ENDS = frozenset(".!?…。\"”»)")
 
 
@@ -68,6 +69,9 @@ class Pages:
         root = self.bounds[self.page]
         own_chars = np.array([len(text) for text in self.texts])
         own_prose = own_chars - linked
+        name_numbers = {name: number for number, name in enumerate(dict.fromkeys(names))}
+        name = np.array([name_numbers[name] for name in names])
+        hint = np.array([_hint(name) for name in name_numbers])[name]
         is_h1 = tags == _TAG_NUMBERS["h1"]
         own = [
             own_chars,
@@ -92,17 +96,20 @@ class Pages:
             return (nodes + size > target) * 1 + (nodes >= target) + (nodes > target) + after
 
         # The body is the element with the most prose in paragraphs of its own.
-        is_paragraph = (blocks[parents] == 1) | (tags[parents] == _TAG_NUMBERS["p"])
-        held = np.bincount(np.where(is_paragraph, parents[parents], parents), own_prose, len(tags))
+        # Prose that markup calls clutter counts for little, so that a long comment can't win.
+        holder, is_doubted = nodes.copy(), np.isin(tags, _CLUTTER_TAGS) | (
+            (hint - 1).clip(0) & 3 > 0
+        )
+        for level in self.forest.levels:
+            holder[level] = np.where(blocks[level] > 1, level, holder[parents[level]])
+            is_doubted[level] |= is_doubted[parents[level]]
+        held = np.bincount(holder, own_prose * np.where(is_doubted, 0.05, 1), len(tags))
         body, headline = best_of_page(held), best_of_page(is_h1 * (prose + 1))
         at_body = place_around(body)
         at_headline = np.where(is_h1[headline], place_around(headline), 5)
         prose_before = np.cumsum(own_prose) - own_prose
         from_headline = prose_before - prose_before[headline] - prose[headline]
 
-        name_numbers = {name: number for number, name in enumerate(dict.fromkeys(names))}
-        name = np.array([name_numbers[name] for name in names])
-        hint = np.array([_hint(name) for name in name_numbers])[name]
         kin = (parents * len(name_numbers) + name) * len(_TAG_NUMBERS) + tags
         _, kind, twins = np.unique(kin, return_inverse=True, return_counts=True)
 
@@ -113,6 +120,7 @@ class Pages:
         groups = [
             np.where(is_text, len(_TAG_NUMBERS) + tags[parents], tags),
             tags * 6 + at_headline,
+            (tags * 2 + (h1_chars > 0)) * 2 + (at_body == 3),
             hint,
             hint * 2 + (h1_chars > 0),
             shape * 7 + length,

@@ -13,7 +13,7 @@ import numpy as np
 
 from cuadre.llm.network import Adam
 
-_STEPS = 400
+_STEPS = 600
 _WEIGHT_DECAY = 1e-5
 
 
