@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm.page_features import FEATURES, FEATURES_PER_NODE, Pages
+from cuadre.llm.sampling import least_hashed
 from cuadre.llm.tree_model import Forest, TreeModel, fit_tree_model
 from cuadre.llm.words import as_strings, on_texts
 
@@ -30,8 +31,8 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
     It sees at most ``max_pages`` rows, those with the least hash. Rows with a null are ignored, and
     a model that has seen none extracts nothing.
     """
-    pages = labelled.select("html", "main_text").dropna()
-    chosen = pages.withColumn("draw", F.xxhash64("*")).orderBy("draw").limit(max_pages)
+    pages = labelled.select("html", "main_text").dropna().withColumn("draw", F.xxhash64("*"))
+    chosen = least_hashed(pages, F.col("draw"), max_pages)
     spread = chosen.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
     nodes = on_texts(_labelled_nodes, "array<int>", "html", "main_text").alias("nodes")
     examples = spread.select("draw", nodes).toArrow().sort_by("draw")["nodes"].combine_chunks()

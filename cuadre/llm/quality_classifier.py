@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cuadre.llm.network import Network, fit_network
 from cuadre.llm.random_indexing import FEATURES, context_vectors, document_vectors
+from cuadre.llm.sampling import least_hashed
 from cuadre.llm.words import on_texts
 
 MAX_TRAINING_ROWS = 20_000
@@ -45,14 +46,13 @@ def train_quality_model(
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * FEATURES, vectors.ravel())
 
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    chosen = (
+    labelled = (
         labels.where("quality IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.min("quality").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(draw)
-        .limit(max_training_rows)
     )
+    chosen = least_hashed(labelled, draw, max_training_rows)
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
