@@ -6,6 +6,8 @@ but the last return the columns they were given. An empty table stays empty thro
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,17 +65,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Prepare the ``documents`` table of a dataset folder, in fresh scratch space."""
-    return run_in(spark, sf_dir, scratch.new_folder(spark, "corpus"))
+    """Prepare the ``documents`` of a dataset folder; only the result stays in scratch space."""
+    docs = read_table(spark, sf_dir, "documents")
+    with files.own_folder(spark, scratch.shared_folder(spark), "corpus_stages") as interim:
+        docs = _through(STAGES[:-1], docs, sf_dir, interim)
+        return _through(STAGES[-1:], docs, sf_dir, scratch.new_folder(spark, "corpus"))
 
 
 def run_in(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
-    """Write each stage's result as Parquet under ``work_folder``, and return the last.
+    """Like ``run``, but keep each stage's result under ``work_folder``.
 
     Started again with the same folder, it goes on after the last stage that was finished.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    return _through(STAGES, read_table(spark, sf_dir, "documents"), sf_dir, work_folder)
+
+
+def _through(stages: Sequence[tuple], docs: DataFrame, sf_dir: str, work_folder: str) -> DataFrame:
+    """Write each stage's result as Parquet, unless it is there, and read it back for the next."""
+    spark = docs.sparkSession
+    for name, stage in stages:
         finished = files.matching(spark, f"{work_folder}/{name}/*/_SUCCESS")
         if finished:
             folder = finished[0].removesuffix("/_SUCCESS")
