@@ -1,3 +1,3 @@
 """Electronic-invoice analytics on Spark: from delivered workbooks to a checked warehouse."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

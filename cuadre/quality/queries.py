@@ -17,7 +17,7 @@ def _raw_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every data row that can be read from the delivered workbooks, unchecked."""
+    """Every data row of the delivered workbooks that can be read to their end, unchecked."""
     return workbooks.data_rows(workbooks.decode_workbooks(Dataset(spark, folder).workbooks()))
 
 
