@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from contextlib import suppress
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -21,37 +22,43 @@ _BYTE_LEVEL_SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]
 
 
 class Vocabulary(NamedTuple):
-    """A tokenizer file's content and, if they say the same, its tokens as ranked byte strings."""
+    """A tokenizer file's content, its added tokens and, if they say the same, its merge ranks."""
 
     definition: str
+    added: list[str]
     ranks: dict[bytes, int] | None
 
     @classmethod
     def from_file(cls, path: str) -> Vocabulary:
         """Read a tokenizer file on this machine; executors get its content from Spark."""
         definition = Path(path).read_text("utf-8")
-        return cls(definition, _equivalent_ranks(definition))
+        added = [token["content"] for token in json.loads(definition).get("added_tokens") or ()]
+        return cls(definition, added, _equivalent_ranks(definition))
 
     def encoder(self) -> Callable[[str], bytes]:
         """A function from a whole text to its ids.
 
         Merging by ranks is several times faster, so it is used wherever it must give the same ids.
         """
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         ranked = self.ranks and tiktoken.Encoding(
             "corpus", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self.ranks, special_tokens={}
         )
 
+        @cache
+        def tokenizer() -> Tokenizer:
+            loaded = Tokenizer.from_str(self.definition)
+            loaded.no_truncation()
+            loaded.no_padding()
+            return loaded
+
         def encode(text: str) -> bytes:
-            if ranked and not any(token in text for token in added):
+            if ranked and not any(token in text for token in self.added):
                 # The rank encoder's splitter gives up on about a million spaces in a row.
                 with suppress(ValueError):
                     ids = ranked.encode_to_numpy(text, disallowed_special=())
                     return ids.astype(ID_TYPE, copy=False).tobytes()
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+            ids = tokenizer().encode(text, add_special_tokens=False).ids
+            return np.array(ids, ID_TYPE).tobytes()
 
         return encode
 

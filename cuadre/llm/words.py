@@ -137,6 +137,8 @@ def count_between(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def chunks(*columns: pa.Array) -> Iterator[slice]:
     """Cut rows of texts into runs of about ``CHUNK_BYTES``. A text is never cut."""
+    # Arrow's allocator would otherwise hold on to the memory of earlier batches.
+    pa.default_memory_pool().release_unused()
     sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy() for texts in columns)
     chunk = np.cumsum(sizes + ROW_OVERHEAD_BYTES, dtype=np.int64) // CHUNK_BYTES
     firsts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
@@ -146,8 +148,11 @@ def chunks(*columns: pa.Array) -> Iterator[slice]:
 def on_texts(compute: Callable[..., pa.Array], result_type: str, *columns: str) -> Column:
     """A column that ``compute`` makes from text columns, one chunk of rows at a time."""
 
-    def in_chunks(*texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*(t[rows] for t in texts)) for rows in chunks(*texts)])
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts = batch if isinstance(batch, tuple) else (batch,)
+            for rows in chunks(*texts):
+                yield compute(*(column[rows] for column in texts))
 
     # The mark stops the planner from running the function once more for a filter on its result.
     function = F.arrow_udf(in_chunks, result_type).asNondeterministic()
