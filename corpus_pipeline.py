@@ -18,6 +18,10 @@ from cuadre.llm.packing import default_tokenizer, document_pieces, pack_pieces
 from cuadre.llm.quality_rules import filter_quality
 from cuadre.llm.queries import RECIPE, read_table
 from cuadre.llm.secret_scan import redact_secrets
+from cuadre.session import session_settings
+
+# A batch of texts is held outside the heap twice, by the JVM and by Python.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +34,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A repeated row stays once. Texts without words and rows without an id are nobody's copies.
     """
-    return drop_near_duplicates(docs)
+    with session_settings(spark, _SMALL_BATCHES):
+        return drop_near_duplicates(docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Copies keep their id. Texts without words are left out.
     """
-    return _recounted(mix_documents(docs, RECIPE))
+    with session_settings(spark, _SMALL_BATCHES):
+        return _recounted(mix_documents(docs, RECIPE))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +58,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Each copy of a document is packed on its own, and a null or empty text is one end token.
     """
     pieces = document_pieces(docs, default_tokenizer())
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    with session_settings(spark, _SMALL_BATCHES):
+        return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -1,8 +1,9 @@
 """Packing documents into training sequences of fixed length, cutting only those that don't fit.
 
 ``document_pieces`` tokenizes, ``pack_pieces`` places the pieces, and ``assemble_sequences`` joins
-their ids. Packing is NP-hard, so the pieces are dealt by hash into groups of a few thousand, which
-all have the corpus's mix of lengths, and bin completion packs each group on its own.
+their ids. A full piece is a sequence as it is. Packing the others is NP-hard, so they are dealt by
+hash into groups of a few thousand, which all have the corpus's mix of lengths, and bin completion
+packs each group on its own.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from cuadre.llm.bin_completion import complete_bins
 from cuadre.llm.tokens import ID_TYPE, Vocabulary
 from cuadre.llm.words import as_strings, chunks
 from cuadre.scratch import new_folder
+from cuadre.session import shuffle_partitions
 
 SEQUENCE_LENGTH = 2048
 GROUP_PIECES = 4000
@@ -84,14 +86,16 @@ def pack_pieces(
     they can be counted and survive a lost executor without being tokenized again.
     """
     spark = pieces.sparkSession
-    # The serial number deals equal rows to different groups.
     numbered = pieces.drop("sequence_id", "offset").select(
-        F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("serial")
+        F.struct("*").alias("piece"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("length").eqNullSafe(sequence_length).alias("is_full"),
     )
     folder = new_folder(spark, "pieces")
     numbered.write.parquet(folder, compression="zstd")
     stored = spark.read.schema(numbered.schema).parquet(folder)
-    groups = math.ceil(stored.count() / group_pieces) or 1
+    short = stored.where("NOT is_full").selectExpr("piece", "serial", "piece.length")
+    groups = math.ceil(short.count() / group_pieces) or 1
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by("serial")
@@ -100,14 +104,20 @@ def pack_pieces(
             raise ValueError(f"A piece must have 1 to {sequence_length} tokens")
         bins = complete_bins(lengths, sequence_length, fillings_per_piece * len(lengths))
         sequences, offsets = _places(lengths, bins)
-        sequence_ids = sequences * groups + group["group"][0].as_py()
+        sequence_ids = 2 * (sequences * groups + group["group"][0].as_py())
         return pa.table({"piece": group["piece"], "sequence_id": sequence_ids, "offset": offsets})
 
-    group = F.pmod(F.xxhash64("serial"), F.lit(groups))
+    # The serial number deals equal rows to different groups, and names the sequence of a full
+    # piece.
+    dealt = short.withColumn("group", F.pmod(F.xxhash64("serial"), F.lit(groups)).cast("int"))
     schema = StructType([stored.schema["piece"], *StructType.fromDDL(_PLACE)])
-    dealt = stored.withColumns({"length": F.col("piece.length"), "group": group})
-    packed = dealt.groupBy("group").applyInArrow(pack, schema)
-    return packed.select("piece.*", "sequence_id", "offset")
+    return (
+        dealt.repartitionById(min(groups, shuffle_partitions(spark)), "group")
+        .groupBy("group")
+        .applyInArrow(pack, schema)
+        .union(stored.where("is_full").selectExpr("piece", "2 * serial + 1", "0L"))
+        .select("piece.*", "sequence_id", "offset")
+    )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
