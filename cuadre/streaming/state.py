@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.models.silver import DOCUMENT_ID, VERSION_ORDER
-from cuadre.operators.joins import broadcast_if_few, join_null_safe
+from cuadre.operators.joins import BROADCAST_MAX_ROWS, join_null_safe
 from cuadre.scratch import checkpoint
 from cuadre.sources.partitioned import BUCKET, PartitionedFolder
 from cuadre.streaming.feed import BATCH
@@ -67,20 +67,20 @@ def weighted_changes(current: DataFrame, folder: str, batch_id: int) -> DataFram
     entries = corrected.selectExpr(DOCUMENT_ID, "now", "first_day", f"{batch_id}L AS {BATCH}")
     log = PartitionedFolder(current.sparkSession, folder, entries.schema, ("first_day", BATCH))
     added = current.selectExpr("now.*", "1 AS weight")
-    days = log.partitions_of(entries, any_value=[BATCH])
+    days = dict(corrected.groupBy("first_day").count().collect())
     if not days:
         return added
 
+    former = corrected.selectExpr(DOCUMENT_ID, "original AS now", "first_day", f"-1L AS {BATCH}")
+    logged = log.read([f"first_day={day}" for day in days])
+    if logged.inputFiles():
+        ids = corrected.select(DOCUMENT_ID)
+        ids = F.broadcast(ids) if sum(days.values()) <= BROADCAST_MAX_ROWS else ids
+        earlier = join_null_safe(logged.where(F.col(BATCH) < batch_id), ids, [DOCUMENT_ID], "inner")
+        known = former.unionByName(earlier).groupBy(DOCUMENT_ID)
+        former = known.agg(F.max_by("now", BATCH).alias("now"))
     log.overwrite(entries)
-    ids = broadcast_if_few(corrected.select(DOCUMENT_ID))
-    earlier = (
-        join_null_safe(log.read(days).where(F.col(BATCH) < batch_id), ids, [DOCUMENT_ID], "inner")
-        .groupBy(DOCUMENT_ID)
-        .agg(F.max_by("now", BATCH).alias("logged"))
-    )
-    former = join_null_safe(corrected, earlier, [DOCUMENT_ID], "left")
-    withdrawn = former.selectExpr("coalesce(logged, original) AS before")
-    return added.union(withdrawn.selectExpr("before.*", "-1 AS weight"))
+    return added.union(former.selectExpr("now.*", "-1 AS weight"))
 
 
 def add_to_totals(deltas: DataFrame, keys: Sequence[str], folder: str, batch_id: int) -> DataFrame:
