@@ -81,6 +81,16 @@ def salted_join(
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def with_serial(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number that tells even equal rows apart, and that is safe to shuffle by.
+
+    A task that is run again may get its rows in another order. If it then numbered them otherwise,
+    some would reach two partitions and some none. So each task first sorts its rows by content.
+    """
+    hashed = rows.withColumn(name, F.xxhash64(F.to_json(F.struct("*"))))
+    return hashed.sortWithinPartitions(name).withColumn(name, F.monotonically_increasing_id())
+
+
 def join_by_group(
     rows: DataFrame,
     groups: DataFrame,
@@ -96,7 +106,7 @@ def join_by_group(
     if groups.count() <= max_broadcast_rows:
         return join_null_safe(rows, F.broadcast(groups), on, "left")
     group = F.struct(*on).alias("_group")
-    keyed = rows.select("*", group, F.monotonically_increasing_id().alias("_serial"))
+    keyed = with_serial(rows, "_serial").select("*", group)
     lookup = groups.select("*", group).drop(*on)
     joined = salted_join(keyed, lookup, ["_group"], "_serial", keys=keys.select(group))
     return joined.drop("_group", "_serial")

@@ -16,7 +16,13 @@ from cuadre.functions.money import MONEY
 from cuadre.operators.asof import next_event_within
 from cuadre.operators.changes import apply_changes, compare_by_key
 from cuadre.operators.components import connected_components
-from cuadre.operators.joins import broadcast_if_few, broadcast_if_small, join_by_group, salted_join
+from cuadre.operators.joins import (
+    broadcast_if_few,
+    broadcast_if_small,
+    join_by_group,
+    salted_join,
+    with_serial,
+)
 from cuadre.operators.latest import dedupe_latest
 from cuadre.operators.ordered import heavy_keys, running_totals, with_neighbours, with_previous
 from cuadre.operators.quantiles import exact_quantiles
@@ -209,3 +215,14 @@ def test_a_join_by_group_is_the_same_salted_or_broadcast(spark, spread_out, max_
         (0, "zero", 7_500),
         (1, None, 7_500),
     }
+
+
+def test_serial_numbers_tell_equal_rows_apart_whatever_their_order(spark):
+    def numbered(values):
+        rows = table(spark, "value int", [(value,) for value in values]).coalesce(1)
+        serials = with_serial(rows.selectExpr("value", "map('of', value) AS extra"), "serial")
+        return dict(serials.repartition("serial").select("serial", "value").collect())
+
+    values = [7, None, 3, 7, 7, 1, None]
+    assert len(numbered(values)) == len(values)
+    assert numbered(values) == numbered(values[::-1])
