@@ -9,13 +9,14 @@ share their anchor, so text that isn't repeated costs about one exchanged hash i
 Texts are dealt into *blocks* of bounded size, once; all levels read that one shuffle. At each level
 a block sends its distinct anchors, as packed arrays, to *buckets* of bounded size, which answer
 with the places of those that are repeated. So a passage in a third of all documents costs one entry
-per block. Windows are compared by 64-bit hashes, and a false match must pass every level.
+per block, and of a text with very many copies only one is shuffled. Windows are compared by 64-bit
+hashes, and a false match must pass every level.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +29,7 @@ from pyspark.sql.types import StructType
 from cuadre.llm.words import (
     ROW_OVERHEAD_BYTES,
     as_struct,
+    chunks,
     concatenated,
     count_between,
     covered,
@@ -61,7 +63,7 @@ def remove_repeated_passages(
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
-    blocks, block_count = _in_blocks(docs, block_bytes)
+    blocks, block_count, copies = _in_blocks(docs, block_bytes)
     lengths = anchor_lengths(window_words)
     answers = None
     for level, length in enumerate(lengths, start=1):
@@ -71,10 +73,17 @@ def remove_repeated_passages(
         answers = probes.groupBy("bucket").applyInArrow(_answer, _ANSWERS)
 
     def cut(texts: pa.Table, repeated: np.ndarray) -> pa.Table:
-        return _cut(texts, repeated, window_words)
+        return _cut(texts, repeated, window_words).filter(pc.invert(texts["common"]))
 
-    result = StructType([docs.select("doc_id").schema[0], *StructType.fromDDL(_RESULT)])
-    return _per_block(blocks, answers, cut, result.toNullable())
+    def cut_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        no_answers = np.empty(0, np.int32)
+        for batch in batches:
+            for rows in chunks(batch["text"]):
+                yield from _cut(pa.table(batch[rows]), no_answers, window_words).to_batches()
+
+    fields = [docs.select("doc_id").schema[0], *StructType.fromDDL(_RESULT)]
+    result = StructType(fields).toNullable()
+    return _per_block(blocks, answers, cut, result).union(copies.mapInArrow(cut_copies, result))
 
 
 def anchor_lengths(window_words: int) -> list[int]:
@@ -88,23 +97,28 @@ def anchor_lengths(window_words: int) -> list[int]:
     return lengths
 
 
-def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
-    """Deal the texts into blocks by their hash.
+def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[GroupedData, int, DataFrame]:
+    """Deal the texts into blocks by their hash: the blocks, their number, and the rows left out.
 
-    The copies of a text that would swell its block are marked ``common`` and spread over all
-    blocks instead. They need no answers, since all their windows are repeated.
+    A text whose copies would swell its block is ``common``. All its windows are repeated, so its
+    rows need no answers and stay where they are. One copy without an id joins the block, as a
+    witness for other texts. Content alone picks a block, so a task that is run again deals alike.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("digest", F.xxhash64("text"))
-    size = F.sum(F.octet_length("text") + ROW_OVERHEAD_BYTES).alias("bytes")
-    sizes = checkpoint(texts.groupBy("digest").agg(size, F.expr("count(*) > 1 AS common")))
-    count = math.ceil((sizes.agg(F.sum("bytes")).first()[0] or 1) / block_bytes)
-    common = sizes.where(f"common AND bytes > {block_bytes // 4}").select("digest", "common")
-    spread = "if(common, xxhash64(monotonically_increasing_id()), digest)"
-    dealt = texts.join(broadcast_if_few(common), "digest", "left").selectExpr(
-        f"pmod({spread}, {count}) AS block", "common IS NOT NULL AS common", "doc_id", "text"
+    size = F.octet_length("text") + ROW_OVERHEAD_BYTES
+    is_common = (F.count("*") > 1) & (F.sum(size) > block_bytes // 4)
+    dealt_bytes = F.when(is_common, F.max(size)).otherwise(F.sum(size))
+    sizes = checkpoint(
+        texts.groupBy("digest").agg(is_common.alias("common"), dealt_bytes.alias("bytes"))
     )
-    return dealt.groupBy("block"), count
+    count = math.ceil((sizes.agg(F.sum("bytes")).first()[0] or 1) / block_bytes)
+    common = broadcast_if_few(sizes.where("common").select("digest"))
+    ordinary = texts.join(common, "digest", "left_anti").withColumn("common", F.lit(False))
+    copies = texts.join(common, "digest", "left_semi").withColumn("common", F.lit(True))
+    dealt = ordinary.unionByName(copies.drop("doc_id").distinct(), allowMissingColumns=True)
+    blocks = dealt.selectExpr(f"pmod(digest, {count}) AS block", "common", "doc_id", "text")
+    return blocks.groupBy("block"), count, copies.drop("digest")
 
 
 def _per_block(

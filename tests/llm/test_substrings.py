@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from cuadre.llm.substrings import anchor_lengths, remove_repeated_passages
+from tests.compare import plan_of
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, tuples, words_of
 
 
@@ -63,6 +64,16 @@ def test_the_rest_keeps_its_layout_and_windows_stay_inside_documents(spark):
     assert tuples(cleaned, "doc_id", "text") == list(enumerate([" x\n\ny\t", "", *texts[2:6], ""]))
 
 
+def test_a_flood_of_copies_is_cut_whatever_the_order_of_rows(spark):
+    long, short = prose("flood", 40), prose("brief", 34)
+    rows = [(1, long), (None, long), (2, short), (3, None)] * 150
+    rows += [(4, f"{prose('own', 5)} {long}"), (5, f"{short} end"), (6, prose("clean", 40))]
+    cleaned = remove_repeated_passages(documents(spark, rows), 35, block_bytes=9000)
+    assert "monotonically_increasing_id" not in plan_of(cleaned)
+    expected = in_order(row[:3] for row in every_window(rows, 35))
+    assert tuples(cleaned, "doc_id", "n_words", "n_removed") == expected
+
+
 def test_anchors_double_up_to_the_window():
     assert [anchor_lengths(words) for words in (3, 35, 50)] == [[3], [9, 18, 35], [7, 14, 28, 50]]
 
