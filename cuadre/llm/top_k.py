@@ -1,10 +1,11 @@
 """Exact top-k inner-product search by no-random-access aggregation (Fagin, Lotem and Naor, 2001).
 
-Queries and candidates are dealt into blocks of bounded size, and each pair of blocks is a *tile*
-for one task. A tile keeps one sorted list per dimension and reads all lists in step, from both
-ends, since a query's weights have either sign. What has been read gives every candidate a lower and
-an upper bound. A query stops once no outsider's upper bound reaches its k-th lower bound, and only
-then are the scores of its winners resolved. The tiles' winners are merged by a ranking window.
+Queries and candidates are dealt into blocks with a bounded number of components, and each pair of
+blocks is a *tile* for one task. Large tiles keep the shuffle small, so a task takes its candidates
+one *run* at a time. A run has one sorted list per dimension, and all lists are read in step, from
+both ends, since a query's weights have either sign. What has been read gives every candidate a
+lower and an upper bound. A query stops once no outsider's upper bound reaches its k-th lower bound,
+and only then are the scores of its winners resolved. A ranking window merges the tiles' winners.
 """
 
 from __future__ import annotations
@@ -18,7 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 8192
+BLOCK_COMPONENTS = 1 << 22
+
+# The lists and bounds of a run take about thirty times the memory of its vectors.
+_RUNS_PER_BLOCK = 8
 
 # The shares of each list that have been read when the bounds are looked at.
 _STOPS = (0.5, 0.7, 0.85, 0.93, 0.97, 0.99, 1.0)
@@ -27,7 +31,11 @@ _LONG = np.iinfo(np.int64)
 
 
 def top_k_search(
-    queries: DataFrame, candidates: DataFrame, k: int, scale: int, block_rows: int = BLOCK_ROWS
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    scale: int,
+    block_components: int = BLOCK_COMPONENTS,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -39,8 +47,10 @@ def top_k_search(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    query_blocks = math.ceil(queries.count() / block_rows) or 1
-    candidate_blocks = math.ceil(candidates.count() / block_rows) or 1
+    queries, candidates = _usable(queries), _usable(candidates)
+    query_blocks = _block_count(queries, block_components)
+    one_tile_per_core = candidates.sparkSession.sparkContext.defaultParallelism // query_blocks
+    candidate_blocks = max(_block_count(candidates, block_components), one_tile_per_core)
 
     def tiled(rows: DataFrame, own: str, blocks: int, other: str, others: int):
         return (
@@ -50,15 +60,11 @@ def top_k_search(
         )
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_tile(asked, offered, k, scale)
+        return _search_tile(asked, offered, k, scale, block_components / _RUNS_PER_BLOCK)
 
     # Counting equal rows first keeps a block bounded even if one row is a third of the table.
-    counted = _usable(candidates).groupBy("vec_id", "embedding").count()
-    asked = tiled(
-        _usable(
-            queries
-        ).distinct(), "query_block", query_blocks, "candidate_block", candidate_blocks
-    )
+    distinct, counted = queries.distinct(), candidates.groupBy("vec_id", "embedding").count()
+    asked = tiled(distinct, "query_block", query_blocks, "candidate_block", candidate_blocks)
     offered = tiled(counted, "candidate_block", candidate_blocks, "query_block", query_blocks)
     winners = asked.cogroup(offered).applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -120,10 +126,18 @@ def contenders(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.selectExpr("CAST(vec_id AS long)", "CAST(embedding AS array<double>)")
+    # Single precision is widened only inside the tiles, which halves what is shuffled.
+    is_single = rows.select("embedding").dtypes[0][1] == "array<float>"
+    component = "float" if is_single else "double"
+    typed = rows.selectExpr("CAST(vec_id AS long)", f"CAST(embedding AS array<{component}>)")
     return typed.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf'))")
 
 
+def _block_count(rows: DataFrame, block_components: int) -> int:
+    (components,) = rows.agg(F.sum(F.size("embedding") + 1)).first()
+    return math.ceil((components or 1) / block_components)
+
+
 def _matrix(table: pa.Table, dimensions: int, scale: int) -> np.ndarray:
     lengths = pc.list_value_length(table["embedding"]).to_numpy()
     matrix = np.zeros((len(table), dimensions))
@@ -138,22 +152,41 @@ def _exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.clip(as_integers(vectors) @ as_integers(query), _LONG.min, _LONG.max).astype(np.int64)
 
 
-def _search_tile(asked: pa.Table, offered: pa.Table, k: int, scale: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
+def _search_tile(
+    asked: pa.Table, offered: pa.Table, k: int, scale: int, run_components: float
+) -> pa.Table:
+    best = np.empty((3, 0), np.int64)
     if len(asked) and len(offered):
         offered = offered.sort_by("vec_id")
         lengths = (pc.max(pc.list_value_length(t["embedding"])).as_py() for t in (asked, offered))
         dimensions = max(1, *lengths)
-        queries, vectors = _matrix(asked, dimensions, scale), _matrix(offered, dimensions, scale)
-        query_ids, ids = asked["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
-        copies = np.minimum(offered["count"].to_numpy(), k)
-        stops = list(SortedLists(vectors).read())
-        step = math.ceil(_PAIRS_AT_ONCE / len(ids))
-        for first in range(0, len(queries), step):
-            batch, batch_ids = queries[first : first + step], query_ids[first : first + step]
-            for row, rivals in contenders(batch, stops, batch_ids[:, None] != ids, k):
-                rivals = np.repeat(rivals, copies[rivals])
-                scores = _exact_scores(vectors[rivals], batch[row])
-                best = np.argsort(~scores, kind="stable")[:k]
-                found.append([np.full(len(best), batch_ids[row]), ids[rivals[best]], scores[best]])
-    return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
+        queries, query_ids = _matrix(asked, dimensions, scale), asked["vec_id"].to_numpy()
+        run_rows = math.ceil(run_components / dimensions)
+        for first in range(0, len(offered), run_rows):
+            found = _search_run(queries, query_ids, offered.slice(first, run_rows), k, scale)
+            best = _best_of_each_query(np.concatenate([best, *found], axis=1), k)
+    return pa.table(list(best), ["query_id", "vec_id", "score"])
+
+
+def _search_run(
+    queries: np.ndarray, query_ids: np.ndarray, run: pa.Table, k: int, scale: int
+) -> Iterator[np.ndarray]:
+    """Each query's winners in a run, as three rows: its id, their ids and their scores."""
+    vectors, ids = _matrix(run, queries.shape[1], scale), run["vec_id"].to_numpy()
+    copies = np.minimum(run["count"].to_numpy(), k)
+    stops = list(SortedLists(vectors).read())
+    step = math.ceil(_PAIRS_AT_ONCE / len(ids))
+    for first in range(0, len(queries), step):
+        batch, batch_ids = queries[first : first + step], query_ids[first : first + step]
+        for row, rivals in contenders(batch, stops, batch_ids[:, None] != ids, k):
+            rivals = np.repeat(rivals, copies[rivals])
+            scores = _exact_scores(vectors[rivals], batch[row])
+            best = np.argsort(~scores, kind="stable")[:k]
+            yield np.stack([np.full(len(best), batch_ids[row]), ids[rivals[best]], scores[best]])
+
+
+def _best_of_each_query(found: np.ndarray, k: int) -> np.ndarray:
+    query_ids, ids, scores = found
+    order = np.lexsort((ids, ~scores, query_ids))
+    places = np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order])
+    return found[:, order[places < k]]

@@ -28,13 +28,14 @@ def every_pair(rows, k):
     return in_order(found)
 
 
-def search(spark, rows, k, block_rows=1000):
+def search(spark, rows, k, block_components=8000):
     vectors = table(spark, ((*row, "x", "x") for row in rows), VECTORS)
-    return tuples(top_k_search(vectors.where("vec_id % 10 = 0"), vectors, k, 1024, block_rows))
+    queries = vectors.where("vec_id % 10 = 0")
+    return tuples(top_k_search(queries, vectors, k, 1024, block_components))
 
 
-@pytest.mark.parametrize("block_rows", [25, 1000])
-def test_ties_and_odd_vectors(spark, block_rows):
+@pytest.mark.parametrize("block_components", [200, 1600, 8000])
+def test_ties_and_odd_vectors(spark, block_components):
     draw = np.random.default_rng(0)
     common = draw.normal(size=8).tolist()
     vectors = draw.normal(size=(200, 8)).tolist() + [common] * 120
@@ -42,7 +43,14 @@ def test_ties_and_odd_vectors(spark, block_rows):
     odd = [None, [], [0.0] * 8, [1.0, None], [math.nan] * 8, [-math.inf], [9.0, 9.0], [0.5] * 11]
     rows = [*enumerate(vectors), *((1000 + 10 * i, v) for i, v in enumerate(odd))]
     rows += [(None, common), (2001, [1e9 + 0.25] * 8), *[(-20, [2 * x for x in common])] * 3]
-    assert search(spark, rows, 10, block_rows) == every_pair(rows, 10)
+    assert search(spark, rows, 10, block_components) == every_pair(rows, 10)
+
+
+def test_wide_single_precision_vectors_are_searched_in_many_runs(spark):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(300, 768)).astype("f4").tolist()))
+    vectors = table(spark, rows, "vec_id long, embedding array<float>")
+    found = top_k_search(vectors.where("vec_id % 10 = 0"), vectors, 3, 1024, 50 * 768)
+    assert tuples(found) == every_pair(rows, 3)
 
 
 def test_scores_beyond_floating_point_are_exact(spark):
