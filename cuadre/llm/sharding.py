@@ -8,7 +8,7 @@ by one row at most. Everything here is a built-in Spark expression.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ def permute(number: Column, count: int, seed: int = 0) -> Column:
 
     The Feistel network permutes the smallest square that holds them. A result beyond ``count`` is
     put through it again until it falls inside: cycle walking. Such a walk visits no number twice,
-    so it ends within as many steps as the square has spare numbers.
+    so it ends within as many steps as the square has spare numbers. Spark's loops can't end early,
+    so the steps are grouped into laps, and a walk that has arrived skips whole laps.
     """
     side = math.isqrt(max(count - 1, 0)) + 1
     width = F.lit(side).cast("long")
@@ -37,12 +38,17 @@ def permute(number: Column, count: int, seed: int = 0) -> Column:
     def feistel(value: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(1), F.lit(FEISTEL_ROUNDS)), value, one_round)
 
-    def walk(value: Column, _: Column) -> Column:
-        return F.when(value < count, value).otherwise(feistel(value))
+    turns = F.sequence(F.lit(0), F.lit(math.isqrt(side * side - count)))
 
+    def until_inside(step: Callable[[Column], Column]) -> Callable[[Column], Column]:
+        def turn(value: Column, _: Column) -> Column:
+            return F.when(value < count, value).otherwise(step(value))
+
+        return lambda start: F.aggregate(turns, start, turn)
+
+    lap = until_inside(feistel)
     first = feistel(number.cast("long"))
-    walked = F.aggregate(F.array_repeat(first, side * side - count), first, walk)
-    return F.when(first < count, first).otherwise(walked)
+    return F.when(first < count, first).otherwise(until_inside(lap)(first))
 
 
 def assign_shards(rows: DataFrame, order: Sequence[str], shards: int, seed: int = 0) -> DataFrame:
