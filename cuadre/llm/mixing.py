@@ -50,7 +50,8 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         [F.desc("full_at"), F.col("source")],
         running={"open_weight": weight, "open_ceiling": ceiling},
         overall={
-            "words": F.col("source_size"), "ceilings": F.when(weight > 0, ceiling).otherwise(0)
+            "words": F.col("source_size"),
+            "ceilings": F.when(weight > 0, ceiling).otherwise(0),
         },
     )
     left = recipe.volume * F.col("words") - (F.col("ceilings") - F.col("open_ceiling"))

@@ -107,8 +107,7 @@ def pack_pieces(
         sequence_ids = 2 * (sequences * groups + group["group"][0].as_py())
         return pa.table({"piece": group["piece"], "sequence_id": sequence_ids, "offset": offsets})
 
-    # The serial number deals equal rows to different groups, and names the sequence of a full
-    # piece.
+    # The serial number deals equal rows to different groups, and names a full piece's sequence.
     dealt = short.withColumn("group", F.pmod(F.xxhash64("serial"), F.lit(groups)).cast("int"))
     schema = StructType([stored.schema["piece"], *StructType.fromDDL(_PLACE)])
     return (

@@ -97,9 +97,8 @@ class Pages:
 
         # The body is the element with the most prose in paragraphs of its own.
         # Prose that markup calls clutter counts for little, so that a long comment can't win.
-        holder, is_doubted = nodes.copy(), np.isin(tags, _CLUTTER_TAGS) | (
-            (hint - 1).clip(0) & 3 > 0
-        )
+        holder = nodes.copy()
+        is_doubted = np.isin(tags, _CLUTTER_TAGS) | ((hint - 1).clip(0) & 3 > 0)
         for level in self.forest.levels:
             holder[level] = np.where(blocks[level] > 1, level, holder[parents[level]])
             is_doubted[level] |= is_doubted[parents[level]]
