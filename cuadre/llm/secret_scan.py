@@ -24,13 +24,15 @@ class SecretRule:
 
     Both patterns match as much as they can, and the context must not be able to run on into the
     value. A rule's matches are leftmost and don't overlap; one that is too short is dropped, and
-    the search goes on after it. The span is the value alone.
+    the search goes on after it. The reported span is the value, or with ``report_context`` the
+    whole match. Redaction only ever replaces the value.
     """
 
     kind: str
     value: str
     min_bytes: int = 1
     context: str = ""
+    report_context: bool = False
 
 
 # Generic shapes: an assignment to a telling name, a cloud access key id, a long hex string.
@@ -40,6 +42,7 @@ BASE_RULES = (
         r"[A-Za-z0-9+/_.=-]+",
         6,
         context=r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""",
+        report_context=True,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]+", 20),
     SecretRule("hex", r"[0-9a-f]{24,}"),
@@ -77,18 +80,18 @@ class Scanner:
     contexts: Sequence[Automaton]
     values: Sequence[Automaton]
 
-    def spans(self, data: np.ndarray) -> np.ndarray:
+    def spans(self, data: np.ndarray, values_only: bool = False) -> np.ndarray:
         """Rows of first byte, rule number and end, in that order."""
         begins = self.beginnings.scan(data[::-1])[::-1]
         places, view, found = np.flatnonzero(begins), memoryview(data), []
         for number, rule in enumerate(self.rules):
-            end = 0
+            end, whole = 0, rule.report_context and not values_only
             for place in places[begins[places] >> number & 1 == 1].tolist():
                 if place >= end:
                     start = self.contexts[number].longest_match(view, place)
                     end = self.values[number].longest_match(view, start)
                     if end - start >= rule.min_bytes:
-                        found.append((start, number, end))
+                        found.append((place if whole else start, number, end))
         return np.array(sorted(found), np.int64).reshape(-1, 3)
 
 
@@ -135,7 +138,7 @@ def redact_secrets(
 
     def redact(texts: pa.Array) -> pa.Array:
         data, bounds = concatenated(texts, BARRIER)
-        spans = scanner.spans(data)
+        spans = scanner.spans(data, values_only=True)
         firsts = np.searchsorted(spans[:, 0], bounds)
         affected, redacted = np.diff(firsts) > 0, []
         for text in np.flatnonzero(affected):

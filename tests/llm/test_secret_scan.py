@@ -41,7 +41,7 @@ FRAGMENTS = [
 
 def by_regex(text):
     spans = (
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -68,6 +68,15 @@ def test_generic_kinds_match_their_regular_expressions(spark, tmp_path):
     assert tuples(queries.secret_findings(spark, str(tmp_path))) == in_order(expected)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark):
+    # Both values are made up for the test.
+    rows = [(1, f'é Token = "{"ab" * 12}"'), (2, "password=short")]
+    assert dict(tuples(find_secrets(documents(spark, rows)), "doc_id", "secrets")) == {
+        1: [("assign", 2, 35), ("hex", 11, 35)],
+        2: [],
+    }
+
+
 def test_specific_kinds(spark):
     cases = [(kind, "é ", secret, " end") for kind, secret in EXAMPLES.items()]
     cases += [("bearer", "Bearer ", "X" * 30, ""), ("url_login", "db://", "me:madeup@", "host/x")]
