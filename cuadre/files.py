@@ -9,6 +9,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Most bytes of a document are its hexadecimal id, which Spark's default codec can't shrink.
+DOCUMENT_CODEC = "zstd"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -11,9 +11,10 @@ from cuadre import files
 from cuadre.models import silver
 from cuadre.models.silver import DOCUMENT_ID, VERSION_ORDER
 from cuadre.operators.changes import apply_changes, compare_by_key
-from cuadre.operators.joins import broadcast_if_few, join_null_safe
+from cuadre.operators.joins import join_null_safe
+from cuadre.operators.key_filter import KeyFilter
 from cuadre.plans.progress import Run
-from cuadre.scratch import checkpoint
+from cuadre.scratch import Store, checkpoint, snapshots
 from cuadre.sources.catalog import open_table, replace_table
 from cuadre.sources.partitioned import PartitionedFolder, hash_buckets
 
@@ -54,47 +55,63 @@ def merge_documents(store: PartitionedFolder, incoming: DataFrame) -> DataFrame:
         store.overwrite(incoming)
         return incoming.select(DOCUMENT_ID, F.lit(INSERTED).alias("merge_action"))
 
-    incoming = checkpoint(incoming)
-    same_buckets = store.read(store.partitions_of(incoming, any_value=["periodo"]))
-    matches = checkpoint(_stored_counterparts(same_buckets, incoming))
-    actions = join_null_safe(incoming, broadcast_if_few(matches), [DOCUMENT_ID], "left")
-    actions = actions.fillna({"merge_action": INSERTED})
+    with snapshots("merge", files.DOCUMENT_CODEC) as keep:
+        incoming = keep(incoming)
+        same_buckets = store.read(store.partitions_of(incoming, any_value=["periodo"]))
+        versions = same_buckets.select(DOCUMENT_ID, "periodo", *VERSION_ORDER)
+        rivals = keep(KeyFilter.of(incoming, DOCUMENT_ID).possible(versions))
+
+        # Only documents whose id both sides may have are shuffled.
+        shared = KeyFilter.of(rivals, DOCUMENT_ID)
+        compared = keep(_compare_versions(shared.possible(incoming), rivals))
+        unknown = shared.ruled_out(incoming).withColumn("merge_action", F.lit(INSERTED))
+        actions = compared.unionByName(unknown, allowMissingColumns=True)
+        _carry_out(store, actions, shared, keep)
+        return checkpoint(actions.select(DOCUMENT_ID, "merge_action"))
+
+
+def _compare_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add each document's action, the month it is stored in and whether that is its own version."""
+    version = F.struct(*VERSION_ORDER)
+    held = stored.select(DOCUMENT_ID, F.col("periodo").alias("stored_month"), version.alias("held"))
+    action = F.when(F.isnull("held"), INSERTED).when(version >= F.col("held"), UPDATED)
+    return (
+        join_null_safe(incoming, held, [DOCUMENT_ID], "left")
+        .withColumns({"merge_action": action.otherwise(STALE), "resent": version == F.col("held")})
+        .drop("held")
+    )
+
+
+def _carry_out(
+    store: PartitionedFolder, actions: DataFrame, shared: KeyFilter, keep: Store
+) -> None:
+    """Write the inserted and updated documents; ``shared`` has the ids of the updated ones."""
     new, replacing = (actions.where(F.col("merge_action") == a) for a in (INSERTED, UPDATED))
 
     # A version that comes again is nearly always identical. Only then is content compared.
     if resent := store.partitions_of(replacing.where("resent")):
-        replacing = join_null_safe(replacing, store.read(resent), silver.COLUMNS, "left_anti")
-        replacing = checkpoint(replacing)
+        earlier = shared.possible(store.read(resent))
+        replacing = keep(join_null_safe(replacing, earlier, silver.COLUMNS, "left_anti"))
 
     both_months = F.explode(F.array("periodo", "stored_month")).alias("periodo")
     if changed := store.partitions_of(replacing.select(DOCUMENT_ID, both_months)):
-        replaced_ids = broadcast_if_few(replacing.select(DOCUMENT_ID))
-        kept = join_null_safe(store.read(changed), replaced_ids, [DOCUMENT_ID], "left_anti")
+        stored, replaced_ids = store.read(changed), replacing.select(DOCUMENT_ID)
+        spared = join_null_safe(shared.possible(stored), replaced_ids, [DOCUMENT_ID], "left_anti")
+        kept = shared.ruled_out(stored).union(spared)
         arriving = replacing.union(new.where(store.holds(changed)))
         store.rewrite(kept.union(arriving.select(*kept.columns)), changed)
     store.append(new.where(~store.holds(changed)))
-    return actions.select(DOCUMENT_ID, "merge_action")
-
-
-def _stored_counterparts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The id and month of each stored document that the batch has too, and which version wins.
-
-    A small batch is looked up by a scan of the stored ids; only a large one shuffles them.
-    """
-    version = F.struct(*VERSION_ORDER)
-    offered = broadcast_if_few(incoming.select(DOCUMENT_ID, version.alias("offered")))
-    return join_null_safe(stored, offered, [DOCUMENT_ID], "inner").select(
-        DOCUMENT_ID,
-        F.col("periodo").alias("stored_month"),
-        F.when(F.col("offered") >= version, UPDATED).otherwise(STALE).alias("merge_action"),
-        (F.col("offered") == version).alias("resent"),
-    )
 
 
 def with_merge_actions(documents: DataFrame, actions: DataFrame) -> DataFrame:
     """Add to stored documents what a merge did to each; the batch left the others untouched."""
-    marked = documents.join(broadcast_if_few(checkpoint(actions)), DOCUMENT_ID, "left")
-    return marked.fillna({"merge_action": UNTOUCHED})
+    in_batch = KeyFilter.of(actions, DOCUMENT_ID)
+    return (
+        in_batch.possible(documents)
+        .join(actions, DOCUMENT_ID, "left")
+        .unionByName(in_batch.ruled_out(documents), allowMissingColumns=True)
+        .fillna({"merge_action": UNTOUCHED})
+    )
 
 
 def counterparty_change_feed(changes: DataFrame) -> DataFrame:

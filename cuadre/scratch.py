@@ -45,19 +45,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def snapshot(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def snapshot(rows: DataFrame, label: str, codec: str | None = None) -> Iterator[DataFrame]:
     """Hold ``rows`` as Parquet for the length of a ``with`` block.
 
     Unlike a checkpoint, a snapshot lets every reader skip the columns it doesn't need.
     """
     spark = rows.sparkSession
     with files.own_folder(spark, shared_folder(spark), label) as folder:
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.parquet(f"{folder}/rows", compression=codec)
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager
-def snapshots(label: str) -> Iterator[Store]:
+def snapshots(label: str, codec: str | None = None) -> Iterator[Store]:
     """A function that takes snapshots, all of which last until the ``with`` block ends."""
     with ExitStack() as taken:
-        yield lambda rows: taken.enter_context(snapshot(rows, label))
+        yield lambda rows: taken.enter_context(snapshot(rows, label, codec))
