@@ -16,6 +16,7 @@ from cuadre.functions.dates import ISO_TIME, issue_date_sql, reception_time_sql
 from cuadre.functions.documents import counterparty_sql
 from cuadre.functions.money import MONEY_TYPE, minus_sql, money_sql, signed_sql
 from cuadre.operators.joins import broadcast_if_small
+from cuadre.operators.key_filter import with_repeat_flag_sql
 from cuadre.operators.latest import dedupe_latest, recency_rank_sql
 from cuadre.schemas import EXPORT_COLUMNS
 
@@ -189,6 +190,28 @@ def documents_view_sql(
     return f"SELECT {columns} FROM ({ranked}) WHERE recency = 1"
 
 
+def sifted_documents_view_sql(
+    bronze_table: str,
+    order: Sequence[str] = FULL_ORDER,
+    reception_formats: Sequence[str] = (ISO_TIME,),
+) -> str:
+    """The rows of ``documents_view_sql``, shuffling only documents that may have several versions.
+
+    The others stay where they lie, and the winners are grouped by month again, so that a table by
+    month can be written from the view as it comes.
+    """
+    flagged = with_repeat_flag_sql(bronze_table, DOCUMENT_ID, "repeats")
+    rivals = f"(SELECT * FROM ({flagged}) WHERE repeats)"
+    winners = documents_view_sql(rivals, order, reception_formats)
+    # Otherwise a reader's filter on money could reach the scan, and fail on a superseded amount.
+    guarded = (f"if(repeats, NULL, {c}) AS {c}" if c in _AMOUNTS else c for c in COLUMNS)
+    singles = f"SELECT {', '.join(guarded)} FROM ({flagged}) WHERE NOT repeats"
+    return (
+        f"SELECT {', '.join(_typed_columns(reception_formats))} FROM ({singles}) "
+        f"UNION ALL SELECT /*+ REBALANCE(periodo) */ * FROM ({winners})"
+    )
+
+
 def classified_view_sql(documents_view: str, rules_table: str) -> str:
     """``silver_classified`` as the text of a view over quoted names."""
     columns = [*COLUMNS, *_RULE_OUTCOME, *_aliased(_NET_AMOUNTS), *_aliased(_COUNTERPARTY)]

@@ -39,6 +39,23 @@ def _lookup_sql(key: str) -> tuple[str, str]:
     return f"_word <=> {_word_sql(key_hash)}", f"({_bits_sql(key_hash)} & ~coalesce(_bits, 0)) = 0"
 
 
+def _repeated_sql(table: str, key: str) -> str:
+    hashes = f"SELECT xxhash64({key}) AS _hash FROM {table}"
+    return f"SELECT _hash FROM ({hashes}) GROUP BY _hash HAVING count(*) > 1"
+
+
+def with_repeat_flag_sql(table: str, key: str, flag: str) -> str:
+    """A table's rows with the column ``flag``, which is false only if no other row has their key.
+
+    Nothing but the keys' hashes is shuffled.
+    """
+    own_word, passes = _lookup_sql(key)
+    return (
+        f"SELECT /*+ BROADCAST(words) */ given.*, {passes} AS {flag} FROM {table} given "
+        f"LEFT JOIN ({_words_sql(_repeated_sql(table, key))}) words ON {own_word}"
+    )
+
+
 @dataclass(frozen=True)
 class KeyFilter:
     """Values of the column ``key``, null included. Apply it only to a column of the same type."""

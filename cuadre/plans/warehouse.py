@@ -24,6 +24,7 @@ from cuadre.session import concurrently
 from cuadre.sources import lookups
 from cuadre.sources.bronze import read_bronze, version_order
 from cuadre.sources.catalog import (
+    describe,
     open_table,
     quoted,
     replace_table,
@@ -31,6 +32,7 @@ from cuadre.sources.catalog import (
     scratch_layer,
     table_location,
 )
+from cuadre.sources.partitioned import lie_grouped
 
 # The published models, each with the column whose sum the manifest reports.
 SILVER_VIEWS = {silver.DOCUMENTS: "total", silver.CLASSIFIED: "base_neta"}
@@ -72,14 +74,15 @@ class Warehouse:
         in_silver = name in SILVER_VIEWS or name in lookups.SCHEMAS
         return f"{self.silver_layer if in_silver else self.gold_layer}.{name}"
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, grouped: bool = False) -> DataFrame:
         """Replace a table in full and return it.
 
-        Tables of documents are stored by month, so that a dashboard reads only its period.
+        Tables of documents are stored by month, so that a dashboard reads only its period. Say
+        if their rows are ``grouped`` by month already.
         """
         by_month = name in (facts.DOCUMENT_FACT, report.DOCUMENT_REPORT)
         month = month_of("fecha_emision") if by_month else None
-        return replace_table(rows, self.full_name(name), month)
+        return replace_table(rows, self.full_name(name), month, grouped)
 
     def table(self, name: str) -> DataFrame:
         """A published table or view, even in a session whose catalog hasn't seen the build."""
@@ -114,7 +117,9 @@ def publish_silver(warehouse: Warehouse, reception_formats: Sequence[str] | None
     documents, classified, rules = map(warehouse.full_name, (*SILVER_VIEWS, lookups.RULES))
     note = f"{table_location(spark, documents)}_reception_formats.json"
     formats = reception_formats or json.loads(files.read_text(spark, note) or "[]") or [ISO_TIME]
-    current = silver.documents_view_sql(quoted(bronze), version_order(spark, bronze), formats)
+    bucketed = describe(spark, bronze).get("num_buckets")
+    view_sql = silver.documents_view_sql if bucketed else silver.sifted_documents_view_sql
+    current = view_sql(quoted(bronze), version_order(spark, bronze), formats)
     if reception_formats:
         files.write_text(spark, note, json.dumps(list(reception_formats)))
     replace_view(spark, documents, current)
@@ -131,10 +136,14 @@ def rebuild_gold(warehouse: Warehouse) -> None:
     spark, store = warehouse.spark, warehouse.store
     needed = silver.gold_input(warehouse.table(silver.CLASSIFIED))
     labels, terms = warehouse.table(lookups.LABELS), warehouse.table(lookups.TERMS)
-    with snapshot(needed, "classified") as classified:
+
+    def store_fact(rows: DataFrame) -> DataFrame:
+        return store(facts.DOCUMENT_FACT, rows, lie_grouped(rows, month_of("fecha_emision")))
+
+    with snapshot(needed, "classified", files.DOCUMENT_CODEC) as classified:
         fact, payroll, parties, categories, _ = concurrently(
             spark,
-            lambda: store(facts.DOCUMENT_FACT, facts.document_fact(classified)),
+            lambda: store_fact(facts.document_fact(classified)),
             lambda: store(facts.PAYROLL_FACT, facts.monthly_payroll(classified)),
             lambda: store(
                 counterparties.COUNTERPARTIES, counterparties.counterparty_dimension(classified)

@@ -15,7 +15,7 @@ from cuadre import files, schemas
 from cuadre.models.silver import DOCUMENT_ID, FULL_ORDER, later_arrival_wins
 from cuadre.session import in_own_session, literal_table
 from cuadre.sources.catalog import describe, quoted, sql_text, table_location
-from cuadre.sources.partitioned import arranged
+from cuadre.sources.partitioned import arranged, lie_grouped
 
 # Rows are stored in this order within a month, so that Parquet statistics can skip other kinds.
 CLUSTER_BY = ("grupo", "tipo_de_documento")
@@ -41,7 +41,8 @@ def ensure_bronze_table(spark: SparkSession, table: str, buckets: int | None = N
     files.make_folder(spark, location)
     if buckets and not has_history:
         files.write_text(spark, f"{location}/_buckets", str(buckets))
-    layout = "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (periodo)"
+    options = f"partitionOverwriteMode 'dynamic', compression '{files.DOCUMENT_CODEC}'"
+    layout = f"OPTIONS ({options}) PARTITIONED BY (periodo)"
     if noted := files.read_text(spark, f"{location}/_buckets"):
         layout += (
             f" CLUSTERED BY ({DOCUMENT_ID}) SORTED BY ({', '.join(CLUSTER_BY)})"
@@ -76,7 +77,8 @@ def overwrite_months(rows: DataFrame, table: str, file_counts: FileCounts | None
     elif file_counts:
         rows = _in_files(rows, "string(periodo)", file_counts)
     else:
-        rows = arranged(rows, ("periodo",), *CLUSTER_BY)
+        grouped = lie_grouped(rows, F.col("periodo"))
+        rows = arranged(rows, ("periodo",), *CLUSTER_BY, grouped=grouped)
 
     if description.get("storage_properties", {}).get("partitionOverwriteMode") == "dynamic":
         rows.write.insertInto(quoted(table), overwrite=True)

@@ -57,11 +57,13 @@ def describe(spark: SparkSession, table: str) -> dict:
     return json.loads(description)
 
 
-def replace_table(rows: DataFrame, table: str, month: Column | None = None) -> DataFrame:
+def replace_table(
+    rows: DataFrame, table: str, month: Column | None = None, grouped: bool = False
+) -> DataFrame:
     """Store ``rows`` as the whole content of a table, and return the table.
 
     With a ``month``, each month gets a folder of its own. If the rows have it as ``periodo``, that
-    becomes the table's partition column.
+    becomes the table's partition column. Rows that are ``grouped`` by month aren't shuffled.
     """
     spark, folder = rows.sparkSession, table_location(rows.sparkSession, table)
     # An earlier run may have stopped before the catalog left the slot that is written now.
@@ -69,8 +71,8 @@ def replace_table(rows: DataFrame, table: str, month: Column | None = None) -> D
     slot, columns = f"{folder}/slot{number % 2}", rows.schema.toNullable()
     writer = rows.write
     if month is not None:
-        by_month = arranged(rows.withColumn("periodo", month), ("periodo",))
-        writer = by_month.write.partitionBy("periodo")
+        by_month = arranged(rows.withColumn("periodo", month), ("periodo",), grouped=grouped)
+        writer = by_month.write.partitionBy("periodo").option("compression", files.DOCUMENT_CODEC)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(slot)
     version = {"schema": columns.jsonValue(), "by_month": month is not None}
     files.write_once(spark, f"{slot}/_version{number}", json.dumps(version))

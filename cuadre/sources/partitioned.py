@@ -19,14 +19,38 @@ BUCKET = "bucket"
 # cores, where a rebalance would leave it in one task.
 _SMALL_WRITE_BYTES = 8 * 1024 * 1024
 
+# To spare a shuffle, a write may leave a few files per partition, and one more per so many rows.
+_FILES_PER_PARTITION = 8
+_ROWS_PER_FURTHER_FILE = 50_000
+
 
 def hash_buckets(key: str, count: int) -> dict[str, str]:
     """A derived partition column that deals rows into ``count`` buckets by a key."""
     return {BUCKET: f"pmod(xxhash64({key}), {count})"}
 
 
-def arranged(rows: DataFrame, partition_by: tuple[str, ...], *sort_by: str) -> DataFrame:
-    """Lay rows out for a partitioned write: few files per partition, and large ones split up."""
+def lie_grouped(rows: DataFrame, partition: Column) -> bool:
+    """Whether a large write would leave few enough files if each task wrote the rows that it has.
+
+    This scans the partition's column once, so pass rows that come straight from files.
+    """
+    if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
+        return False
+    placed = rows.select(partition.alias("part")).withColumn("task", F.spark_partition_id())
+    allowed = F.count_distinct("part") * _FILES_PER_PARTITION
+    allowed += F.sum("count") / _ROWS_PER_FURTHER_FILE
+    return bool(placed.groupBy("part", "task").count().agg(F.count("*") <= allowed).first()[0])
+
+
+def arranged(
+    rows: DataFrame, partition_by: tuple[str, ...], *sort_by: str, grouped: bool = False
+) -> DataFrame:
+    """Lay rows out for a partitioned write: few files per partition, and large ones split up.
+
+    Rows that are already ``grouped`` by partition stay in their tasks.
+    """
+    if grouped:
+        return rows.sortWithinPartitions(*partition_by, *sort_by)
     if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
         rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
     else:
