@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre import schemas
 from cuadre.functions.dates import month_label, month_name, month_of
 from cuadre.functions.documents import in_category
-from cuadre.operators.joins import broadcast_if_small, salted_join
+from cuadre.operators.joins import broadcast_if_small, grouped_join, salted_join
 from cuadre.vocabulary import CONTRACTOR, NEW, NO_DATA, NOT_APPLICABLE, PURCHASE, RECURRING, SALE
 
 CATEGORY_DIMENSION = "dim_categoria"
@@ -57,11 +59,14 @@ def category_dimension(labels: DataFrame) -> DataFrame:
     return labels.select(*schemas.LABELS.names)
 
 
-def enrich_star(fact: DataFrame, categories: DataFrame, counterparties: DataFrame) -> DataFrame:
+def enrich_star(
+    fact: DataFrame, categories: DataFrame, counterparties: DataFrame, by_month: bool = False
+) -> DataFrame:
     """Attach month, category and counterparty attributes, keeping one row per document.
 
     Month attributes follow from the date, so the calendar isn't joined. Counterparties grow with
-    the data and a few own most documents, so that join is salted; pass a stored ``fact``.
+    the data and a few own most documents, so that join is salted; pass a stored ``fact``. With
+    ``by_month``, the same shuffle also groups the rows by month.
     """
     labels = categories.withColumnsRenamed(
         {"etiqueta": "categoria_nombre", "orden": "categoria_orden"}
@@ -72,8 +77,9 @@ def enrich_star(fact: DataFrame, categories: DataFrame, counterparties: DataFram
         "anio_mes": month_label("fecha_emision"),
         "nombre_mes": month_name("fecha_emision"),
     }
+    join = partial(grouped_join, group=month["periodo"]) if by_month else salted_join
     return (
-        salted_join(fact, parties, ["nit_tercero"], spread_by="cufe_cude")
+        join(fact, parties, ["nit_tercero"], spread_by="cufe_cude")
         .join(broadcast_if_small(labels), "categoria", "left")
         .withColumns(month)
     )
@@ -110,11 +116,15 @@ def customer_lifecycle(enriched: DataFrame) -> DataFrame:
 
 
 def document_report(
-    fact: DataFrame, categories: DataFrame, counterparties: DataFrame, terms: DataFrame
+    fact: DataFrame,
+    categories: DataFrame,
+    counterparties: DataFrame,
+    terms: DataFrame,
+    by_month: bool = False,
 ) -> DataFrame:
     """``rpt_documentos``: one row per commercial document with every dimension attached."""
     return (
-        enrich_star(fact, categories, counterparties)
+        enrich_star(fact, categories, counterparties, by_month)
         .transform(decode_payment_terms, terms)
         .transform(concept_measures)
         .transform(customer_lifecycle)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cuadre.session import estimated_bytes, shuffle_partitions
+from cuadre.session import estimated_bytes, literal_table, shuffle_partitions
 
 BROADCAST_MAX_BYTES = 8 * 1024 * 1024
 BROADCAST_MAX_ROWS = 250_000
@@ -18,6 +21,11 @@ ROWS_PER_SALT = 10_000
 # Only this many of the busiest keys are salted; any other key holds under 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
 
+# A task of ``grouped_join`` gets about this many rows at most.
+ROWS_PER_SLICE = 400_000
+
+_SLICES = StructType().add("_group", "string").add("_first", "long").add("_slices", "long")
+
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Hint a broadcast if the table's stored size allows it; otherwise it joins by shuffle.
@@ -81,6 +89,39 @@ def salted_join(
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def grouped_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    group: Column,
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """The left ``salted_join``, with salts that leave each task the rows of only one ``group``.
+
+    One shuffle of the rows thus serves both the join and a partitioned write. Groups are few, such
+    as months; a large one is cut into slices by a hash of ``spread_by``, and each slice is sent the
+    lookup rows that it needs. The rows are scanned three times, so pass stored ones.
+    """
+    spark, named = rows.sparkSession, rows.withColumn("_group", group.cast("string"))
+    sizes = named.groupBy("_group").count().collect()
+    counts = {name: math.ceil(size / rows_per_slice) for name, size in sizes}
+    firsts, tasks = accumulate(counts.values(), initial=0), sum(counts.values()) or 1
+    slices = literal_table(spark, list(zip(counts, firsts, counts.values())), _SLICES)
+    sliced = (
+        join_null_safe(named, F.broadcast(slices), ["_group"], "left")
+        .withColumn("_slice", F.expr(f"int(_first + pmod(xxhash64(`{spread_by}`), _slices))"))
+        .drop(*_SLICES.names)
+    )
+    dealt = sliced.repartitionById(tasks, "_slice")
+    if estimated_bytes(lookup) <= spark._jconf.autoBroadcastJoinThreshold():
+        return dealt.join(F.broadcast(lookup), list(on), "left").drop("_slice")
+
+    needed = sliced.select(*on, "_slice").distinct().join(lookup, list(on))
+    beside = needed.repartitionById(tasks, "_slice").hint("shuffle_hash")
+    return dealt.join(beside, [*on, "_slice"], "left").drop("_slice")
+
+
 def with_serial(rows: DataFrame, name: str) -> DataFrame:
     """Add a number that tells even equal rows apart, and that is safe to shuffle by.
 

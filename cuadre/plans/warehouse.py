@@ -151,11 +151,10 @@ def rebuild_gold(warehouse: Warehouse) -> None:
             lambda: store(report.CATEGORY_DIMENSION, report.category_dimension(labels)),
             lambda: store(calendar.CALENDAR, calendar.calendar_dimension(classified)),
         )
+    wide = report.document_report(fact, categories, parties, terms, by_month=True)
     concurrently(
         spark,
-        lambda: store(
-            report.DOCUMENT_REPORT, report.document_report(fact, categories, parties, terms)
-        ),
+        lambda: store(report.DOCUMENT_REPORT, wide, grouped=True),
         lambda: store(balance.BALANCE, balance.balance_from_facts(fact, payroll)),
     )
 

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuadre.models import silver
+from cuadre.operators.joins import grouped_join
 from cuadre.plans import load, warehouse
+from cuadre.session import estimated_bytes, session_settings
 from cuadre.sources import partitioned
+from cuadre.sources.lookups import RULES
 from tests.builders import document, frame
 from tests.compare import assert_same_rows
 from tests.costs import long_id, measured
@@ -57,3 +60,31 @@ def test_stored_months_are_copied_without_shuffling_their_rows(spark, target, mo
         copy = load.store_months(bronze, f"{target.bronze_table}_copy")
     assert costs["shuffled"] < ID_BYTES / 10
     assert_same_rows(copy, bronze)
+
+
+def test_a_rebuild_shuffles_each_document_once(spark, target, monkeypatch):
+    monkeypatch.setattr(partitioned, "_SMALL_WRITE_BYTES", 0)
+    with measured(spark) as once:
+        target.table("rpt_documentos").repartition("periodo").toArrow()
+    # As on large data, the rules are small enough to broadcast and the counterparties are not.
+    limit = estimated_bytes(target.store(RULES, target.table(RULES).coalesce(1)))
+    assert estimated_bytes(target.table("dim_tercero")) > limit
+    settings = {"spark.sql.autoBroadcastJoinThreshold": str(limit)}
+    with session_settings(spark, settings), measured(spark) as costs:
+        warehouse.rebuild_gold(target)
+    assert ID_BYTES < costs["shuffled"] < 2 * once["shuffled"]
+
+
+def test_a_grouped_join_splits_a_hot_key_and_leaves_each_task_one_group(spark):
+    rows = spark.range(3000).selectExpr(
+        "id", "if(id % 2 = 0, 1, nullif(id % 37, 0)) AS key", "nullif(id % 3, 0) AS month"
+    )
+    lookup = spark.range(32).selectExpr("nullif(id % 30, 0) AS key", "id AS value")
+    joined = grouped_join(rows, lookup, ["key"], "id", F.col("month"), rows_per_slice=250)
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+
+    placed = joined.withColumn("task", F.spark_partition_id())
+    tasks = placed.groupBy("task", "month").agg(F.count("value").alias("size")).collect()
+    assert sorted(row.task for row in tasks) == list(range(12))
+    assert max(row.size for row in tasks) < 500
+    assert grouped_join(rows.limit(0), lookup, ["key"], "id", F.col("month")).isEmpty()
