@@ -16,7 +16,7 @@ from cuadre.functions.dates import ISO_TIME, issue_date_sql, reception_time_sql
 from cuadre.functions.documents import counterparty_sql
 from cuadre.functions.money import MONEY_TYPE, minus_sql, money_sql, signed_sql
 from cuadre.operators.joins import broadcast_if_small
-from cuadre.operators.key_filter import with_repeat_flag_sql
+from cuadre.operators.key_filter import KeyFilter, with_repeat_flag_sql
 from cuadre.operators.latest import dedupe_latest, recency_rank_sql
 from cuadre.schemas import EXPORT_COLUMNS
 
@@ -140,6 +140,17 @@ def silver_documents(
     return type_documents(dedupe_latest(bronze, DOCUMENT_ID, order), reception_formats)
 
 
+def sifted_documents(bronze: DataFrame) -> DataFrame:
+    """``silver_documents``, shuffling only the documents that may have several versions.
+
+    The others stay where they lie, and the winners are grouped by month again. The rows are scanned
+    three times, so pass rows that come straight from files.
+    """
+    repeated = KeyFilter.of_repeated(bronze, DOCUMENT_ID)
+    winners = silver_documents(repeated.possible(bronze)).hint("rebalance", "periodo")
+    return type_documents(repeated.ruled_out(bronze)).union(winners)
+
+
 def reloaded_documents(
     bronze: DataFrame, incoming: DataFrame, order: Sequence[str] = FULL_ORDER
 ) -> DataFrame:

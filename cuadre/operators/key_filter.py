@@ -68,6 +68,11 @@ class KeyFilter:
         """The filter of all keys of ``rows``."""
         return cls._of_hashes(f"SELECT xxhash64({key}) AS _hash FROM {{rows}}", rows, key)
 
+    @classmethod
+    def of_repeated(cls, rows: DataFrame, key: str) -> KeyFilter:
+        """The filter of the keys that more than one of ``rows`` has."""
+        return cls._of_hashes(_repeated_sql("{rows}", key), rows, key)
+
     @classmethod
     def _of_hashes(cls, hashes: str, rows: DataFrame, key: str) -> KeyFilter:
         return cls(key, checkpoint(rows.sparkSession.sql(_words_sql(hashes), rows=rows)))

@@ -63,13 +63,18 @@ def merge_documents(store: PartitionedFolder, incoming: DataFrame) -> DataFrame:
 
         # Only documents whose id both sides may have are shuffled.
         shared = KeyFilter.of(rivals, DOCUMENT_ID)
-        compared = keep(_compare_versions(shared.possible(incoming), rivals))
+        compared = keep(_by_month(_compare_versions(shared.possible(incoming), rivals)))
         unknown = shared.ruled_out(incoming).withColumn("merge_action", F.lit(INSERTED))
         actions = compared.unionByName(unknown, allowMissingColumns=True)
         _carry_out(store, actions, shared, keep)
         return checkpoint(actions.select(DOCUMENT_ID, "merge_action"))
 
 
+def _by_month(joined: DataFrame) -> DataFrame:
+    """Regroup the few rows that a join scattered, so that the rewrite needn't shuffle all rows."""
+    return joined.hint("rebalance", "periodo")
+
+
 def _compare_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Add each document's action, the month it is stored in and whether that is its own version."""
     version = F.struct(*VERSION_ORDER)
@@ -91,13 +96,13 @@ def _carry_out(
     # A version that comes again is nearly always identical. Only then is content compared.
     if resent := store.partitions_of(replacing.where("resent")):
         earlier = shared.possible(store.read(resent))
-        replacing = keep(join_null_safe(replacing, earlier, silver.COLUMNS, "left_anti"))
+        replacing = keep(_by_month(join_null_safe(replacing, earlier, silver.COLUMNS, "left_anti")))
 
     both_months = F.explode(F.array("periodo", "stored_month")).alias("periodo")
     if changed := store.partitions_of(replacing.select(DOCUMENT_ID, both_months)):
         stored, replaced_ids = store.read(changed), replacing.select(DOCUMENT_ID)
         spared = join_null_safe(shared.possible(stored), replaced_ids, [DOCUMENT_ID], "left_anti")
-        kept = shared.ruled_out(stored).union(spared)
+        kept = shared.ruled_out(stored).union(_by_month(spared))
         arriving = replacing.union(new.where(store.holds(changed)))
         store.rewrite(kept.union(arriving.select(*kept.columns)), changed)
     store.append(new.where(~store.holds(changed)))

@@ -110,12 +110,15 @@ class PartitionedFolder:
         """Add rows in new files, leaving all others as they are."""
         self._writer(rows).mode("append").parquet(self.path)
 
-    def overwrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
+    def overwrite(
+        self, rows: DataFrame, partitions: Collection[str] = (), grouped: bool = False
+    ) -> None:
         """Replace in full each partition that ``rows`` fall into. After a stop, call it again.
 
         Those of ``partitions`` for which there are no rows are emptied; then pass stored rows.
+        Rows that are ``grouped`` by partition aren't shuffled.
         """
-        writer = self._writer(rows).mode("overwrite")
+        writer = self._writer(rows, grouped).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         if partitions:
             nothing = rows.selectExpr(*self.schema.names).drop(*self.partition_by).limit(0)
@@ -130,7 +133,8 @@ class PartitionedFolder:
         the folder for the next rewrite.
         """
         with files.own_folder(self.spark, self.path, "_staged") as staged:
-            rows.selectExpr(*self.schema.names).write.parquet(f"{staged}/rows")
+            writer = rows.selectExpr(*self.schema.names).write
+            writer.parquet(f"{staged}/rows", compression=files.DOCUMENT_CODEC)
             note = {"rows": f"{staged.rpartition('/')[2]}/rows", "partitions": sorted(partitions)}
             files.write_text(self.spark, self._note_path, json.dumps(note))
             self.recover()
@@ -143,7 +147,7 @@ class PartitionedFolder:
             # An empty or cut-off note means that no partition has been touched.
             return
         staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/{note['rows']}")
-        self.overwrite(staged, note["partitions"])
+        self.overwrite(staged, note["partitions"], lie_grouped(staged, self._name()))
         files.write_text(self.spark, self._note_path, "")
 
     @property
@@ -159,8 +163,9 @@ class PartitionedFolder:
         values = ("'*'" if c in any_value else self.derived.get(c, c) for c in self.partition_by)
         return F.format_string(pattern, *(F.expr(f"string({value})") for value in values))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, grouped: bool = False) -> DataFrameWriter:
         derived = (f"{formula} AS {name}" for name, formula in self.derived.items())
         rows = rows.selectExpr(*self.schema.names, *derived)
-        laid_out = arranged(rows, self.partition_by, *self.sort_by)
-        return laid_out.write.partitionBy(*self.partition_by)
+        laid_out = arranged(rows, self.partition_by, *self.sort_by, grouped=grouped)
+        writer = laid_out.write.option("compression", files.DOCUMENT_CODEC)
+        return writer.partitionBy(*self.partition_by)

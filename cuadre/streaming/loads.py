@@ -13,7 +13,7 @@ from cuadre import files, schemas
 from cuadre.functions.dates import month_of, try_issue_date
 from cuadre.functions.money import money, sum_or_zero
 from cuadre.functions.privacy import require_salt
-from cuadre.models.silver import VERSION_ORDER, silver_documents
+from cuadre.models.silver import VERSION_ORDER, sifted_documents
 from cuadre.models.staging import add_lineage, to_bronze
 from cuadre.operators.joins import broadcast_if_small
 from cuadre.plans.merge import document_store, merge_documents
@@ -145,6 +145,6 @@ def stream_silver_documents(feed: Feed, table: str) -> StreamingQuery:
 
     def upsert(rows: DataFrame, _: int) -> None:
         store = document_store(rows.sparkSession, table, feed.buckets)
-        merge_documents(store, silver_documents(rows))
+        merge_documents(store, sifted_documents(rows))
 
     return feed.for_each_batch(feed.rows(schemas.BRONZE), upsert)

@@ -23,7 +23,8 @@ def replay_rows(rows: DataFrame, folder: str, batches: int = 3) -> Feed:
     wave = F.pmod(F.xxhash64(DOCUMENT_ID, *VERSION_ORDER), batches)
 
     def deliver(number: int) -> None:
-        rows.where(wave == number).write.parquet(f"{folder}/arrivals/{number}")
+        writer = rows.where(wave == number).write
+        writer.parquet(f"{folder}/arrivals/{number}", compression=files.DOCUMENT_CODEC)
 
     concurrently(rows.sparkSession, *(partial(deliver, number) for number in range(batches)))
     return _feed(rows.sparkSession, folder, "*/*.parquet", batches)

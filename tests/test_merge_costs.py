@@ -8,6 +8,9 @@ from cuadre.models.silver import silver_documents
 from cuadre.operators import key_filter
 from cuadre.operators.key_filter import KeyFilter
 from cuadre.plans import merge
+from cuadre.sources import partitioned
+from cuadre.streaming.feed import Feed, wait_for
+from cuadre.streaming.loads import stream_silver_documents
 from tests.builders import document, frame, table
 from tests.compare import assert_same_rows
 from tests.costs import long_id, measured
@@ -40,3 +43,17 @@ def test_a_merge_does_not_send_its_ids_to_the_driver(spark, tmp_path):
         counts = merge.with_merge_actions(store.read(), actions).groupBy("merge_action").count()
         assert counts.collect() == [(merge.UPDATED, len(ids))]
     assert 0 < costs["to_driver"] < sum(map(len, ids)) / 2
+
+
+def test_a_streamed_correction_leaves_other_documents_unshuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "_SMALL_WRITE_BYTES", 0)
+    rows = [document(long_id(n), day=f"2026-0{n % 3 + 1}-05") for n in range(8000)]
+    rows += [rows[-1], *(document(long_id(n), day="2026-02-05", load=2) for n in range(30))]
+    store = merge.document_store(spark, str(tmp_path / "documents"))
+    store.overwrite(silver_documents(frame(spark, rows[:4000])))
+    feed = Feed(spark, str(tmp_path / "feed"), str(tmp_path / "checkpoint"), buckets=1)
+    frame(spark, rows[4000:]).coalesce(2).write.parquet(feed.folder)
+    with measured(spark) as costs:
+        wait_for(stream_silver_documents(feed, store.path))
+    assert 0 < costs["shuffled"] < len(rows) * len(long_id(0)) / 2
+    assert_same_rows(store.read(), silver_documents(frame(spark, rows)))
